@@ -12,7 +12,7 @@ from newslens import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include (\w+)", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:

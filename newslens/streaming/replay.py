@@ -11,7 +11,7 @@ from newslens.functions.columns import ColumnOrName, as_column
 from newslens.session import session_defaults
 from newslens.sources import folders
 from newslens.sources.scratch import scratch_path
-from newslens.sources.tables import PARQUET_SETTINGS, stream_table
+from newslens.sources.tables import PARQUET_SETTINGS, stream_table, write_table
 
 DEFAULT_BATCHES = 3
 
@@ -28,6 +28,7 @@ class Replay:
     """Hands a table's rows, unchanged, to a stream in batches of about equal size.
 
     Batches follow `order_by`, a non-null time or whole number; equal values stay together.
+    A table without rows is one empty batch.
     """
 
     def __init__(
@@ -42,6 +43,9 @@ class Replay:
         folders.create(self._spark, self.inbox)
         found = [name.partition("=")[2] for name in folders.names(self._spark, self._held)]
         self._waiting = sorted(int(number) for number in found if number)
+        if not self._waiting:
+            write_table(table, f"{self._held}/batch=0")
+            self._waiting = [0]
 
     @property
     def remaining(self) -> int:
