@@ -12,7 +12,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_MARK = "s"
 
 
 def utf8_text(value: ColumnOrName) -> Column:
@@ -36,6 +37,41 @@ def json_object(text: ColumnOrName, shape: StructType | MapType) -> Column:
     return bind(F.from_json(wrapped, wrapper, _STANDARD_JSON), only_value)
 
 
+def _marked(text: ColumnOrName) -> Column:
+    """JSON with a mark at the start of every string and key.
+
+    A value that is read as text has lost its quotes; the mark still tells "12" from 12.
+    """
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+
+
+def json_objects_under(text: Column, key: str, shape: StructType) -> Column:
+    """The array under `key` of a JSON object, with null for elements that are not objects.
+
+    It is empty if `key` holds no array, and null if `text` is not a valid JSON object.
+    """
+    nothing = F.array().cast(ArrayType(shape))
+
+    def regular(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), F.coalesce(parsed[key], nothing))
+
+    def one_by_one(parsed: Column) -> Column:
+        listed = parsed[_MARK + key]
+        elements = F.from_json(F.when(listed.startswith("["), listed), ArrayType(STRING))
+        objects = F.transform(elements, lambda element: json_object(_unmarked(element), shape))
+        return F.when(parsed.isNotNull(), F.coalesce(objects, nothing))
+
+    # One pass reads a text that has the expected shape. Only the others take the slow way.
+    return F.coalesce(
+        bind(json_object(text, record(**{key: ArrayType(shape)})), regular),
+        bind(json_object(_marked(text), record(**{_MARK + key: STRING})), one_by_one),
+    )
+
+
 def json_members(text: ColumnOrName) -> Column:
     """A JSON object as a map from its keys to their values' text; a key's last value counts."""
 
@@ -55,14 +91,12 @@ def json_members(text: ColumnOrName) -> Column:
 
 def json_member_types(text: ColumnOrName) -> Column:
     """The top-level keys of a JSON object, as an array of (field, json_type)."""
-    # Values are read as text, so strings get a mark that tells "12" from 12. Keys get it too.
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
 
     def describe(entry: Column) -> Column:
         lead = F.substring(entry["value"], 1, 1)
         json_type = (
             F.when(lead.isNull(), "null")
-            .when(lead == "s", "string")
+            .when(lead == _MARK, "string")
             .when(lead == "{", "object")
             .when(lead == "[", "array")
             .when(lead.isin("t", "f"), "boolean")
@@ -71,4 +105,4 @@ def json_member_types(text: ColumnOrName) -> Column:
         field = F.substr(entry["key"], F.lit(2))
         return F.struct(field.alias("field"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(json_members(marked)), describe)
+    return F.transform(F.map_entries(json_members(_marked(text))), describe)

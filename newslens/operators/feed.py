@@ -15,10 +15,10 @@ from newslens.functions.columns import (
     is_present,
     with_costly_column,
 )
-from newslens.functions.payload import json_object
+from newslens.functions.payload import json_objects_under
 from newslens.functions.text import terms_found
 from newslens.operators.ordering import first_per_key
-from newslens.schemas import EVENT_FIELDS, FEED_ITEM_KEYS, record, strings
+from newslens.schemas import EVENT_FIELDS, FEED_ITEM_KEYS, strings
 
 # What the monitor asks the feed for, and how it tags the events that it makes of the answers.
 SEARCH_TERMS = ("carbon emissions", "renewable energy", "sustainability")
@@ -39,17 +39,8 @@ def triage_responses(responses: DataFrame, keys: Mapping[str, str] = FEED_ITEM_K
     with null where an element is not an object; `keys` maps item columns to the feed's keys.
     """
     body = F.when(F.col("status") == 200, F.col("body"))
-    listed = ArrayType(strings(*keys.values()))
-    # A valid body may hold something else where the list or an item belongs. Only those
-    # bodies, and the damaged ones, are parsed again.
-    salvaged = F.try_variant_get(F.try_parse_json(body), "$.articles", listed.simpleString())
-    listing = F.coalesce(
-        json_object(body, record(articles=listed)),
-        F.when(
-            json_object(body, strings("articles")).isNotNull(), F.struct(salvaged.alias("articles"))
-        ),
-    )
-    items = F.coalesce(F.col("_listing.articles").cast(ArrayType(strings(*keys))), F.array())
+    listing = json_objects_under(body, "articles", strings(*keys.values()))
+    items = F.coalesce(F.col("_listing").cast(ArrayType(strings(*keys))), F.array())
     outcome = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "http_error")

@@ -162,7 +162,7 @@ def _meet_anchors(seekers: DataFrame, holders: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*holders.columns[1:]), lot).alias("anchor"))
         .select("bucket", "anchor.*")
     )
-    return join_skewed(seekers, anchors, ["bucket"])
+    return join_skewed(seekers, anchors, ["bucket"]).where(F.col("seeker_id") != F.col("holder_id"))
 
 
 def _meet_strangers(seekers: DataFrame, holders: DataFrame, groups: DataFrame) -> DataFrame:

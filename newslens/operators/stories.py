@@ -56,6 +56,7 @@ def cross_language_stories(
     Names survive translation, so an event is a name that flares up: it is used in several
     languages for at most `max_days` days, and those uses are at least `min_focus` of all its uses
     within `context_days`. Places and common words, which are always around, link nothing.
+    A `story` is called after its name and first day.
     """
     headlines = materialize(_headlines_with_names(articles))
     mentions = headlines.select(
@@ -69,19 +70,38 @@ def cross_language_stories(
     # A headline with several flaring names follows the one that reached most languages.
     chosen = first_per_key(candidates, "headline", ("weakness", "name"))
     story = F.concat_ws(" ", "name", F.date_from_unix_date(F.col("first_day").cast("int")))
-    members = materialize(headlines.join(chosen.select("headline", story.alias("story")), "headline"))
+    members = materialize(
+        headlines.drop("names").join(chosen.select("headline", story.alias("story")), "headline")
+    )
 
-    stories = members.groupBy("story").agg(
-        F.count_distinct("detected_lang").alias("story_languages"),
+    told = _against_first_headline(members)
+    stories = told.groupBy("story").agg(
+        F.count_distinct("lang").alias("story_languages"),
         count_rows("story_headlines"),
         F.sum("articles").alias("story_articles"),
-        F.min_by("detected_lang", F.struct("first_time", "headline")).alias("first_lang"),
-        F.min("first_time").alias("story_start"),
     )
-    told = join_skewed(members, stories.where(F.col("story_languages") > 1), ["story"])
-    behind = (seconds_between("story_start", "first_time") / 3600).alias("hours_behind")
-    return told.select(
-        "story", "detected_lang", "headline", "first_time", behind, "articles", *stories.columns[1:]
+    spread = stories.where(F.col("story_languages") > 1)
+    return join_skewed(told, spread, ["story"], keyed_like=members)
+
+
+def _against_first_headline(members: DataFrame) -> DataFrame:
+    """Each headline's language, and its delay after the story's first headline.
+
+    One that mostly repeats the first headline's words is in its language, whatever was detected.
+    """
+    first = F.min(F.struct("first_time", "headline", "detected_lang")).alias("first")
+    compared = join_skewed(members, members.groupBy("story").agg(first), ["story"])
+    own, original = F.split("headline", " "), F.split("first.headline", " ")
+    is_rewording = 2 * F.size(F.array_intersect(own, original)) > F.size(F.array_union(own, original))
+    lang = F.when(is_rewording, F.col("first.detected_lang")).otherwise(F.col("detected_lang"))
+    return compared.select(
+        "story",
+        lang.alias("lang"),
+        "headline",
+        "first_time",
+        (seconds_between("first.first_time", "first_time") / 3600).alias("hours_behind"),
+        "articles",
+        F.col("first.detected_lang").alias("first_lang"),
     )
 
 

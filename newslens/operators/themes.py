@@ -101,12 +101,8 @@ def source_segments(
     )
     # The watch list bounds the number of themes, and so the length of a profile.
     themes = sources.select(F.explode(F.map_keys("rows"))).distinct().collect()
-    if not themes:
-        return sources.select(
-            "source", "themed_rows", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")
-        )
     profile = F.transform(
-        F.lit(sorted(theme for (theme,) in themes)),
+        F.lit(sorted(theme for (theme,) in themes)).cast("array<string>"),
         lambda theme: F.coalesce(F.col("rows")[theme], F.lit(0)) / F.col("themed_rows"),
     )
     # A fixed layout makes the seeded start, and so the groups, the same on every run.
@@ -114,10 +110,18 @@ def source_segments(
         sources.repartition(task_count(articles.sparkSession), "source")
         .sortWithinPartitions("source")
         .select("source", "themed_rows", profile.alias("profile"))
-        .withColumn("features", array_to_vector("profile"))
     )
-    model = KMeans(k=segments, seed=0, maxIter=100, predictionCol="segment").fit(profiles)
-    return _distances_to_mean(model.transform(profiles).drop("features"))
+    return _distances_to_mean(_with_segment(profiles, segments))
+
+
+def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
+    # Spark's k-means fails unless its start finds k different points. Each step finds at least one.
+    k = profiles.select("profile").distinct().limit(segments).count()
+    if k < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    means = KMeans(k=k, initSteps=k, seed=0, maxIter=100, predictionCol="segment").fit(vectors)
+    return means.transform(vectors).drop("features")
 
 
 def _distances_to_mean(assigned: DataFrame) -> DataFrame:
