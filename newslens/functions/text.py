@@ -1,8 +1,7 @@
 """Words, tokens and phrases.
 
 A word is a maximal run of Unicode letters and decimal digits, lower-cased. A token, which is
-what sentiment is scored on, is a maximal run of letters and ASCII apostrophes. Text is always
-cut first and lower-cased second, because lower-casing can turn a letter into a letter and a mark.
+what sentiment is scored on, is a maximal run of letters and ASCII apostrophes.
 """
 
 from pyspark.sql import Column
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import ColumnOrName, as_column, bind
 
 MIN_HEADLINE_WORDS = 4
+_WORD = r"\p{javaLetterOrDigit}+"
+_TOKEN = r"[\p{javaLetter}']+"
 
 
 def analysis_text(title: ColumnOrName, text: ColumnOrName) -> Column:
@@ -23,14 +24,22 @@ def has_letter(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).rlike(r"\p{L}"), F.lit(False))
 
 
-def _lowered_runs(text: ColumnOrName, characters: str) -> Column:
-    spaced = F.regexp_replace(text, f"[^ {characters}]+", " ")
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+def _runs(text: ColumnOrName, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _lowered_runs(text: ColumnOrName, pattern: str) -> Column:
+    # Lower-casing first is faster, and the same but for two letters: İ gains a combining mark,
+    # and what Σ becomes depends on what follows it.
+    text = as_column(text)
+    cut_first = F.split(F.lower(F.array_join(_runs(text, pattern), " ")), " ")
+    is_delicate = text.contains("İ") | text.contains("Σ")
+    return F.when(is_delicate, cut_first).otherwise(_runs(F.lower(text), pattern))
 
 
 def words(text: ColumnOrName) -> Column:
     """The words of `text`, in order; null for null."""
-    return _lowered_runs(text, r"a-zA-Z\p{L}\p{Nd}")
+    return _lowered_runs(text, _WORD)
 
 
 def distinct_words(text: ColumnOrName) -> Column:
@@ -40,12 +49,12 @@ def distinct_words(text: ColumnOrName) -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The tokens of `text`, lower-cased and in order; null for null."""
-    return _lowered_runs(text, r"a-zA-Z\p{L}'")
+    return _lowered_runs(text, _TOKEN)
 
 
 def written_tokens(text: ColumnOrName) -> Column:
     """The same tokens as `tokens`, in their original case."""
-    return F.regexp_extract_all(text, F.lit(r"[a-zA-Z\p{L}']+"), 0)
+    return _runs(text, _TOKEN)
 
 
 def headline(title: ColumnOrName) -> Column:

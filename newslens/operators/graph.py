@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.operators.skew import join_skewed
@@ -81,29 +81,51 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3
 
     A node without outgoing edges shares its rank with all. That only rescales the ranks, so they
     are proportional to a sum of waves: the first is 1 everywhere, and each next is the last one
-    damped and moved along the edges. Soon each wave is the last times a constant, and the rest of
-    the sum is geometric. How far a wave is from that bounds every node's relative error.
+    damped and moved along the edges. If no node has more than e left to pass on, none is off by
+    more than a share e, which says exactly when to stop.
     """
     flows = materialize(_flows(edges, damping))
-    state = flows.where("is_own").select(
-        F.col("target").alias("node"), F.lit(0.0).alias("passed"), F.lit(1.0).alias("wave")
-    )
+    waves = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
+    state = flows.where("is_own").select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(waves[0]))
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = _next_wave(state, flows)
+        for wave in waves[1:]:
+            state = _add_wave(state, flows, wave)
         state = materialize(state)
-        decay = state.agg(F.try_divide(F.sum("wave"), F.sum("last_wave"))).first()[0] or 0.0
-        tail = F.col("last_wave") / (1 - decay)
-        estimate = F.col("passed") - F.col("last_wave") + tail
-        error = F.abs(F.col("wave") - decay * F.col("last_wave")) / (1 - decay)
-        worst, total = state.agg(F.max(error), F.sum(estimate)).first()
-        # Rescaling can double the error, and a margin covers the second-order part.
-        if worst is None or worst <= tolerance / 2.1:
-            return state.select("node", (estimate / F.lit(total).cast("double")).alias("rank"))
+        mix, worst = _best_mix(state, waves)
+        passed_on = 1 - np.cumsum(mix)
+        rank = F.col("rank") + _weighted_sum(waves, passed_on)
+        state = state.select("node", rank.alias("rank"), _weighted_sum(waves, mix).alias(waves[0]))
+        # Rescaling can double the error; the rest is a margin for its second-order part.
+        if worst <= tolerance / 2.1:
+            share = F.col("rank") / state.agg(F.sum("rank")).scalar()
+            return state.select("node", share.alias("rank"))
+
+
+def _weighted_sum(names: list[str], weights: np.ndarray) -> Column:
+    return sum((F.col(name) * float(weight) for name, weight in zip(names, weights)), F.lit(0.0))
+
+
+def _best_mix(state: DataFrame, waves: list[str]) -> tuple[np.ndarray, float]:
+    """Weights, summing to 1, for the waves that are to be left over; and the most left at a node.
+
+    Leaving just the last wave always converges. A least-squares mix (reduced rank extrapolation)
+    usually needs half the steps, and is taken whenever it leaves less.
+    """
+    products = [F.expr(f"coalesce(sum({a} * {b}), 0)") for a in waves for b in waves]
+    gram = np.array(state.agg(*products).first()).reshape(len(waves), -1)
+    scale = np.sqrt(gram.diagonal())
+    mixes = [np.eye(len(waves))[-1]]
+    if scale.all():
+        solved = np.linalg.lstsq(gram / np.outer(scale, scale), 1 / scale, rcond=1e-12)[0] / scale
+        mixes.append(solved / solved.sum())
+    left = [F.abs(_weighted_sum(waves, mix)) for mix in mixes]
+    sizes = state.agg(*(F.struct(F.sum(rest), F.max(rest)) for rest in left)).first()
+    best = min(range(len(mixes)), key=lambda choice: sizes[choice][0] or 0.0)
+    return mixes[best], sizes[best][1] or 0.0
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """The share of a wave that each edge carries, and a loop per node that carries its totals."""
+    """The share of a wave that each edge carries, and a loop per node that carries its state."""
     outgoing = edges.groupBy("origin").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
     moving = join_skewed(edges, outgoing, ["origin"]).select(
@@ -113,16 +135,8 @@ def _flows(edges: DataFrame, damping: float) -> DataFrame:
     return moving.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
 
 
-def _next_wave(state: DataFrame, flows: DataFrame) -> DataFrame:
-    def own(value):
-        return F.sum(F.when(F.col("is_own"), value))
-
-    return (
-        flows.join(state, "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            own(F.col("passed") + F.col("wave")).alias("passed"),
-            own(F.col("wave")).alias("last_wave"),
-            F.sum(F.col("share") * F.col("wave")).alias("wave"),
-        )
-    )
+def _add_wave(state: DataFrame, flows: DataFrame, name: str) -> DataFrame:
+    """`state` with one more column: its last column moved along the edges."""
+    kept = (F.expr(f"sum(if(is_own, {column}, 0))").alias(column) for column in state.columns[1:])
+    moved = F.sum(F.col("share") * F.col(state.columns[-1])).alias(name)
+    return flows.join(state, "node").groupBy(F.col("target").alias("node")).agg(*kept, moved)

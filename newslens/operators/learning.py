@@ -54,7 +54,7 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
     vocabulary = fit_vocabulary(titles, min_titles)
     known = vocabulary.vocabulary
     if known:
-        vectors = vocabulary.transform(titles)
+        vectors = materialize(vocabulary.transform(titles))
         regression = LinearRegression(
             solver="l-bfgs", maxIter=30, standardization=False, tol=1e-4
         ).setRegParam(_PRIOR_TITLES / titles.count())
@@ -126,7 +126,7 @@ class SentimentClassifier:
             regression = LogisticRegression(
                 family="multinomial", maxIter=30, standardization=False, tol=1e-4
             ).setRegParam(0.2 / examples.count())
-            self._model = regression.fit(self._vocabulary.transform(examples))
+            self._model = regression.fit(materialize(self._vocabulary.transform(examples).drop("terms")))
 
     def predict(self, titles: DataFrame) -> DataFrame:
         """Add `predicted`. With nothing to learn from, everything is neutral."""

@@ -26,7 +26,9 @@ COMMON_WORDS = 20_000
 _MIN_COMMON_USES = 4
 # Larger sets would have too many pairs of first words, and are found by single words.
 MAX_PAIRED_SIZE = 40
-ANCHORS_PER_BUCKET = 3
+# A bucket is crowded beyond the first number of pairs. Step 3 pays off once they have the second.
+MAX_BUCKET_PAIRS, MAX_CROWDED_PAIRS = 400, 2_000_000
+ANCHORS_PER_BUCKET = 2
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,11 @@ def similar_groups(items: DataFrame, likeness: Likeness) -> DataFrame:
 
     `id` is a unique whole number, and `words` a non-empty array without repeats.
     """
-    sets = materialize(_ordered_by_rarity(items))
-    seekers, holders = _buckets(sets, likeness)
-    crowded = crowded_keys(seekers, holders, "bucket")
-    if crowded.isEmpty():
-        met = seekers.join(holders.hint("shuffle_hash"), "bucket")
-        return connected_components(_links(met.where(_seeker_is_larger()), items, likeness))
+    seekers, holders = _buckets(_ordered_by_rarity(items), likeness)
+    crowded = crowded_keys(seekers, holders, "bucket", MAX_BUCKET_PAIRS)
+    if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= MAX_CROWDED_PAIRS:
+        met = seekers.join(holders, "bucket").where(_seeker_is_larger())
+        return connected_components(_links(met, items, likeness))
 
     busy_seekers, busy_holders = (
         materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)
@@ -139,14 +140,16 @@ def _buckets(sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
         "holder": F.array_distinct(F.array(period(time - reach), period(time + reach))),
     }
 
-    def side(role: str, signatures: Column) -> DataFrame:
-        placed = sets.withColumn("signature", F.explode(signatures)).withColumn(
+    signed = materialize(sets.withColumns({"seeker": sought, "holder": held}).drop("keys"))
+
+    def side(role: str) -> DataFrame:
+        placed = signed.withColumn("signature", F.explode(role)).withColumn(
             "period", F.explode(periods[role])
         )
         described = (F.col(name).alias(f"{role}_{name}") for name in ("id", "size", "time", "bits"))
         return placed.select(F.xxhash64("signature", "period").alias("bucket"), *described)
 
-    return side("seeker", sought), side("holder", held)
+    return side("seeker"), side("holder")
 
 
 def _seeker_is_larger() -> Column:

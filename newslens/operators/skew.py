@@ -60,8 +60,8 @@ def join_skewed(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The values of `key` whose join would give more pairs than a tile, with their row counts."""
+def crowded_keys(left: DataFrame, right: DataFrame, key: str, max_pairs: int) -> DataFrame:
+    """The values of `key` whose join would give over `max_pairs` `pairs`, with their row counts."""
     sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
         right.select(key, F.lit(False).alias("is_left"))
     )
@@ -69,19 +69,16 @@ def crowded_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
     )
     pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-    return materialize(sizes.where(pairs > TILE_ROWS**2))
+    return materialize(sizes.withColumn("pairs", pairs).where(F.col("pairs") > max_pairs))
 
 
-def join_in_tiles(
-    left: DataFrame, right: DataFrame, key: str, crowded: DataFrame | None = None
-) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join of distinct rows, many to many, with each crowded key cut into a grid of tiles.
 
     Such a join is skewed in its output rather than in its input, which adaptive execution
     cannot see; for the same reason the number of tasks is fixed here.
     """
-    crowded = crowded_keys(left, right, key) if crowded is None else crowded
-    grid = crowded.select(
+    grid = crowded_keys(left, right, key, TILE_ROWS**2).select(
         key,
         F.ceil(F.col("left_rows") / TILE_ROWS).alias("_down"),
         F.ceil(F.col("right_rows") / TILE_ROWS).alias("_across"),

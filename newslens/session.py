@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -33,6 +33,17 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of heavy work per row.
+
+    A large table has splits enough and is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.isStreaming or table.rdd.getNumPartitions() >= cores:
+        return table
+    return table.repartition(cores)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has left unset."""

@@ -32,36 +32,30 @@ def start_delivery_join(
     """Append a row for each entry and message with its URL that followed within `deadline`.
 
     An entry without one is reported, with nulls, once both streams are `lateness` past its
-    deadline; then it leaves the state. Rows are keyed by URL and period, so one URL's history is
-    spread over tasks. `is_busy`, a condition on `url`, spreads those URLs within a period too;
-    it must stay the same for the life of the checkpoint.
+    deadline; then it leaves the state. URLs for which `is_busy` holds are spread over all tasks,
+    by period and by entry. That condition must stay the same for the life of the checkpoint.
     """
-    lanes = F.lit(1)
-    if is_busy is not None:
-        lanes = F.when(is_busy, task_count(entries.sparkSession)).otherwise(1)
+    is_busy = F.lit(False) if is_busy is None else is_busy
+    lanes = task_count(entries.sparkSession)
+    entry_lane = period_number("fetched_at", deadline) * lanes + F.pmod(F.hash("entry_id"), lanes)
     fetched = (
         require_url(entries)
         .withWatermark("fetched_at", interval(lateness))
-        .select(
-            "entry_id",
-            "url",
-            "fetched_at",
-            period_number("fetched_at", deadline).alias("period"),
-            F.pmod(F.hash("entry_id"), lanes).alias("lane"),
-        )
+        .select("entry_id", "url", "fetched_at", F.when(is_busy, entry_lane).otherwise(0).alias("lane"))
     )
+    # A message can answer entries of its own period and of the one before, in any lane.
     period = period_number("event_time", deadline)
+    message_lanes = F.sequence((period - 1) * lanes, (period + 1) * lanes - 1)
     sent = (
         require_url(parse_events(messages, ["url"]))
         .withWatermark("event_time", interval(lateness))
         .select("msg_offset", "url", "event_time")
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("lane", F.explode(F.when(is_busy, message_lanes).otherwise(F.lit([0]))))
     )
     in_time = F.col("event_time").between(
         F.col("fetched_at"), F.col("fetched_at") + F.expr(f"INTERVAL {interval(deadline)}")
     )
-    same_key = [fetched[name] == sent[name] for name in ("url", "period", "lane")]
+    same_key = [fetched[name] == sent[name] for name in ("url", "lane")]
     matches = fetched.join(sent, [*same_key, in_time], "left").select(
         "entry_id",
         "msg_offset",

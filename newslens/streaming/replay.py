@@ -37,7 +37,8 @@ class Replay:
         self._spark, self._schema = table.sparkSession, table.schema
         root = scratch_path(self._spark, "replay")
         self._held, self.inbox = f"{root}/held", f"{root}/inbox"
-        numbered = table.withColumn("batch", _batch_number(table, as_column(order_by), batches))
+        batch = _batch_number(table, as_column(order_by), batches)
+        numbered = table.withColumn("batch", batch)
         with session_defaults(self._spark, PARQUET_SETTINGS):
             numbered.write.partitionBy("batch").parquet(self._held)
         folders.create(self._spark, self.inbox)

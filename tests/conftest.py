@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from newslens.operators import graph, skew
+from newslens.operators import graph, similarity, skew
 from newslens.session import build_session
 from tests import awkward
 from tests.support import write_data_folder
@@ -55,4 +55,6 @@ def large_data_paths(monkeypatch):
     """Make small inputs take the ways meant for hot keys, crowded buckets and large graphs."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
     monkeypatch.setattr(skew, "TILE_ROWS", 4)
+    monkeypatch.setattr(similarity, "MAX_BUCKET_PAIRS", 16)
+    monkeypatch.setattr(similarity, "MAX_CROWDED_PAIRS", 0)
     monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 40)
