@@ -4,6 +4,7 @@ The models are linear and trained by Spark. Their vocabulary, and with it all th
 tasks, has a fixed greatest size.
 """
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
@@ -64,7 +65,7 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
         fitted, weights = titles.withColumn("prediction", F.lit(0.0)), []
 
     coefficients = articles.sparkSession.createDataFrame(
-        list(zip(known, weights)), "token string, coefficient double"
+        pa.table({"token": pa.array(known, pa.string()), "coefficient": pa.array(weights, pa.float64())})
     )
     evidence = (
         fitted.select(F.explode("terms").alias("token"), "label", "prediction")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newslens.functions.articles import count_rows, event_day, is_scored
 from newslens.functions.columns import first_present
 from newslens.functions.text import words
+from newslens.operators.skew import spread
 from newslens.operators.wire import parse_events
 
 # A sketch keeps at most 2**14 hashes: exact below that, and within about 0.8% beyond.
@@ -77,7 +78,8 @@ def frequent_terms(articles: DataFrame, share: float = 0.004) -> DataFrame:
     most = math.ceil(1.25 / share)
     sketch = F.call_function("approx_top_k", "term", F.lit(most), F.lit(math.ceil(35 / share)))
     languages = (
-        articles.select("detected_lang", F.explode(words("title")).alias("term"))
+        spread(articles)
+        .select("detected_lang", F.explode(words("title")).alias("term"))
         .groupBy("detected_lang")
         .agg(sketch.alias("top"), count_rows("total_words"))
     )

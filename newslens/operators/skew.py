@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the rows.
+"""Keeping tasks balanced, above all in joins where a few keys hold most of the rows.
 
 Aggregates need no such care, because Spark combines them before the shuffle.
 """
@@ -18,6 +18,21 @@ MIN_HOT_ROWS = 5_000
 TILE_ROWS = 500
 
 _MAX_HOT_KEYS = 50_000
+# Spark reads no less than the first number of bytes per task. The second is enough text for one.
+_SMALLEST_SPLIT, _TEXT_PER_TASK = 4 * 2**20, 2**18
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out an input too small to be read by all cores, ahead of heavy work on its text.
+
+    Anything larger has splits enough, and is returned as it is.
+    """
+    if frame.isStreaming:
+        return frame
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _TEXT_PER_TASK)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else frame
 
 
 def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -53,8 +68,8 @@ def join_skewed(
     salts = task_count(rows.sparkSession)
     # The input partition separates even identical rows, and is the same when a task is retried.
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
-    salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0).cast("int"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0).cast("int"))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

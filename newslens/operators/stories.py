@@ -80,8 +80,8 @@ def cross_language_stories(
         count_rows("story_headlines"),
         F.sum("articles").alias("story_articles"),
     )
-    spread = stories.where(F.col("story_languages") > 1)
-    return join_skewed(told, spread, ["story"], keyed_like=members)
+    multilingual = stories.where(F.col("story_languages") > 1)
+    return join_skewed(told, multilingual, ["story"], keyed_like=members)
 
 
 def _against_first_headline(members: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from newslens.functions.articles import count_rows, if_known, is_known
 from newslens.functions.columns import with_costly_column
 from newslens.functions.text import headline
 from newslens.operators.graph import pagerank
-from newslens.operators.skew import join_in_tiles, join_skewed
+from newslens.operators.skew import join_in_tiles, join_skewed, spread
 from newslens.sources.scratch import materialize
 
 
 def with_headline(articles: DataFrame) -> DataFrame:
     """The articles whose title is long enough to be a `headline`, with that column."""
-    worded = with_costly_column(articles, "headline", headline("title"))
+    worded = with_costly_column(spread(articles), "headline", headline("title"))
     return worded.where(F.col("headline").isNotNull())
 
 
@@ -24,7 +24,7 @@ def _first_source(time: str) -> Column:
 def syndicated_headlines(articles: DataFrame, min_sources: int = 2) -> DataFrame:
     """The headlines that several sources ran: who was first, and how far each spread."""
     runs = with_headline(articles.where(is_known("source"))).groupBy("headline")
-    spread = runs.agg(
+    summary = runs.agg(
         count_rows(),
         F.count_distinct("source").alias("sources"),
         F.count_distinct(if_known("source_country")).alias("countries"),
@@ -32,7 +32,7 @@ def syndicated_headlines(articles: DataFrame, min_sources: int = 2) -> DataFrame
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
-    return spread.where(F.col("sources") >= min_sources)
+    return summary.where(F.col("sources") >= min_sources)
 
 
 def _first_runs(articles: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from newslens.functions.articles import (
 from newslens.functions.columns import bind
 from newslens.functions.text import spaced, words
 from newslens.operators.lookup import MAX_INLINE_WORDS, Lookup, WordTable
+from newslens.operators.skew import spread
 from newslens.session import task_count
 from newslens.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def tag_themes(articles: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def theme_rows(articles: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Each article once for each of its themes, with `is_first` true on one of those rows."""
-    tagged = tag_themes(articles, watchlist)
+    tagged = tag_themes(spread(articles), watchlist)
     # An inner explode would make Catalyst match the terms twice more, to filter empty arrays.
     rows = tagged.select(*articles.columns, F.posexplode_outer("themes").alias("place", "theme"))
     return rows.dropna(subset="theme").withColumn("is_first", F.col("place") == 0).drop("place")

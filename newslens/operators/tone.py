@@ -20,6 +20,7 @@ from newslens.functions.articles import (
 from newslens.functions.text import tokens
 from newslens.operators.ordering import top_per_group
 from newslens.operators.sentiment import Lexicon
+from newslens.operators.skew import spread
 
 THRESHOLDS = (0.01, 0.05, 0.1, 0.25, 0.5)
 TOP_PER_SIDE = 10
@@ -88,7 +89,7 @@ def opinion_drivers(articles: DataFrame, lexicon: Lexicon, k: int = TOP_PER_SIDE
         )
         return F.filter(described, lambda use: use["valence"] != 0)
 
-    scored = articles.where(is_scored()).select(event_day(), "title", "sentiment_score")
+    scored = spread(articles.where(is_scored())).select(event_day(), "title", "sentiment_score")
     found = lexicon.with_column(scored, "opinions", title_tokens, opinions)
     uses = found.select("day", "sentiment_score", F.inline_outer("opinions")).dropna(subset="token")
     polarity = F.when(F.col("valence") > 0, POSITIVE).otherwise(NEGATIVE).alias("polarity")

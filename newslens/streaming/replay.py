@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from newslens.functions.columns import ColumnOrName, as_column
+from newslens.operators.skew import spread
 from newslens.session import session_defaults
 from newslens.sources import folders
 from newslens.sources.scratch import scratch_path
@@ -38,7 +39,7 @@ class Replay:
         root = scratch_path(self._spark, "replay")
         self._held, self.inbox = f"{root}/held", f"{root}/inbox"
         batch = _batch_number(table, as_column(order_by), batches)
-        numbered = table.withColumn("batch", batch)
+        numbered = spread(table).withColumn("batch", batch)
         with session_defaults(self._spark, PARQUET_SETTINGS):
             numbered.write.partitionBy("batch").parquet(self._held)
         folders.create(self._spark, self.inbox)
