@@ -15,6 +15,7 @@ from newslens.plans.catalog import all_queries
 from newslens.session import build_session
 from newslens.sources.enriched import ParquetTable, configured_database
 from newslens.sources.feed import read_feed
+from newslens.sources.lexicon import read_lexicon
 from newslens.sources.scratch import scratch_scope
 from newslens.sources.tables import read_table, write_table
 from newslens.sources.topic import open_topic
@@ -29,7 +30,7 @@ _OPTIONS = {
     "topic": "kafka://host:port/name, or a folder that stands in for the topic",
     "samples": "Parquet table of (lang, text)",
     "profiles": "folder of the language model",
-    "lexicon": "Parquet table of (token, kind, weight)",
+    "lexicon": "Parquet table of (token, kind, weight), or a .txt file of word<TAB>valence",
     "table": "folder of the enriched table",
     "checkpoint": "shared folder in which progress is saved",
     "output": "folder to write to",
@@ -98,7 +99,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with new sentiment scores, and show how labels moved."""
-    lexicon = Lexicon(read_table(spark, args.lexicon, schemas.LEXICON_ENTRY))
+    lexicon = Lexicon(read_lexicon(spark, args.lexicon))
     moves = tables.rescore_history(ParquetTable(args.table).read(spark), lexicon, args.output)
     moves.groupBy("old_sentiment", "new_sentiment").sum("articles").show(truncate=False)
 

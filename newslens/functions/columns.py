@@ -25,6 +25,11 @@ def first_present(*columns: ColumnOrName, default: str | None = None) -> Column:
     return F.coalesce(*values, F.lit(default).cast("string"))
 
 
+def single_bit(place: ColumnOrName) -> Column:
+    """A 64-bit number with only bit `place`, taken modulo 64, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

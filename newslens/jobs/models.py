@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newslens.operators.enrich import Models
 from newslens.operators.language import LanguageDetector, fit_language_profiles
 from newslens.operators.sentiment import Lexicon
-from newslens.schemas import LANGUAGE_PROFILE, LEXICON_ENTRY
+from newslens.schemas import LANGUAGE_PROFILE
+from newslens.sources.lexicon import read_lexicon
 from newslens.sources.tables import read_table, write_table
 
 
@@ -22,4 +23,4 @@ def load_detector(spark: SparkSession, path: str) -> LanguageDetector:
 
 def load_models(spark: SparkSession, profiles: str, lexicon: str) -> Models:
     """The saved language profiles and the lexicon table, ready for enrichment."""
-    return Models(load_detector(spark, profiles), Lexicon(read_table(spark, lexicon, LEXICON_ENTRY)))
+    return Models(load_detector(spark, profiles), Lexicon(read_lexicon(spark, lexicon)))

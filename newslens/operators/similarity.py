@@ -4,20 +4,24 @@
    few, so sets meet only in buckets named after such a pair of words and a period (Wang, Li and
    Feng, "Can We Beat the Prefix Filtering?", SIGMOD 2012).
 2. A 64-bit summary of each set rules out most sets that meet; the others are compared in full.
-3. A crowded bucket is usually one big family of copies. Its sets are first compared with a few of
-   their number, and afterwards only with sets that are not yet in their group.
+3. A crowded bucket is usually a big family of copies, of which one link per set is enough. Its
+   sets are compared with a few anchors for as long as that merges groups, and afterwards only
+   with the sets that are still in other groups.
 """
 
+import itertools
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.clock import micros
+from newslens.functions.columns import single_bit
 from newslens.operators.graph import connected_components
-from newslens.operators.lookup import WordTable
+from newslens.operators.lookup import Lookup, WordTable
 from newslens.operators.skew import crowded_keys, join_in_tiles, join_skewed
 from newslens.sources.scratch import materialize
 
@@ -28,7 +32,9 @@ _MIN_COMMON_USES = 4
 MAX_PAIRED_SIZE = 40
 # A bucket is crowded beyond the first number of pairs. Step 3 pays off once they have the second.
 MAX_BUCKET_PAIRS, MAX_CROWDED_PAIRS = 400, 2_000_000
-ANCHORS_PER_BUCKET = 2
+# Another pass of anchors is made if the last one settled this many pairs per row.
+_WORTHWHILE_PAIRS_PER_ROW = 20
+_ROLES = ("seeker", "holder")
 
 
 @dataclass(frozen=True)
@@ -47,19 +53,32 @@ def similar_groups(items: DataFrame, likeness: Likeness) -> DataFrame:
     seekers, holders = _buckets(_ordered_by_rarity(items), likeness)
     crowded = crowded_keys(seekers, holders, "bucket", MAX_BUCKET_PAIRS)
     if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= MAX_CROWDED_PAIRS:
-        met = seekers.join(holders, "bucket").where(_seeker_is_larger())
-        return connected_components(_links(met, items, likeness))
-
-    busy_seekers, busy_holders = (
-        materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)
-    )
-    calm = seekers.join(crowded, "bucket", "left_anti").join(
-        holders.join(crowded, "bucket", "left_anti"), "bucket"
-    )
-    met = calm.where(_seeker_is_larger()).unionByName(_meet_anchors(busy_seekers, busy_holders))
-    groups = connected_components(_links(met, items, likeness))
-    strangers = _meet_strangers(busy_seekers, busy_holders, groups).where(_seeker_is_larger())
-    return connected_components(groups.toDF("a", "b").union(_links(strangers, items, likeness)))
+        return connected_components(_all_links(seekers, holders, items, likeness))
+
+    calm = [side.join(crowded, "bucket", "left_anti") for side in (seekers, holders)]
+    busy = [materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)]
+    busy = [
+        materialize(side.join(_words(items, role), f"{role}_id"))
+        for side, role in zip(_split_at_silences(busy, likeness), _ROLES)
+    ]
+    groups, open_pairs = connected_components(_all_links(*calm, items, likeness)), math.inf
+    for seed in itertools.count():
+        sides = [_with_group(side, role, groups) for side, role in zip(busy, _ROLES)]
+        census = _census(*sides)
+        before, (open_pairs, rows) = open_pairs, census.agg(F.sum("open"), F.sum("rows")).first()
+        if not open_pairs:
+            return groups
+        is_last = before - open_pairs < _WORTHWHILE_PAIRS_PER_ROW * rows
+        is_last = is_last or open_pairs <= MAX_CROWDED_PAIRS
+        largest = census.select("bucket", "largest")
+        sides = [join_skewed(s, largest, ["bucket"], keyed_like=b) for s, b in zip(sides, busy)]
+        met = _meet_strangers(*sides) if is_last else _meet_anchors(*sides, likeness, seed)
+        apart = F.col("seeker_group") != F.col("holder_group")
+        merges = met.where(apart & _is_plausible(likeness) & _is_alike(likeness))
+        merges = merges.select("seeker_group", "holder_group").distinct()
+        groups = connected_components(groups.union(merges).toDF("a", "b"))
+        if is_last:
+            return groups
 
 
 def _ordered_by_rarity(items: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ def _ordered_by_rarity(items: DataFrame) -> DataFrame:
     level = F.floor(F.log2("count") * 2).alias("level")
     table = WordTable(common.limit(COMMON_WORDS).select("word", F.struct(level).alias("entry")))
 
-    def numbered(lookup) -> Column:
+    def numbered(lookup: Lookup) -> Column:
         def number(word: Column) -> Column:
             commonness = F.shiftleft(F.coalesce(lookup(word)["level"], F.lit(0)), 56)
             return commonness + F.shiftrightunsigned(F.xxhash64(word), 8)
@@ -77,8 +96,7 @@ def _ordered_by_rarity(items: DataFrame) -> DataFrame:
         return F.sort_array(F.transform("words", number))
 
     def with_bit(bits: Column, key: Column) -> Column:
-        place = F.pmod(key, 64).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        return bits.bitwiseXOR(single_bit(key))
 
     return table.with_column(items, "keys", F.col("words"), numbered).select(
         "id",
@@ -157,37 +175,129 @@ def _seeker_is_larger() -> Column:
     return (seeker > holder) | ((seeker == holder) & (F.col("seeker_id") > F.col("holder_id")))
 
 
-def _meet_anchors(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-    """Every seeker with a few holders of its bucket, drawn by lot."""
-    lot = F.xxhash64("bucket", "holder_id")
-    anchors = (
-        holders.groupBy("bucket", F.pmod(lot, ANCHORS_PER_BUCKET).alias("draw"))
-        .agg(F.min_by(F.struct(*holders.columns[1:]), lot).alias("anchor"))
-        .select("bucket", "anchor.*")
+def _words(items: DataFrame, role: str) -> DataFrame:
+    return items.select("id", "words").toDF(f"{role}_id", f"{role}_words")
+
+
+def _is_plausible(likeness: Likeness) -> Column:
+    """Whether a seeker and a holder are close in time, and their summaries allow a link."""
+    top, bottom = likeness.similarity.numerator, likeness.similarity.denominator
+    # Each word in only one of the sets flips one bit, so differing bits undercount such words.
+    unshared = F.greatest(
+        F.bit_count(F.col("seeker_bits").bitwiseXOR(F.col("holder_bits"))),
+        F.abs(F.col("seeker_size") - F.col("holder_size")),
     )
-    return join_skewed(seekers, anchors, ["bucket"]).where(F.col("seeker_id") != F.col("holder_id"))
+    is_close = F.abs(F.col("seeker_time") - F.col("holder_time")) <= micros(likeness.within)
+    sizes = F.col("seeker_size") + F.col("holder_size")
+    return is_close & (unshared * (bottom + top) <= sizes * (bottom - top))
+
 
+def _is_alike(likeness: Likeness) -> Column:
+    top, bottom = likeness.similarity.numerator, likeness.similarity.denominator
+    common = F.size(F.array_intersect("seeker_words", "holder_words"))
+    return common * (bottom + top) >= (F.size("seeker_words") + F.size("holder_words")) * top
+
+
+def _all_links(
+    seekers: DataFrame, holders: DataFrame, items: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Every link (a, b) within the buckets. Words are fetched only for plausible pairs."""
+    met = seekers.join(holders, "bucket").where(_seeker_is_larger() & _is_plausible(likeness))
+    worded = pairs = materialize(met.select("seeker_id", "holder_id").distinct())
+    for role in _ROLES:
+        worded = join_skewed(worded, _words(items, role), [f"{role}_id"], keyed_like=pairs)
+    return worded.where(_is_alike(likeness)).select("seeker_id", "holder_id").toDF("a", "b")
+
+
+def _cell(time: str, likeness: Likeness) -> Column:
+    """Time is cut into cells within which any two sets are close enough for a link."""
+    width = F.lit(max(micros(likeness.within), 1))
+    return F.call_function("div", F.col(time) - F.pmod(time, width), width).alias("cell")
+
+
+def _split_at_silences(sides: list[DataFrame], likeness: Likeness) -> list[DataFrame]:
+    """The same rows, with a new bucket after each silence that no link can cross."""
+    placed = [side.select("*", _cell(f"{role}_time", likeness)) for side, role in zip(sides, _ROLES)]
+    seekers, holders = (side.select("bucket", "cell", f"{r}_time") for side, r in zip(placed, _ROLES))
+    cells = (
+        seekers.union(holders)
+        .toDF("bucket", "cell", "time")
+        .groupBy("bucket", "cell")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    )
+    # A bucket spans six cells at most.
+    in_order = Window.partitionBy("bucket").orderBy("cell")
+    is_break = F.col("first") - F.lag("last").over(in_order) > micros(likeness.within)
+    breaks = F.count_if("is_break").over(in_order)
+    parts = materialize(
+        cells.withColumn("is_break", is_break).select(
+            "bucket", "cell", F.xxhash64("bucket", breaks).alias("part")
+        )
+    )
+    return [
+        join_skewed(side, parts, ["bucket", "cell"])
+        .drop("bucket", "cell")
+        .withColumnRenamed("part", "bucket")
+        for side in placed
+    ]
 
-def _meet_strangers(seekers: DataFrame, holders: DataFrame, groups: DataFrame) -> DataFrame:
-    """The seekers and holders of each bucket that are in different groups.
 
-    Members of a bucket's largest group have a lane of their own, where they meet only outsiders.
-    """
+def _with_group(side: DataFrame, role: str, groups: DataFrame) -> DataFrame:
+    known = side.join(groups.toDF(f"{role}_id", f"{role}_group"), f"{role}_id", "left")
+    return known.withColumn(f"{role}_group", F.coalesce(f"{role}_group", f"{role}_id"))
 
-    def grouped(side: DataFrame, role: str) -> DataFrame:
-        known = side.join(groups.toDF(f"{role}_id", f"{role}_group"), f"{role}_id", "left")
-        group = F.coalesce(f"{role}_group", f"{role}_id")
-        return materialize(known.withColumn(f"{role}_group", group))
 
-    seekers, holders = grouped(seekers, "seeker"), grouped(holders, "holder")
-    sizes = holders.groupBy("bucket", "holder_group").count()
-    largest = materialize(
-        sizes.groupBy("bucket").agg(F.max_by("holder_group", "count").alias("largest"))
+def _census(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per bucket: its `rows`, its `largest` group, and how many pairs are still `open`."""
+    members = seekers.select("bucket", "seeker_group", F.lit(1.0), F.lit(0.0)).union(
+        holders.select("bucket", "holder_group", F.lit(0.0), F.lit(1.0))
+    )
+    sizes = (
+        members.toDF("bucket", "group", "seekers", "holders")
+        .groupBy("bucket", "group")
+        .agg(F.sum("seekers").alias("seekers"), F.sum("holders").alias("holders"))
     )
+    settled = F.col("seekers") * F.col("holders")
+    census = sizes.groupBy("bucket").agg(
+        F.sum(F.col("seekers") + F.col("holders")).alias("rows"),
+        F.max_by("group", settled).alias("largest"),
+        (F.sum("seekers") * F.sum("holders") - F.sum(settled)).alias("open"),
+    )
+    return materialize(census.where(F.col("open") > 0))
+
+
+def _meet_anchors(seekers: DataFrame, holders: DataFrame, likeness: Likeness, seed: int) -> DataFrame:
+    """Every seeker with up to three holders of its bucket.
+
+    These are one holder of its own cell, drawn by lot from outside the largest group if possible,
+    and the nearest holder of the cell on either side.
+    """
+    holder = F.struct(*(name for name in holders.columns if name.startswith("holder_")))
+    lot = F.xxhash64("bucket", "holder_id", F.lit(seed))
+    is_inside = F.col("holder_group") == F.col("largest")
+    cells = holders.groupBy("bucket", _cell("holder_time", likeness)).agg(
+        F.array(
+            F.min_by(holder, "holder_time"),
+            F.min_by(holder, F.struct(is_inside, lot)),
+            F.max_by(holder, "holder_time"),
+        ).alias("anchors")
+    )
+    anchors = cells.select("bucket", "cell", F.posexplode("anchors").alias("place", "anchor"))
+    served = (F.col("cell") + F.col("place") - 1).alias("cell")
+    placed = seekers.select("*", _cell("seeker_time", likeness))
+    return join_skewed(placed, anchors.select("bucket", served, "anchor.*"), ["bucket", "cell"])
+
+
+def _meet_strangers(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """All seekers and holders of each bucket, unless both are in its largest group.
+
+    That group's seekers have a lane of their own, in which only the other groups' holders wait.
+    """
 
     def in_lanes(side: DataFrame, lanes: Column) -> DataFrame:
-        placed = join_skewed(side, largest, ["bucket"]).withColumn("lane", F.explode(lanes))
-        return placed.withColumn("bucket", F.xxhash64("bucket", "lane")).drop("largest", "lane")
+        placed = side.withColumn("lane", F.explode(lanes))
+        keyed = placed.withColumn("bucket", F.xxhash64("bucket", "lane")).drop("largest", "lane")
+        return materialize(keyed)
 
     is_inside = F.col("holder_group") == F.col("largest")
     met = join_in_tiles(
@@ -195,27 +305,4 @@ def _meet_strangers(seekers: DataFrame, holders: DataFrame, groups: DataFrame) -
         in_lanes(holders, F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))),
         "bucket",
     )
-    return met.where(F.col("seeker_group") != F.col("holder_group"))
-
-
-def _links(met: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those of the pairs that `met` which really are linked, as (a, b)."""
-    top, bottom = likeness.similarity.numerator, likeness.similarity.denominator
-    sizes = F.col("seeker_size") + F.col("holder_size")
-    # Each word in only one of the sets flips one bit, so differing bits undercount such words.
-    unshared = F.greatest(
-        F.bit_count(F.col("seeker_bits").bitwiseXOR(F.col("holder_bits"))),
-        F.abs(F.col("seeker_size") - F.col("holder_size")),
-    )
-    plausible = met.where(
-        (F.abs(F.col("seeker_time") - F.col("holder_time")) <= micros(likeness.within))
-        & (unshared * (bottom + top) <= sizes * (bottom - top))
-    )
-    pairs = materialize(plausible.select("seeker_id", "holder_id").toDF("a", "b").distinct())
-    worded = pairs
-    for end in "ab":
-        words = items.select("id", "words").toDF(end, f"words_{end}")
-        worded = join_skewed(worded, words, [end], keyed_like=pairs)
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    is_alike = common * (bottom + top) >= (F.size("words_a") + F.size("words_b")) * top
-    return worded.where(is_alike).select("a", "b")
+    return met.where(_seeker_is_larger())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.articles import count_rows, event_day, is_scored
-from newslens.functions.columns import first_present
+from newslens.functions.columns import first_present, single_bit
 from newslens.functions.text import words
 from newslens.operators.skew import spread
 from newslens.operators.wire import parse_events
@@ -16,6 +16,8 @@ from newslens.operators.wire import parse_events
 _DISTINCT_LOG_SIZE = 14
 _SKETCHED = {"articles": "article_id", "sources": "source"}
 
+_MERGE_GROUPS = 256
+
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 # Five URLs per 64-bit block, each setting five bits, give about 1% false positives.
@@ -73,15 +75,23 @@ def score_quantiles(
 def frequent_terms(articles: DataFrame, share: float = 0.004) -> DataFrame:
     """Per language, the words that are about `share` or more of all words in its titles.
 
-    A frequent-items sketch counts them, to within a tenth of `share` of the total.
+    Frequent-items sketches count them, to within a tenth of `share` of the total. They are merged
+    in two steps, so that no task receives one from every split of a large table.
     """
-    most = math.ceil(1.25 / share)
-    sketch = F.call_function("approx_top_k", "term", F.lit(most), F.lit(math.ceil(35 / share)))
-    languages = (
-        spread(articles)
-        .select("detected_lang", F.explode(words("title")).alias("term"))
-        .groupBy("detected_lang")
-        .agg(sketch.alias("top"), count_rows("total_words"))
+    most, tracked = F.lit(math.ceil(1.25 / share)), F.lit(math.ceil(35 / share))
+    uses = spread(articles).select(
+        "detected_lang",
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+        F.explode(words("title")).alias("term"),
+    )
+    groups = uses.groupBy("detected_lang", "group").agg(
+        F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"),
+        count_rows("total_words"),
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    languages = groups.groupBy("detected_lang").agg(
+        F.call_function("approx_top_k_estimate", merged, most).alias("top"),
+        F.sum("total_words").alias("total_words"),
     )
     terms = languages.select(
         "detected_lang", F.inline("top").alias("term", "estimate"), "total_words"
@@ -93,8 +103,7 @@ def _filter_place(blocks: Column) -> list[Column]:
     """The `block` of the filter that a URL belongs to, and its bits in that block."""
     draws, mask = F.xxhash64(F.lit("bits"), "url"), F.lit(0).cast("long")
     for draw in range(BITS_PER_URL):
-        place = F.shiftrightunsigned(draws, 6 * draw).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        mask = mask.bitwiseOR(single_bit(F.shiftrightunsigned(draws, 6 * draw)))
     return [F.pmod(F.xxhash64("url"), blocks).alias("block"), mask.alias("mask")]
 
 

@@ -17,7 +17,6 @@ MIN_HOT_ROWS = 5_000
 # A many-to-many key is cut into tiles of about this many rows from each side.
 TILE_ROWS = 500
 
-_MAX_HOT_KEYS = 50_000
 # Spark reads no less than the first number of bytes per task. The second is enough text for one.
 _SMALLEST_SPLIT, _TEXT_PER_TASK = 4 * 2**20, 2**18
 
@@ -38,15 +37,14 @@ def spread(frame: DataFrame) -> DataFrame:
 def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that would fill half a task on their own.
 
-    None if there is no such key. This costs one pass over the key columns, into a
-    frequent-items sketch; at most two keys per task can qualify, which bounds the answer.
+    None if there is no such key. This costs one count over hashes of the keys. At most two keys
+    per task can qualify, which bounds what is collected.
     """
-    shares = min(2 * task_count(frame.sparkSession), _MAX_HOT_KEYS)
     key = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key, F.lit(shares), F.lit(max(1_000, 16 * shares)))
-    total, frequent = frame.agg(F.count(F.lit(1)), sketch).first()
-    hot = [item for item, rows in frequent if rows >= max(MIN_HOT_ROWS, total / shares)]
-    return key.isin(hot) if hot else None
+    counts = frame.groupBy(key.alias("key")).count()
+    half_a_task = counts.agg(F.sum("count")).scalar() / (2 * task_count(frame.sparkSession))
+    hot = counts.where(F.col("count") >= F.greatest(F.lit(MIN_HOT_ROWS), half_a_task)).collect()
+    return key.isin([row.key for row in hot]) if hot else None
 
 
 def join_skewed(

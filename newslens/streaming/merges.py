@@ -4,6 +4,8 @@ A batch is aggregated first, which keeps a busy key from filling one task, and i
 once even if Spark repeats it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -213,21 +215,14 @@ def start_source_tone(
     """
     current = f"{folder}/current"
     emit = AppendWriter(f"{folder}/changes")
-    batch_ids: list[int] = [0]
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return _tone_of_batch(batch, memory).withColumns(
-            {
-                "batch_id": F.lit(batch_ids[0]).cast("long"),
-                "bucket": F.pmod(F.hash("source"), buckets),
-            }
-        )
+        return _tone_of_batch(batch, memory).withColumn("bucket", F.pmod(F.hash("source"), buckets))
 
-    update = MergeWriter(current, "bucket", lambda *both: _continue_tone(*both, memory), summarize)
+    update = MergeWriter(current, "bucket", partial(_continue_tone, memory=memory), summarize)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_ids[0] = batch_id
-        update(batch, batch_id)
+        update(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         tones = read_table(batch.sparkSession, current, _SOURCE_TONE, missing_ok=True)
         emit(tones.where(F.col("batch_id") == batch_id).drop("bucket"), batch_id)
 
@@ -239,20 +234,20 @@ def _tone_of_batch(scored: DataFrame, memory: float) -> DataFrame:
     """Each source's tone as if the batch were all there is, and the score that it starts from.
 
     Smoothing is a weighted sum in which a score's weight depends only on how many follow it.
+    `negative_run` is null if all scores are negative, since the run then began before the batch.
     """
     score, copies = F.col("sentiment_score"), F.col("count")
-    distinct = scored.groupBy("source", "event_time", "sentiment_score").count()
+    distinct = scored.groupBy("batch_id", "source", "event_time", "sentiment_score").count()
     newest_first = [F.desc("event_time"), F.desc("sentiment_score")]
     placed = with_running_total(distinct, "through", copies, ["source"], newest_first)
     later = F.col("through") - copies
     weight = F.pow(F.lit(memory), later) - F.pow(F.lit(memory), "through")
     first_score = F.max_by(score, "through")
-    return placed.groupBy("source").agg(
+    tone = F.sum(weight * score) + F.pow(F.lit(memory), F.sum(copies)) * first_score
+    return placed.groupBy("batch_id", "source").agg(
         F.sum(copies).alias("scored"),
-        (F.sum(weight * score) + F.pow(F.lit(memory), F.sum(copies)) * first_score).alias(
-            "smoothed_tone"
-        ),
-        F.min(F.when(score > -NEUTRAL_BAND, later).otherwise(F.lit(None))).alias("negative_run"),
+        tone.alias("smoothed_tone"),
+        F.min(F.when(score > -NEUTRAL_BAND, later)).alias("negative_run"),
         F.max("event_time").alias("last_time"),
         first_score.alias("first_score"),
     )

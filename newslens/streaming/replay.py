@@ -69,7 +69,7 @@ def _batch_number(table: DataFrame, order_by: Column, batches: int) -> Column:
     is_time = isinstance(table.select(order_by).schema[0].dataType, TimestampType)
     position = F.unix_micros(order_by) if is_time else order_by
     shares = [number / batches for number in range(1, batches + 1)]
-    ends = table.agg(F.percentile_approx(position, shares, 1_000)).first()[0] or []
+    ends = table.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
     return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 

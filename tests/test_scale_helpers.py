@@ -153,6 +153,16 @@ def word_sets(seed: int) -> list[tuple]:
     return [(n, edited(words), at(hours=12 * chance.randrange(40))) for n, words in enumerate(drawn)]
 
 
+def test_a_huge_family_of_copies_is_linked_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_meet_strangers", None)
+    words = F.concat(F.lit([f"w{n}" for n in range(12)]), F.array(F.col("id").cast("string")))
+    # One copy a minute for two weeks, then, after three silent days, a second family.
+    minute = F.col("id") + F.when(F.col("id") >= 20_000, 3 * 24 * 60).otherwise(0)
+    copies = spark.range(25_000).select("id", words.alias("words"), F.timestamp_seconds(minute * 60).alias("time"))
+    groups = similar_groups(materialize(copies), Likeness(Fraction(4, 5), timedelta(hours=48)))
+    assert labelled_groups(groups) == {frozenset(range(20_000)), frozenset(range(20_000, 25_000))}
+
+
 @pytest.mark.parametrize(
     ("share", "crowded"), [("4/5", False), ("4/5", True), ("1/2", False), ("1", False)]
 )

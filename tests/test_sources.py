@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslens.schemas import BINARY, INT, LONG, MESSAGE, STRING, TIMESTAMP, record
 from newslens.sources import folders, scratch, sinks
 from newslens.sources.enriched import DatabaseTable, trial_database
+from newslens.sources.lexicon import read_lexicon
 from newslens.sources.sinks import AppendWriter, MergeWriter
 from newslens.sources.topic import (
     FolderTopic,
@@ -119,6 +120,14 @@ def test_the_database_is_the_configured_one_and_its_password_is_not_shown(spark,
     assert "made-up" not in repr(table)
 
 
+def test_a_text_lexicon_gains_boosters_and_negators(spark, tmp_path):
+    Path(tmp_path, "words.txt").write_text("Good\t2.0\t0.5\t[1, 3]\ngood\t1.0\nno\t-1.2\nbroken\n\n")
+    entries = rows(read_lexicon(spark, str(tmp_path / "words.txt")))
+    assert [entry for entry in entries if entry[1] == "valence"] == [("good", "valence", 1.5)]
+    assert {("no", "negator", -0.74), ("slightly", "booster", -0.293)} <= set(entries)
+    assert len({entry[0] for entry in entries}) == len(entries)
+
+
 def test_topics_are_opened_by_location():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     assert open_topic("kafka://a:9092,b:9092") == KafkaTopic("a:9092,b:9092", "articles")
