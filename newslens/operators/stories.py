@@ -6,9 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.articles import UNKNOWN, count_rows
+from newslens.functions.articles import UNKNOWN, count_rows, event_day, if_known
 from newslens.functions.clock import DAY, period_number, seconds_between
-from newslens.operators.ordering import first_per_key
+from newslens.operators.ordering import first_per_key, top_per_group
 from newslens.operators.similarity import Likeness, similar_groups
 from newslens.operators.skew import join_skewed
 from newslens.operators.syndication import with_headline
@@ -48,6 +48,24 @@ def story_clusters(articles: DataFrame, likeness: Likeness = REWORDING) -> DataF
     )
 
 
+def daily_top_stories(articles: DataFrame, k: int = 10, likeness: Likeness = REWORDING) -> DataFrame:
+    """Each day's `k` stories with the most articles that day, in whatever wording."""
+    source = if_known("source").alias("source")
+    runs = materialize(with_headline(articles).groupBy("headline", event_day(), source).count())
+    stories = story_clusters(articles, likeness).select("headline", "story")
+    days = (
+        join_skewed(runs, stories, ["headline"])
+        .groupBy("day", "story")
+        .agg(
+            F.sum("count").alias("articles"),
+            F.count_distinct("headline").alias("headlines"),
+            F.count_distinct("source").alias("sources"),
+        )
+    )
+    top = top_per_group(days, ["day"], [F.desc("articles"), "story"], k)
+    return top.select("day", "rank", "story", "articles", "headlines", "sources")
+
+
 def cross_language_stories(
     articles: DataFrame, max_days: int = 4, context_days: int = 14, min_focus: float = 0.75
 ) -> DataFrame:

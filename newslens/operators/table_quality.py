@@ -11,7 +11,9 @@ from newslens.functions.articles import (
     if_known,
     is_english,
     is_known,
+    valid_score,
 )
+from newslens.operators.sentiment import Lexicon, score_sentiment
 from newslens.schemas import STORED_COLUMNS
 from newslens.session import task_count
 
@@ -66,6 +68,19 @@ def audit_summary(articles: DataFrame, violations: DataFrame) -> DataFrame:
     return per_rule.withColumn("checked", articles.agg(count_rows()).scalar())
 
 
+def repair(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The table with valid scores, the labels that they call for, and no exact repeats.
+
+    Sound scores are kept. An English row without one has its title scored, a missing title
+    counting as empty. Rows without content stay, since each stands for a message.
+    """
+    stored = articles.withColumn("sound_score", valid_score())
+    unscored = is_english() & F.col("sound_score").isNull()
+    scored = score_sentiment(stored, lexicon, F.when(unscored, F.coalesce("title", F.lit(""))))
+    mended = scored.withColumn("sentiment_score", F.coalesce("sound_score", "sentiment_score"))
+    return mended.withColumn("sentiment", due_label()).select(*STORED_COLUMNS).distinct()
+
+
 def propose_countries(articles: DataFrame) -> DataFrame:
     """For each source with rows of unknown country, the country on most of its other rows."""
     counts = (

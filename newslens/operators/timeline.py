@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.articles import NEGATIVE, count_rows, valid_score
+from newslens.functions.articles import NEGATIVE, count_rows, is_known, valid_score
 from newslens.functions.clock import (
     DAY,
     HOUR,
@@ -147,3 +147,24 @@ def period_against_previous(articles: DataFrame, as_of: Column, span: timedelta
         F.count_if(~current & negative).alias("previous_negative"),
     )
     return counts.withColumn("growth", F.try_divide("articles", "previous_articles"))
+
+
+def source_heartbeat(
+    articles: DataFrame, as_of: Column, min_articles: int = 20, factor: float = 5.0
+) -> DataFrame:
+    """Each regular source's silence at `as_of`; it is quiet beyond `factor` times its mean pause."""
+    sources = (
+        articles.where(is_known("source") & (F.col("event_time") <= as_of))
+        .groupBy("source")
+        .agg(count_rows(), F.min("event_time").alias("first"), F.max("event_time").alias("last_time"))
+        .where(F.col("articles") >= max(min_articles, 2))
+    )
+    usual = seconds_between("first", "last_time") / (F.col("articles") - 1)
+    pauses = sources.select(
+        "source",
+        "articles",
+        "last_time",
+        usual.alias("usual_seconds"),
+        seconds_between("last_time", as_of).alias("silent_seconds"),
+    )
+    return pauses.withColumn("is_quiet", F.col("silent_seconds") > factor * F.col("usual_seconds"))

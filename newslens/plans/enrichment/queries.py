@@ -9,7 +9,7 @@ from newslens.functions.text import analysis_text
 from newslens.jobs import tables as jobs
 from newslens.jobs.feed import ingest_feed
 from newslens.jobs.models import load_detector, train_language_model
-from newslens.operators import dashboard, language, sentiment
+from newslens.operators import dashboard, enrich, language, sentiment
 from newslens.plans import inputs
 from newslens.sources.enriched import ParquetTable, trial_database
 from newslens.sources.scratch import scratch_path
@@ -39,6 +39,12 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("sample_id", "lang", "detected_lang")
 
 
+def check_language_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language that messages claim, which languages the detector finds in them."""
+    messages, detector = inputs.messages(spark, data_dir), inputs.detector(spark, data_dir)
+    return enrich.claims_against_detection(messages, detector)
+
+
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label each feed entry's title and description with the lexicon."""
     entries, text = inputs.entries(spark, data_dir), analysis_text("title", "description")

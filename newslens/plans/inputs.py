@@ -41,10 +41,15 @@ def watchlist(spark: SparkSession, data_dir: str) -> Watchlist:
     return Watchlist(load_table(spark, data_dir, "watch_terms"))
 
 
-def models(spark: SparkSession, data_dir: str) -> Models:
-    """A detector learned from all labelled samples, and the lexicon."""
+def detector(spark: SparkSession, data_dir: str) -> LanguageDetector:
+    """A detector learned from all labelled samples."""
     profiles = fit_language_profiles(load_table(spark, data_dir, "language_samples"))
-    return Models(LanguageDetector(materialize(profiles)), lexicon(spark, data_dir))
+    return LanguageDetector(materialize(profiles))
+
+
+def models(spark: SparkSession, data_dir: str) -> Models:
+    """The detector and the lexicon together."""
+    return Models(detector(spark, data_dir), lexicon(spark, data_dir))
 
 
 def article_replay(spark: SparkSession, data_dir: str) -> Replay:

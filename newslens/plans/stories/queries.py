@@ -26,6 +26,11 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.story_clusters(inputs.articles(spark, data_dir))
 
 
+def daily_top_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten biggest stories, counting copies and rewordings as one."""
+    return stories.daily_top_stories(inputs.articles(spark, data_dir))
+
+
 def cross_language_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines in different languages about one event, and how far each was behind the first."""
     return stories.cross_language_stories(inputs.articles(spark, data_dir))

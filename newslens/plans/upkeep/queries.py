@@ -15,6 +15,12 @@ def audit_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit(inputs.articles(spark, data_dir), scratch_path(spark, "offenders"))
 
 
+def repair_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table anew with the scores, labels and repeats that the audit objects to mended."""
+    articles, lexicon = inputs.articles(spark, data_dir), inputs.lexicon(spark, data_dir)
+    return jobs.repair_table(articles, lexicon, scratch_path(spark, "repaired"))
+
+
 def compact_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table by day without the rows that repeated batches left in it."""
     return jobs.compact(inputs.articles(spark, data_dir), scratch_path(spark, "compacted"))

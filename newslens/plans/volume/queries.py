@@ -14,6 +14,12 @@ def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.ingestion_gaps(inputs.articles(spark, data_dir))
 
 
+def source_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each regular outlet has been silent, flagging those far beyond their habit."""
+    articles = inputs.articles(spark, data_dir)
+    return timeline.source_heartbeat(articles, timeline.latest(articles, "event_time"))
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's volume against what is usual for that time of day, with spikes flagged."""
     return timeline.volume_spikes(inputs.articles(spark, data_dir))

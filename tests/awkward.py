@@ -104,7 +104,8 @@ class _Maker(random.Random):
             }
             for _ in range(1_500)
         ]
-        return made + made[:40] + made[:1] * 30
+        stopped = [{**row, "source": "gone", "event_time": at(minutes=n)} for n, row in enumerate(made[:25])]
+        return made + made[:40] + made[:1] * 30 + stopped
 
     def body(self, time: datetime) -> str | None:
         def element() -> object:
@@ -145,6 +146,7 @@ class _Maker(random.Random):
             "source_country": self.choice(_COUNTRIES),
             "published_at": self.date(time),
             "created_at": self.date(time),
+            "lang": self.choice([None, "", "und", "und"]),
             "Title": "another case",
             "version": self.choice([2, "2", 2.5, True, None, [1], {"nested": 1}]),
         }
