@@ -42,7 +42,9 @@ def by_country(articles: DataFrame) -> DataFrame:
         _mean_score(),
     )
     share = F.col("articles") / F.sum("articles").over(Window.partitionBy("day"))
-    return countries.select(*countries.columns[:3], share.alias("day_share"), *countries.columns[3:])
+    return countries.withColumn("day_share", share).select(
+        "day", "country", "articles", "day_share", "sources", "languages", "scored", "mean_score"
+    )
 
 
 def cube(articles: DataFrame) -> DataFrame:

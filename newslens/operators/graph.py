@@ -86,7 +86,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3
     """
     flows = materialize(_flows(edges, damping))
     waves = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
-    state = flows.where("is_own").select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(waves[0]))
+    state = flows.where("is_own").select(
+        "node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(waves[0])
+    )
     while True:
         for wave in waves[1:]:
             state = _add_wave(state, flows, wave)

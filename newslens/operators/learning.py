@@ -4,7 +4,6 @@ The models are linear and trained by Spark. Their vocabulary, and with it all th
 tasks, has a fixed greatest size.
 """
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
@@ -15,7 +14,9 @@ from newslens.functions.articles import LABELS, NEUTRAL, count_rows, is_english,
 from newslens.functions.columns import bind
 from newslens.functions.text import tokens
 from newslens.operators.sentiment import CONTRAST_WORD, NORMALISER
+from newslens.schemas import DOUBLE, STRING, record
 from newslens.sources.scratch import materialize
+from newslens.sources.tables import local_table
 
 MAX_VOCABULARY = 2**18
 MIN_TITLES = 10
@@ -31,7 +32,11 @@ def fit_vocabulary(
 ) -> CountVectorizerModel:
     """Maps the array `terms` to 0-or-1 `features` for its most frequent values."""
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, minDF=min_rows, vocabSize=MAX_VOCABULARY
+        inputCol="terms",
+        outputCol="features",
+        binary=True,
+        minDF=min_rows,
+        vocabSize=MAX_VOCABULARY,
     )
     return (vectorizer.setMaxDF(max_share) if max_share else vectorizer).fit(rows)
 
@@ -64,8 +69,8 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
     else:
         fitted, weights = titles.withColumn("prediction", F.lit(0.0)), []
 
-    coefficients = articles.sparkSession.createDataFrame(
-        pa.table({"token": pa.array(known, pa.string()), "coefficient": pa.array(weights, pa.float64())})
+    coefficients = local_table(
+        articles.sparkSession, zip(known, weights), record(token=STRING, coefficient=DOUBLE)
     )
     evidence = (
         fitted.select(F.explode("terms").alias("token"), "label", "prediction")
@@ -127,7 +132,8 @@ class SentimentClassifier:
             regression = LogisticRegression(
                 family="multinomial", maxIter=30, standardization=False, tol=1e-4
             ).setRegParam(0.2 / examples.count())
-            self._model = regression.fit(materialize(self._vocabulary.transform(examples).drop("terms")))
+            vectors = self._vocabulary.transform(examples).drop("terms")
+            self._model = regression.fit(materialize(vectors))
 
     def predict(self, titles: DataFrame) -> DataFrame:
         """Add `predicted`. With nothing to learn from, everything is neutral."""

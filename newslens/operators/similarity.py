@@ -59,7 +59,7 @@ def similar_groups(items: DataFrame, likeness: Likeness) -> DataFrame:
     busy = [materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)]
     busy = [
         materialize(side.join(_words(items, role), f"{role}_id"))
-        for side, role in zip(_split_at_silences(busy, likeness), _ROLES)
+        for side, role in zip(_split_at_silences(*busy, likeness), _ROLES)
     ]
     groups, open_pairs = connected_components(_all_links(*calm, items, likeness)), math.inf
     for seed in itertools.count():
@@ -215,12 +215,15 @@ def _cell(time: str, likeness: Likeness) -> Column:
     return F.call_function("div", F.col(time) - F.pmod(time, width), width).alias("cell")
 
 
-def _split_at_silences(sides: list[DataFrame], likeness: Likeness) -> list[DataFrame]:
+def _split_at_silences(
+    seekers: DataFrame, holders: DataFrame, likeness: Likeness
+) -> list[DataFrame]:
     """The same rows, with a new bucket after each silence that no link can cross."""
-    placed = [side.select("*", _cell(f"{role}_time", likeness)) for side, role in zip(sides, _ROLES)]
-    seekers, holders = (side.select("bucket", "cell", f"{r}_time") for side, r in zip(placed, _ROLES))
+    seekers = seekers.select("*", _cell("seeker_time", likeness))
+    holders = holders.select("*", _cell("holder_time", likeness))
     cells = (
-        seekers.union(holders)
+        seekers.select("bucket", "cell", "seeker_time")
+        .union(holders.select("bucket", "cell", "holder_time"))
         .toDF("bucket", "cell", "time")
         .groupBy("bucket", "cell")
         .agg(F.min("time").alias("first"), F.max("time").alias("last"))
@@ -238,7 +241,7 @@ def _split_at_silences(sides: list[DataFrame], likeness: Likeness) -> list[DataF
         join_skewed(side, parts, ["bucket", "cell"])
         .drop("bucket", "cell")
         .withColumnRenamed("part", "bucket")
-        for side in placed
+        for side in (seekers, holders)
     ]
 
 
@@ -266,7 +269,9 @@ def _census(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     return materialize(census.where(F.col("open") > 0))
 
 
-def _meet_anchors(seekers: DataFrame, holders: DataFrame, likeness: Likeness, seed: int) -> DataFrame:
+def _meet_anchors(
+    seekers: DataFrame, holders: DataFrame, likeness: Likeness, seed: int
+) -> DataFrame:
     """Every seeker with up to three holders of its bucket.
 
     These are one holder of its own cell, drawn by lot from outside the largest group if possible,

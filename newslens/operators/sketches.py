@@ -114,8 +114,8 @@ def url_filter(urls: DataFrame) -> DataFrame:
     """
     distinct = urls.agg(F.approx_count_distinct("url", 0.02)).first()[0]
     blocks = F.lit(distinct // URLS_PER_BLOCK + 1).cast("long")
-    filled = urls.select(*_filter_place(blocks)).groupBy("block").agg(F.bit_or("mask").alias("bits"))
-    return filled.withColumn("blocks", blocks)
+    placed = urls.select(*_filter_place(blocks))
+    return placed.groupBy("block").agg(F.bit_or("mask").alias("bits")).withColumn("blocks", blocks)
 
 
 def probe_filter(urls: DataFrame, summary: DataFrame) -> DataFrame:

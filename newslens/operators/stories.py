@@ -48,7 +48,9 @@ def story_clusters(articles: DataFrame, likeness: Likeness = REWORDING) -> DataF
     )
 
 
-def daily_top_stories(articles: DataFrame, k: int = 10, likeness: Likeness = REWORDING) -> DataFrame:
+def daily_top_stories(
+    articles: DataFrame, k: int = 10, likeness: Likeness = REWORDING
+) -> DataFrame:
     """Each day's `k` stories with the most articles that day, in whatever wording."""
     source = if_known("source").alias("source")
     runs = materialize(with_headline(articles).groupBy("headline", event_day(), source).count())
@@ -110,7 +112,8 @@ def _against_first_headline(members: DataFrame) -> DataFrame:
     first = F.min(F.struct("first_time", "headline", "detected_lang")).alias("first")
     compared = join_skewed(members, members.groupBy("story").agg(first), ["story"])
     own, original = F.split("headline", " "), F.split("first.headline", " ")
-    is_rewording = 2 * F.size(F.array_intersect(own, original)) > F.size(F.array_union(own, original))
+    common, together = F.array_intersect(own, original), F.array_union(own, original)
+    is_rewording = 2 * F.size(common) > F.size(together)
     lang = F.when(is_rewording, F.col("first.detected_lang")).otherwise(F.col("detected_lang"))
     return compared.select(
         "story",
@@ -130,10 +133,9 @@ def _headlines_with_names(articles: DataFrame) -> DataFrame:
         .groupBy("headline", "detected_lang")
         .agg(count_rows(), F.min("event_time").alias("first_time"), F.min("title").alias("title"))
     )
+    most_often = F.struct(-F.col("articles"), "first_time", "detected_lang")
     headlines = versions.groupBy("headline").agg(
-        F.min_by("detected_lang", F.struct(-F.col("articles"), "first_time", "detected_lang")).alias(
-            "detected_lang"
-        ),
+        F.min_by("detected_lang", most_often).alias("detected_lang"),
         F.min("first_time").alias("first_time"),
         F.sum("articles").alias("articles"),
         F.min("title").alias("title"),

@@ -28,7 +28,9 @@ def syndicated_headlines(articles: DataFrame, min_sources: int = 2) -> DataFrame
     # One row per headline and source, and one, whose source is null, per headline and country.
     groups = [["headline", "source"], ["headline", "country"]]
     parts = runs.groupingSets(groups, "headline", "source", "country").agg(
-        count_rows(), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+        count_rows(),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
     )
     of_source = F.col("source").isNotNull()
     summary = parts.groupBy("headline").agg(
@@ -114,9 +116,10 @@ def source_influence(articles: DataFrame) -> DataFrame:
         .agg(count_rows("weight"))
     )
     nothing = F.lit(0).cast("long")
-    ends = edges.select("target", "weight", nothing).union(edges.select("origin", nothing, "weight"))
     totals = (
-        ends.toDF("source", "led", "followed")
+        edges.select("target", "weight", nothing)
+        .union(edges.select("origin", nothing, "weight"))
+        .toDF("source", "led", "followed")
         .groupBy("source")
         .agg(F.sum("led").alias("led"), F.sum("followed").alias("followed"))
     )

@@ -152,11 +152,13 @@ def period_against_previous(articles: DataFrame, as_of: Column, span: timedelta
 def source_heartbeat(
     articles: DataFrame, as_of: Column, min_articles: int = 20, factor: float = 5.0
 ) -> DataFrame:
-    """Each regular source's silence at `as_of`; it is quiet beyond `factor` times its mean pause."""
+    """Each regular source's silence at `as_of`. Quiet means over `factor` times its mean pause."""
     sources = (
         articles.where(is_known("source") & (F.col("event_time") <= as_of))
         .groupBy("source")
-        .agg(count_rows(), F.min("event_time").alias("first"), F.max("event_time").alias("last_time"))
+        .agg(
+            count_rows(), F.min("event_time").alias("first"), F.max("event_time").alias("last_time")
+        )
         .where(F.col("articles") >= max(min_articles, 2))
     )
     usual = seconds_between("first", "last_time") / (F.col("articles") - 1)

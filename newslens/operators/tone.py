@@ -107,7 +107,9 @@ def source_bias(articles: DataFrame, min_articles: int = MIN_BIAS_ARTICLES) -> D
         .groupBy(event_day(), "source")
         .agg(count_rows("rows"), F.sum("sentiment_score").alias("total"))
     )
-    days = own.groupBy("day").agg(F.sum("rows").alias("day_rows"), F.sum("total").alias("day_total"))
+    days = own.groupBy("day").agg(
+        F.sum("rows").alias("day_rows"), F.sum("total").alias("day_total")
+    )
     peer_rows = F.col("day_rows") - F.col("rows")
     peer_mean = (F.col("day_total") - F.col("total")) / peer_rows
     sources = (

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newslens.functions.columns import with_costly_column
 from newslens.functions.payload import json_object, utf8_text
-from newslens.schemas import EVENT_FIELDS, PAYLOAD_FIELDS, strings
+from newslens.schemas import EVENT_FIELDS, PAYLOAD, PAYLOAD_FIELDS
 
 
 def encode_events(events: DataFrame, time: str = "fetched_at") -> DataFrame:
@@ -32,10 +33,11 @@ def parse_events(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) ->
     """One row per message, with the payload's `fields` as text beside the message's columns.
 
     A payload that is not a JSON object has only null fields, and `is_object` false. Asking for
-    fewer fields saves decoding the others.
+    only some of the declared fields saves decoding the others.
     """
+    shape = StructType([PAYLOAD[name] for name in fields])
     decoded = decode_envelope(messages)
-    parsed = with_costly_column(decoded, "_event", json_object("payload", strings(*fields)))
+    parsed = with_costly_column(decoded, "_event", json_object("payload", shape))
     return parsed.select(
         *decoded.columns, F.col("_event").isNotNull().alias("is_object"), "_event.*"
     )

@@ -32,7 +32,8 @@ def fit_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a detector on four samples in five, and tag the fifth with it."""
-    samples, model = load_table(spark, data_dir, "language_samples"), scratch_path(spark, "profiles")
+    samples = load_table(spark, data_dir, "language_samples")
+    model = scratch_path(spark, "profiles")
     is_held_out = F.col("sample_id") % _HOLD_OUT_ONE_IN == 0
     train_language_model(samples.where(~is_held_out), model)
     tagged = language.detect_language(samples.where(is_held_out), load_detector(spark, model))

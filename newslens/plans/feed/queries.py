@@ -29,7 +29,8 @@ def ingest_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the responses as a stream, across a restart, and read back what was published."""
     work = scratch_path(spark, "feed-ingest")
-    topic, replay = FolderTopic(f"{work}/topic"), Replay(inputs.responses(spark, data_dir), "poll_id")
+    topic = FolderTopic(f"{work}/topic")
+    replay = Replay(inputs.responses(spark, data_dir), "poll_id")
     play_with_restart(
         lambda: ingest.start_feed_ingest(replay.stream(), topic, f"{work}/checkpoint"), replay
     )

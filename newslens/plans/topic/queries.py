@@ -49,7 +49,9 @@ def upsert_articles_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, across a restart, into a table with one current row per article."""
     work, replay = scratch_path(spark, "upsert"), inputs.message_replay(spark, data_dir)
     table, checkpoint = f"{work}/articles", f"{work}/checkpoint"
-    play_with_restart(lambda: merges.start_article_upsert(replay.stream(), table, checkpoint), replay)
+    play_with_restart(
+        lambda: merges.start_article_upsert(replay.stream(), table, checkpoint), replay
+    )
     return merges.read_current_articles(spark, table)
 
 
@@ -60,7 +62,8 @@ def resent_articles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feed_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which URLs never reached the topic, came more than once, or came from elsewhere."""
-    return topic_quality.reconcile(inputs.entries(spark, data_dir), inputs.messages(spark, data_dir))
+    entries, messages = inputs.entries(spark, data_dir), inputs.messages(spark, data_dir)
+    return topic_quality.reconcile(entries, messages)
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

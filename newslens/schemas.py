@@ -74,6 +74,7 @@ PAYLOAD_FIELDS = (
 
 FEED_RESPONSE = record(poll_id=LONG, fetched_at=TIMESTAMP, status=INT, body=STRING)
 FEED_ENTRY = record(entry_id=LONG, fetched_at=TIMESTAMP, **dict.fromkeys(FEED_ITEM_KEYS, STRING))
+PAYLOAD = strings(*PAYLOAD_FIELDS)
 MESSAGE = record(msg_offset=LONG, msg_value=BINARY, msg_timestamp=TIMESTAMP)
 ENRICHED_ARTICLE = record(
     title=STRING,

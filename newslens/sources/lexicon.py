@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.schemas import LEXICON_ENTRY
-from newslens.sources.tables import read_table
+from newslens.sources.tables import local_table, read_table
 
 # English words that change the strength or the sign of an opinion word after them.
 BOOSTERS = "absolutely deeply especially extremely highly hugely really totally utterly very"
@@ -40,4 +40,4 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("token")
         .agg(F.lit("valence").alias("kind"), F.avg("weight").alias("weight"))
     )
-    return valences.union(spark.createDataFrame(listed, LEXICON_ENTRY))
+    return valences.union(local_table(spark, listed, LEXICON_ENTRY))

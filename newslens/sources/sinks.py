@@ -108,6 +108,8 @@ class MergeWriter(_StagedWriter):
 
 def replace_by_key(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge in which a changed row takes the place of the stored one with its non-null keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(
-        changes
-    )
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    return merge

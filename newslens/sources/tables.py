@@ -1,8 +1,10 @@
 """Parquet tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newslens.schemas import TABLES
@@ -54,6 +56,12 @@ def read_partitions(
     return reader.parquet(*found).select(*schema.fieldNames())
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow starts no Python worker and keeps the size."""
+    keyed = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(keyed, to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -41,7 +41,8 @@ def start_delivery_join(
     fetched = (
         require_url(entries)
         .withWatermark("fetched_at", interval(lateness))
-        .select("entry_id", "url", "fetched_at", F.when(is_busy, entry_lane).otherwise(0).alias("lane"))
+        .select("entry_id", "url", "fetched_at")
+        .withColumn("lane", F.when(is_busy, entry_lane).otherwise(0))
     )
     # A message can answer entries of its own period and of the one before, in any lane.
     period = period_number("event_time", deadline)

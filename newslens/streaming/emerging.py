@@ -61,8 +61,9 @@ def start_emerging_terms(
         return new_early_uses(batch).where(~F.col("is_known")).select(*_EARLY_USE.fieldNames())
 
     # Reporting comes first, so that a repeated batch never finds its own words already known.
-    writers = AppendWriter(f"{folder}/emerged", prepare=emerged), AppendWriter(
-        known_path, prepare=learned
+    writers = (
+        AppendWriter(f"{folder}/emerged", prepare=emerged),
+        AppendWriter(known_path, prepare=learned),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -69,6 +69,7 @@ def start_monitor(
 
     Each message is enriched once: the sentiment and language counts, and the optional copy in
     `database`, stream from the stored table. The latest counts are in `live_counts(checkpoint)`.
+    `trigger` should keep the queries running; to catch up once, call `processAllAvailable`.
     """
     messages, stored = topic.read(spark, streaming=True), table.read(spark, streaming=True)
     counts = [

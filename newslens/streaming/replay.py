@@ -79,8 +79,9 @@ def play(start: Callable[[], Running], *replays: Replay, batches: int | None = N
         batches = max(replay.remaining for replay in replays)
     running = start()
     try:
-        for _ in range(max(batches, 1)):
-            for replay in replays if batches else ():
+        running.processAllAvailable()
+        for _ in range(batches):
+            for replay in replays:
                 replay.deliver()
             running.processAllAvailable()
     finally:

@@ -46,7 +46,9 @@ _ODD_TEXT = [None, "", " ", "Untitled", "2026 / 42"]
 _SOURCES = [None, "", " ", "unknown", "Wire", "wire ", "Ünï", "𠀀", "ｗ", *"abcdefghijklmnopqrst"]
 _COUNTRIES = [None, "", "unknown", "FR", "fr", "DE", "US", "JP"]
 _SCORES = [None, math.nan, 1.5, -1.0, 1.0, 0.05, -0.05, 0.0499, 0.0, 0.25, -0.5, 0.7, -0.8]
-_DAMAGED = [None, "", "ping", "17", "null", "[]", '[{"title":"a"}]', '{"title":"a"} x', '{"url":"cut']
+_DAMAGED = [
+    None, "", "ping", "17", "null", "[]", '[{"title":"a"}]', '{"title":"a"} x', '{"url":"cut'
+]
 
 
 class _Maker(random.Random):
@@ -98,13 +100,18 @@ class _Maker(random.Random):
                 "source": self.hot("wire", self.choice(_SOURCES)),
                 "source_country": self.choice(_COUNTRIES),
                 "detected_lang": self.mostly("en", "EN", "fr", "unknown", ""),
-                "sentiment": self.mostly(self.choice(["positive", "negative"]), "neutral", "Negative"),
+                "sentiment": self.mostly(
+                    self.choice(["positive", "negative"]), "neutral", "Negative"
+                ),
                 "sentiment_score": self.choice(_SCORES),
                 "event_time": self.time(days=10),
             }
             for _ in range(1_500)
         ]
-        stopped = [{**row, "source": "gone", "event_time": at(minutes=n)} for n, row in enumerate(made[:25])]
+        stopped = [
+            {**row, "source": "gone", "event_time": at(minutes=n)}
+            for n, row in enumerate(made[:25])
+        ]
         return made + made[:40] + made[:1] * 30 + stopped
 
     def body(self, time: datetime) -> str | None:
@@ -164,8 +171,12 @@ class _Maker(random.Random):
             return " ".join("".join(self.choices(letters, k=5)) for _ in range(10))
 
         def sample() -> tuple:
-            usual = self.choice([("en", self.text()), ("ru", text("ветрсолц")), ("de", text("zkßü"))])
-            return self.mostly(usual, (None, "no label"), ("de", None), ("de", "12 !"), ("EN", "Ab!"))
+            usual = self.choice(
+                [("en", self.text()), ("ru", text("ветрсолц")), ("de", text("zkßü"))]
+            )
+            return self.mostly(
+                usual, (None, "no label"), ("de", None), ("de", "12 !"), ("EN", "Ab!")
+            )
 
         return [(i - 10, *sample()) for i in range(200)]
 

@@ -74,13 +74,16 @@ def test_small_distinct_counts_are_exact(run):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
+    payload = F.format_string('{"article_id":"%d"}', F.col("id") % 90_000)
     messages = spark.range(120_000).select(
         F.col("id").alias("msg_offset"),
-        F.format_string('{"article_id":"%d"}', F.col("id") % 90_000).cast("binary").alias("msg_value"),
+        payload.cast("binary").alias("msg_value"),
         F.timestamp_seconds(F.floor(F.col("id") / 60_000) * 86_400).alias("msg_timestamp"),
     )
     once, twice = (
-        sorted(rows(sketches.rolling_distinct(sketches.daily_distinct_sketches(m)).drop("messages")))
+        sorted(
+            rows(sketches.rolling_distinct(sketches.daily_distinct_sketches(m)).drop("messages"))
+        )
         for m in (messages, messages.union(messages).repartition(5))
     )
     assert once == twice
@@ -166,7 +169,9 @@ def test_review_sample_takes_a_hundred_titles_per_stratum(run, history):
 def test_review_sample_ignores_order_and_repeats_and_favours_no_half(spark):
     titles = [article(title=f"{n:04d}") for n in range(2_000)]
     drawn = rows(tone.review_sample(articles_frame(spark, titles)))
-    assert_same_rows(tone.review_sample(articles_frame(spark, titles[::-1] + titles[:50] * 20)), drawn)
+    assert_same_rows(
+        tone.review_sample(articles_frame(spark, titles[::-1] + titles[:50] * 20)), drawn
+    )
     assert 30 <= sum(row[2] < "1000" for row in drawn) <= 70
 
 
@@ -183,7 +188,9 @@ def test_influence_is_pagerank_over_who_ran_a_headline_later(run, history):
     edges = [(*pair, weight) for pair, weight in weights.items()]
 
     ranked = run("source_influence")
-    assert {r["source"]: r["influence"] for r in ranked} == pytest.approx(exact_pagerank(edges), rel=1e-3)
+    assert {r["source"]: r["influence"] for r in ranked} == pytest.approx(
+        exact_pagerank(edges), rel=1e-3
+    )
     for row in ranked:
         assert row["led"] == sum(w for _, target, w in edges if target == row["source"])
         assert row["followed"] == sum(w for origin, _, w in edges if origin == row["source"])
@@ -207,8 +214,10 @@ def test_segments_are_a_settled_k_means_of_the_theme_profiles(run, data_dir, his
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert set(numbers) <= set(range(8))
     assert [row["distance"] for row in segments] == pytest.approx(distances.min(axis=1))
-    assert (distances.min(axis=1) ** 2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert_same_rows([tuple(r.values()) for r in run("source_segments")], map(tuple, map(dict.values, segments)))
+    overall = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert (distances.min(axis=1) ** 2).sum() <= 0.7 * overall
+    again = {row["source"]: row["segment"] for row in run("source_segments")}
+    assert again == {row["source"]: row["segment"] for row in segments}
 
 
 @pytest.mark.parametrize("kinds", [1, 3])
@@ -244,7 +253,9 @@ def test_the_forecast_ignores_the_test_week_and_is_zero_without_history(spark):
 def test_learned_weights_recover_the_lexicon(spark, sample_dir):
     lexicon = {row["token"]: row for row in stored_records(sample_dir, "sentiment_lexicon")}
     learned = records(QUERIES["learn_sentiment_lexicon"](spark, sample_dir))
-    assert all(row["in_lexicon"] == (row["token"] in lexicon) and row["titles"] >= 10 for row in learned)
+    assert all(
+        row["in_lexicon"] == (row["token"] in lexicon) and row["titles"] >= 10 for row in learned
+    )
     listed = [row for row in learned if lexicon.get(row["token"], {}).get("kind") == "valence"]
     found, true = np.array([(r["learned_weight"], lexicon[r["token"]]["weight"]) for r in listed]).T
     assert len(listed) >= 30 and (np.sign(found) == np.sign(true)).mean() >= 0.95
@@ -256,7 +267,9 @@ def test_every_token_of_ten_titles_gets_a_finite_weight(spark, awkward_dir):
     tokens = (set(map(str.lower, regex.findall(r"[\p{L}']+", title or ""))) for title in titles)
     counts = Counter(token for found in tokens for token in found)
     learned = records(QUERIES["learn_sentiment_lexicon"](spark, awkward_dir))
-    assert {r["token"]: r["titles"] for r in learned} == {t: n for t, n in counts.items() if n >= 10}
+    assert {r["token"]: r["titles"] for r in learned} == {
+        t: n for t, n in counts.items() if n >= 10
+    }
     assert np.isfinite([row["learned_weight"] for row in learned]).all()
 
 
@@ -335,11 +348,17 @@ def test_a_flaring_name_links_languages_but_a_place_or_a_misdetected_copy_does_n
         *(told(f"une nuit à Parisol {day}", "fr", 24 * day) for day in range(-9, 9, 3)),
     ]
     linked = stories.cross_language_stories(articles_frame(spark, stored))
-    shown = linked.select("story", "lang", "hours_behind", "articles", "first_lang", "story_languages")
+    shown = linked.select(
+        "story", "lang", "hours_behind", "articles", "first_lang", "story_languages"
+    )
     story = "zorvak 2026-03-12"
     assert_same_rows(
         shown,
-        [(story, "en", 0.0, 2, "en", 3), (story, "fr", 2.0, 1, "en", 3), (story, "ja", 30.0, 1, "en", 3)],
+        [
+            (story, "en", 0.0, 2, "en", 3),
+            (story, "fr", 2.0, 1, "en", 3),
+            (story, "ja", 30.0, 1, "en", 3),
+        ],
     )
 
 

@@ -58,7 +58,8 @@ def test_json_object_agrees_with_python_on_randomly_damaged_text(spark):
 
     def damaged() -> str:
         place = chance.randrange(len(whole))
-        return whole[:place] + chance.choice(['', *'{}[]",:\\ \n0x']) + whole[place + chance.randrange(3) :]
+        inserted = chance.choice(["", *'{}[]",:\\ \n0x'])
+        return whole[:place] + inserted + whole[place + chance.randrange(3) :]
 
     documents = [damaged() for _ in range(3_000)]
     valid = evaluate(spark, payload.json_object("value", strings("a")).isNotNull(), documents)

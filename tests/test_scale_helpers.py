@@ -59,7 +59,9 @@ def test_only_keys_that_would_fill_a_task_are_hot(spark, skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     lookup = spark.range(0, 400).select((F.col("id") - F.col("id") % 2).alias("key"), F.lit("x"))
-    assert_same_rows(join_skewed(skewed, lookup, ["key"], how), rows(skewed.join(lookup, "key", how)))
+    assert_same_rows(
+        join_skewed(skewed, lookup, ["key"], how), rows(skewed.join(lookup, "key", how))
+    )
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
@@ -108,7 +110,9 @@ def test_components_of_chains_stars_and_loops(spark, request, contracted):
     chance = random.Random(2)
     chain = [(n, n + 1) for n in range(400)]
     star = [(-1, n) for n in range(1_000, 1_200)]
-    scattered = [(chance.randrange(2_000, 2_400), chance.randrange(2_000, 2_400)) for _ in range(200)]
+    scattered = [
+        (chance.randrange(2_000, 2_400), chance.randrange(2_000, 2_400)) for _ in range(200)
+    ]
     edges = [*chain, *star, *scattered, *scattered[:9], (5_000, 5_000)]
     components = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert labelled_groups(components) == groups_of(edges)
@@ -150,7 +154,9 @@ def word_sets(seed: int) -> list[tuple]:
     sizes = [1, 2, 3, 4, 5, 6, 9, 10, 15, 36, 40, 41, 45, 50, 70]
     families = [set(chance.sample(range(100), size)) for size in sizes * 2]
     drawn = [*chance.choices(families, k=300), *[families[7]] * 150]
-    return [(n, edited(words), at(hours=12 * chance.randrange(40))) for n, words in enumerate(drawn)]
+    return [
+        (n, edited(words), at(hours=12 * chance.randrange(40))) for n, words in enumerate(drawn)
+    ]
 
 
 def test_a_huge_family_of_copies_is_linked_without_comparing_all_pairs(spark, monkeypatch):
@@ -158,7 +164,9 @@ def test_a_huge_family_of_copies_is_linked_without_comparing_all_pairs(spark, mo
     words = F.concat(F.lit([f"w{n}" for n in range(12)]), F.array(F.col("id").cast("string")))
     # One copy a minute for two weeks, then, after three silent days, a second family.
     minute = F.col("id") + F.when(F.col("id") >= 20_000, 3 * 24 * 60).otherwise(0)
-    copies = spark.range(25_000).select("id", words.alias("words"), F.timestamp_seconds(minute * 60).alias("time"))
+    copies = spark.range(25_000).select(
+        "id", words.alias("words"), F.timestamp_seconds(minute * 60).alias("time")
+    )
     groups = similar_groups(materialize(copies), Likeness(Fraction(4, 5), timedelta(hours=48)))
     assert labelled_groups(groups) == {frozenset(range(20_000)), frozenset(range(20_000, 25_000))}
 
@@ -177,5 +185,7 @@ def test_similar_groups_miss_no_link(spark, request, monkeypatch, share, crowded
         if abs(s - t) <= likeness.within
         and len(set(x) & set(y)) >= likeness.similarity * len({*x, *y})
     ]
-    stored = materialize(spark.createDataFrame(items, "id long, words array<string>, time timestamp"))
+    stored = materialize(
+        spark.createDataFrame(items, "id long, words array<string>, time timestamp")
+    )
     assert labelled_groups(similar_groups(stored, likeness)) == groups_of(links)

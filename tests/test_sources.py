@@ -63,7 +63,9 @@ def test_an_append_that_died_half_way_is_finished_not_repeated(spark, tmp_path,
     assert_same_rows(stored_counts(spark, tmp_path), [(1, 0), (2, 1)])
 
 
-def test_a_merge_that_died_after_changing_the_table_is_not_added_twice(spark, tmp_path, monkeypatch):
+def test_a_merge_that_died_after_changing_the_table_is_not_added_twice(
+    spark, tmp_path, monkeypatch
+):
     batch, touch = frame(spark, [(1, 0)], COUNTS), folders.touch
 
     def lose_last_mark(session, path):
@@ -121,7 +123,9 @@ def test_the_database_is_the_configured_one_and_its_password_is_not_shown(spark,
 
 
 def test_a_text_lexicon_gains_boosters_and_negators(spark, tmp_path):
-    Path(tmp_path, "words.txt").write_text("Good\t2.0\t0.5\t[1, 3]\ngood\t1.0\nno\t-1.2\nbroken\n\n")
+    Path(tmp_path, "words.txt").write_text(
+        "Good\t2.0\t0.5\t[1, 3]\ngood\t1.0\nno\t-1.2\nbroken\n\n"
+    )
     entries = rows(read_lexicon(spark, str(tmp_path / "words.txt")))
     assert [entry for entry in entries if entry[1] == "valence"] == [("good", "valence", 1.5)]
     assert {("no", "negator", -0.74), ("slightly", "booster", -0.293)} <= set(entries)

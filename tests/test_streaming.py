@@ -96,7 +96,8 @@ ANY_ORDER = {
 @pytest.mark.parametrize("name", ANY_ORDER)
 def test_shuffled_batches_and_a_restart_give_the_same_result(spark, awkward_dir, tmp_path, name):
     start, read = ANY_ORDER[name]
-    table = (inputs.messages if name == "upsert_articles_by_id" else inputs.articles)(spark, awkward_dir)
+    load = inputs.messages if name == "upsert_articles_by_id" else inputs.articles
+    table = load(spark, awkward_dir)
     replay, output = Replay(table, F.hash(*table.columns), batches=4), str(tmp_path / "output")
     play_with_restart(lambda: start(replay.stream(), output, str(tmp_path / "checkpoint")), replay)
     assert_same_rows(read(spark, output), rows(run_sql(awkward_dir, sql_definition(QUERIES[name]))))
@@ -157,7 +158,9 @@ def test_a_repeated_batch_adds_no_rows_to_the_enriched_table(spark, awkward_dir,
     inbox.run(start, [message(1, 0, title="a")], [message(2, 30, title="b")] * 2)
     inbox.repeat_last_batch(start)
     assert_same_rows(table.read(spark).select("title"), [("a",), ("b",), ("b",)])
-    assert_same_rows(table.read(spark).where(F.col("event_time") > at(hours=9)).select("title"), [("b",)] * 2)
+    assert_same_rows(
+        table.read(spark).where(F.col("event_time") > at(hours=9)).select("title"), [("b",)] * 2
+    )
     assert len(list(Path(inbox.output).glob("event_date=*"))) == 2
 
 
@@ -204,7 +207,9 @@ def test_an_alert_is_withdrawn_when_later_rows_overturn_it(spark, tmp_path):
     assert_same_rows(merges.read_alerts(spark, inbox.output), [("power", at(), 3, 2, 2 / 3)])
     inbox.run(start, [article(title="wind", event_time=at(minutes=59))])
     assert merges.read_alerts(spark, inbox.output).isEmpty()
-    assert rows(merges.read_alerts(spark, inbox.output, "withdrawn")) == [("power", at(), 4, 2, 0.5)]
+    assert rows(merges.read_alerts(spark, inbox.output, "withdrawn")) == [
+        ("power", at(), 4, 2, 0.5)
+    ]
 
 
 def test_source_tone_continues_and_emits_only_changed_sources(spark, tmp_path):
@@ -216,7 +221,11 @@ def test_source_tone_continues_and_emits_only_changed_sources(spark, tmp_path):
     def start():
         return merges.start_source_tone(inbox.stream, inbox.output, inbox.checkpoint)
 
-    inbox.run(start, [scored("a", 0, 1.0), scored("a", 1, -1.0), scored("b", 1, 0.5)], [scored("a", 2, -0.05)])
+    inbox.run(
+        start,
+        [scored("a", 0, 1.0), scored("a", 1, -1.0), scored("b", 1, 0.5)],
+        [scored("a", 2, -0.05)],
+    )
     inbox.repeat_last_batch(start)
     expected = [("a", 3, 0.9 * 0.8 - 0.005, 2, at(hours=2)), ("b", 1, 0.5, 0, at(hours=1))]
     assert_same_rows(merges.read_source_tone(spark, inbox.output), expected)
@@ -233,7 +242,9 @@ def test_a_word_is_emitted_once_in_the_batch_of_its_fifth_outlet(spark, tmp_path
     def start():
         return emerging.start_emerging_terms(inbox.stream, inbox.output, inbox.checkpoint)
 
-    inbox.run(start, [(0, None, at()), *uses("early", 23, "abcde"), *uses("fast slow", 24, "abcdd")])
+    inbox.run(
+        start, [(0, None, at()), *uses("early", 23, "abcde"), *uses("fast slow", 24, "abcdd")]
+    )
     assert emerging.read_emerging_terms(spark, inbox.output).isEmpty()
     inbox.run(start, uses("fast", 30, "ef"))
     inbox.repeat_last_batch(start)
@@ -246,7 +257,9 @@ def test_closed_hours_are_written_once_and_leave_the_state(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, MESSAGE)
 
     def start():
-        return live.start_closed_hours(decode_envelope(inbox.stream), inbox.output, inbox.checkpoint)
+        return live.start_closed_hours(
+            decode_envelope(inbox.stream), inbox.output, inbox.checkpoint
+        )
 
     batches = [message(0, 0), message(1, 1.9)], [message(2, 0.5), message(3, 2)], [message(4, 0.6)]
     query = inbox.run(start, *batches)
@@ -279,7 +292,9 @@ def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
 
     def start():
         lateness = timedelta(hours=2)
-        return live.start_source_bursts(inbox.stream, inbox.output, inbox.checkpoint, lateness=lateness)
+        return live.start_source_bursts(
+            inbox.stream, inbox.output, inbox.checkpoint, lateness=lateness
+        )
 
     query = inbox.run(start, published(0, 60), published(30, 600))
     assert rows(live.read_source_bursts(spark, inbox.output)) == [("a", at(), at(minutes=60), 3, 0)]
@@ -287,26 +302,33 @@ def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
 
 
 def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spark, tmp_path):
-    fetched, sent = Inbox(spark, tmp_path / "feed", FEED_ENTRY), Inbox(spark, tmp_path / "topic", MESSAGE)
+    fetched = Inbox(spark, tmp_path / "feed", FEED_ENTRY)
+    sent = Inbox(spark, tmp_path / "topic", MESSAGE)
     sent.add([message(10, 1.5, url="a"), message(11, 1.51, url="a"), message(12, 9, url="z")])
     listed = [(1, at(hours=0.5), "a"), (2, at(), "b"), (3, at(hours=9), "c")]
 
     def start():
-        return delivery.start_delivery_join(fetched.stream, sent.stream, sent.output, sent.checkpoint)
+        return delivery.start_delivery_join(
+            fetched.stream, sent.stream, sent.output, sent.checkpoint
+        )
 
     ended = fetched.run(start, listed)
     reported = [(1, 10, "a", 3600.0), (2, None, "b", None)]
     assert_same_rows(delivery.read_deliveries(spark, sent.output), reported)
     assert state_rows(ended) == 3
     delivery.close_delivery_join(ended, frame(spark, listed, FEED_ENTRY), sent.output)
-    assert_same_rows(delivery.read_deliveries(spark, sent.output), [*reported, (3, None, "c", None)])
+    assert_same_rows(
+        delivery.read_deliveries(spark, sent.output), [*reported, (3, None, "c", None)]
+    )
 
 
 def test_any_aggregate_can_be_printed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ENRICHED_ARTICLE)
     inbox.add([article(), article(event_time=at(hours=5))])
     for number, count in enumerate([dashboard.sentiment_counts, dashboard.hourly_volume]):
-        query = live.write_console(count(inbox.stream), f"{inbox.checkpoint}/{number}", UNTIL_CAUGHT_UP)
+        query = live.write_console(
+            count(inbox.stream), f"{inbox.checkpoint}/{number}", UNTIL_CAUGHT_UP
+        )
         query.awaitTermination()
         assert query.lastProgress["sink"]["numOutputRows"] == number + 1
 
