@@ -1,10 +1,12 @@
 """Fixtures: one session, and the data folders that queries are run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from newslens.operators import graph, similarity, skew
+from newslens.plans.catalog import all_queries
 from newslens.session import build_session
 from tests import awkward
 from tests.support import write_data_folder
@@ -50,11 +52,39 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+def force_large_data_paths(patch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the ways meant for hot keys, crowded buckets and large graphs."""
+    patch.setattr(skew, "MIN_HOT_ROWS", 5)
+    patch.setattr(skew, "TILE_ROWS", 4)
+    patch.setattr(similarity, "MAX_BUCKET_PAIRS", 16)
+    patch.setattr(similarity, "MAX_CROWDED_PAIRS", 0)
+    patch.setattr(graph, "MAX_EDGES_PER_TASK", 40)
+
+
 @pytest.fixture
 def large_data_paths(monkeypatch):
-    """Make small inputs take the ways meant for hot keys, crowded buckets and large graphs."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    monkeypatch.setattr(skew, "TILE_ROWS", 4)
-    monkeypatch.setattr(similarity, "MAX_BUCKET_PAIRS", 16)
-    monkeypatch.setattr(similarity, "MAX_CROWDED_PAIRS", 0)
-    monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 40)
+    """`force_large_data_paths` for one test."""
+    force_large_data_paths(monkeypatch)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """By name, the future result of each query that the selected tests of a class ask for.
+
+    The class says on which `data` fixture, and whether it `forces_large_data_paths`. On small
+    tables Spark mostly waits, so several queries run at a time, each in a session of its own.
+    """
+    data_dir = request.getfixturevalue(request.cls.data)
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    queries = all_queries()
+
+    def run(name: str):
+        return queries[name](spark.newSession(), data_dir).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        if getattr(request.cls, "forces_large_data_paths", False):
+            force_large_data_paths(patch)
+        pool = ThreadPoolExecutor(4)
+        names = [test.callspec.params["name"] for test in tests]
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)

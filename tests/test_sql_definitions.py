@@ -28,21 +28,27 @@ def types_of(table: pa.Table) -> list[tuple]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    actual = DEFINED[name](spark, data_dir).toArrow()
+def check(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, sql_definition(DEFINED[name]))
     assert types_of(actual) == types_of(expected)
     assert_same_rows(rows(actual), rows(expected))
+    assert actual.num_rows > 0
     if name in ORDERED:
         assert [row[:2] for row in rows(actual)] == [row[:2] for row in rows(expected)]
-    return actual.num_rows
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+class TestRealisticTables:
+    data = "sample_dir"
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_query(self, results, sample_dir, name):
+        check(results[name].result(), name, sample_dir)
 
-@pytest.mark.parametrize("name", TAKES_NAN)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, large_data_paths, name):
-    assert check(spark, name, awkward_dir) > 0
+
+class TestAwkwardTablesWithHotKeysSplit:
+    data = "awkward_dir"
+    forces_large_data_paths = True
+
+    @pytest.mark.parametrize("name", TAKES_NAN)
+    def test_query(self, results, awkward_dir, name):
+        check(results[name].result(), name, awkward_dir)

@@ -315,7 +315,8 @@ def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spa
     ended = fetched.run(start, listed)
     reported = [(1, 10, "a", 3600.0), (2, None, "b", None)]
     assert_same_rows(delivery.read_deliveries(spark, sent.output), reported)
-    assert state_rows(ended) == 3
+    # Only the last entry and the last message can still find a partner.
+    assert state_rows(ended) == 2
     delivery.close_delivery_join(ended, frame(spark, listed, FEED_ENTRY), sent.output)
     assert_same_rows(
         delivery.read_deliveries(spark, sent.output), [*reported, (3, None, "c", None)]
