@@ -11,6 +11,7 @@ from newslens import schemas
 from newslens.jobs import feed, tables
 from newslens.jobs.models import load_models, train_language_model
 from newslens.operators.sentiment import Lexicon
+from newslens.operators.themes import Watchlist
 from newslens.plans.catalog import all_queries
 from newslens.session import build_session
 from newslens.sources.enriched import ParquetTable, configured_database
@@ -19,8 +20,11 @@ from newslens.sources.lexicon import read_lexicon
 from newslens.sources.scratch import scratch_scope
 from newslens.sources.tables import read_table, write_table
 from newslens.sources.topic import open_topic
+from newslens.streaming import bursts, emerging, live, merges
+from newslens.streaming.enrich import start_validation
 from newslens.streaming.ingest import start_feed_ingest
 from newslens.streaming.monitor import start_monitor
+from newslens.streaming.queries import UNTIL_CAUGHT_UP, Trigger
 
 Arguments = argparse.Namespace
 
@@ -35,7 +39,24 @@ _OPTIONS = {
     "checkpoint": "shared folder in which progress is saved",
     "output": "folder to write to",
     "data": "folder that holds the monitor's tables, each as NAME.parquet",
+    "terms": "Parquet table of (theme, term)",
+    "quarantine": "folder for rejected messages",
 }
+_TABLE_FOLLOWERS = {
+    "hourly-rollup": merges.start_hourly_rollup,
+    "sliding-tone": live.start_sliding_tone,
+    "source-tone": merges.start_source_tone,
+    "source-bursts": bursts.start_source_bursts,
+    "final-bursts": bursts.start_final_bursts,
+}
+_TOPIC_FOLLOWERS = {
+    "current-articles": merges.start_article_upsert,
+    "emerging-terms": emerging.start_emerging_terms,
+}
+
+
+def _trigger(args: Arguments) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else {"processingTime": args.every}
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -45,8 +66,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
         feed.ingest_feed(spark, args.responses, topic, args.format)
         return
     responses = read_feed(spark, args.responses, args.format, streaming=True)
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    start_feed_ingest(responses, topic, args.checkpoint, trigger).awaitTermination()
+    start_feed_ingest(responses, topic, args.checkpoint, _trigger(args)).awaitTermination()
 
 
 def backfill_topic(spark: SparkSession, args: Arguments) -> None:
@@ -68,7 +88,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         ParquetTable(args.table, args.by_day),
         args.checkpoint,
         configured_database(spark),
-        None if args.once else {"processingTime": args.every},
+        None if args.once else _trigger(args),
     )
     if args.once:
         running.processAllAvailable()
@@ -76,6 +96,37 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     running.awaitTermination()
 
 
+def follow_table(spark: SparkSession, args: Arguments) -> None:
+    """Keep a summary of the enriched table in --output as the table grows."""
+    articles = ParquetTable(args.table).read(spark, streaming=True)
+    start = _TABLE_FOLLOWERS[args.job]
+    start(articles, args.output, args.checkpoint, trigger=_trigger(args)).awaitTermination()
+
+
+def follow_topic(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table derived from the topic in --output as messages arrive."""
+    messages = open_topic(args.topic).read(spark, streaming=True)
+    start = _TOPIC_FOLLOWERS[args.job]
+    start(messages, args.output, args.checkpoint, trigger=_trigger(args)).awaitTermination()
+
+
+def alerts(spark: SparkSession, args: Arguments) -> None:
+    """Keep alerts in --output for watched themes whose coverage turns mostly negative."""
+    articles = ParquetTable(args.table).read(spark, streaming=True)
+    watchlist = Watchlist(read_table(spark, args.terms, schemas.WATCH_TERM))
+    merges.start_negative_alerts(
+        articles, watchlist, args.output, args.checkpoint, trigger=_trigger(args)
+    ).awaitTermination()
+
+
+def validate(spark: SparkSession, args: Arguments) -> None:
+    """Pass the topic's good messages to --output and the others to --quarantine."""
+    messages = open_topic(args.topic).read(spark, streaming=True)
+    start_validation(
+        messages, args.output, args.quarantine, args.checkpoint, _trigger(args)
+    ).awaitTermination()
+
+
 def backfill_table(spark: SparkSession, args: Arguments) -> None:
     """Enrich the topic's retained messages in one batch, replacing their days in --output."""
     models = load_models(spark, args.profiles, args.lexicon)
@@ -97,6 +148,12 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     tables.compact(ParquetTable(args.table).read(spark), args.output)
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Write the table to --output with bad scores, labels and repeats mended."""
+    lexicon = Lexicon(read_lexicon(spark, args.lexicon))
+    tables.repair_table(ParquetTable(args.table).read(spark), lexicon, args.output)
+
+
 def rescore(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with new sentiment scores, and show how labels moved."""
     lexicon = Lexicon(read_lexicon(spark, args.lexicon))
@@ -145,10 +202,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(monitor, "topic", "profiles", "lexicon", "table", "checkpoint", streams=True).add_argument(
         "--by-day", action="store_true", help="partition the table by event_date"
     )
+    for run, source, jobs in (
+        (follow_table, "table", _TABLE_FOLLOWERS),
+        (follow_topic, "topic", _TOPIC_FOLLOWERS),
+    ):
+        add(run, source, "output", "checkpoint", streams=True).add_argument("job", choices=jobs)
+    add(alerts, "table", "terms", "output", "checkpoint", streams=True)
+    add(validate, "topic", "output", "quarantine", "checkpoint", streams=True)
     add(backfill_table, "topic", "profiles", "lexicon", "output")
     for job in (dashboard, audit, compact):
         add(job, "table", "output")
-    add(rescore, "table", "lexicon", "output")
+    for job in (repair, rescore):
+        add(job, "table", "lexicon", "output")
     named = add(query, "data", optional="output")
     named.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     named.add_argument("--rows", type=int, default=20, help="how many rows to show")

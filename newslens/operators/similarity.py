@@ -7,9 +7,11 @@
 3. A crowded bucket is usually a big family of copies, of which one link per set is enough. Its
    sets are compared with a few anchors for as long as that merges groups, and afterwards only
    with the sets that are still in other groups.
+
+Each set is in some buckets as a seeker, looking for sets no larger than itself, and in fewer as a
+holder, waiting to be found.
 """
 
-import itertools
 import math
 from dataclasses import dataclass
 from datetime import timedelta
@@ -30,8 +32,10 @@ COMMON_WORDS = 20_000
 _MIN_COMMON_USES = 4
 # Larger sets would have too many pairs of first words, and are found by single words.
 MAX_PAIRED_SIZE = 40
-# A bucket is crowded beyond the first number of pairs. Step 3 pays off once they have the second.
-MAX_BUCKET_PAIRS, MAX_CROWDED_PAIRS = 400, 2_000_000
+# A bucket with more pairs than this is crowded.
+MAX_BUCKET_PAIRS = 400
+# While all crowded buckets together have no more pairs than this, they are simply compared.
+MAX_CROWDED_PAIRS = 2_000_000
 # Another pass of anchors is made if the last one settled this many pairs per row.
 _WORTHWHILE_PAIRS_PER_ROW = 20
 _ROLES = ("seeker", "holder")
@@ -56,29 +60,45 @@ def similar_groups(items: DataFrame, likeness: Likeness) -> DataFrame:
         return connected_components(_all_links(seekers, holders, items, likeness))
 
     calm = [side.join(crowded, "bucket", "left_anti") for side in (seekers, holders)]
+    groups = connected_components(_all_links(*calm, items, likeness))
     busy = [materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)]
-    busy = [
+    worded = [
         materialize(side.join(_words(items, role), f"{role}_id"))
         for side, role in zip(_split_at_silences(*busy, likeness), _ROLES)
     ]
-    groups, open_pairs = connected_components(_all_links(*calm, items, likeness)), math.inf
-    for seed in itertools.count():
+    return _merge_through_crowded_buckets(groups, worded, likeness)
+
+
+def _merge_through_crowded_buckets(
+    groups: DataFrame, busy: list[DataFrame], likeness: Likeness
+) -> DataFrame:
+    """Extend `groups` by the links between the `busy` seekers and holders.
+
+    A pair is open while its sets share a bucket but not a group. Passes of anchors close most
+    of them at little cost, and a last pass compares all that are left.
+    """
+    previously_open, seed = math.inf, 0
+    while True:
         sides = [_with_group(side, role, groups) for side, role in zip(busy, _ROLES)]
         census = _census(*sides)
-        before, (open_pairs, rows) = open_pairs, census.agg(F.sum("open"), F.sum("rows")).first()
+        open_pairs, rows = census.agg(F.sum("open"), F.sum("rows")).first()
         if not open_pairs:
             return groups
-        is_last = before - open_pairs < _WORTHWHILE_PAIRS_PER_ROW * rows
-        is_last = is_last or open_pairs <= MAX_CROWDED_PAIRS
+        has_stalled = previously_open - open_pairs < _WORTHWHILE_PAIRS_PER_ROW * rows
+        is_last = has_stalled or open_pairs <= MAX_CROWDED_PAIRS
         largest = census.select("bucket", "largest")
-        sides = [join_skewed(s, largest, ["bucket"], keyed_like=b) for s, b in zip(sides, busy)]
+        sides = [
+            join_skewed(side, largest, ["bucket"], keyed_like=stored)
+            for side, stored in zip(sides, busy)
+        ]
         met = _meet_strangers(*sides) if is_last else _meet_anchors(*sides, likeness, seed)
-        apart = F.col("seeker_group") != F.col("holder_group")
-        merges = met.where(apart & _is_plausible(likeness) & _is_alike(likeness))
-        merges = merges.select("seeker_group", "holder_group").distinct()
+        is_open = F.col("seeker_group") != F.col("holder_group")
+        links = met.where(is_open & _is_plausible(likeness) & _is_alike(likeness))
+        merges = links.select("seeker_group", "holder_group").distinct()
         groups = connected_components(groups.union(merges).toDF("a", "b"))
         if is_last:
             return groups
+        previously_open, seed = open_pairs, seed + 1
 
 
 def _ordered_by_rarity(items: DataFrame) -> DataFrame:
@@ -161,9 +181,8 @@ def _buckets(sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
     signed = materialize(sets.withColumns({"seeker": sought, "holder": held}).drop("keys"))
 
     def side(role: str) -> DataFrame:
-        placed = signed.withColumn("signature", F.explode(role)).withColumn(
-            "period", F.explode(periods[role])
-        )
+        placed = signed.withColumn("signature", F.explode(role))
+        placed = placed.withColumn("period", F.explode(periods[role]))
         described = (F.col(name).alias(f"{role}_{name}") for name in ("id", "size", "time", "bits"))
         return placed.select(F.xxhash64("signature", "period").alias("bucket"), *described)
 

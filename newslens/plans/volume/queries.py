@@ -1,11 +1,13 @@
 """Volume over time, by country and by outlet."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import coverage, timeline
 from newslens.plans import inputs
 from newslens.sources.scratch import scratch_path
-from newslens.streaming import live
+from newslens.streaming import bursts
 from newslens.streaming.replay import play
 
 
@@ -51,8 +53,17 @@ def daily_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.daily_top_sources(inputs.articles(spark, data_dir))
 
 
-def stream_source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored history and track each outlet's bursts of publishing."""
+def _replayed_bursts(spark: SparkSession, data_dir: str, start: Callable) -> DataFrame:
     work, replay = scratch_path(spark, "bursts"), inputs.article_replay(spark, data_dir)
-    play(lambda: live.start_source_bursts(replay.stream(), work, f"{work}/checkpoint"), replay)
-    return live.read_source_bursts(spark, work)
+    play(lambda: start(replay.stream(), f"{work}/bursts", f"{work}/checkpoint"), replay)
+    return bursts.read_bursts(spark, f"{work}/bursts")
+
+
+def stream_source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored history and track each outlet's bursts of publishing as they grow."""
+    return _replayed_bursts(spark, data_dir, bursts.start_source_bursts)
+
+
+def stream_final_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored history and write each outlet's bursts once, an hour after they end."""
+    return _replayed_bursts(spark, data_dir, bursts.start_final_bursts)

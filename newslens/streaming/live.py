@@ -15,10 +15,9 @@ from newslens.operators.dashboard import count_by, count_by_hour, window_bounds
 from newslens.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from newslens.sources.sinks import MergeWriter, replace_by_key
 from newslens.sources.tables import read_table, write_table
-from newslens.streaming.queries import LARGE_STATE, Trigger, start_query, start_writer
+from newslens.streaming.queries import Trigger, start_query, start_writer
 
 SLIDE = timedelta(minutes=15)
-BURST_GAP = timedelta(minutes=30)
 # More than the hours of ten years, so that the console shows a whole count.
 _CONSOLE_ROWS = 100_000
 
@@ -32,9 +31,6 @@ _SLIDING_TONE = record(
     mean_score=DOUBLE,
     day=DATE,
 )
-_BURST = record(
-    source=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, articles=LONG, negative=LONG
-)
 
 
 @dataclass(frozen=True)
@@ -135,50 +131,3 @@ def start_sliding_tone(
 def read_sliding_tone(spark: SparkSession, table: str) -> DataFrame:
     """The windows that `start_sliding_tone` keeps."""
     return read_table(spark, table, _SLIDING_TONE, missing_ok=True).drop("day")
-
-
-def start_source_bursts(
-    articles: DataFrame,
-    folder: str,
-    checkpoint: str,
-    gap: timedelta = BURST_GAP,
-    lateness: timedelta | None = None,
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Track each source's bursts: runs of articles no more than `gap` apart.
-
-    By default any late row may still join two bursts, so all bursts stay in state and are saved
-    after every batch. With `lateness`, a burst is appended once it is final and then forgotten.
-    """
-    rows = articles.where(F.col("source").isNotNull())
-    if lateness is not None:
-        rows = rows.withWatermark("event_time", interval(lateness))
-    bursts = (
-        rows.groupBy("source", F.session_window("event_time", interval(gap)))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            count_rows(),
-            count_label(NEGATIVE),
-        )
-        .select(*_BURST.fieldNames())
-    )
-    # Merging inside each task first keeps a busy source from flooding one state partition.
-    settings = {
-        **LARGE_STATE,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    table = f"{folder}/bursts"
-    if lateness is not None:
-        writer = bursts.writeStream.format("parquet").option("path", table)
-        return start_writer(bursts, writer, checkpoint, trigger, settings)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table, mode="overwrite")
-
-    return start_query(bursts, write, checkpoint, trigger, "complete", settings)
-
-
-def read_source_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """The bursts that `start_source_bursts` has saved."""
-    return read_table(spark, f"{folder}/bursts", _BURST, missing_ok=True)

@@ -34,17 +34,34 @@ def test_from_responses_to_the_dashboard(spark, awkward_dir, tmp_path, run, caps
     run("ingest --responses @landed --topic @batch-topic")
     run(f"backfill-table --topic @topic {models} --output @backfilled")
     run("rescore --table @table --lexicon +sentiment_lexicon --output @rescored")
+    run("repair --table @table --lexicon +sentiment_lexicon --output @repaired")
     run("compact --table @table --output @compacted")
     run("audit --table @table --output @offenders")
     run("dashboard --table @table --output @panels")
 
     sizes = {count(name) for name in ("topic", "batch-topic", "table", "backfilled", "rescored")}
-    assert len(sizes) == 1 and 0 < count("compacted") <= sizes.pop()
+    assert len(sizes) == 1 and 0 < count("compacted") == count("repaired") <= sizes.pop()
     assert count("offenders", "rule != 'exact_repeat'") == 0
     assert count("panels", "panel = 'sentiment_distribution'") == 3
     assert "sentiment, batch 0" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "follow-table hourly-rollup --table @table",
+        "follow-topic current-articles --topic @topic",
+        "alerts --table @table --terms +watch_terms",
+        "validate --topic @topic --quarantine @quarantine",
+    ],
+)
+def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, run, command):
+    inputs.articles(spark, awkward_dir).write.parquet(str(tmp_path / "table"))
+    inputs.messages(spark, awkward_dir).write.parquet(str(tmp_path / "topic"))
+    run(f"{command} --output @output --checkpoint @checkpoint --once")
+    assert spark.read.parquet(str(tmp_path / "output")).count() > 0
+
+
 def test_backfilling_the_topic(spark, tmp_path, run):
     run("backfill-topic --entries +feed_entries --topic @topic")
     assert spark.read.parquet(str(tmp_path / "topic")).count() > 0

@@ -24,7 +24,7 @@ from newslens.schemas import (
 from newslens.sources.enriched import DatabaseTable, ParquetTable
 from newslens.sources.tables import stream_table, write_table
 from newslens.sources.topic import FolderTopic
-from newslens.streaming import delivery, emerging, ingest, live, merges
+from newslens.streaming import bursts, delivery, emerging, ingest, live, merges
 from newslens.streaming.enrich import read_validated, start_enriched_writer, start_validation
 from newslens.streaming.monitor import MonitorFailure, start_monitor
 from newslens.streaming.queries import UNTIL_CAUGHT_UP
@@ -88,7 +88,7 @@ ANY_ORDER = {
     "update_hourly_rollup": (merges.start_hourly_rollup, merges.read_hourly_rollup),
     "upsert_articles_by_id": (merges.start_article_upsert, merges.read_current_articles),
     "stream_sliding_tone": (live.start_sliding_tone, live.read_sliding_tone),
-    "stream_source_bursts": (live.start_source_bursts, live.read_source_bursts),
+    "stream_source_bursts": (bursts.start_source_bursts, bursts.read_bursts),
     "live_sentiment_counts": (live.SENTIMENT_COUNTS.start, live.SENTIMENT_COUNTS.read),
 }
 
@@ -284,20 +284,33 @@ def test_closed_hours_lose_only_late_messages(spark, request, data):
     assert all(in_time[hour] <= count <= everything[hour] for hour, _, count in written)
 
 
-def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
-    def published(*minutes: int) -> list[dict]:
-        return [article(source="a", event_time=at(minutes=minute)) for minute in minutes]
+def published(*minutes: int) -> list[dict]:
+    return [article(source="a", event_time=at(minutes=minute)) for minute in minutes]
+
+
+def test_a_late_row_joins_bursts_across_midnight_and_leaves_older_days_alone(spark, tmp_path):
+    inbox, midnight = Inbox(spark, tmp_path, ENRICHED_ARTICLE), 2 * 24 * 60
+
+    def start():
+        return bursts.start_source_bursts(inbox.stream, inbox.output, inbox.checkpoint)
 
+    inbox.run(start, published(0, midnight - 20, midnight + 40))
+    first_day = set(Path(inbox.output, "day=2026-03-02").iterdir())
+    inbox.run(start, published(midnight + 10))
+    inbox.repeat_last_batch(start)
+    joined = ("a", at(minutes=midnight - 20), at(minutes=midnight + 40), 3, 0)
+    assert_same_rows(bursts.read_bursts(spark, inbox.output), [("a", at(), at(), 1, 0), joined])
+    assert set(Path(inbox.output, "day=2026-03-02").iterdir()) == first_day
+
+
+def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ENRICHED_ARTICLE)
 
     def start():
-        lateness = timedelta(hours=2)
-        return live.start_source_bursts(
-            inbox.stream, inbox.output, inbox.checkpoint, lateness=lateness
-        )
+        return bursts.start_final_bursts(inbox.stream, inbox.output, inbox.checkpoint)
 
     query = inbox.run(start, published(0, 60), published(30, 600))
-    assert rows(live.read_source_bursts(spark, inbox.output)) == [("a", at(), at(minutes=60), 3, 0)]
+    assert rows(bursts.read_bursts(spark, inbox.output)) == [("a", at(), at(minutes=60), 3, 0)]
     assert state_rows(query) == 1
 
 
