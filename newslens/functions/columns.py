@@ -32,7 +32,7 @@ def single_bit(place: ColumnOrName) -> Column:
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:

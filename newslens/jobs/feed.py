@@ -60,10 +60,10 @@ def triage_feed(
     """Set failed responses aside in a new table, and summarize every response."""
     triaged = triage_responses(read_feed(spark, responses, file_format))
     failed_body = F.when(has_failed(), F.col("body")).alias("body")
-    judged = materialize(response_summary(triaged, "fetched_at", "status", failed_body))
-    failed = judged.where(has_failed())
+    checked = materialize(response_summary(triaged, "fetched_at", "status", failed_body))
+    failed = checked.where(has_failed())
     write_table(failed.select("poll_id", "fetched_at", "status", "body", "outcome"), quarantine)
-    return judged.drop("fetched_at", "status", "body")
+    return checked.drop("fetched_at", "status", "body")
 
 
 def backfill_topic(entries: DataFrame, topic: Topic, terms: Sequence[str] = SEARCH_TERMS) -> None:

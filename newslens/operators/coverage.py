@@ -1,6 +1,6 @@
 """Who covers how much: by country, by source and for every drill-down."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.articles import (
@@ -11,7 +11,7 @@ from newslens.functions.articles import (
     is_known,
     valid_score,
 )
-from newslens.functions.columns import first_present
+from newslens.functions.columns import ColumnOrName, first_present
 from newslens.operators.dashboard import TOP_SOURCES
 from newslens.operators.ordering import top_per_group
 from newslens.sources.scratch import materialize
@@ -19,14 +19,14 @@ from newslens.sources.scratch import materialize
 CUBE_DIMENSIONS = ("day", "source_country", "detected_lang", "sentiment")
 
 
-def _cells(articles: DataFrame, *keys) -> DataFrame:
+def _cells(articles: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Additive totals at a fine grain, so that distinct counts expand cells and not rows."""
     return articles.groupBy(*keys).agg(
         count_rows(), F.count(valid_score()).alias("scored"), F.sum(valid_score()).alias("total")
     )
 
 
-def _mean_score():
+def _mean_score() -> Column:
     return F.try_divide(F.sum("total"), F.sum("scored")).alias("mean_score")
 
 

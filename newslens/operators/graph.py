@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while edges.count() > MAX_EDGES_PER_TASK:
         merges.append(materialize(_choose_parents(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_collapse(edges, merges[-1]))
     components = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
     for parents in reversed(merges):
         of_parent = components.withColumnRenamed("node", "parent")
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     favourite = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -52,7 +52,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("parent", priority("parent")).alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, parents: DataFrame) -> DataFrame:
     moved = edges
     for end in "ab":
         parent = parents.toDF(end, f"parent_{end}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.articles import (
@@ -18,6 +18,7 @@ from newslens.functions.articles import (
     label_sentiment,
 )
 from newslens.functions.text import tokens
+from newslens.operators.lookup import Lookup
 from newslens.operators.ordering import top_per_group
 from newslens.operators.sentiment import Lexicon
 from newslens.operators.skew import spread
@@ -41,7 +42,7 @@ def daily_tone(scored: DataFrame) -> DataFrame:
 def threshold_sweep(articles: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """The label counts that each neutral band would give, and how many labels would change."""
 
-    def outcome(threshold: float):
+    def outcome(threshold: float) -> Column:
         label = due_label(threshold)
         return F.struct(
             F.lit(float(threshold)).alias("threshold"),
@@ -82,7 +83,7 @@ def opinion_drivers(articles: DataFrame, lexicon: Lexicon, k: int = TOP_PER_SIDE
     """Each day's `k` most used positive and negative opinion words, ignoring negation."""
     title_tokens = F.array_distinct(tokens("title"))
 
-    def opinions(lookup):
+    def opinions(lookup: Lookup) -> Column:
         described = F.transform(
             title_tokens,
             lambda token: F.struct(token.alias("token"), lookup(token)["valence"].alias("valence")),
@@ -107,6 +108,7 @@ def source_bias(articles: DataFrame, min_articles: int = MIN_BIAS_ARTICLES) -> D
         .groupBy(event_day(), "source")
         .agg(count_rows("rows"), F.sum("sentiment_score").alias("total"))
     )
+    # One row per calendar day, which Spark will find small enough to broadcast.
     days = own.groupBy("day").agg(
         F.sum("rows").alias("day_rows"), F.sum("total").alias("day_total")
     )

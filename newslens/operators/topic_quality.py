@@ -19,7 +19,7 @@ from newslens.sources.scratch import materialize
 ID_FIELDS = ("article_id", "url", "tweet_id")
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame) -> DataFrame:
     """Add each message's `verdict`: the first thing wrong with it, or "ok"."""
     verdict = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")

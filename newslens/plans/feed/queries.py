@@ -39,7 +39,7 @@ def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each response as landed in JSON lines, and quarantine the unusable ones."""
+    """Classify each response as landed in JSON lines, and quarantine the unusable ones."""
     work = scratch_path(spark, "triage")
     land_responses(inputs.responses(spark, data_dir), f"{work}/landed")
     return jobs.triage_feed(spark, f"{work}/landed", f"{work}/quarantine")

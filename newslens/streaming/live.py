@@ -1,5 +1,6 @@
 """Live counts and indicators, kept in Spark's state store."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -20,6 +21,8 @@ from newslens.streaming.queries import Trigger, start_query, start_writer
 SLIDE = timedelta(minutes=15)
 # More than the hours of ten years, so that the console shows a whole count.
 _CONSOLE_ROWS = 100_000
+# Counts run side by side, and take turns to print.
+_console = threading.Lock()
 
 _HOURLY = record(window_start=TIMESTAMP, window_end=TIMESTAMP, count=LONG)
 _SLIDING_TONE = record(
@@ -59,8 +62,9 @@ class LiveCount:
         def write(counts: DataFrame, batch_id: int) -> None:
             write_table(counts, f"{folder}/{self.name}", mode="overwrite")
             if show:
-                print(f"{self.name}, batch {batch_id}")
-                self.read(counts.sparkSession, folder).show(_CONSOLE_ROWS, truncate=False)
+                with _console:
+                    print(f"{self.name}, batch {batch_id}")
+                    self.read(counts.sparkSession, folder).show(_CONSOLE_ROWS, truncate=False)
 
         return start_query(self.count(stream), write, checkpoint, trigger, "complete")
 
