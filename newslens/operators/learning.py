@@ -24,6 +24,10 @@ MIN_TITLES = 10
 _PRIOR_TITLES = 2.0
 # Scores saturate, so those beyond this are all taken as equally strong.
 _STRONGEST_SCORE = 0.95
+# The classifier's penalty on large weights, before it is divided by the number of examples.
+_CLASSIFIER_PENALTY = 0.2
+_MAX_ITERATIONS = 30
+# English negations. The classifier only marks the words after them, and learns what that does.
 _NEGATION = r"^(no|not|nor|never|without|hardly|cannot|.+n't)$"
 
 
@@ -62,7 +66,7 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
     if known:
         vectors = materialize(vocabulary.transform(titles))
         regression = LinearRegression(
-            solver="l-bfgs", maxIter=30, standardization=False, tol=1e-4
+            solver="l-bfgs", maxIter=_MAX_ITERATIONS, standardization=False, tol=1e-4
         ).setRegParam(_PRIOR_TITLES / titles.count())
         model = regression.fit(vectors)
         fitted, weights = model.transform(vectors), model.coefficients.toArray().tolist()
@@ -88,25 +92,22 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
 def _title_features(title: Column) -> Column:
     """The title's tokens, marked where a negation precedes them; again if they follow "but"."""
 
-    def marked(found: Column) -> Column:
-        negations = F.transform(found, lambda token: token.rlike(_NEGATION))
+    def with_negation(found: Column) -> Column:
+        def marked(negations: Column) -> Column:
+            def mark(token: Column, place: Column) -> Column:
+                one, two, three = (F.get(negations, place - distance) for distance in (1, 2, 3))
+                return F.when(one | two | three, F.concat(F.lit("not "), token)).otherwise(token)
 
-        def mark(flags: Column) -> Column:
-            def one(token: Column, place: Column) -> Column:
-                before = [F.coalesce(F.get(flags, place - n), F.lit(False)) for n in (1, 2, 3)]
-                is_negated = before[0] | before[1] | before[2]
-                return F.when(is_negated, F.concat(F.lit("not "), token)).otherwise(token)
+            return F.transform(found, mark)
 
-            return F.transform(found, one)
-
-        return bind(negations, mark)
+        return bind(F.transform(found, lambda token: token.rlike(_NEGATION)), marked)
 
     def with_contrast(terms: Column) -> Column:
         contrast = F.array_position(terms, CONTRAST_WORD).cast("int")
         after = F.slice(terms, contrast + 1, F.when(contrast > 0, F.size(terms)).otherwise(0))
         return F.concat(terms, F.transform(after, lambda term: F.concat(F.lit("but "), term)))
 
-    return bind(bind(tokens(title), marked), with_contrast)
+    return bind(bind(tokens(title), with_negation), with_contrast)
 
 
 def labelled_titles(articles: DataFrame) -> DataFrame:
@@ -130,8 +131,8 @@ class SentimentClassifier:
         self._model = None
         if self._vocabulary.vocabulary:
             regression = LogisticRegression(
-                family="multinomial", maxIter=30, standardization=False, tol=1e-4
-            ).setRegParam(0.2 / examples.count())
+                family="multinomial", maxIter=_MAX_ITERATIONS, standardization=False, tol=1e-4
+            ).setRegParam(_CLASSIFIER_PENALTY / examples.count())
             vectors = self._vocabulary.transform(examples).drop("terms")
             self._model = regression.fit(materialize(vectors))
 

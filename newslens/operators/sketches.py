@@ -78,7 +78,8 @@ def frequent_terms(articles: DataFrame, share: float = 0.004) -> DataFrame:
     Frequent-items sketches count them, to within a tenth of `share` of the total. They are merged
     in two steps, so that no task receives one from every split of a large table.
     """
-    most, tracked = F.lit(math.ceil(1.25 / share)), F.lit(math.ceil(35 / share))
+    # A sketch of m words is off by at most 3.5 / m of the total. Few words can reach `share`.
+    tracked, most = F.lit(math.ceil(3.5 / (share / 10))), F.lit(math.ceil(1.25 / share))
     uses = spread(articles).select(
         "detected_lang",
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),

@@ -18,6 +18,8 @@ REWORDING = Likeness(similarity=Fraction(4, 5), within=timedelta(hours=48))
 
 # A capitalised run of Latin letters. Scripts without spaces embed names that way too.
 _NAME = r"(?<!\p{IsLatin})(?=\p{Lu})\p{IsLatin}{4,}"
+# A name may go unused for this many days within one flare.
+_MAX_SILENT_DAYS = 1
 
 
 def story_clusters(articles: DataFrame, likeness: Likeness = REWORDING) -> DataFrame:
@@ -150,7 +152,8 @@ def _flares(mentions: DataFrame, max_days: int, context_days: int, min_focus: fl
         count_rows("uses"), F.collect_set("detected_lang").alias("languages")
     )
     calendar = Window.partitionBy("name").orderBy("day")
-    starts = F.coalesce(F.col("day") - F.lag("day").over(calendar) > 2, F.lit(True))
+    pause = F.col("day") - F.lag("day").over(calendar) - 1
+    starts = pause.isNull() | (pause > _MAX_SILENT_DAYS)
     around = F.sum("uses").over(calendar.rangeBetween(-context_days, context_days))
     marked = daily.withColumns({"starts": starts, "around": around}).withColumn(
         "first_day", F.max(F.when(F.col("starts"), F.col("day"))).over(calendar)

@@ -1,6 +1,6 @@
 WITH
 -- include articles,
-texts AS (SELECT DISTINCT title AS id, title AS text FROM articles WHERE detected_lang = 'en'),
+texts AS (SELECT DISTINCT md5(title) AS id, title AS text FROM articles WHERE detected_lang = 'en'),
 -- include scores
 SELECT
     day,
@@ -10,5 +10,5 @@ SELECT
     count(*) AS articles,
     count(new_score) AS rescored,
     avg(new_score) AS mean_new_score
-FROM articles LEFT JOIN scores ON id = CASE WHEN detected_lang = 'en' THEN title END
+FROM articles LEFT JOIN scores ON id = CASE WHEN detected_lang = 'en' THEN md5(title) END
 GROUP BY ALL

@@ -1,14 +1,14 @@
 WITH
 -- include articles,
 texts AS (
-    SELECT DISTINCT coalesce(title, '') AS id, coalesce(title, '') AS text
+    SELECT DISTINCT md5(coalesce(title, '')) AS id, coalesce(title, '') AS text
     FROM articles
     WHERE detected_lang = 'en' AND score IS NULL
 ),
 -- include scores,
 mended AS (
     SELECT a.*, CASE WHEN detected_lang = 'en' THEN coalesce(score, new_score) END AS final
-    FROM articles a LEFT JOIN scores ON id = coalesce(title, '')
+    FROM articles a LEFT JOIN scores ON id = md5(coalesce(title, ''))
 )
 SELECT DISTINCT
     title, source, source_country, detected_lang,

@@ -6,6 +6,7 @@ A repeat finds the mark and finishes the same change instead of making a second
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,10 @@ def _unchanged(batch: DataFrame) -> DataFrame:
     return batch
 
 
-class _StagedWriter:
-    def __init__(self, table: str, partition_by: str | None, prepare: Transform) -> None:
+class _StagedWriter(ABC):
+    def __init__(
+        self, table: str, partition_by: str | None = None, prepare: Transform = _unchanged
+    ) -> None:
         self.table, self.partition_by, self._prepare = table, partition_by, prepare
         self._last_mark = folders.OwnedPaths()
 
@@ -34,6 +37,7 @@ class _StagedWriter:
         # Batch numbers start again with every new checkpoint, and so does the query's id.
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
         journal = f"{self.table}/_batches/{query}"
+        # The journal holds "BATCH.ATTEMPT" folders, "BATCH.ATTEMPT.ready" and "BATCH.done".
         marks = [name.split(".") for name in folders.names(spark, journal)]
         is_done = any(mark[-1] == _DONE and int(mark[0]) >= batch_id for mark in marks)
         ready = [mark[1] for mark in marks if mark[-1] == _READY and int(mark[0]) == batch_id]
@@ -54,21 +58,18 @@ class _StagedWriter:
         self._last_mark.remove_all(spark)
         self._last_mark = mark
 
+    @abstractmethod
     def _stage(self, rows: DataFrame, staged: str) -> None:
-        raise NotImplementedError
+        """Write the batch's output to the new folder `staged`, leaving the table as it is."""
 
+    @abstractmethod
     def _publish(self, spark: SparkSession, staged: str) -> None:
-        raise NotImplementedError
+        """Bring `staged` into the table. Doing so again, or after a crash, must be harmless."""
 
 
 class AppendWriter(_StagedWriter):
     """Adds the rows `prepare(batch)` to a table, which may already hold rows from elsewhere."""
 
-    def __init__(
-        self, table: str, partition_by: str | None = None, prepare: Transform = _unchanged
-    ) -> None:
-        super().__init__(table, partition_by, prepare)
-
     def _stage(self, rows: DataFrame, staged: str) -> None:
         write_table(rows, staged, self.partition_by)
 

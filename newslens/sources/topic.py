@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.schemas import MESSAGE
+from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter, BatchWriter
 from newslens.sources.tables import stream_table, write_table
 
@@ -43,13 +44,19 @@ class KafkaTopic:
         return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send messages without a key. The broker stamps them with the time of sending."""
-        records = to_kafka_records(messages)
-        records.write.format("kafka").options(**self.write_options()).save()
+        """Send messages without a key. They are stamped with the time of sending.
+
+        All are computed first, so that a job that fails on its input has sent nothing, and
+        metrics observed on the way are reported; Kafka's batch writer does not report them.
+        """
+        self._send(materialize(messages))
 
     def writer(self) -> BatchWriter:
         """A `foreachBatch` function that publishes each batch."""
-        return lambda messages, batch_id: self.publish(messages)
+        return lambda messages, batch_id: self._send(messages)
+
+    def _send(self, messages: DataFrame) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

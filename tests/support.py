@@ -6,9 +6,11 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from newslens.schemas import ENRICHED_ARTICLE, MESSAGE, TABLES
 from newslens.sources.tables import table_path
 
 START = datetime(2026, 3, 2)
+# Each example is a Spark job, so there are few, with many rows in each.
+FEW_EXAMPLES = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def at(**offset: float) -> datetime:
@@ -117,6 +121,17 @@ def words_of(text: str | None) -> list[str]:
     return [word.lower() for word in regex.findall(r"[\p{L}\p{Nd}]+", text or "")]
 
 
+def exact_pagerank(edges: list[tuple]) -> dict:
+    """The ranks of weighted (origin, target, weight) edges, by solving the linear system."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    moves = np.zeros((len(nodes), len(nodes)))
+    for origin, target, weight in edges:
+        moves[nodes.index(target), nodes.index(origin)] += weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would start `result` with."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -24,13 +24,13 @@ from tests.support import (
     articles_frame,
     assert_same_rows,
     at,
+    exact_pagerank,
     frame,
     records,
     rows,
     stored_records,
     words_of,
 )
-from tests.test_scale_helpers import exact_pagerank
 
 QUERIES = all_queries()
 

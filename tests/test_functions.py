@@ -6,7 +6,7 @@ import random
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,9 +14,7 @@ from newslens.functions import clock, payload, text
 from newslens.functions.articles import label_sentiment
 from newslens.functions.columns import first_present
 from newslens.schemas import BINARY, DOUBLE, STRING, TIMESTAMP, record, strings
-from tests.support import frame, rows, words_of
-
-FEW_EXAMPLES = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+from tests.support import FEW_EXAMPLES, frame, rows, words_of
 
 
 def evaluate(spark, expression, values, kind=STRING) -> list:

@@ -6,7 +6,6 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from newslens.operators.themes import Watchlist, tag_themes
 from newslens.schemas import WATCH_TERM
 from newslens.sources.scratch import materialize
 from tests import awkward
-from tests.support import articles_frame, assert_same_rows, at, frame, rows
+from tests.support import articles_frame, assert_same_rows, at, exact_pagerank, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -118,16 +117,6 @@ def test_components_of_chains_stars_and_loops(spark, request, contracted):
     assert labelled_groups(components) == groups_of(edges)
 
 
-def exact_pagerank(edges: list[tuple]) -> dict:
-    nodes = sorted({node for edge in edges for node in edge[:2]})
-    moves = np.zeros((len(nodes), len(nodes)))
-    for origin, target, weight in edges:
-        moves[nodes.index(target), nodes.index(origin)] += weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
-
-
 @pytest.mark.parametrize(
     "edges",
     [
