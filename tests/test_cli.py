@@ -1,5 +1,8 @@
 """The command line, from landed responses to the dashboard."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from newslens.cli import main
@@ -79,3 +82,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(all_queries())
