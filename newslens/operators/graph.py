@@ -1,51 +1,44 @@
 """Connected components and PageRank, as loops of joins whose lineage is cut at every pass."""
 
-import sys
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.operators.skew import join_skewed
-from newslens.sources.scratch import materialize
+from newslens.sources.scratch import materialize, release
 
-# Contraction stops once the graph fits in a few megabytes.
-MAX_EDGES_PER_TASK = 500_000
 DAMPING = 0.85
 _STEPS_PER_PASS = 6
 
-# Executors need not have this package installed: what they run here is sent along with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each whole-number node of undirected `edges` (a, b).
 
-    Every pass merges each node into its neighbour of least random priority, which shrinks any
-    graph, long chains included, by a constant factor on average. See Bögeholz, Brand and Todor,
-    "In-database connected component analysis" (ICDE 2020).
+    Every pass merges each node into its neighbour of least priority, until no edge is left. The
+    first pass ranks nodes by number, which finishes stars and cliques at once. Later ones rank
+    them at random, which shrinks any graph, long chains included, by a constant factor on average.
+    See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+
+    Every join here is between stored tables, so adaptive execution splits the tasks of hubs.
     """
     edges = materialize(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while edges.count() > MAX_EDGES_PER_TASK:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_parents(edges, seed=len(merges))))
-        edges = materialize(_collapse(edges, merges[-1]))
-    components = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
-    for parents in reversed(merges):
-        of_parent = components.withColumnRenamed("node", "parent")
-        labelled = join_skewed(parents, of_parent, ["parent"], "left")
-        components = materialize(
-            labelled.select("node", F.coalesce("component", "parent").alias("component"))
-        )
-    return components if merges else materialize(components)
+        edges, collapsed = materialize(_collapse(edges, merges[-1])), edges
+        release(collapsed)
+    components = merges[-1].toDF("node", "component")
+    for parents in reversed(merges[:-1]):
+        labelled = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
+        components = labelled.select("node", F.coalesce("component", "parent").alias("component"))
+    components = materialize(components)
+    release(edges, *merges)
+    return components
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
     favourite = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), favourite.alias("parent"))
@@ -53,29 +46,13 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _collapse(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    moved = edges
     for end in "ab":
-        parent = parents.toDF(end, f"parent_{end}")
-        moved = join_skewed(moved, parent, [end], keyed_like=edges)
+        edges = edges.join(parents.toDF(end, f"parent_{end}"), end)
     ends = "parent_a", "parent_b"
-    between = moved.where(F.col(ends[0]) != F.col(ends[1]))
+    between = edges.where(F.col(ends[0]) != F.col(ends[1]))
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        roots = root[ends]
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
     """(node, rank) for weighted `edges` (origin, target, weight), each within `tolerance` of true.
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from newslens.sources.folders import OwnedPaths
 from newslens.sources.tables import read_table, write_table
 
 _owner: ContextVar[OwnedPaths | None] = ContextVar("scratch_owner", default=None)
+_tables: WeakKeyDictionary[DataFrame, OwnedPaths] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,14 +36,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return owner.claim(spark, path) if owner else path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
     This cuts the lineage, and gives the planner a true size on which to decide about broadcasts.
+    `options` go to the Parquet writer.
     """
-    path = scratch_path(frame.sparkSession, "table")
-    write_table(frame, path)
-    return read_table(frame.sparkSession, path, frame.schema)
+    spark, owner = frame.sparkSession, OwnedPaths()
+    path = owner.claim(spark, scratch_path(spark, "table"))
+    write_table(frame, path, **options)
+    table = read_table(spark, path, frame.schema)
+    _tables[table] = owner
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once their last reader has finished."""
+    for table in tables:
+        if table in _tables:
+            _tables.pop(table).remove_all(table.sparkSession)
 
 
 @contextmanager

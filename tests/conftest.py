@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from newslens.operators import graph, similarity, skew
+from newslens.operators import similarity, skew
 from newslens.plans.catalog import all_queries
 from newslens.session import build_session
 from tests import awkward
@@ -53,12 +53,11 @@ def empty_dir(tmp_path_factory):
 
 
 def force_large_data_paths(patch: pytest.MonkeyPatch) -> None:
-    """Make small inputs take the ways meant for hot keys, crowded buckets and large graphs."""
+    """Make small inputs take the ways meant for hot keys and crowded buckets."""
     patch.setattr(skew, "MIN_HOT_ROWS", 5)
     patch.setattr(skew, "TILE_ROWS", 4)
     patch.setattr(similarity, "MAX_BUCKET_PAIRS", 16)
     patch.setattr(similarity, "MAX_CROWDED_PAIRS", 0)
-    patch.setattr(graph, "MAX_EDGES_PER_TASK", 40)
 
 
 @pytest.fixture
