@@ -6,7 +6,17 @@ Each runs one operator over a whole table and reports sizes and digests of what
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import bit_sliced, bpe, packing, substring_dedup, token_files
+from newslens.llm import (
+    bit_sliced,
+    bpe,
+    line_dedup,
+    minhash,
+    packing,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+)
 from newslens.llm.tokenization import ID, tokenizer_path
 from newslens.sources.scratch import scratch_path
 from newslens.sources.tables import table_path
@@ -36,6 +46,36 @@ def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    cleaned = suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), whole_characters=False)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256("text").alias("kept_sha256"),
+    )
+
+
+def aligned_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with an earlier one."""
+    cleaned = line_dedup.remove_aligned_lines(_texts(spark, data_dir))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents that share 80% of their 4-word shingles are linked."""
+    return minhash.near_duplicate_classes(_texts(spark, data_dir), minhash.MinHash(shingle_words=4))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it passes."""
+    trusted = quality.trusted_ids(read_input(spark, data_dir, "labels"))
+    return quality.score_quality(read_input(spark, data_dir, "documents"), trusted).drop("text_hash")
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum from those."""
     path = scratch_path(spark, "tokens")
