@@ -8,6 +8,9 @@ from newslens.operators.skew import join_skewed
 from newslens.sources.scratch import materialize, release
 
 DAMPING = 0.85
+MAX_PASSES = 30
+# A node with more outgoing edges than this has them dealt over several tasks.
+EDGES_PER_LANE = 50_000
 _STEPS_PER_PASS = 6
 
 
@@ -53,31 +56,39 @@ def _collapse(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """(node, rank) for weighted `edges` (origin, target, weight), each within `tolerance` of true.
 
     A node without outgoing edges shares its rank with all. That only rescales the ranks, so they
     are proportional to a sum of waves: the first is 1 everywhere, and each next is the last one
     damped and moved along the edges. If no node has more than e left to pass on, none is off by
-    more than a share e, which says exactly when to stop.
+    more than a share e, which says exactly when to stop. Not getting there in `max_passes` raises.
     """
     flows = materialize(_flows(edges, damping))
     waves = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
     state = flows.where("is_own").select(
-        "node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(waves[0])
+        "node", "lanes", F.lit(0.0).alias("rank"), F.lit(1.0).alias(waves[0])
     )
-    while True:
+    stored = []
+    for _ in range(max_passes):
         for wave in waves[1:]:
             state = _add_wave(state, flows, wave)
         state = materialize(state)
+        release(*stored)
+        stored = [state]
         mix, worst = _best_mix(state, waves)
         passed_on = 1 - np.cumsum(mix)
         rank = F.col("rank") + _weighted_sum(waves, passed_on)
-        state = state.select("node", rank.alias("rank"), _weighted_sum(waves, mix).alias(waves[0]))
+        left = _weighted_sum(waves, mix).alias(waves[0])
+        state = state.select("node", "lanes", rank.alias("rank"), left)
         # Rescaling can double the error; the rest is a margin for its second-order part.
         if worst <= tolerance / 2.1:
             share = F.col("rank") / state.agg(F.sum("rank")).scalar()
+            release(flows)
             return state.select("node", share.alias("rank"))
+    raise RuntimeError(f"PageRank is not within {tolerance} after {max_passes} passes")
 
 
 def _weighted_sum(names: list[str], weights: np.ndarray) -> Column:
@@ -105,17 +116,27 @@ def _best_mix(state: DataFrame, waves: list[str]) -> tuple[np.ndarray, float]:
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
     """The share of a wave that each edge carries, and a loop per node that carries its state."""
-    outgoing = edges.groupBy("origin").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
+    lanes = F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
+    outgoing = edges.groupBy("origin").agg(F.sum("weight").alias("outgoing"), lanes)
     moving = join_skewed(edges, outgoing, ["origin"]).select(
-        F.col("origin").alias("node"), "target", share.alias("share"), F.lit(False).alias("is_own")
+        F.col("origin").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+        F.lit(False).alias("is_own"),
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        "lanes",
     )
-    nodes = edges.select(F.explode(F.array("origin", "target")).alias("node")).distinct()
-    return moving.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    nodes = edges.select(F.explode(F.array("origin", "target")).alias("origin")).distinct()
+    loops = nodes.join(outgoing, "origin", "left").select(
+        "origin", "origin", F.lit(0.0), F.lit(True), F.lit(0), F.coalesce("lanes", F.lit(1))
+    )
+    return moving.union(loops)
 
 
 def _add_wave(state: DataFrame, flows: DataFrame, name: str) -> DataFrame:
     """`state` with one more column: its last column moved along the edges."""
     kept = (F.expr(f"sum(if(is_own, {column}, 0))").alias(column) for column in state.columns[1:])
     moved = F.sum(F.col("share") * F.col(state.columns[-1])).alias(name)
-    return flows.join(state, "node").groupBy(F.col("target").alias("node")).agg(*kept, moved)
+    copied = state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    joined = flows.drop("lanes").join(copied, ["node", "lane"])
+    return joined.groupBy(F.col("target").alias("node")).agg(*kept, moved)

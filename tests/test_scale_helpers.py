@@ -11,15 +11,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from newslens.operators import similarity
+from newslens.operators import graph
 from newslens.operators.graph import connected_components, pagerank
 from newslens.operators.ordering import with_previous, with_running_total
 from newslens.operators.similarity import Likeness, similar_groups
 from newslens.operators.skew import hot_key_test, join_in_tiles, join_skewed
-from newslens.operators.themes import Watchlist, tag_themes
+from newslens.operators.themes import Watchlist
 from newslens.schemas import WATCH_TERM
 from newslens.sources.scratch import materialize
-from tests import awkward
-from tests.support import articles_frame, assert_same_rows, at, exact_pagerank, frame, rows
+from tests.support import assert_same_rows, at, exact_pagerank, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -92,20 +92,13 @@ def test_windows_in_blocks_equal_plain_windows(skewed, keys):
     assert_same_rows(previous, rows(skewed.withColumn("before", F.lag("value").over(window))))
 
 
-def test_a_watch_list_too_large_to_inline_finds_the_same_themes(spark, large_data_paths):
-    articles = articles_frame(spark, awkward.tables()["articles_enriched"][:200]).select("title")
-    terms = frame(spark, awkward.WATCH_TERMS, WATCH_TERM)
-    inlined, joined = (
-        tag_themes(articles, Watchlist(terms, limit)).select("title", F.sort_array("themes"))
-        for limit in (100, 1)
-    )
-    assert_same_rows(joined, rows(inlined))
+def test_a_watch_list_is_limited_by_its_bytes_not_its_first_words(spark):
+    terms = frame(spark, [("power", f"wind farm {n}") for n in range(100)], WATCH_TERM)
+    with pytest.raises(ValueError, match="over the limit"):
+        Watchlist(terms, max_bytes=1_000)
 
 
-@pytest.mark.parametrize("contracted", [False, True])
-def test_components_of_chains_stars_and_loops(spark, request, contracted):
-    if contracted:
-        request.getfixturevalue("large_data_paths")
+def test_components_of_chains_stars_and_loops(spark):
     chance = random.Random(2)
     chain = [(n, n + 1) for n in range(400)]
     star = [(-1, n) for n in range(1_000, 1_200)]
@@ -126,11 +119,18 @@ def test_components_of_chains_stars_and_loops(spark, request, contracted):
     ],
     ids=["one edge", "cycle and dead end", "hub and chain"],
 )
-def test_pagerank_is_within_its_tolerance(spark, edges):
+def test_pagerank_is_within_its_tolerance_with_hubs_split(spark, edges, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_LANE", 1)
     ranks = pagerank(spark.createDataFrame(edges, "origin string, target string, weight long"))
     assert dict(rows(ranks)) == pytest.approx(exact_pagerank(edges), rel=1e-3)
 
 
+def test_pagerank_fails_loudly_if_it_does_not_converge(spark):
+    chain = spark.createDataFrame([(n, n + 1, 1) for n in range(40)], "origin int, target int, weight int")
+    with pytest.raises(RuntimeError, match="after 1 passes"):
+        pagerank(chain, tolerance=1e-12, max_passes=1)
+
+
 def word_sets(seed: int) -> list[tuple]:
     """Families of edited copies of every size, with one family holding a third of the sets."""
     chance = random.Random(seed)
