@@ -1,8 +1,10 @@
 """Reading JSON strictly, without ever failing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from newslens.functions.columns import ColumnOrName, as_column, bind
 from newslens.schemas import STRING, record
@@ -14,6 +16,14 @@ _STANDARD_JSON = {
 }
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _MARK = "s"
+_SEAL = "#seal"
+# The next number outside strings, unless it stands where a key should, and all that is before it.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+# What may be a number that Spark would spell differently. Plain whole numbers keep their text.
+_DELICATE_NUMBER = r"[:\[,]\s*+(?:-0|-?\d++[.eE])"
 
 
 def utf8_text(value: ColumnOrName) -> Column:
@@ -24,17 +34,53 @@ def utf8_text(value: ColumnOrName) -> Column:
 def json_object(text: ColumnOrName, shape: StructType | MapType) -> Column:
     """`text` parsed as `shape` if it is exactly one valid JSON object of that shape, else null.
 
-    Plain `from_json` ignores what follows the first value and returns the readable part of a
-    damaged one. Parsing the text as the only element of an array exposes both in one pass.
-    """
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    wrapper = record(values=ArrayType(shape), closed=BooleanType(), unreadable=STRING)
-
-    def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["unreadable"].isNull()
-        return F.when(whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    Plain `from_json` ignores what follows the first value, and returns the readable part of a
+    damaged one. So the text is parsed as the middle element of an array, between two seals that
+    hold its own hash: a text that closes the array, or opens another, cannot supply them.
 
-    return bind(F.from_json(wrapped, wrapper, _STANDARD_JSON), only_value)
+    A number that is read as text keeps its spelling, which `from_json` would lose to a double.
+    For the parse, such numbers become strings marked with the same hash.
+    """
+    is_struct = isinstance(shape, StructType)
+    sealed_shape = StructType([*shape]).add(_SEAL, STRING) if is_struct else shape
+    wrapper = record(values=ArrayType(sealed_shape), unreadable=STRING)
+
+    def described(source: Column) -> Column:
+        stamp = F.xxhash64(source).cast("string").alias("stamp")
+        delicate = source.rlike(_DELICATE_NUMBER).alias("delicate")
+        return F.struct(source.alias("text"), stamp, delicate)
+
+    def parse(source: Column) -> Column:
+        stamp = source["stamp"]
+        marked = F.concat(F.lit('$1"#'), stamp, F.lit('#$2"'))
+        quoted = F.regexp_replace(source["text"], _UP_TO_NUMBER, marked)
+        body = F.when(source["delicate"], quoted).otherwise(source["text"])
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), stamp, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+        mark = F.concat(F.lit('"?#'), stamp, F.lit(r'#([-+.\deE]+)"?'))
+
+        def only_value(parsed: Column) -> Column:
+            first, value, last = (F.get(parsed["values"], place) for place in range(3))
+            is_sealed = (first[_SEAL] == stamp) & (last[_SEAL] == stamp)
+            restored = _each_string(value, shape, lambda each: F.regexp_replace(each, mark, "$1"))
+            plain = value.dropFields(f"`{_SEAL}`") if is_struct else value
+            result = F.when(source["delicate"], restored).otherwise(plain)
+            return F.when(is_sealed & parsed["unreadable"].isNull(), result)
+
+        return bind(F.from_json(wrapped, wrapper, _STANDARD_JSON), only_value)
+
+    return bind(bind(as_column(text), described), parse)
+
+
+def _each_string(value: Column, kind: DataType, change: Callable[[Column], Column]) -> Column:
+    if isinstance(kind, StructType):
+        fields = (_each_string(value[f.name], f.dataType, change).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _each_string(element, kind.elementType, change))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, each: _each_string(each, kind.valueType, change))
+    return change(value)
 
 
 def _marked(text: ColumnOrName) -> Column:
@@ -61,7 +107,8 @@ def json_objects_under(text: Column, key: str, shape: StructType) -> Column:
 
     def one_by_one(parsed: Column) -> Column:
         listed = parsed[_MARK + key]
-        elements = F.from_json(F.when(listed.startswith("["), listed), ArrayType(STRING))
+        holder = F.concat(F.lit('{"elements":'), F.when(listed.startswith("["), listed), F.lit("}"))
+        elements = json_object(holder, record(elements=ArrayType(STRING)))["elements"]
         objects = F.transform(elements, lambda element: json_object(_unmarked(element), shape))
         return F.when(parsed.isNotNull(), F.coalesce(objects, nothing))
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from newslens.functions import clock, payload, text
 from newslens.functions.articles import label_sentiment
@@ -70,6 +71,38 @@ def test_values_that_are_not_strings_give_their_json_text(spark):
     assert texts == ["12", "1.5", "true", '[1,"x"]', '{"b":null}']
 
 
+def test_a_text_cannot_close_or_reopen_what_it_is_parsed_in(spark):
+    # Damaged on purpose.
+    documents = [
+        '{"a":"u","title":"x"}],"z":[1',
+        '{"a":"u","title":"x"}],"closed":true} junk',
+        '{"a":"u"}],"values":[{"a":"v"}',
+        '{"a":"u"},{"#seal":"0"}]} junk',
+        '{"a":"u"},{"a":"v"}',
+        '{1.5:"u"}',
+        '{"a":01.5}',
+        '{"a":1.5.}',
+    ]
+    assert [strict_object(document) for document in documents] == [None] * len(documents)
+    for shape in strings("a"), MapType(STRING, STRING):
+        assert not any(evaluate(spark, payload.json_object("value", shape).isNotNull(), documents))
+    body = '{"articles":[{"a":"u"}]}],"closed":true} <html>'
+    assert evaluate(spark, payload.json_objects_under(F.col("value"), "articles", strings("a")), [body]) == [None]
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = ["1.50", "12345678.5", "1e999", "-0", "-0.0", "1E+2", "12345678901234567890.5", "7"]
+    documents = [f'{{"b": "x: 1.0 \\" 2.0", "c": 3, "a": {number} }}' for number in numbers]
+    expected = [json.loads(document, parse_float=str, parse_int=str) for document in documents]
+    assert evaluate(spark, payload.json_object("value", strings("b", "c", "a")), documents) == expected
+    assert [dict(m) for m in evaluate(spark, payload.json_members("value"), documents)] == expected
+    nested = evaluate(spark, payload.json_object("value", strings("a"))["a"], ['{"a":[1.50,"2.50"]}'])
+    assert nested == ['[1.50,"2.50"]']
+    bodies = ['{"articles":[{"a":1.50}]}', '{"articles":[2.0,{"a":1.50}]}']
+    listed = evaluate(spark, payload.json_objects_under(F.col("value"), "articles", strings("a")), bodies)
+    assert listed == [[{"a": "1.50"}], [None, {"a": "1.50"}]]
+
+
 def test_member_types_tell_quoted_numbers_and_keep_the_last_of_a_key(spark):
     document = r'{"a":1,"b":"12","c":"{\"x\\","d":[1],"e":{"f":1,"f":2},"":null,"a":false,"n":-1e3}'
     (members,) = evaluate(spark, payload.json_member_types("value"), [document])
