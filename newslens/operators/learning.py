@@ -1,11 +1,11 @@
 """Learning about sentiment from the scores and labels that are already stored.
 
-The models are linear and trained by Spark. Their vocabulary, and with it all that is sent to
-tasks, has a fixed greatest size.
+The models are linear and trained by Spark. Every term takes part: terms are hashed into a fixed
+number of features, which bounds all that is sent to tasks.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from newslens.functions.articles import LABELS, NEUTRAL, count_rows, is_english,
 from newslens.functions.columns import bind
 from newslens.functions.text import tokens
 from newslens.operators.sentiment import CONTRAST_WORD, NORMALISER
-from newslens.schemas import DOUBLE, STRING, record
-from newslens.sources.scratch import materialize
-from newslens.sources.tables import local_table
+from newslens.schemas import DOUBLE, LONG, STRING, record
+from newslens.sources.scratch import materialize, release
+from newslens.sources.tables import no_rows
 
-MAX_VOCABULARY = 2**18
+FEATURES = 2**18
 MIN_TITLES = 10
 # A weight is pulled towards zero as if this many more titles had shown it to have no effect.
 _PRIOR_TITLES = 2.0
@@ -27,32 +27,28 @@ _STRONGEST_SCORE = 0.95
 # The classifier's penalty on large weights, before it is divided by the number of examples.
 _CLASSIFIER_PENALTY = 0.2
 _MAX_ITERATIONS = 30
+_WORD_WEIGHT = record(token=STRING, titles=LONG, learned_weight=DOUBLE)
 # English negations. The classifier only marks the words after them, and learns what that does.
 _NEGATION = r"^(no|not|nor|never|without|hardly|cannot|.+n't)$"
 
 
-def fit_vocabulary(
-    rows: DataFrame, min_rows: float, max_share: float | None = None
-) -> CountVectorizerModel:
-    """Maps the array `terms` to 0-or-1 `features` for its most frequent values."""
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        minDF=min_rows,
-        vocabSize=MAX_VOCABULARY,
-    )
-    return (vectorizer.setMaxDF(max_share) if max_share else vectorizer).fit(rows)
+def _hashed(rows: DataFrame, features: int) -> DataFrame:
+    """Add the array `terms` as a vector of 0-or-1 `features`."""
+    hasher = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=features)
+    return hasher.transform(rows)
 
 
-def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> DataFrame:
+def learn_word_weights(
+    articles: DataFrame, min_titles: int = MIN_TITLES, features: int = FEATURES
+) -> DataFrame:
     """(token, titles, learned_weight) for the tokens of at least `min_titles` distinct titles.
 
     Scores are turned back into the sums that they were made from, and regressed on the titles'
-    tokens. A last coordinate step then weighs every token, also those beyond the vocabulary.
+    hashed tokens. Each token's weight is then its feature's, corrected by what that leaves
+    unexplained in the token's own titles. This tells apart the tokens that share a feature.
     """
     score = F.greatest(F.lit(-_STRONGEST_SCORE), F.least("score", F.lit(_STRONGEST_SCORE)))
-    titles = materialize(
+    scored = (
         articles.where(is_scored() & F.col("title").isNotNull())
         .groupBy("title")
         .agg(F.avg("sentiment_score").alias("score"))
@@ -61,32 +57,25 @@ def learn_word_weights(articles: DataFrame, min_titles: int = MIN_TITLES) -> Dat
             (score * F.sqrt(NORMALISER / (1 - score * score))).alias("label"),
         )
     )
-    vocabulary = fit_vocabulary(titles, min_titles)
-    known = vocabulary.vocabulary
-    if known:
-        vectors = materialize(vocabulary.transform(titles))
-        regression = LinearRegression(
-            solver="l-bfgs", maxIter=_MAX_ITERATIONS, standardization=False, tol=1e-4
-        ).setRegParam(_PRIOR_TITLES / titles.count())
-        model = regression.fit(vectors)
-        fitted, weights = model.transform(vectors), model.coefficients.toArray().tolist()
-    else:
-        fitted, weights = titles.withColumn("prediction", F.lit(0.0)), []
-
-    coefficients = local_table(
-        articles.sparkSession, zip(known, weights), record(token=STRING, coefficient=DOUBLE)
+    titles = materialize(_hashed(scored, features))
+    count = titles.count()
+    if not count:
+        return no_rows(articles.sparkSession, _WORD_WEIGHT)
+    regression = LinearRegression(
+        solver="l-bfgs", maxIter=_MAX_ITERATIONS, standardization=False, tol=1e-4
     )
+    model = regression.setRegParam(_PRIOR_TITLES / count).fit(titles)
     evidence = (
-        fitted.select(F.explode("terms").alias("token"), "label", "prediction")
+        model.transform(titles)
+        .select(F.explode("terms").alias("token"), "label", "prediction")
         .groupBy("token")
         .agg(count_rows("titles"), F.sum(F.col("label") - F.col("prediction")).alias("unexplained"))
         .where(F.col("titles") >= min_titles)
     )
-    explained = F.coalesce("coefficient", F.lit(0.0)) * F.col("titles")
+    alone = model.transform(_hashed(evidence.withColumn("terms", F.array("token")), features))
+    explained = (F.col("prediction") - model.intercept) * F.col("titles")
     weight = (explained + F.col("unexplained")) / (F.col("titles") + _PRIOR_TITLES)
-    return evidence.join(coefficients, "token", "left").select(
-        "token", "titles", weight.alias("learned_weight")
-    )
+    return alone.select("token", "titles", weight.alias("learned_weight"))
 
 
 def _title_features(title: Column) -> Column:
@@ -120,27 +109,24 @@ def labelled_titles(articles: DataFrame) -> DataFrame:
 class SentimentClassifier:
     """Logistic regression from a title's words to its label. It needs no lexicon."""
 
-    def __init__(self, training: DataFrame) -> None:
+    def __init__(self, training: DataFrame, features: int = FEATURES) -> None:
         label = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1.0
-        examples = materialize(
-            training.select("title", "sentiment")
-            .distinct()
-            .select(_title_features(F.col("title")).alias("terms"), label.alias("label"))
-        )
-        self._vocabulary = fit_vocabulary(examples, min_rows=2)
-        self._model = None
-        if self._vocabulary.vocabulary:
+        distinct = training.select("title", "sentiment").distinct()
+        termed = distinct.select(_title_features(F.col("title")).alias("terms"), label.alias("label"))
+        examples = materialize(_hashed(termed, features).drop("terms"))
+        self._features, self._model = features, None
+        if count := examples.count():
             regression = LogisticRegression(
                 family="multinomial", maxIter=_MAX_ITERATIONS, standardization=False, tol=1e-4
-            ).setRegParam(_CLASSIFIER_PENALTY / examples.count())
-            vectors = self._vocabulary.transform(examples).drop("terms")
-            self._model = regression.fit(materialize(vectors))
+            )
+            self._model = regression.setRegParam(_CLASSIFIER_PENALTY / count).fit(examples)
+        release(examples)
 
     def predict(self, titles: DataFrame) -> DataFrame:
         """Add `predicted`. With nothing to learn from, everything is neutral."""
         if self._model is None:
             return titles.withColumn("predicted", F.lit(NEUTRAL))
         featured = titles.withColumn("terms", _title_features(F.col("title")))
-        classified = self._model.transform(self._vocabulary.transform(featured))
+        classified = self._model.transform(_hashed(featured, self._features))
         label = F.lit(list(LABELS))[F.col("prediction").cast("int")]
         return classified.select(*titles.columns, label.alias("predicted"))

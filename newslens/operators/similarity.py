@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from newslens.functions.clock import micros
 from newslens.functions.columns import single_bit
 from newslens.operators.graph import connected_components
-from newslens.operators.lookup import Lookup, WordTable
+from newslens.operators.lookup import WordTable
 from newslens.operators.skew import crowded_keys, join_in_tiles, join_skewed
 from newslens.sources.scratch import materialize
 
@@ -108,17 +108,14 @@ def _ordered_by_rarity(items: DataFrame) -> DataFrame:
     level = F.floor(F.log2("count") * 2).alias("level")
     table = WordTable(common.limit(COMMON_WORDS).select("word", F.struct(level).alias("entry")))
 
-    def numbered(lookup: Lookup) -> Column:
-        def number(word: Column) -> Column:
-            commonness = F.shiftleft(F.coalesce(lookup(word)["level"], F.lit(0)), 56)
-            return commonness + F.shiftrightunsigned(F.xxhash64(word), 8)
-
-        return F.sort_array(F.transform("words", number))
+    def number(word: Column) -> Column:
+        commonness = F.shiftleft(F.coalesce(table.lookup(word)["level"], F.lit(0)), 56)
+        return commonness + F.shiftrightunsigned(F.xxhash64(word), 8)
 
     def with_bit(bits: Column, key: Column) -> Column:
         return bits.bitwiseXOR(single_bit(key))
 
-    return table.with_column(items, "keys", F.col("words"), numbered).select(
+    return items.withColumn("keys", F.sort_array(F.transform("words", number))).select(
         "id",
         "keys",
         F.size("keys").alias("size"),

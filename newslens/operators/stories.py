@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.articles import UNKNOWN, count_rows, event_day, if_known
 from newslens.functions.clock import DAY, period_number, seconds_between
+from newslens.functions.text import words
 from newslens.operators.ordering import first_per_key, top_per_group
 from newslens.operators.similarity import Likeness, similar_groups
 from newslens.operators.skew import join_skewed
@@ -16,8 +17,8 @@ from newslens.sources.scratch import materialize
 
 REWORDING = Likeness(similarity=Fraction(4, 5), within=timedelta(hours=48))
 
-# A capitalised run of Latin letters. Scripts without spaces embed names that way too.
-_NAME = r"(?<!\p{IsLatin})(?=\p{Lu})\p{IsLatin}{4,}"
+# A capitalised run of letters that have case. Scripts without spaces embed names that way too.
+_NAME = r"(?<![\p{Lu}\p{Ll}])\p{Lu}[\p{Lu}\p{Ll}]+"
 # A name may go unused for this many days within one flare.
 _MAX_SILENT_DAYS = 1
 
@@ -78,7 +79,8 @@ def cross_language_stories(
     Names survive translation, so an event is a name that flares up: it is used in several
     languages for at most `max_days` days, and those uses are at least `min_focus` of all its uses
     within `context_days`. Places and common words, which are always around, link nothing.
-    A `story` is called after its name and first day.
+    A `story` is called after its name and first day. A title of any length takes part, and so
+    does one of unknown language, which only does not count as a language.
     """
     headlines = materialize(_headlines_with_names(articles))
     mentions = headlines.select(
@@ -98,7 +100,7 @@ def cross_language_stories(
 
     told = _against_first_headline(members)
     stories = told.groupBy("story").agg(
-        F.count_distinct("lang").alias("story_languages"),
+        F.count_distinct(if_known("lang")).alias("story_languages"),
         count_rows("story_headlines"),
         F.sum("articles").alias("story_articles"),
     )
@@ -131,11 +133,13 @@ def _against_first_headline(members: DataFrame) -> DataFrame:
 def _headlines_with_names(articles: DataFrame) -> DataFrame:
     """Each headline in its most often detected language, so one mistake does not make two."""
     versions = (
-        with_headline(articles.where(F.col("detected_lang") != UNKNOWN))
+        articles.withColumn("headline", F.array_join(words("title"), " "))
+        .where(F.col("title").isNotNull())
         .groupBy("headline", "detected_lang")
         .agg(count_rows(), F.min("event_time").alias("first_time"), F.min("title").alias("title"))
     )
-    most_often = F.struct(-F.col("articles"), "first_time", "detected_lang")
+    is_unknown = F.col("detected_lang") == UNKNOWN
+    most_often = F.struct(is_unknown, -F.col("articles"), "first_time", "detected_lang")
     headlines = versions.groupBy("headline").agg(
         F.min_by("detected_lang", most_often).alias("detected_lang"),
         F.min("first_time").alias("first_time"),
@@ -149,7 +153,7 @@ def _headlines_with_names(articles: DataFrame) -> DataFrame:
 def _flares(mentions: DataFrame, max_days: int, context_days: int, min_focus: float) -> DataFrame:
     """(name, day, first_day, weakness) for the days of each flare. A name has one row per day."""
     daily = mentions.groupBy("name", "day").agg(
-        count_rows("uses"), F.collect_set("detected_lang").alias("languages")
+        count_rows("uses"), F.collect_set(if_known("detected_lang")).alias("languages")
     )
     calendar = Window.partitionBy("name").orderBy("day")
     pause = F.col("day") - F.lag("day").over(calendar) - 1

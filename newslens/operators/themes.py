@@ -16,7 +16,7 @@ from newslens.functions.articles import (
 )
 from newslens.functions.columns import bind
 from newslens.functions.text import spaced, words
-from newslens.operators.lookup import MAX_INLINE_WORDS, Lookup, WordTable
+from newslens.operators.lookup import MAX_TABLE_BYTES, WordTable
 from newslens.operators.skew import spread
 from newslens.session import task_count
 from newslens.sources.scratch import materialize
@@ -28,31 +28,28 @@ MIN_THEMED_ROWS = 10
 class Watchlist(WordTable):
     """A table of (theme, term), indexed by each term's first word. Wordless terms are ignored."""
 
-    def __init__(self, terms: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> None:
+    def __init__(self, terms: DataFrame, max_bytes: int = MAX_TABLE_BYTES) -> None:
         split = terms.select("theme", words("term").alias("words")).where(F.size("words") > 0)
         term = F.struct("theme", spaced(F.col("words")).alias("phrase"))
         entries = split.groupBy(F.col("words")[0].alias("word")).agg(
             F.struct(F.collect_set(term).alias("terms")).alias("entry")
         )
-        super().__init__(entries, max_inline)
+        super().__init__(entries, max_bytes)
 
 
 def tag_themes(articles: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Add `themes`: each theme that has a term whose words stand consecutively in the title."""
 
-    def themes_of(lookup: Lookup) -> Column:
-        def matched(title: Column) -> Column:
-            starting = F.transform(F.array_distinct(title), lambda word: lookup(word)["terms"])
-            candidates = F.flatten(F.array_compact(starting))
-            found = bind(
-                spaced(title),
-                lambda text: F.filter(candidates, lambda term: text.contains(term["phrase"])),
-            )
-            return F.array_distinct(found["theme"])
-
-        return bind(words("title"), matched)
+    def matched(title: Column) -> Column:
+        starting = F.transform(F.array_distinct(title), lambda word: watchlist.lookup(word)["terms"])
+        candidates = F.flatten(F.array_compact(starting))
+        found = bind(
+            spaced(title),
+            lambda text: F.filter(candidates, lambda term: text.contains(term["phrase"])),
+        )
+        return F.array_distinct(found["theme"])
 
-    return watchlist.with_column(articles, "themes", words("title"), themes_of)
+    return articles.withColumn("themes", bind(words("title"), matched))
 
 
 def theme_rows(articles: DataFrame, watchlist: Watchlist) -> DataFrame:

@@ -18,7 +18,6 @@ from newslens.functions.articles import (
     label_sentiment,
 )
 from newslens.functions.text import tokens
-from newslens.operators.lookup import Lookup
 from newslens.operators.ordering import top_per_group
 from newslens.operators.sentiment import Lexicon
 from newslens.operators.skew import spread
@@ -81,17 +80,12 @@ def extreme_headlines(articles: DataFrame, k: int = TOP_PER_SIDE) -> DataFrame:
 
 def opinion_drivers(articles: DataFrame, lexicon: Lexicon, k: int = TOP_PER_SIDE) -> DataFrame:
     """Each day's `k` most used positive and negative opinion words, ignoring negation."""
-    title_tokens = F.array_distinct(tokens("title"))
-
-    def opinions(lookup: Lookup) -> Column:
-        described = F.transform(
-            title_tokens,
-            lambda token: F.struct(token.alias("token"), lookup(token)["valence"].alias("valence")),
-        )
-        return F.filter(described, lambda use: use["valence"] != 0)
-
+    described = F.transform(
+        F.array_distinct(tokens("title")),
+        lambda token: F.struct(token.alias("token"), lexicon.lookup(token)["valence"].alias("valence")),
+    )
     scored = spread(articles.where(is_scored())).select(event_day(), "title", "sentiment_score")
-    found = lexicon.with_column(scored, "opinions", title_tokens, opinions)
+    found = scored.withColumn("opinions", F.filter(described, lambda use: use["valence"] != 0))
     uses = found.select("day", "sentiment_score", F.inline_outer("opinions")).dropna(subset="token")
     polarity = F.when(F.col("valence") > 0, POSITIVE).otherwise(NEGATIVE).alias("polarity")
     counts = uses.groupBy("day", polarity, "token").agg(

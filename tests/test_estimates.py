@@ -324,6 +324,20 @@ def test_planted_topics_are_found_and_named(spark):
     assert initials == {400: set("xyz"), 1: set()}
 
 
+def test_a_topic_of_a_third_of_all_rows_and_one_of_a_thousandth_are_both_found(spark):
+    chance = random.Random(5)
+    planted = {"a": (5_000, 15), "b": (4_985, 60), "c": (5_000, 40), "d": (15, 6)}
+    stored = [
+        article(title=" ".join(["news", *(f"{subject}{n}" for n in chance.sample(range(size), 4))]))
+        for subject, (count, size) in planted.items()
+        for _ in range(count)
+    ]
+    found = records(daily_topics(articles_frame(spark, stored), topics=4))
+    assert {row["topic_words"][0]: row["articles"] for row in found} == {
+        subject: count for subject, (count, _) in planted.items()
+    }
+
+
 def test_daily_topics_count_every_english_title(run, history):
     english = (r for r in history if r["detected_lang"] == "en" and r["title"] is not None)
     counted = Counter()
@@ -340,7 +354,8 @@ def test_a_flaring_name_links_languages_but_a_place_or_a_misdetected_copy_does_n
         told("Zorvak plant closes in Parisol", "en", 0),
         told("Zorvak plant closes in Parisol!", "en", 9),
         told("fermeture de l'usine Zorvak", "fr", 2),
-        told("工場Zorvak閉鎖 速報 今日 夜", "ja", 30),
+        told("工場Zorvak閉鎖速報", "ja", 30),
+        told("Zorvak工厂关闭", "zh-cn", 31),
         told("Quillon bank raises its dividend", "en", 0),
         told("watch: Quillon bank raises its dividend", "nl", 1),
         told("Zorvak mentioned by nobody known", "unknown", 1),
@@ -355,9 +370,11 @@ def test_a_flaring_name_links_languages_but_a_place_or_a_misdetected_copy_does_n
     assert_same_rows(
         shown,
         [
-            (story, "en", 0.0, 2, "en", 3),
-            (story, "fr", 2.0, 1, "en", 3),
-            (story, "ja", 30.0, 1, "en", 3),
+            (story, "en", 0.0, 2, "en", 4),
+            (story, "unknown", 1.0, 1, "en", 4),
+            (story, "fr", 2.0, 1, "en", 4),
+            (story, "ja", 30.0, 1, "en", 4),
+            (story, "zh-cn", 31.0, 1, "en", 4),
         ],
     )
 
@@ -368,5 +385,5 @@ def test_linked_headlines_share_their_story_name(run):
     languages = defaultdict(set)
     for row in linked:
         assert row["story"].split()[0] in row["headline"] and 0 <= row["hours_behind"] < 4 * 24
-        languages[row["story"]].add(row["lang"])
+        languages[row["story"]] |= {row["lang"]} - {"unknown"}
     assert all(row["story_languages"] == len(languages[row["story"]]) > 1 for row in linked)
