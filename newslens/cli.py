@@ -14,13 +14,13 @@ from newslens.operators.sentiment import Lexicon
 from newslens.operators.themes import Watchlist
 from newslens.plans.catalog import all_queries
 from newslens.session import build_session
-from newslens.sources.enriched import ParquetTable, configured_database
+from newslens.sources.enriched import EnrichedTable, ParquetTable, configured_database
 from newslens.sources.feed import read_feed
 from newslens.sources.lexicon import read_lexicon
 from newslens.sources.scratch import scratch_scope
-from newslens.sources.tables import read_table, write_table
-from newslens.sources.topic import open_topic
-from newslens.streaming import bursts, emerging, live, merges
+from newslens.sources.tables import read_table, stream_table, write_table
+from newslens.sources.topic import Topic, open_topic
+from newslens.streaming import bursts, delivery, emerging, live, merges
 from newslens.streaming.enrich import start_validation
 from newslens.streaming.ingest import start_feed_ingest
 from newslens.streaming.monitor import start_monitor
@@ -28,6 +28,7 @@ from newslens.streaming.queries import UNTIL_CAUGHT_UP, Trigger
 
 Arguments = argparse.Namespace
 
+_DATABASE = "database:"
 _OPTIONS = {
     "responses": "folder of landed feed responses",
     "entries": "Parquet export of the feed's index",
@@ -35,7 +36,7 @@ _OPTIONS = {
     "samples": "Parquet table of (lang, text)",
     "profiles": "folder of the language model",
     "lexicon": "Parquet table of (token, kind, weight), or a .txt file of word<TAB>valence",
-    "table": "folder of the enriched table",
+    "table": "folder of the enriched table; batch commands also take database:NAME",
     "checkpoint": "shared folder in which progress is saved",
     "output": "folder to write to",
     "data": "folder that holds the monitor's tables, each as NAME.parquet",
@@ -59,19 +60,46 @@ def _trigger(args: Arguments) -> Trigger:
     return UNTIL_CAUGHT_UP if args.once else {"processingTime": args.every}
 
 
+def _topic(args: Arguments) -> Topic:
+    options = dict(setting.split("=", 1) for setting in args.kafka_option)
+    return open_topic(args.topic, getattr(args, "max_batch", None), options)
+
+
+def _table(spark: SparkSession, args: Arguments) -> EnrichedTable:
+    if not args.table.startswith(_DATABASE):
+        return ParquetTable(args.table)
+    if table := configured_database(spark, args.table.removeprefix(_DATABASE)):
+        return table
+    raise SystemExit("set spark.newslens.jdbc.url to read a database table")
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Publish one event per URL from landed responses; with --checkpoint, as a stream."""
-    topic = open_topic(args.topic)
+    topic = _topic(args)
     if args.checkpoint is None:
         feed.ingest_feed(spark, args.responses, topic, args.format)
         return
-    responses = read_feed(spark, args.responses, args.format, streaming=True)
+    responses = read_feed(spark, args.responses, args.format, True, args.max_batch)
     start_feed_ingest(responses, topic, args.checkpoint, _trigger(args)).awaitTermination()
 
 
 def backfill_topic(spark: SparkSession, args: Arguments) -> None:
     """Publish an event for each URL of the feed's export that mentions a search term."""
-    feed.backfill_topic(read_table(spark, args.entries, schemas.FEED_ENTRY), open_topic(args.topic))
+    feed.backfill_topic(read_table(spark, args.entries, schemas.FEED_ENTRY), _topic(args))
+
+
+def redeliver(spark: SparkSession, args: Arguments) -> None:
+    """Publish the fetched articles that the topic lacks, and report their offsets in --output."""
+    feed.redeliver_missing(read_feed(spark, args.responses, args.format), _topic(args), args.output)
+
+
+def deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Match the growing export of the feed with the topic; add hits and misses to --output."""
+    entries = stream_table(spark, args.entries, schemas.FEED_ENTRY, args.max_batch)
+    messages = _topic(args).read(spark, streaming=True)
+    delivery.start_delivery_join(
+        entries, messages, args.output, args.checkpoint, trigger=_trigger(args)
+    ).awaitTermination()
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -83,9 +111,9 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     """Enrich the topic into the table, and show live counts, until stopped."""
     running = start_monitor(
         spark,
-        open_topic(args.topic),
+        _topic(args),
         load_models(spark, args.profiles, args.lexicon),
-        ParquetTable(args.table, args.by_day),
+        ParquetTable(args.table, not args.unpartitioned),
         args.checkpoint,
         configured_database(spark),
         None if args.once else _trigger(args),
@@ -98,21 +126,21 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 
 def follow_table(spark: SparkSession, args: Arguments) -> None:
     """Keep a summary of the enriched table in --output as the table grows."""
-    articles = ParquetTable(args.table).read(spark, streaming=True)
+    articles = ParquetTable(args.table, max_files=args.max_batch).read(spark, streaming=True)
     start = _TABLE_FOLLOWERS[args.job]
     start(articles, args.output, args.checkpoint, trigger=_trigger(args)).awaitTermination()
 
 
 def follow_topic(spark: SparkSession, args: Arguments) -> None:
     """Keep a table derived from the topic in --output as messages arrive."""
-    messages = open_topic(args.topic).read(spark, streaming=True)
+    messages = _topic(args).read(spark, streaming=True)
     start = _TOPIC_FOLLOWERS[args.job]
     start(messages, args.output, args.checkpoint, trigger=_trigger(args)).awaitTermination()
 
 
 def alerts(spark: SparkSession, args: Arguments) -> None:
     """Keep alerts in --output for watched themes whose coverage turns mostly negative."""
-    articles = ParquetTable(args.table).read(spark, streaming=True)
+    articles = ParquetTable(args.table, max_files=args.max_batch).read(spark, streaming=True)
     watchlist = Watchlist(read_table(spark, args.terms, schemas.WATCH_TERM))
     merges.start_negative_alerts(
         articles, watchlist, args.output, args.checkpoint, trigger=_trigger(args)
@@ -121,7 +149,7 @@ def alerts(spark: SparkSession, args: Arguments) -> None:
 
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Pass the topic's good messages to --output and the others to --quarantine."""
-    messages = open_topic(args.topic).read(spark, streaming=True)
+    messages = _topic(args).read(spark, streaming=True)
     start_validation(
         messages, args.output, args.quarantine, args.checkpoint, _trigger(args)
     ).awaitTermination()
@@ -130,34 +158,34 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 def backfill_table(spark: SparkSession, args: Arguments) -> None:
     """Enrich the topic's retained messages in one batch, replacing their days in --output."""
     models = load_models(spark, args.profiles, args.lexicon)
-    tables.backfill_days(open_topic(args.topic).read(spark), models, args.output)
+    tables.backfill_days(_topic(args).read(spark), models, args.output)
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Compute the six dashboard panels, replacing the previous ones in --output."""
-    tables.refresh_dashboard(ParquetTable(args.table).read(spark), args.output)
+    """Compute the six dashboard panels, as the next version of --output."""
+    tables.refresh_dashboard(_table(spark, args).read(spark), args.output)
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Count the rows that break the table's rules, and list them in --output."""
-    tables.audit(ParquetTable(args.table).read(spark), args.output).show(truncate=False)
+    tables.audit(_table(spark, args).read(spark), args.output).show(truncate=False)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the table to --output, by day and without exact repeats."""
-    tables.compact(ParquetTable(args.table).read(spark), args.output)
+    """Rewrite the table to the new folder --output, by day and without exact repeats."""
+    tables.compact(_table(spark, args).read(spark), args.output)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with bad scores, labels and repeats mended."""
     lexicon = Lexicon(read_lexicon(spark, args.lexicon))
-    tables.repair_table(ParquetTable(args.table).read(spark), lexicon, args.output)
+    tables.repair_table(_table(spark, args).read(spark), lexicon, args.output)
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with new sentiment scores, and show how labels moved."""
     lexicon = Lexicon(read_lexicon(spark, args.lexicon))
-    moves = tables.rescore_history(ParquetTable(args.table).read(spark), lexicon, args.output)
+    moves = tables.rescore_history(_table(spark, args).read(spark), lexicon, args.output)
     moves.groupBy("old_sentiment", "new_sentiment").sum("articles").show(truncate=False)
 
 
@@ -189,18 +217,25 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         if optional:
             command.add_argument(f"--{optional}", help=_OPTIONS[optional])
+        if "topic" in required:
+            command.add_argument(
+                "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for Kafka"
+            )
+        if "responses" in required:
+            command.add_argument("--format", choices=["json", "parquet"], default="json")
         if streams:
+            command.add_argument("--max-batch", type=int, help="files, or Kafka messages, per batch")
             command.add_argument("--every", default="10 seconds", help="time between batches")
             command.add_argument("--once", action="store_true", help="stop when caught up")
         return command
 
-    add(ingest, "responses", "topic", optional="checkpoint", streams=True).add_argument(
-        "--format", choices=["json", "parquet"], default="json", help="of the landed files"
-    )
+    add(ingest, "responses", "topic", optional="checkpoint", streams=True)
+    add(redeliver, "responses", "topic", "output")
+    add(deliveries, "entries", "topic", "output", "checkpoint", streams=True)
     add(backfill_topic, "entries", "topic")
     add(train, "samples", "profiles")
     add(monitor, "topic", "profiles", "lexicon", "table", "checkpoint", streams=True).add_argument(
-        "--by-day", action="store_true", help="partition the table by event_date"
+        "--unpartitioned", action="store_true", help="do not partition the table by event_date"
     )
     for run, source, jobs in (
         (follow_table, "table", _TABLE_FOLLOWERS),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators.feed import (
     FAILURES,
+    FEED_ORDER,
     SEARCH_TERMS,
     dedupe_urls,
     explode_articles,
@@ -17,16 +18,18 @@ from newslens.operators.feed import (
     triage_responses,
 )
 from newslens.operators.feed_quality import response_summary
+from newslens.operators.ordering import with_running_total
 from newslens.operators.sketches import url_filter
-from newslens.operators.wire import encode_events
-from newslens.schemas import LONG, record
+from newslens.operators.wire import encode_events, parse_events
+from newslens.schemas import INT, LONG, STRING, record
 from newslens.sources.feed import read_feed
-from newslens.sources.scratch import materialize
+from newslens.sources.scratch import materialize, release
 from newslens.sources.tables import read_table, write_table
 from newslens.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
+_DELIVERED = record(url=STRING, poll_id=LONG, item_index=INT, msg_offset=LONG)
 _URL_FILTER = record(block=LONG, bits=LONG, blocks=LONG)
 # Sorted block numbers then take a few bits each, which keeps a filter near two bytes per URL.
 _DELTA_ENCODING = {"parquet.writer.version": "v2"}
@@ -43,11 +46,47 @@ def ingest_feed(
 
     Failed responses are skipped. How many, for each kind of failure, is logged and returned.
     """
+    events, skipped = _new_events(read_feed(spark, responses, file_format), seen)
+    topic.publish(encode_events(events))
+    return _reported(skipped)
+
+
+def redeliver_missing(responses: DataFrame, topic: Topic, report: str) -> dict[str, int]:
+    """Publish, in feed order, an event for each URL of `responses` that the topic lacks.
+
+    The table `report` gains (url, poll_id, item_index, msg_offset) for each, with the offset read
+    back from the topic. Failed responses are skipped and counted, as by `ingest_feed`.
+    """
+    spark = responses.sparkSession
+
+    def on_topic() -> DataFrame:
+        return parse_events(topic.read(spark), ["url"]).select("url", "msg_offset")
+
+    events, skipped = _new_events(responses, seen=on_topic())
+    missing = materialize(events)
+    if not missing.isEmpty():
+        numbered = with_running_total(missing, "place", F.lit(1), [], FEED_ORDER)
+        topic.publish(encode_events(numbered.sortWithinPartitions("place"), place="place"))
+        delivered = missing.select("url", *FEED_ORDER).join(on_topic(), "url")
+        write_table(delivered, report, mode="append")
+    release(missing)
+    return _reported(skipped)
+
+
+def read_delivery_report(spark: SparkSession, report: str) -> DataFrame:
+    """What `redeliver_missing` has published so far."""
+    return read_table(spark, report, _DELIVERED, missing_ok=True)
+
+
+def _new_events(responses: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, Observation]:
     skipped = Observation()
-    triaged = triage_responses(read_feed(spark, responses, file_format)).observe(
+    triaged = triage_responses(responses).observe(
         skipped, *(F.count_if(F.col("outcome") == kind).alias(kind) for kind in FAILURES)
     )
-    topic.publish(encode_events(first_events(explode_articles(triaged), seen=seen)))
+    return first_events(explode_articles(triaged), seen=seen), skipped
+
+
+def _reported(skipped: Observation) -> dict[str, int]:
     report = skipped.get
     if any(report.values()):
         log.warning("skipped feed responses: %s", report)

@@ -23,7 +23,7 @@ def count_by(articles: DataFrame, key: str) -> DataFrame:
     return articles.groupBy(key).count()
 
 
-def count_by_hour(events: DataFrame) -> DataFrame:
+def hourly_volume(events: DataFrame) -> DataFrame:
     """Rows per UTC hour of `event_time`, in no order."""
     counts = events.groupBy(F.window("event_time", interval(HOUR))).count()
     return counts.select(*window_bounds(), "count")
@@ -44,11 +44,6 @@ def language_counts(articles: DataFrame) -> DataFrame:
     return count_by(articles, "detected_lang").orderBy(*largest_first("detected_lang"))
 
 
-def hourly_volume(events: DataFrame) -> DataFrame:
-    """Events per hour, oldest first."""
-    return count_by_hour(events).orderBy("window_start")
-
-
 def volume_per_minute(articles: DataFrame) -> DataFrame:
     """Articles per minute that has any, oldest first."""
     minute = period_start("event_time", MINUTE).alias("time")
@@ -81,7 +76,7 @@ def display_names(report: DataFrame) -> DataFrame:
 
 def sentiment_distribution(articles: DataFrame) -> DataFrame:
     """Each label's count and share of all articles, largest first."""
-    counts = count_by(articles, "sentiment")
+    counts = sentiment_counts(articles)
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return counts.withColumn("share", share).orderBy(*largest_first("sentiment"))
 

@@ -144,8 +144,10 @@ def published_at(seendate: ColumnOrName, fetched_at: ColumnOrName) -> Column:
     return first_present(seendate, format_instant(fetched_at))
 
 
-def to_article_events(items: DataFrame, theme: str = THEME, provider: str = PROVIDER) -> DataFrame:
-    """Shape items whose defaults are filled as article events, with `fetched_at` beside them."""
+def to_article_events(
+    items: DataFrame, theme: str = THEME, provider: str = PROVIDER, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Shape items whose defaults are filled as article events, beside `fetched_at` and `keep`."""
     events = items.withColumns(
         {
             "article_id": F.col("url"),
@@ -154,7 +156,7 @@ def to_article_events(items: DataFrame, theme: str = THEME, provider: str = PROV
             "provider": F.lit(provider),
         }
     )
-    return events.select(*EVENT_FIELDS, "fetched_at")
+    return events.select(*EVENT_FIELDS, "fetched_at", *keep)
 
 
 def event_inputs(items: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
@@ -168,4 +170,4 @@ def first_events(
     items: DataFrame, order: Sequence[str] = FEED_ORDER, seen: DataFrame | None = None
 ) -> DataFrame:
     """One article event for each URL that is not in `seen`, made from its first item."""
-    return to_article_events(dedupe_urls(event_inputs(items, order), order, seen))
+    return to_article_events(dedupe_urls(event_inputs(items, order), order, seen), keep=order)

@@ -11,13 +11,15 @@ from newslens.functions.payload import json_object, utf8_text
 from newslens.schemas import EVENT_FIELDS, PAYLOAD, PAYLOAD_FIELDS
 
 
-def encode_events(events: DataFrame, time: str = "fetched_at") -> DataFrame:
+def encode_events(
+    events: DataFrame, time: str = "fetched_at", place: str | None = None
+) -> DataFrame:
     """One message per event: a UTF-8 JSON object with non-ASCII characters left as they are.
 
-    The offset is the topic's to give, so it is null here.
+    The offset is the topic's to give. Here it is null, or the column `place` if order matters.
     """
     return events.select(
-        F.lit(None).cast("long").alias("msg_offset"),
+        (F.col(place) if place else F.lit(None)).cast("long").alias("msg_offset"),
         F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("msg_value"),
         F.col(time).alias("msg_timestamp"),
     )

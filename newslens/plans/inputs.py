@@ -57,6 +57,11 @@ def article_replay(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(articles(spark, data_dir), "event_time")
 
 
+def shuffled_article_replay(spark: SparkSession, data_dir: str) -> Replay:
+    """The stored history, to be streamed in no order, so that most rows come late."""
+    return Replay(articles(spark, data_dir))
+
+
 def message_replay(spark: SparkSession, data_dir: str) -> Replay:
     """The topic's messages, to be streamed in order of arrival."""
     return Replay(messages(spark, data_dir), "msg_offset")

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newslens.functions.text import analysis_text
 from newslens.jobs.tables import store_daily_sketches, unify_events
 from newslens.operators import topic_quality, wire
-from newslens.operators.feed import require_url
 from newslens.operators.sketches import rolling_distinct
-from newslens.operators.skew import hot_key_test
 from newslens.plans import inputs
 from newslens.schemas import PAYLOAD_FIELDS
 from newslens.sources.scratch import scratch_path
@@ -92,10 +90,9 @@ def stream_delivery_join(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = inputs.entries(spark, data_dir).select("entry_id", "url", "fetched_at")
     fetched = Replay(entries, "fetched_at")
     sent = Replay(inputs.messages(spark, data_dir), "msg_timestamp")
-    is_busy = hot_key_test(require_url(entries), ["url"])
     ended = play(
         lambda: delivery.start_delivery_join(
-            fetched.stream(), sent.stream(), table, f"{work}/checkpoint", is_busy=is_busy
+            fetched.stream(), sent.stream(), table, f"{work}/checkpoint"
         ),
         fetched,
         sent,

@@ -28,7 +28,7 @@ def compact_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch, across a restart, into a stored summary by hour, country and label."""
-    work, replay = scratch_path(spark, "rollup"), inputs.article_replay(spark, data_dir)
+    work, replay = scratch_path(spark, "rollup"), inputs.shuffled_article_replay(spark, data_dir)
     table, checkpoint = f"{work}/summary", f"{work}/checkpoint"
     play_with_restart(
         lambda: merges.start_hourly_rollup(replay.stream(), table, checkpoint), replay

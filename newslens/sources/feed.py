@@ -10,12 +10,21 @@ _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_feed(
-    spark: SparkSession, path: str, file_format: str = "json", streaming: bool = False
+    spark: SparkSession,
+    path: str,
+    file_format: str = "json",
+    streaming: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """The responses in a folder of JSON-lines or Parquet files, at any depth."""
+    """The responses in a folder of JSON-lines or Parquet files, at any depth.
+
+    A stream gives at most `max_files` to a batch.
+    """
     if streaming:
         folders.create(spark, path)
     reader = (spark.readStream if streaming else spark.read).format(file_format)
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.schema(FEED_RESPONSE).option("recursiveFileLookup", True).load(path)
 
 

@@ -5,9 +5,9 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from newslens.schemas import TABLES, strings
+from newslens.schemas import TABLES
 from newslens.session import session_defaults
 from newslens.sources import folders
 
@@ -37,10 +37,14 @@ def read_table(
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The table at `path` as a stream of the files that it has and gains."""
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
+    """The table at `path` as a stream of the files that it has and gains, `max_files` at a time."""
     folders.create(spark, path)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
@@ -56,15 +60,6 @@ def read_partitions(
     return reader.parquet(*found).select(*schema.fieldNames())
 
 
-def partition_values(spark: SparkSession, path: str, column: str, kind: DataType) -> DataFrame:
-    """The values of `column` for which the table at `path` has a partition."""
-    found = [
-        name.split("=") for name in folders.names(spark, path) if name.startswith(f"{column}=")
-    ]
-    values = local_table(spark, [(value,) for _, value in found], strings(column))
-    return values.select(values[column].cast(kind))
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow starts no Python worker and keeps the size."""
     keyed = [dict(zip(schema.fieldNames(), row)) for row in rows]

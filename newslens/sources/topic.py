@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.schemas import MESSAGE
+from newslens.session import task_count
+from newslens.sources import folders
 from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter, BatchWriter
 from newslens.sources.tables import stream_table, write_table
@@ -64,34 +66,70 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. A stream publishes to it exactly once."""
+    """Messages as Parquet files, with one publisher at a time. A stream publishes exactly once.
+
+    Each published message gets an offset above all earlier ones; there may be gaps. Read as a
+    stream, the topic gives at most `max_files` to a batch.
+    """
 
     path: str
+    max_files: int | None = None
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The retained messages, or a stream that starts with them."""
         if streaming:
-            return stream_table(spark, self.path, MESSAGE)
+            return stream_table(spark, self.path, MESSAGE, self.max_files)
         return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages, keeping their timestamps."""
-        write_table(messages, self.path, mode="append")
+        """Add messages, keeping their timestamps, and their order if they are numbered from 0."""
+        first = self._next_offset(messages.sparkSession)
+        write_table(_with_offsets(messages, first), self.path, mode="append")
 
     def writer(self) -> BatchWriter:
-        """A `foreachBatch` function that publishes each batch."""
-        return AppendWriter(self.path)
+        """A `foreachBatch` function that publishes each batch. It looks at old messages once."""
+        first = None
+
+        def numbered(messages: DataFrame) -> DataFrame:
+            nonlocal first
+            first = first or self._next_offset(messages.sparkSession)
+            batch = materialize(_with_offsets(messages, first))
+            first = max(first, _offset_after(batch))
+            return batch
+
+        return AppendWriter(self.path, prepare=numbered)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        return _offset_after(self.read(spark)) if folders.exists(spark, self.path) else 0
+
+
+def _offset_after(messages: DataFrame) -> int:
+    return messages.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+
+
+def _with_offsets(messages: DataFrame, first: int) -> DataFrame:
+    """Offsets from `first` on. Tasks take turns at the numbers, so none has to wait for another."""
+    tasks = task_count(messages.sparkSession)
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    place = F.coalesce("msg_offset", row_in_task * tasks + F.spark_partition_id())
+    return messages.coalesce(tasks).withColumn("msg_offset", place + first)
 
 
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(location: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at `location`."""
+def open_topic(
+    location: str, max_batch: int | None = None, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at `location`.
+
+    A stream's batch holds at most `max_batch` messages from Kafka, or files from a folder.
+    """
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location)
+        return FolderTopic(location, max_batch)
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    limit = {"maxOffsetsPerTrigger": str(max_batch)} if max_batch else {}
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, options={**limit, **(kafka_options or {})})
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newslens.functions.articles import NEGATIVE, count_label, count_rows
-from newslens.functions.clock import HOUR, interval, period_number, shifted, utc_date
-from newslens.schemas import DATE, LONG, STRING, TIMESTAMP, record
-from newslens.sources.scratch import materialize
+from newslens.functions.articles import NEGATIVE, count_label, count_rows, event_day
+from newslens.functions.clock import HOUR, interval, period_number, shifted
+from newslens.schemas import LONG, STRING, TIMESTAMP, record
 from newslens.sources.sinks import MergeWriter
-from newslens.sources.tables import partition_values, read_table
+from newslens.sources.tables import read_table
 from newslens.streaming.queries import LARGE_STATE, Trigger, start_query, start_writer
 
 BURST_GAP = timedelta(minutes=30)
@@ -39,36 +38,29 @@ def start_source_bursts(
 ) -> StreamingQuery:
     """Keep every burst, open ones included, in `table`. A row, however late, may join two.
 
-    Bursts are stored under the day on which they end, so a batch rewrites only the days since
-    its earliest row. Each of those days gets a row without a source, which lets a day be
-    replaced even when its last burst has moved on.
+    Bursts are stored cut at midnight, so a batch reads and rewrites only the days of its own rows.
+    `read_bursts` puts the parts together.
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
         # A period as long as the gap lies within one burst, so even a busy source has few rows.
-        periods = batch.groupBy("source", period_number("event_time", gap)).agg(*_totals())
-        runs = materialize(periods.select(*_BURST.fieldNames(), utc_date("last_time").alias("day")))
-        reach = runs.agg(utc_date(shifted(F.min("first_time"), -gap))).scalar()
-        stored_days = partition_values(batch.sparkSession, table, "day", DATE)
-        return runs.unionByName(stored_days.where(F.col("day") >= reach), allowMissingColumns=True)
+        periods = batch.groupBy("source", event_day(), period_number("event_time", gap))
+        return periods.agg(*_totals()).select(*_BURST.fieldNames(), "day")
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        bursts = _joined_up(stored.unionByName(changes).where(F.col("source").isNotNull()), gap)
-        return bursts.withColumn("day", utc_date("last_time")).unionByName(
-            changes.select("day").distinct(), allowMissingColumns=True
-        )
+        return _joined_up(stored.unionByName(changes), gap, "source", "day")
 
     named = articles.where(F.col("source").isNotNull())
     return start_query(named, MergeWriter(table, "day", merge, summarize), checkpoint, trigger)
 
 
-def _joined_up(runs: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each source's runs that overlap or lie within `gap` of each other."""
-    in_order = Window.partitionBy("source").orderBy("first_time")
+def _joined_up(runs: DataFrame, gap: timedelta, *keys: str) -> DataFrame:
+    """Merge each key's runs that overlap or lie within `gap` of each other."""
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = runs.withColumn("starts", F.col("first_time") > shifted(reached, gap))
     numbered = marked.withColumn("burst", F.count_if("starts").over(in_order))
-    bursts = numbered.groupBy("source", "burst").agg(
+    bursts = numbered.groupBy(*keys, "burst").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("articles").alias("articles"),
@@ -102,6 +94,17 @@ def start_final_bursts(
     return start_writer(bursts, writer, checkpoint, trigger, settings)
 
 
-def read_bursts(spark: SparkSession, table: str) -> DataFrame:
-    """The bursts that either job has stored."""
-    return read_table(spark, table, _BURST, missing_ok=True).where(F.col("source").isNotNull())
+def read_bursts(spark: SparkSession, table: str, gap: timedelta = BURST_GAP) -> DataFrame:
+    """The bursts that `start_source_bursts` keeps, with the same `gap`."""
+    return _joined_up(read_table(spark, table, _BURST, missing_ok=True), gap, "source")
+
+
+def read_final_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """The bursts that `start_final_bursts` has written."""
+    return read_table(spark, table, _BURST, missing_ok=True)
+
+
+def dropped_rows(query: StreamingQuery) -> int:
+    """How many rows, merged per task, came too late for `start_final_bursts` in recent batches."""
+    states = (state for batch in query.recentProgress for state in batch["stateOperators"])
+    return sum(state["numRowsDroppedByWatermark"] for state in states)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,12 @@ from newslens.functions.clock import HOUR, interval, micros, period_number, seco
 from newslens.operators.feed import require_url
 from newslens.operators.wire import parse_events
 from newslens.schemas import DOUBLE, LONG, STRING, record
-from newslens.session import task_count
 from newslens.sources.sinks import AppendWriter
 from newslens.sources.tables import read_table, write_table
 from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
 
 DEADLINE = HOUR
+LANES = 2
 _DELIVERY = record(entry_id=LONG, msg_offset=LONG, url=STRING, delay_seconds=DOUBLE)
 
 
@@ -26,44 +26,53 @@ def start_delivery_join(
     checkpoint: str,
     deadline: timedelta = DEADLINE,
     lateness: timedelta = HOUR,
-    is_busy: Column | None = None,
+    lanes: int = LANES,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append a row for each entry and message with its URL that followed within `deadline`.
 
     An entry without one is reported, with nulls, once both streams are `lateness` past its
-    deadline; then it leaves the state. URLs for which `is_busy` holds are spread over all tasks,
-    by period and by entry. That condition must stay the same for the life of the checkpoint.
+    deadline; then it leaves the state.
+
+    No URL needs to be known as busy beforehand. Every URL is spread by period and over a grid of
+    `lanes` by `lanes` keys, in which an entry fills a row and a message a column. So each key gets
+    a share of either side. `lanes` must stay the same for the life of the checkpoint.
     """
-    is_busy = F.lit(False) if is_busy is None else is_busy
-    lanes = task_count(entries.sparkSession)
-    entry_lane = period_number("fetched_at", deadline) * lanes + F.pmod(F.hash("entry_id"), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     fetched = (
         require_url(entries)
         .withWatermark("fetched_at", interval(lateness))
-        .select("entry_id", "url", "fetched_at")
-        .withColumn("lane", F.when(is_busy, entry_lane).otherwise(0))
+        .select("entry_id", "url", "fetched_at", every_lane.alias("across"))
+        .withColumn("down", F.pmod(F.hash("entry_id"), lanes))
+        .withColumn("period", period_number("fetched_at", deadline))
     )
-    # A message can answer entries of its own period and of the one before, in any lane.
+    # A message can answer entries of its own period and of the one before.
     period = period_number("event_time", deadline)
-    message_lanes = F.sequence((period - 1) * lanes, (period + 1) * lanes - 1)
     sent = (
         require_url(parse_events(messages, ["url"]))
         .withWatermark("event_time", interval(lateness))
-        .select("msg_offset", "url", "event_time")
-        .withColumn("lane", F.explode(F.when(is_busy, message_lanes).otherwise(F.lit([0]))))
+        .select("msg_offset", "url", "event_time", every_lane.alias("down"))
+        .withColumn("across", F.pmod(F.hash("msg_offset"), lanes))
+        .withColumn("period", F.explode(F.array(period - 1, period)))
     )
     in_time = F.col("event_time").between(
         F.col("fetched_at"), F.col("fetched_at") + F.expr(f"INTERVAL {interval(deadline)}")
     )
-    same_key = [fetched[name] == sent[name] for name in ("url", "lane")]
+    same_key = [fetched[name] == sent[name] for name in ("url", "period", "down", "across")]
     matches = fetched.join(sent, [*same_key, in_time], "left").select(
         "entry_id",
         "msg_offset",
         fetched["url"],
         seconds_between("fetched_at", "event_time").alias("delay_seconds"),
     )
-    return start_query(matches, AppendWriter(table), checkpoint, trigger, settings=LARGE_STATE)
+
+    def settled(batch: DataFrame) -> DataFrame:
+        # All copies of an entry expire in one batch. It is a miss only if each of them is.
+        rows = batch.groupBy(*batch.columns).count()
+        return rows.where(F.col("delay_seconds").isNotNull() | (F.col("count") >= lanes)).drop("count")
+
+    write = AppendWriter(table, prepare=settled)
+    return start_query(matches, write, checkpoint, trigger, settings=LARGE_STATE)
 
 
 def close_delivery_join(

@@ -3,27 +3,27 @@
 from datetime import timedelta
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslens.functions.articles import is_known
-from newslens.functions.clock import DAY, shifted
+from newslens.functions.clock import DAY, shifted, utc_date
 from newslens.functions.text import distinct_words
 from newslens.operators.ordering import top_per_group
 from newslens.operators.wire import parse_events
-from newslens.schemas import STRING, TIMESTAMP, record
+from newslens.schemas import DATE, STRING, TIMESTAMP, record
 from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter
-from newslens.sources.tables import read_table
-from newslens.streaming.queries import Trigger, start_query
+from newslens.sources.tables import read_partitions, read_table
+from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
 
 OUTLETS_NEEDED = 5
 TAKE_UP_TIME = timedelta(hours=6)
 # At first every word is new, so words first seen this soon after the start are not reported.
 WARM_UP = DAY
 
-_EARLY_USE = record(term=STRING, source=STRING, used_at=TIMESTAMP)
+_EARLY_USE = record(term=STRING, source=STRING, used_at=TIMESTAMP, first_seen=TIMESTAMP, day=DATE)
 _EMERGED = record(term=STRING, first_seen=TIMESTAMP, emerged_at=TIMESTAMP)
 # The start of the stream is remembered as a use of the empty word, which no title holds.
 _START = ""
@@ -40,67 +40,71 @@ def start_emerging_terms(
 ) -> StreamingQuery:
     """Append a word to `folder/emerged` in the batch in which its `outlets`-th outlet uses it.
 
-    Messages must arrive in order of time. `folder/known` is the memory: for each word, at most
-    its first `outlets` sources, and only those that came `within` its first use.
+    Messages must arrive in order of time. The stream's state holds when each word was first seen.
+    `folder/young` holds, by that day, at most the first `outlets` sources of each word that came
+    `within` it. A batch reads only the days of the words that can still emerge.
     """
-    known_path = f"{folder}/known"
+    young_path = f"{folder}/young"
 
     @cache
-    def new_early_uses(batch: DataFrame) -> DataFrame:
-        known = read_table(batch.sparkSession, known_path, _EARLY_USE, missing_ok=True)
-        return materialize(_early_uses(_first_uses(batch), known, outlets, within))
+    def early_uses(batch: DataFrame) -> DataFrame:
+        fresh = materialize(_young_uses(batch, within, warm_up))
+        days = [day for (day,) in fresh.select("day").distinct().collect()]
+        known = read_partitions(batch.sparkSession, young_path, _EARLY_USE, "day", days)
+        return materialize(_ranked(fresh, known, outlets).where(~F.col("is_known")))
 
     def emerged(batch: DataFrame) -> DataFrame:
-        uses = new_early_uses(batch)
-        start = uses.where(F.col("term") == _START).agg(F.min("first_seen")).scalar()
-        decisive = uses.where(~F.col("is_known") & (F.col("rank") == outlets))
-        late_enough = decisive.where(F.col("first_seen") >= shifted(start, warm_up))
-        return late_enough.select("term", "first_seen", F.col("used_at").alias("emerged_at"))
+        decisive = early_uses(batch).where(F.col("rank") == outlets)
+        return decisive.select("term", "first_seen", F.col("used_at").alias("emerged_at"))
 
-    def learned(batch: DataFrame) -> DataFrame:
-        return new_early_uses(batch).where(~F.col("is_known")).select(*_EARLY_USE.fieldNames())
-
-    # Reporting comes first, so that a repeated batch never finds its own words already known.
+    # Reporting comes first, so that a repeated batch never finds its own uses already known.
     writers = (
         AppendWriter(f"{folder}/emerged", prepare=emerged),
-        AppendWriter(known_path, prepare=learned),
+        AppendWriter(young_path, "day", lambda batch: early_uses(batch).drop("is_known", "rank")),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_early_uses.cache_clear()
+        early_uses.cache_clear()
         for append in writers:
             append(batch, batch_id)
 
-    return start_query(messages, write, checkpoint, trigger)
+    uses = _uses(messages)
+    # A row without a source tells when its word was first seen, in this batch or any before.
+    firsts = uses.groupBy("term").agg(F.min("used_at").alias("used_at"))
+    both = uses.unionByName(firsts, allowMissingColumns=True)
+    return start_query(both, write, checkpoint, trigger, "update", LARGE_STATE)
 
 
-def _first_uses(messages: DataFrame) -> DataFrame:
-    """When each source first used each word in this batch."""
+def _uses(messages: DataFrame) -> DataFrame:
+    """(term, source, used_at) for each word of each title from a named source, and for the start."""
     events = parse_events(messages, ("title", "source"))
-    titled = events.where(is_known("source")).select(
-        F.explode(distinct_words("title")).alias("term"), "source", "event_time"
-    )
-    start = messages.select(
-        F.lit(_START).alias("term"),
-        F.lit(_START).alias("source"),
-        F.col("msg_timestamp").alias("event_time"),
+    terms = F.coalesce(F.when(is_known("source"), distinct_words("title")), F.array())
+    return events.select(
+        F.explode(F.array_append(terms, _START)).alias("term"),
+        F.coalesce("source", F.lit("")).alias("source"),
+        F.col("event_time").alias("used_at"),
     )
-    uses = titled.unionByName(start).groupBy("term", "source")
-    return materialize(uses.agg(F.min("event_time").alias("used_at")))
 
 
-def _early_uses(fresh: DataFrame, known: DataFrame, outlets: int, within: timedelta) -> DataFrame:
+def _young_uses(batch: DataFrame, within: timedelta, warm_up: timedelta) -> DataFrame:
+    """Each source's first use in the batch, of the words that can still emerge."""
+    earliest = materialize(batch.groupBy("term", "source").agg(F.min("used_at").alias("used_at")))
+    firsts = earliest.where("source is null").select("term", F.col("used_at").alias("first_seen"))
+    start = firsts.where(F.col("term") == _START).agg(F.min("first_seen")).scalar()
+    late_enough = (F.col("first_seen") >= shifted(start, warm_up)) & (F.col("term") != _START)
+    uses = earliest.where("source is not null").join(firsts.where(late_enough), "term")
+    young = uses.where(F.col("used_at") <= shifted("first_seen", within))
+    return young.withColumn("day", utc_date("first_seen"))
+
+
+def _ranked(fresh: DataFrame, known: DataFrame, outlets: int) -> DataFrame:
     """The earliest sources of the batch's words, old and new together, in order of `rank`."""
-    remembered = known.join(fresh.select("term").distinct(), "term", "left_semi")
-    both = remembered.withColumn("is_known", F.lit(True)).unionByName(
-        fresh.withColumn("is_known", F.lit(False))
-    )
-    sources = both.groupBy("term", "source").agg(
+    remembered = known.join(fresh, "term", "left_semi").withColumn("is_known", F.lit(True))
+    both = remembered.unionByName(fresh.withColumn("is_known", F.lit(False)))
+    sources = both.groupBy("term", "source", "first_seen", "day").agg(
         F.min("used_at").alias("used_at"), F.bool_or("is_known").alias("is_known")
     )
-    earliest = top_per_group(sources, ["term"], [F.desc("is_known"), "used_at", "source"], outlets)
-    dated = earliest.withColumn("first_seen", F.min("used_at").over(Window.partitionBy("term")))
-    return dated.where(F.col("used_at") <= shifted("first_seen", within))
+    return top_per_group(sources, ["term"], [F.desc("is_known"), "used_at", "source"], outlets)
 
 
 def read_emerging_terms(spark: SparkSession, folder: str) -> DataFrame:

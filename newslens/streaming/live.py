@@ -1,6 +1,7 @@
 """Live counts and indicators, kept in Spark's state store."""
 
 import threading
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,15 +13,16 @@ from pyspark.sql.types import StructType
 
 from newslens.functions.articles import NEGATIVE, count_label, count_rows, valid_score
 from newslens.functions.clock import HOUR, interval, utc_date
-from newslens.operators.dashboard import count_by, count_by_hour, window_bounds
+from newslens.operators.dashboard import count_by, hourly_volume, window_bounds
 from newslens.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from newslens.sources.sinks import MergeWriter, replace_by_key
-from newslens.sources.tables import read_table, write_table
+from newslens.sources.tables import read_table
+from newslens.sources.versions import read_latest, write_version
 from newslens.streaming.queries import Trigger, start_query, start_writer
 
 SLIDE = timedelta(minutes=15)
-# More than the hours of ten years, so that the console shows a whole count.
-_CONSOLE_ROWS = 100_000
+# Versions of a count that stay readable, for readers that began before the newest.
+_VERSIONS_KEPT = 3
 # Counts run side by side, and take turns to print.
 _console = threading.Lock()
 
@@ -57,20 +59,22 @@ class LiveCount:
         trigger: Trigger = None,
         show: bool = False,
     ) -> StreamingQuery:
-        """Keep the count of `stream` in its own table under `folder`."""
+        """Keep the count of `stream` in its own table under `folder`, a new version per batch."""
+        versions = deque()
 
         def write(counts: DataFrame, batch_id: int) -> None:
-            write_table(counts, f"{folder}/{self.name}", mode="overwrite")
+            spark = counts.sparkSession
+            versions.append(write_version(counts, f"{folder}/{self.name}"))
+            if len(versions) > _VERSIONS_KEPT:
+                versions.popleft().remove_all(spark)
             if show:
-                with _console:
-                    print(f"{self.name}, batch {batch_id}")
-                    self.read(counts.sparkSession, folder).show(_CONSOLE_ROWS, truncate=False)
+                write_console(f"{self.name}, batch {batch_id}", self.read(spark, folder))
 
         return start_query(self.count(stream), write, checkpoint, trigger, "complete")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The latest result, in reading order."""
-        counts = read_table(spark, f"{folder}/{self.name}", self.schema, missing_ok=True)
+        counts = read_latest(spark, f"{folder}/{self.name}", self.schema, missing_ok=True)
         return counts.orderBy(*self.order, ascending=list(self.ascending))
 
 
@@ -81,16 +85,16 @@ def _count_of(name: str, key: str) -> LiveCount:
 
 SENTIMENT_COUNTS = _count_of("sentiment", "sentiment")
 LANGUAGE_COUNTS = _count_of("language", "detected_lang")
-HOURLY_VOLUME = LiveCount("hourly", count_by_hour, _HOURLY, ("window_start",), (True,))
+HOURLY_VOLUME = LiveCount("hourly", hourly_volume, _HOURLY, ("window_start",), (True,))
 
 
-def write_console(
-    metric: DataFrame, checkpoint: str, trigger: Trigger = None, truncate: bool = False
-) -> StreamingQuery:
-    """Print any streaming aggregate, whole, after every batch, and save nothing but progress."""
-    writer = metric.writeStream.outputMode("complete").format("console")
-    writer = writer.options(truncate=truncate, numRows=_CONSOLE_ROWS)
-    return start_writer(metric, writer, checkpoint, trigger)
+def write_console(title: str, counts: DataFrame) -> None:
+    """Print every row of `counts`, in order, fetching one partition at a time."""
+    texts = counts.select(F.concat_ws("\t", *(F.col(name).cast("string") for name in counts.columns)))
+    with _console:
+        print(title, "\t".join(counts.columns), sep="\n")
+        for (line,) in texts.toLocalIterator():
+            print(line)
 
 
 def start_closed_hours(
@@ -101,7 +105,7 @@ def start_closed_hours(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append each hour's count once `lateness` has passed after it, and drop its state."""
-    counts = count_by_hour(events.withWatermark("event_time", interval(lateness)))
+    counts = hourly_volume(events.withWatermark("event_time", interval(lateness)))
     writer = counts.writeStream.format("parquet").option("path", table)
     return start_writer(counts, writer, checkpoint, trigger)
 

@@ -21,20 +21,20 @@ from newslens.functions.articles import (
     is_scored,
     valid_score,
 )
-from newslens.functions.clock import utc_date
+from newslens.functions.clock import DAY, period_number
 from newslens.functions.columns import is_present
 from newslens.operators.ordering import with_running_total
 from newslens.operators.themes import Watchlist, theme_rows
 from newslens.operators.wire import parse_events
 from newslens.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from newslens.sources.scratch import materialize
-from newslens.sources.sinks import AppendWriter, MergeWriter
+from newslens.sources.sinks import AppendWriter, MergeWriter, replace_by_key
 from newslens.sources.tables import read_table
-from newslens.streaming.queries import Trigger, start_query
+from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
 
 MIN_ALERT_ARTICLES = 3
 TONE_MEMORY = 0.9
 SOURCE_BUCKETS = 8
+ARTICLE_BUCKETS = 4
 
 _ROLLUP_KEYS = ("day", "hour", "source_country", "sentiment")
 _ROLLUP = record(
@@ -53,8 +53,7 @@ _CURRENT_ARTICLE = record(
     first_seen=TIMESTAMP,
     last_seen=TIMESTAMP,
     deliveries=LONG,
-    last_offset=LONG,
-    home=DATE,
+    home=LONG,
 )
 _THEME_HOUR = record(
     theme=STRING, hour=TIMESTAMP, articles=LONG, negative=LONG, alert=STRING, day=DATE
@@ -105,60 +104,36 @@ def read_hourly_rollup(spark: SparkSession, table: str) -> DataFrame:
     return rollup.withColumn("mean_score", mean_score).drop("day", "score_sum")
 
 
-def article_upsert_writer(table: str) -> MergeWriter:
-    """Merges a batch of messages into one current row per article.
+def start_article_upsert(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    buckets: int = ARTICLE_BUCKETS,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Keep each article's newest version in `table`. A late, older message never overwrites it.
 
-    A row lives in the partition of the day on which it was inserted (`home`). New articles
-    therefore touch only the newest partitions, and an old one only when it is sent again.
+    Articles are looked up by id in the stream's state, not in the table. A row stays in the
+    partition where it was inserted, its `home`: one of the `buckets` of its first message's day.
+    A batch therefore reads and rewrites only the homes of its own articles.
     """
-
-    def fold(versions: DataFrame) -> DataFrame:
-        newest = F.max_by(
-            F.struct(*_ARTICLE_FIELDS, "last_seen", "last_offset"),
-            F.struct("last_seen", "last_offset"),
-        )
-        folded = versions.groupBy("article_id").agg(
-            newest.alias("newest"),
-            F.min("first_seen").alias("first_seen"),
-            F.min("home").alias("home"),
-            *_sums("deliveries"),
-        )
-        return folded.select("*", "newest.*").select(*_CURRENT_ARTICLE.fieldNames())
-
-    def summarize(messages: DataFrame) -> DataFrame:
-        events = parse_events(messages, ("article_id", *_ARTICLE_FIELDS))
-        versions = events.where(is_present("article_id")).withColumns(
-            {
-                "first_seen": F.col("event_time"),
-                "last_seen": F.col("event_time"),
-                "last_offset": F.col("msg_offset"),
-                "deliveries": F.lit(1).cast("long"),
-                "home": utc_date("event_time"),
-            }
-        )
-        changes = materialize(fold(versions))
-        stored = read_table(messages.sparkSession, table, _CURRENT_ARTICLE, missing_ok=True)
-        known = stored.join(changes, "article_id", "left_semi").select(
-            "article_id", F.col("home").alias("known_home")
-        )
-        placed = changes.join(known, "article_id", "left")
-        return placed.withColumn("home", F.coalesce("known_home", "home")).drop("known_home")
-
-    return MergeWriter(
-        table, "home", lambda stored, changes: fold(stored.unionByName(changes)), summarize
+    events = parse_events(messages, ("article_id", *_ARTICLE_FIELDS)).where(is_present("article_id"))
+    home = period_number("event_time", DAY) * buckets + F.pmod(F.hash("article_id"), buckets)
+    articles = events.groupBy("article_id").agg(
+        F.max_by(F.struct(*_ARTICLE_FIELDS), F.struct("event_time", "msg_offset")).alias("newest"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        count_rows("deliveries"),
+        F.first(home).alias("home"),
     )
-
-
-def start_article_upsert(
-    messages: DataFrame, table: str, checkpoint: str, trigger: Trigger = None
-) -> StreamingQuery:
-    """Keep each article's newest version in `table`. A late, older message never overwrites it."""
-    return start_query(messages, article_upsert_writer(table), checkpoint, trigger)
+    changed = articles.select("*", "newest.*").select(*_CURRENT_ARTICLE.fieldNames())
+    write = MergeWriter(table, "home", replace_by_key("article_id"))
+    return start_query(changed, write, checkpoint, trigger, "update", LARGE_STATE)
 
 
 def read_current_articles(spark: SparkSession, table: str) -> DataFrame:
     """One row per article, with when and how often it was delivered."""
-    return read_table(spark, table, _CURRENT_ARTICLE, missing_ok=True).drop("last_offset", "home")
+    return read_table(spark, table, _CURRENT_ARTICLE, missing_ok=True).drop("home")
 
 
 def start_negative_alerts(

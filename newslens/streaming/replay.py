@@ -28,26 +28,29 @@ class Running(Protocol):
 class Replay:
     """Hands a table's rows, unchanged, to a stream in batches of about equal size.
 
-    Batches follow `order_by`, a non-null time or whole number; equal values stay together.
-    A table without rows is one empty batch.
+    Batches follow `order_by`, a non-null time or whole number; equal values stay together. Without
+    an order, rows are dealt by a hash, so that many come late. There are always `batches`, of which
+    some may be empty.
     """
 
     def __init__(
-        self, table: DataFrame, order_by: ColumnOrName, batches: int = DEFAULT_BATCHES
+        self, table: DataFrame, order_by: ColumnOrName | None = None, batches: int = DEFAULT_BATCHES
     ) -> None:
         self._spark, self._schema = table.sparkSession, table.schema
         root = scratch_path(self._spark, "replay")
         self._held, self.inbox = f"{root}/held", f"{root}/inbox"
-        batch = _batch_number(table, as_column(order_by), batches)
+        if order_by is None:
+            batch = F.pmod(F.xxhash64(*table.columns), batches)
+        else:
+            batch = _batch_number(table, as_column(order_by), batches)
         numbered = spread(table).withColumn("batch", batch)
         with session_defaults(self._spark, PARQUET_SETTINGS):
             numbered.write.partitionBy("batch").parquet(self._held)
         folders.create(self._spark, self.inbox)
-        found = [name.partition("=")[2] for name in folders.names(self._spark, self._held)]
-        self._waiting = sorted(int(number) for number in found if number)
-        if not self._waiting:
-            write_table(table, f"{self._held}/batch=0")
-            self._waiting = [0]
+        self._waiting = list(range(batches))
+        for number in self._waiting:
+            if not folders.exists(self._spark, f"{self._held}/batch={number}"):
+                write_table(table.limit(0), f"{self._held}/batch={number}")
 
     @property
     def remaining(self) -> int:

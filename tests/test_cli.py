@@ -8,8 +8,11 @@ import pytest
 from newslens.cli import main
 from newslens.plans import inputs
 from newslens.plans.catalog import all_queries
+from newslens.session import session_defaults
+from newslens.sources.enriched import trial_database
 from newslens.sources.feed import land_responses
 from newslens.sources.tables import table_path
+from tests.support import assert_same_rows, rows
 
 
 @pytest.fixture
@@ -55,16 +58,28 @@ def test_from_responses_to_the_dashboard(spark, awkward_dir, tmp_path, run, caps
         "follow-table hourly-rollup --table @table",
         "follow-topic current-articles --topic @topic",
         "alerts --table @table --terms +watch_terms",
+        "deliveries --entries @entries --topic @topic --max-batch 5",
         "validate --topic @topic --quarantine @quarantine",
     ],
 )
 def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, run, command):
     inputs.articles(spark, awkward_dir).write.parquet(str(tmp_path / "table"))
     inputs.messages(spark, awkward_dir).write.parquet(str(tmp_path / "topic"))
+    inputs.entries(spark, awkward_dir).write.parquet(str(tmp_path / "entries"))
     run(f"{command} --output @output --checkpoint @checkpoint --once")
     assert spark.read.parquet(str(tmp_path / "output")).count() > 0
 
 
+def test_the_dashboard_can_read_a_database_table(spark, awkward_dir, tmp_path, run):
+    articles, table = inputs.articles(spark, awkward_dir), trial_database(spark, str(tmp_path))
+    table.append(articles)
+    with session_defaults(spark, {"spark.newslens.jdbc.url": table.url}):
+        run(f"dashboard --table database:{table.name} --output @from-database")
+    run("dashboard --table +articles_enriched --output @from-files")
+    panels = [spark.read.parquet(str(tmp_path / name)) for name in ("from-database", "from-files")]
+    assert_same_rows(panels[0], rows(panels[1]))
+
+
 def test_backfilling_the_topic(spark, tmp_path, run):
     run("backfill-topic --entries +feed_entries --topic @topic")
     assert spark.read.parquet(str(tmp_path / "topic")).count() > 0

@@ -1,13 +1,16 @@
 """Tables, topics, databases and the writers that make a stream's output exactly once."""
 
+import math
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from newslens.schemas import BINARY, INT, LONG, MESSAGE, STRING, TIMESTAMP, record
-from newslens.sources import folders, scratch, sinks
-from newslens.sources.enriched import DatabaseTable, trial_database
+from newslens.sources import folders, scratch, sinks, versions
+from newslens.sources.enriched import DatabaseTable, ParquetTable, trial_database
 from newslens.sources.lexicon import read_lexicon
 from newslens.sources.sinks import AppendWriter, MergeWriter
 from newslens.sources.topic import (
@@ -108,6 +111,62 @@ def test_the_database_gives_back_odd_values_unchanged(spark, tmp_path):
     assert table.read(spark).where("source = ' x '").count() == 4
 
 
+def test_the_repeated_autumn_hour_and_nan_survive_a_database_in_another_zone(spark, tmp_path):
+    change = datetime(2026, 10, 25, 0, 30)
+    odd = [
+        article(sentiment_score=score, event_time=change + timedelta(hours=hours))
+        for hours, score in enumerate([math.nan, math.inf, 5e-324])
+    ]
+    articles, table = articles_frame(spark, odd), trial_database(spark, str(tmp_path))
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        table.append(articles)
+        stored = rows(table.read(spark).orderBy("event_time"))
+    finally:
+        zones.setDefault(usual)
+    assert repr(stored) == repr(rows(articles))
+
+
+def test_a_missing_table_is_an_error_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ParquetTable(str(tmp_path / "mistyped")).read(spark)
+
+
+def test_readers_see_the_last_complete_version(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        versions.read_latest(spark, str(tmp_path), COUNTS)
+    for n in range(11):
+        versions.write_version(frame(spark, [(n, 0)], COUNTS), str(tmp_path))
+    Path(tmp_path, "version=12").mkdir()
+    assert rows(versions.read_latest(spark, str(tmp_path), COUNTS)) == [(10, 0)]
+
+
+def test_a_released_table_is_removed_and_nothing_else(spark, tmp_path):
+    table = scratch.materialize(spark.range(3))
+    table.write.parquet(str(tmp_path / "kept"))
+    file, kept = table.inputFiles()[0], spark.read.parquet(str(tmp_path / "kept"))
+    scratch.release(table, kept, table)
+    assert not folders.exists(spark, file) and kept.count() == 3
+
+
+def test_a_folder_topic_gives_every_message_a_new_offset(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def batch(value: bytes):
+        return frame(spark, [(None, value, START)] * 20, MESSAGE).repartition(11)
+
+    topic.publish(batch(b"0"))
+    write = topic.writer()
+    for batch_id in 1, 2, 2:
+        write(batch(b"%d" % batch_id), batch_id)
+    topic.publish(batch(b"3"))
+    stored = sorted(rows(topic.read(spark)))
+    assert len({offset for offset, _, _ in stored}) == 80
+    assert [value for _, value, _ in stored] == [b"%d" % (n // 20) for n in range(80)]
+
+
 def test_the_database_is_the_configured_one_and_its_password_is_not_shown(spark, tmp_path):
     # The address and credentials are made up for the test.
     settings = {"url": "jdbc:postgresql://db.example/news", "user": "reader", "password": "made-up"}
@@ -135,6 +194,8 @@ def test_a_text_lexicon_gains_boosters_and_negators(spark, tmp_path):
 def test_topics_are_opened_by_location():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     assert open_topic("kafka://a:9092,b:9092") == KafkaTopic("a:9092,b:9092", "articles")
+    limited = open_topic("kafka://a:9092", 500, {"kafka.security.protocol": "SSL"}).read_options()
+    assert (limited["maxOffsetsPerTrigger"], limited["kafka.security.protocol"]) == ("500", "SSL")
     topic = open_topic("kafka://a:9092/news")
     servers = {"kafka.bootstrap.servers": "a:9092"}
     assert topic.read_options() == {**servers, "subscribe": "news", "startingOffsets": "earliest"}

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from newslens.operators import dashboard
 from newslens.operators.themes import Watchlist
 from newslens.operators.wire import decode_envelope, parse_events
 from newslens.plans import inputs
@@ -27,7 +27,6 @@ from newslens.sources.topic import FolderTopic
 from newslens.streaming import bursts, delivery, emerging, ingest, live, merges
 from newslens.streaming.enrich import read_validated, start_enriched_writer, start_validation
 from newslens.streaming.monitor import MonitorFailure, start_monitor
-from newslens.streaming.queries import UNTIL_CAUGHT_UP
 from newslens.streaming.replay import Replay, play, play_with_restart
 from tests.support import (
     article,
@@ -310,8 +309,9 @@ def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
         return bursts.start_final_bursts(inbox.stream, inbox.output, inbox.checkpoint)
 
     query = inbox.run(start, published(0, 60), published(30, 600))
-    assert rows(bursts.read_bursts(spark, inbox.output)) == [("a", at(), at(minutes=60), 3, 0)]
-    assert state_rows(query) == 1
+    final = bursts.read_final_bursts(spark, inbox.output)
+    assert rows(final) == [("a", at(), at(minutes=60), 3, 0)] and state_rows(query) == 1
+    assert bursts.dropped_rows(inbox.run(start, published(1))) == 1
 
 
 def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spark, tmp_path):
@@ -328,23 +328,100 @@ def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spa
     ended = fetched.run(start, listed)
     reported = [(1, 10, "a", 3600.0), (2, None, "b", None)]
     assert_same_rows(delivery.read_deliveries(spark, sent.output), reported)
-    # Only the last entry and the last message can still find a partner.
-    assert state_rows(ended) == 2
+    # Only the copies of the last entry and of the last message can still find a partner.
+    assert state_rows(ended) == delivery.LANES + 2 * delivery.LANES
     delivery.close_delivery_join(ended, frame(spark, listed, FEED_ENTRY), sent.output)
     assert_same_rows(
         delivery.read_deliveries(spark, sent.output), [*reported, (3, None, "c", None)]
     )
 
 
-def test_any_aggregate_can_be_printed(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, ENRICHED_ARTICLE)
-    inbox.add([article(), article(event_time=at(hours=5))])
-    for number, count in enumerate([dashboard.sentiment_counts, dashboard.hourly_volume]):
-        query = live.write_console(
-            count(inbox.stream), f"{inbox.checkpoint}/{number}", UNTIL_CAUGHT_UP
+@pytest.mark.parametrize("busy", ["feed", "topic"])
+def test_a_url_that_turns_busy_mid_stream_is_spread_over_tasks(spark, tmp_path, busy):
+    fetched = Inbox(spark, tmp_path / "feed", FEED_ENTRY)
+    sent = Inbox(spark, tmp_path / "topic", MESSAGE)
+    entries, messages = (400, 1) if busy == "feed" else (1, 400)
+
+    def start():
+        return delivery.start_delivery_join(
+            fetched.stream, sent.stream, sent.output, sent.checkpoint, lanes=4
         )
-        query.awaitTermination()
-        assert query.lastProgress["sink"]["numOutputRows"] == number + 1
+
+    fetched.run(start, [(-1, at(), "calm")])
+    sent.add([message(n, 0.5, url="a") for n in range(messages)])
+    fetched.run(start, [(n, at(minutes=10), "a") for n in range(entries)])
+    assert delivery.read_deliveries(spark, sent.output).count() == 400
+    side = "left" if busy == "feed" else "right"
+    state = spark.read.format("statestore").option("joinSide", side).load(sent.checkpoint)
+    held = [count for _, count in rows(state.groupBy("partition_id").count())]
+    assert len(held) >= 5 and max(held) < sum(held) / 3
+
+
+def test_live_counts_are_printed_whole_and_never_vanish(spark, tmp_path, capsys):
+    inbox, count = Inbox(spark, tmp_path, ENRICHED_ARTICLE), live.LANGUAGE_COUNTS
+    query = count.start(inbox.stream, inbox.output, inbox.checkpoint, show=True)
+    inbox.add([article(detected_lang=f"l{n}") for n in range(300)])
+    query.processAllAvailable()
+    earlier = count.read(spark, inbox.output)
+    inbox.add([article(detected_lang="l7")])
+    query.processAllAvailable()
+    query.stop()
+    assert earlier.count() == 300 and rows(count.read(spark, inbox.output))[0] == ("l7", 2)
+    assert capsys.readouterr().out.count("\t1\n") == 599
+
+
+def day_of_messages(day: int) -> list[tuple]:
+    return [
+        message(100 * day + n, 24 * day + 1, article_id=f"{day}-{n}", title=f"word{day}", source=f"s{n}")
+        for n in range(20)
+    ]
+
+
+def day_of_articles(day: int) -> list[dict]:
+    return [article(source=f"s{n}", event_time=at(days=day, hours=n)) for n in range(20)]
+
+
+FOLLOW_THEIR_BATCH = {
+    "upsert": (merges.start_article_upsert, MESSAGE, day_of_messages, 2),
+    "emerging": (emerging.start_emerging_terms, MESSAGE, day_of_messages, -1),
+    "bursts": (bursts.start_source_bursts, ENRICHED_ARTICLE, day_of_articles, 2),
+}
+
+
+@pytest.mark.parametrize("name", FOLLOW_THEIR_BATCH)
+def test_a_small_batch_costs_the_same_with_ten_times_the_history(spark, tmp_path, monkeypatch, name):
+    start_job, schema, day_of, repeated_day = FOLLOW_THEIR_BATCH[name]
+    read_files, parquet = [], DataFrameReader.parquet
+
+    def watched(reader, *paths, **options):
+        table = parquet(reader, *paths, **options)
+        read_files.extend(table.inputFiles())
+        return table
+
+    def cost(days: int) -> tuple[int, int]:
+        inbox = Inbox(spark, tmp_path / str(days), schema)
+
+        def start():
+            return start_job(inbox.stream, inbox.output, inbox.checkpoint)
+
+        inbox.run(start, [row for day in range(days) for row in day_of(day)])
+        stored = set(Path(inbox.output).rglob("*.parquet"))
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", watched)
+            inbox.run(start, day_of(range(days)[repeated_day])[:1])
+        read = {path for path in stored if any(file.endswith(str(path)) for file in read_files)}
+        return len(read), sum(not path.exists() for path in stored)
+
+    short, long = cost(3), cost(30)
+    assert short[0] > 0 and long[0] <= short[0] and long[1] <= short[1]
+
+
+def test_a_replay_has_all_its_batches_even_if_rows_share_one_time(spark):
+    for order in "event_time", None:
+        replay, sizes = Replay(frame(spark, [article()] * 5, ENRICHED_ARTICLE), order), []
+        writer = replay.stream().writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        play(writer.start, replay)
+        assert sorted(sizes) == [0, 0, 5]
 
 
 def test_the_monitor_ends_and_names_the_query_that_failed(spark, awkward_dir, tmp_path):
