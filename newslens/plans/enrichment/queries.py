@@ -10,6 +10,7 @@ from newslens.jobs import tables as jobs
 from newslens.jobs.feed import ingest_feed
 from newslens.jobs.models import load_detector, train_language_model
 from newslens.operators import dashboard, enrich, language, sentiment
+from newslens.operators.skew import spread
 from newslens.plans import inputs
 from newslens.sources.enriched import ParquetTable, trial_database
 from newslens.sources.scratch import scratch_path
@@ -124,7 +125,16 @@ def rescore_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_enriched_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored history into a new table of the session's database, and read it back."""
-    work, replay = scratch_path(spark, "database"), inputs.article_replay(spark, data_dir)
+    work, replay = scratch_path(spark, "database"), inputs.shuffled_article_replay(spark, data_dir)
     table = trial_database(spark, work)
     play(lambda: start_table_copy(replay.stream(), table, f"{work}/checkpoint"), replay)
     return table.read(spark)
+
+
+def topic_to_database_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the topic into a database table that holds the history; compute all panels from it."""
+    work, replay = scratch_path(spark, "database"), inputs.message_replay(spark, data_dir)
+    table, models = trial_database(spark, work), inputs.models(spark, data_dir)
+    table.append(spread(inputs.articles(spark, data_dir)))
+    play(lambda: start_enriched_writer(replay.stream(), models, table, f"{work}/checkpoint"), replay)
+    return jobs.refresh_dashboard(table.read(spark), f"{work}/panels")

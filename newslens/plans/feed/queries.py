@@ -13,7 +13,7 @@ from newslens.plans import inputs
 from newslens.schemas import EVENT_FIELDS
 from newslens.sources.feed import land_responses
 from newslens.sources.scratch import scratch_path
-from newslens.sources.tables import load_table, table_path
+from newslens.sources.tables import load_table, table_path, write_table
 from newslens.sources.topic import FolderTopic
 from newslens.streaming import ingest
 from newslens.streaming.replay import Replay, play_with_restart
@@ -38,6 +38,20 @@ def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_events(topic.read(spark), fields).select(*fields)
 
 
+def redeliver_missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, in repeated runs, the fetched articles that the topic lacks; read back their offsets."""
+    work, responses = scratch_path(spark, "redelivery"), inputs.responses(spark, data_dir)
+    topic, report = FolderTopic(f"{work}/topic"), f"{work}/report"
+    write_table(inputs.messages(spark, data_dir), topic.path)
+    middle = responses.agg(F.percentile_approx("poll_id", 0.5)).first()[0]
+    for landed in responses.where(F.col("poll_id") <= middle), responses, responses:
+        jobs.redeliver_missing(landed, topic, report)
+    fields = "url", "title", "source", "source_country", "published_at"
+    delivered = jobs.read_delivery_report(spark, report).drop("url")
+    published = parse_events(topic.read(spark).join(delivered, "msg_offset"), fields)
+    return published.select(*fields, *feed.FEED_ORDER, "msg_offset")
+
+
 def triage_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each response as landed in JSON lines, and quarantine the unusable ones."""
     work = scratch_path(spark, "triage")

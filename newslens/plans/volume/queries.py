@@ -1,15 +1,17 @@
 """Volume over time, by country and by outlet."""
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.operators import coverage, timeline
+from newslens.operators import coverage, episodes, timeline
 from newslens.plans import inputs
 from newslens.sources.scratch import scratch_path
 from newslens.streaming import bursts
 from newslens.streaming.replay import play
 
+log = logging.getLogger(__name__)
+
 
 def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than five minutes, which show when ingestion was down."""
@@ -27,6 +29,11 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.volume_spikes(inputs.articles(spark, data_dir))
 
 
+def explain_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surge in volume with the words that mark it, their number of outlets and their tone."""
+    return episodes.explain_episodes(inputs.articles(spark, data_dir))
+
+
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the daily and weekly rhythm, and forecast the latest week hour by hour."""
     return timeline.forecast_volume(inputs.articles(spark, data_dir))
@@ -53,17 +60,19 @@ def daily_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.daily_top_sources(inputs.articles(spark, data_dir))
 
 
-def _replayed_bursts(spark: SparkSession, data_dir: str, start: Callable) -> DataFrame:
-    work, replay = scratch_path(spark, "bursts"), inputs.article_replay(spark, data_dir)
-    play(lambda: start(replay.stream(), f"{work}/bursts", f"{work}/checkpoint"), replay)
-    return bursts.read_bursts(spark, f"{work}/bursts")
-
-
 def stream_source_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored history and track each outlet's bursts of publishing as they grow."""
-    return _replayed_bursts(spark, data_dir, bursts.start_source_bursts)
+    work, replay = scratch_path(spark, "bursts"), inputs.article_replay(spark, data_dir)
+    table, checkpoint = f"{work}/bursts", f"{work}/checkpoint"
+    play(lambda: bursts.start_source_bursts(replay.stream(), table, checkpoint), replay)
+    return bursts.read_bursts(spark, table)
 
 
 def stream_final_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored history and write each outlet's bursts once, an hour after they end."""
-    return _replayed_bursts(spark, data_dir, bursts.start_final_bursts)
+    work, replay = scratch_path(spark, "bursts"), inputs.article_replay(spark, data_dir)
+    table, checkpoint = f"{work}/bursts", f"{work}/checkpoint"
+    ended = play(lambda: bursts.start_final_bursts(replay.stream(), table, checkpoint), replay)
+    if dropped := bursts.dropped_rows(ended):
+        log.warning("%d rows came too late for their bursts", dropped)
+    return bursts.read_final_bursts(spark, table)

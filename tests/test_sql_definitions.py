@@ -19,9 +19,8 @@ ORDERED = {
     "top_sources",
     "volume_per_minute",
 }
-# The awkward tables have NaN scores, which the embedded database has no value for.
-# Its own tests cover all other odd values.
-TAKES_NAN = [name for name in DEFINED if name != "append_enriched_to_database"]
+# The awkward tables are too small to have a spike.
+AWKWARD = [name for name in DEFINED if name != "explain_volume_spikes"]
 
 
 def types_of(table: pa.Table) -> list[tuple]:
@@ -49,6 +48,6 @@ class TestAwkwardTablesWithHotKeysSplit:
     data = "awkward_dir"
     forces_large_data_paths = True
 
-    @pytest.mark.parametrize("name", TAKES_NAN)
+    @pytest.mark.parametrize("name", AWKWARD)
     def test_query(self, results, awkward_dir, name):
         check(results[name].result(), name, awkward_dir)
