@@ -34,7 +34,8 @@ def read_table(
     """
     if missing_ok and not folders.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    quoted = ("`" + name.replace("`", "``") + "`" for name in schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*quoted)
 
 
 def stream_table(
