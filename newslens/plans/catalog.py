@@ -33,8 +33,8 @@ def sql_definition(query: Query) -> str | None:
     A line "-- include NAME" stands for the common table expressions in `shared_sql/NAME.sql`.
     """
     area = query.__module__.rpartition(".")[0]
-    definition = resources.files(area) / f"{query.__name__}.sql"
-    if not definition.is_file():
+    definition = resources.files(area) / f"{query.__name__}.sql" if area else None
+    if not (definition and definition.is_file()):
         return None
     shared = resources.files(plans) / "shared_sql"
     return _INCLUDE.sub(
