@@ -36,7 +36,7 @@ def build_index(vectors: DataFrame, scale: float = SCALE) -> DataFrame:
     and vectors so long that an inner product could overflow 64 bits. Vectors of unequal length are
     padded with zeros. Of rows that share an id, the least vector counts. Other columns are ignored.
     """
-    rows, shards = _dealt(vectors, scale, SHARD_ROWS, "shard")
+    rows, _ = _dealt(vectors, scale, SHARD_ROWS, "shard")
 
     def index_shard(shard: pa.Table) -> Columns:
         ids, values = _matrix(shard)
@@ -66,7 +66,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, scale: float = SCALE) -
     asked, blocks = _dealt(queries, scale, BLOCK_QUERIES, "block")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     tile = (F.col("shard").cast("long") * blocks + F.col("block")).alias("tile")
-    tasks = max(task_count(index.sparkSession), 1)
+    tasks = task_count(index.sparkSession)
 
     def tiled(frame: DataFrame, other: str, count: int) -> DataFrame:
         copied = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -90,7 +90,9 @@ def _dealt(vectors: DataFrame, scale: float, size: int, name: str) -> tuple[Data
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     # Null, NaN and infinite components all fail this test. Rounding down adds less than 1 to each.
     squares = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    rows = rows.select(F.col("vec_id").cast("long"), scaled.alias("scaled")).where(squares < 2.0**62)
+    rows = rows.select(
+        F.col("vec_id").cast("long"), scaled.alias("scaled")
+    ).where(squares < 2.0**62)
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
 
 

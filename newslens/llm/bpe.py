@@ -39,7 +39,9 @@ def decode(encoded: DataFrame, tokenizer_file: str, output: str = "decoded") ->
     Null ids are empty, unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
     decoded = _recode(encoded, tokenizer_file, "ids", output, decodes=True)
-    return widen(decoded.withColumn(output, F.make_valid_utf8(F.col(output).cast("string"))), encoded)
+    return widen(
+        decoded.withColumn(output, F.make_valid_utf8(F.col(output).cast("string"))), encoded
+    )
 
 
 def _recode(frame: DataFrame, path: str, source: str, target: str, decodes: bool) -> DataFrame:
@@ -89,7 +91,9 @@ class BytePairCodec:
 
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
-        self._find_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._find_special = regex.compile(
+            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
+        )
         self._split = regex.compile(SPLIT_PATTERN).findall
 
         spelled = {id_: bytes(map(byte_of.get, token)) for token, id_ in vocabulary.items()}

@@ -32,7 +32,8 @@ def sketch(
     def shingles(hashes: Column) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1)))
         hashed = F.transform(
-            places, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(hashes, at, shingle_words)), 1)
+            places,
+            lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(hashes, at, shingle_words)), 1),
         )
         return F.when(F.size(hashes) > 0, hashed).otherwise(F.array().cast("array<long>"))
 
@@ -93,7 +94,9 @@ def containment_in(docs: DataFrame, merged: DataFrame) -> DataFrame:
 
     Rows that share an id count as one document. One with an empty sketch gets a null estimate.
     """
-    held = narrow(docs, "doc_id", "sketch").select("doc_id", F.explode_outer("sketch").alias("hash"))
+    held = narrow(docs, "doc_id", "sketch").select(
+        "doc_id", F.explode_outer("sketch").alias("hash")
+    )
     found = held.distinct().join(merged.select("hash", F.lit(True).alias("found")), "hash", "left")
     return found.groupBy("doc_id").agg(
         F.count("hash").alias("n_hashes"),

@@ -33,7 +33,7 @@ _BATCH_BYTES = 2**21
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`contexts` holds, per (order, context), its `backoff` weight and the `shares` of next bytes."""
+    """`contexts` has each (order, context)'s `backoff` weight and the `shares` of next bytes."""
 
     order: int
     contexts: DataFrame
@@ -41,7 +41,7 @@ class KneserNey:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = ORDER, hot_grams: int = HOT_GRAMS) -> "KneserNey":
-        """Count every n-gram of every non-empty `text`. Without any, all bytes are equally likely."""
+        """Count all n-grams of every non-empty `text`. With none, all bytes are equally likely."""
         if not 1 <= order <= 7:
             raise ValueError("the order must be from 1 to 7")
 
@@ -99,7 +99,9 @@ class KneserNey:
 
         added = "n_grams long, hot_cost long, others array<struct<gram: long, count: long>>"
         schema = StructType([rows.schema.toNullable()["rest"], *StructType.fromDDL(added)])
-        tallies = map_batches(rows, tally, schema).withColumn("row", F.monotonically_increasing_id())
+        tallies = map_batches(rows, tally, schema).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
         tallies = materialize(tallies, compression="zstd")
         others = tallies.select("row", F.inline("others"))
         costs = materialize(self.costs(others.select("gram").distinct()))

@@ -41,7 +41,9 @@ def remove_aligned_lines(
     rows = narrow(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     lines = materialize(_hashed_lines(rows))
     held = lines.select(*_DOCUMENT, F.explode("telling").alias("line"))
-    holders = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    holders = held.groupBy("line").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("holders")
+    )
     shared = materialize(holders.where("holders > 1"))
 
     later = held.join(shared, "line").where(F.col("doc_id") > F.col("first"))
@@ -134,7 +136,9 @@ def patience_matches(a: Sequence, b: Sequence) -> list[Match]:
         if a_low == a_high or b_low == b_high:
             continue
         in_a, in_b = _unique_lines(a, a_low, a_high), _unique_lines(b, b_low, b_high)
-        anchors = _longest_ascending([(at, in_b[line]) for line, at in in_a.items() if line in in_b])
+        anchors = _longest_ascending(
+            [(at, in_b[line]) for line, at in in_a.items() if line in in_b]
+        )
         matches += anchors
         for a_at, b_at in [*anchors, (a_high, b_high)] if anchors else []:
             gaps.append((a_low, a_at, b_low, b_at))

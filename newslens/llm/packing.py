@@ -92,10 +92,14 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
     """
     rows = materialize(narrow(pieces, "doc_id", "piece", "length"))
     shards = max(math.ceil(rows.count() / SHARD_PIECES), 1)
-    schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")])
+    schema = StructType(
+        [*rows.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")]
+    )
 
     def pack(shard: pa.Table) -> Columns:
-        shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by(
+            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        )
         lengths = np.asarray(shard["length"].cast(pa.int64()).fill_null(-1))
         fits = (lengths >= 0) & (lengths <= capacity.longest_piece)
         bins, offsets = np.zeros((2, len(lengths)), np.int64)
@@ -112,7 +116,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the packed pieces of each sequence, end to end."""
     placed = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.where("sequence_id is not null").groupBy("sequence_id").agg(placed.alias("p"))
+    sequences = packed.where(
+        "sequence_id is not null"
+    ).groupBy("sequence_id").agg(placed.alias("p"))
     return sequences.select(
         "sequence_id",
         F.aggregate("p.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),

@@ -42,7 +42,9 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return verdicts.where("is_good").select("doc_id")
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
+) -> DataFrame:
     """(doc_id, lang, text_hash, perplexity, threshold, keep) for every row of `docs`.
 
     The model learns from all documents whose `doc_id` is in `trusted`, but for the held-out fold,
@@ -75,11 +77,18 @@ def score_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
     threshold *= F.exp(forgiven)
     passes = F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull())
     return scores.join(own, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "lang", "text_hash", "perplexity", threshold.alias("threshold"), passes.alias("keep")
+        "doc_id",
+        "lang",
+        "text_hash",
+        "perplexity",
+        threshold.alias("threshold"),
+        passes.alias("keep"),
     )
 
 
-def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
+) -> DataFrame:
     """The rows of `docs` that `score_quality` keeps, with all their columns."""
     scores = score_quality(docs, trusted, rule)
     rejected = materialize(

@@ -43,7 +43,9 @@ def _n_ids() -> Column:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether it passes."""
     trusted = quality.trusted_ids(read_input(spark, data_dir, "labels"))
-    return quality.score_quality(read_input(spark, data_dir, "documents"), trusted).drop("text_hash")
+    return quality.score_quality(
+        read_input(spark, data_dir, "documents"), trusted
+    ).drop("text_hash")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

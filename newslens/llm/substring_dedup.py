@@ -81,7 +81,9 @@ def _clean(rows: pa.Table, totals: pa.Table, window: int) -> Columns:
     windows = _Windows.of(rows, window)
     order, firsts = windows.grouped()
     holders = windows.doc_ids[order]
-    earliest = apply_totals(totals, windows.keys[order[firsts]], np.minimum.reduceat(holders, firsts))
+    earliest = apply_totals(
+        totals, windows.keys[order[firsts]], np.minimum.reduceat(holders, firsts)
+    )
     is_late = holders > np.repeat(earliest, np.diff(firsts, append=len(order)))
     late = windows.starts[order[is_late]]
     starts, ends = arrays.merge_spans(late, late + window, windows.word_offsets)

@@ -92,7 +92,7 @@ class _Job:
     buckets: int
 
     def chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The starts, ends and hashes of the chunks. Equal bytes hold equal chunks, wherever they are.
+        """The starts, ends and hashes of the chunks. Equal bytes always hold equal chunks.
 
         A chunk runs from one marked group of eight bytes through the next. Those too short to be
         rare, and those too long to lie inside a string, would tell nothing and are left out.
@@ -133,7 +133,9 @@ class _Job:
         places = lows + (rows["block"][0].as_py() << _OFFSET_BITS)
         telling = np.where(ends - starts >= self.length // 10, hashes >> 1, hashes | 2**63)
         return {
-            "route": _routes(telling[inside], np.abs(counts[inside]), run_offsets, places, highs - lows),
+            "route": _routes(
+                telling[inside], np.abs(counts[inside]), run_offsets, places, highs - lows
+            ),
             "doc_id": arrays.id_values(rows["doc_id"])[np.searchsorted(offsets, lows, "right") - 1],
             "place": places,
             "text": pa.array([data[a:b].tobytes() for a, b in zip(lows, highs)], pa.binary()),
@@ -144,7 +146,9 @@ class _Job:
         for batch in batches:
             offsets = arrays.flatten(batch["text"])[1]
             route_firsts = np.flatnonzero(arrays.is_first(batch["route"].to_numpy()))
-            route_starts = np.repeat(offsets[route_firsts], np.diff(route_firsts, append=len(batch)))
+            route_starts = np.repeat(
+                offsets[route_firsts], np.diff(route_firsts, append=len(batch))
+            )
             # The runs of a route stay together unless they alone would overfill a shard.
             within = (offsets[:-1] - route_starts) // SHARD_BYTES
             opens = arrays.is_first(route_starts // SHARD_BYTES) | arrays.is_first(within)
@@ -182,7 +186,9 @@ class _Job:
             np.append(lows + shifts[run_of[lows]], places[is_copy]),
             np.append(highs + shifts[run_of[lows]], (places + sizes)[is_copy]),
         )
-        yield {"address": found["block"], "spans": found["spans"], "strings": _nulls(found["block"])}
+        yield {
+            "address": found["block"], "spans": found["spans"], "strings": _nulls(found["block"])
+        }
 
         shared = earliest[self._may_occur_elsewhere(runs, firsts, data, offsets)[earliest]]
         strings = np.empty(len(shared), _STRING)
@@ -230,7 +236,9 @@ class _Job:
             strings = strings[~arrays.is_first(strings["key"])]
         local = arrays.from_binary(findings["spans"], _SPAN)[0]
         starts = strings["place"]
-        return _spans(np.append(starts, local["start"]), np.append(starts + self.length, local["end"]))
+        return _spans(
+            np.append(starts, local["start"]), np.append(starts + self.length, local["end"])
+        )
 
     def cut_out(self, rows: pa.Table, found: pa.Table) -> Columns:
         rows = rows.sort_by("row_hash")
@@ -245,7 +253,9 @@ class _Job:
                 starts, ends = starts - is_inner[starts], ends + is_inner[ends]
             starts, ends = arrays.merge_spans(starts, ends, offsets)
         removed_before = arrays.offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
-        kept = arrays.to_binary(data[~arrays.covered(starts, ends, len(data))], offsets - removed_before)
+        kept = arrays.to_binary(
+            data[~arrays.covered(starts, ends, len(data))], offsets - removed_before
+        )
         return {
             "doc_id": rows["doc_id"],
             "text": pc.if_else(rows["text"].is_valid(), kept, None),
@@ -256,7 +266,11 @@ class _Job:
 
 
 def _routes(
-    hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray, places: np.ndarray, sizes: np.ndarray
+    hashes: np.ndarray,
+    counts: np.ndarray,
+    offsets: np.ndarray,
+    places: np.ndarray,
+    sizes: np.ndarray,
 ) -> np.ndarray:
     """Each run's least chunk hash, which alike runs tend to share, salted if too many have it.
 

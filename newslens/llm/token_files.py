@@ -4,7 +4,7 @@ The high bytes of ids are mostly zero and the low ones mostly noise, so each pla
 better alone. A dataset is a folder of two Parquet tables, which lets Spark's commit protocol and
 file systems do the writing:
 
-`chunks`  One row per chunk: its `planes`, each a zstandard frame, and the documents that it touches.
+`chunks`  One row per chunk: its `planes`, each a zstandard frame, and the documents it touches.
           Chunks are numbered by `position`, their first id's place in their `part`. Every chunk
           but the last of a part has the same number of ids.
 `index`   One row per chunk: its `start` in the whole stream, its size, its first and last document.
@@ -98,7 +98,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_id_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """(start, ids) in pieces, for the ids from `start` up to `end`; only their chunks are opened."""
+    """(start, ids) in pieces, for the ids from `start` up to `end`, found through the index."""
     index = read_chunk_index(spark, path)
     wanted = index.where((F.col("start") < end) & (F.col("start") + F.col("n_ids") > start))
     low, high = wanted.agg(F.min("part"), F.max("part")).first()

@@ -95,16 +95,14 @@ def splits_at_words(config: dict) -> bool:
         splits = steps[0]["pattern"] == {"Regex": _WORD_PATTERN} and steps[0]["invert"]
     else:
         return False
-    risky = set(f" \n{_STOPS.decode()}")
+    risky, added = set(f" \n{_STOPS.decode()}"), config["added_tokens"]
     return (
         splits
         and not steps[-1]["add_prefix_space"]
         and not config["model"].get("dropout")
         and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or risky & {*token["content"]}
-            for token in config["added_tokens"]
-        )
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and all(risky.isdisjoint(token["content"]) for token in added)
     )
 
 

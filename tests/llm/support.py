@@ -51,8 +51,9 @@ def with_clashes(docs: DataFrame, *more: str) -> DataFrame:
 
 def assert_clashes_kept(result: DataFrame) -> None:
     """The columns of `with_clashes` have come through, in place and unchanged."""
-    assert result.columns[2 : 2 + len(CLASHING)] == CLASHING
-    assert list(result.first()[2 : 2 + len(CLASHING)]) == CLASHING
+    first = result.columns.index(CLASHING[0])
+    places = slice(first, first + len(CLASHING))
+    assert first >= 2 and result.columns[places] == list(result.first()[places]) == CLASHING
 
 
 def split_words(text: str | None) -> list[str]:

@@ -18,8 +18,14 @@ def brute_force(vectors: dict[int, list[float]], queries: list[int], k: int) ->
     whole = {key: [math.floor(64 * x) for x in vector] for key, vector in vectors.items()}
     expected = []
     for query in queries:
-        scores = [(-sum(map(int.__mul__, whole[query], own)), key) for key, own in whole.items() if key != query]
-        expected += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
+        scores = [
+            (-sum(map(int.__mul__, whole[query], own)), key)
+            for key, own in whole.items()
+            if key != query
+        ]
+        expected += [
+            (query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)
+        ]
     return expected
 
 
@@ -29,10 +35,19 @@ def test_the_top_is_exact_with_ties_and_odd_vectors(session, monkeypatch, spread
     monkeypatch.setattr(bit_sliced, "BLOCK_QUERIES", 20)
     chance = random.Random(k)
     good = {3 * n: [chance.gauss(0, spread) for _ in range(7)] for n in range(-50, 250)}
-    good |= {1_000 + n: good[0] for n in range(100)} | {2_000: [], 2_010: [0.0] * 7, 2_020: [spread] * 9}
+    good |= {1_000 + n: good[0] for n in range(100)} | {
+        2_000: [], 2_010: [0.0] * 7, 2_020: [spread] * 9
+    }
     bad = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e300]]
-    odd = [*zip(range(3_000, 4_000, 10), bad), (None, good[0]), (0, good[0]), (30, [x + 1 for x in good[30]])]
-    vectors = with_clashes(session.createDataFrame([*good.items(), *odd], SCHEMA), "scaled", "score")
+    odd = [
+        *zip(range(3_000, 4_000, 10), bad),
+        (None, good[0]),
+        (0, good[0]),
+        (30, [x + 1 for x in good[30]]),
+    ]
+    vectors = with_clashes(
+        session.createDataFrame([*good.items(), *odd], SCHEMA), "scaled", "score"
+    )
     found = search(build_index(vectors), vectors.where("vec_id % 10 = 0"), k)
     assert_same_rows(found, brute_force(good, [key for key in good if key % 10 == 0], k))
 
@@ -41,7 +56,9 @@ def test_slices_add_up_to_the_products():
     chance = np.random.default_rng(0)
     values, weights = chance.integers(-128, 128, (5, 64)), chance.integers(-300, 300, (9, 5))
     slices = np.stack([bit_sliced._bitmaps(values >> bit & 1) for bit in range(8)], axis=1)
-    bits = np.unpackbits(bit_sliced.weighted_sums(slices, weights, 20).view(np.uint8), axis=2, bitorder="little")
+    bits = np.unpackbits(
+        bit_sliced.weighted_sums(slices, weights, 20).view(np.uint8), axis=2, bitorder="little"
+    )
     places = np.append(2 ** np.arange(19), -(2**19))
     assert (np.tensordot(places, bits, 1) == weights @ values).all()
 

@@ -25,7 +25,9 @@ def test_a_sketch_is_every_hash_below_the_fraction(session):
     docs = fp.with_sketch(with_clashes(documents(session, enumerate(texts)), "sketch"))
     assert_clashes_kept(docs)
     assert "Python" not in physical_plan(docs) and "Arrow" not in physical_plan(docs)
-    found = sorted(rows(docs.select("doc_id", "sketch", fp.sketch("text", 1.0), fp.to_hex("sketch"))))
+    found = sorted(
+        rows(docs.select("doc_id", "sketch", fp.sketch("text", 1.0), fp.to_hex("sketch")))
+    )
     for text, (_, sketch, everything, digits) in zip(texts, found):
         assert len(everything) == len(shingles(text))
         assert sketch == sorted(value for value in everything if value < 2**60)
@@ -36,7 +38,10 @@ def test_a_sketch_is_every_hash_below_the_fraction(session):
 def test_containment_holds_between_very_unequal_texts_and_sketches_merge(session):
     book, other = prose("book", 50_000), prose("other", 600)
     excerpt = " ".join(book.split()[9_000:9_600])
-    texts = session.createDataFrame([(book, excerpt, f"{excerpt} {other}", other, None)], "a string, b string, c string, d string, e string")
+    texts = session.createDataFrame(
+        [(book, excerpt, f"{excerpt} {other}", other, None)],
+        "a string, b string, c string, d string, e string",
+    )
     book, excerpt, half, other, nothing = (F.col(name) for name in "abcde")
     sketches = texts.select(*(fp.sketch(name).alias(name) for name in texts.columns))
     measured = sketches.select(
@@ -53,7 +58,9 @@ def test_containment_holds_between_very_unequal_texts_and_sketches_merge(session
 
 
 def test_documents_are_measured_against_a_merged_corpus(session):
-    corpus = fp.with_sketch(documents(session, [(n, prose(n, 400)) for n in range(9)] + [(9, None)]))
+    corpus = fp.with_sketch(
+        documents(session, [(n, prose(n, 400)) for n in range(9)] + [(9, None)])
+    )
     asked = [*[(1, prose(3, 400))] * 2, (2, prose("new", 400)), (3, None), (None, prose(4, 300))]
     found = fp.containment_in(fp.with_sketch(documents(session, asked)), fp.merged_sketch(corpus))
     shares = dict(rows(found.select("doc_id", "containment")))

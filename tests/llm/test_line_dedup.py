@@ -26,7 +26,9 @@ def test_an_alignment_pairs_equal_lines_in_order(a, b):
 def test_unique_lines_align_as_their_longest_common_subsequence(shuffled):
     longest = []
     for place, line in enumerate(shuffled):
-        longest.append(1 + max((n for n, x in zip(longest, shuffled[:place]) if x < line), default=0))
+        longest.append(
+            1 + max((n for n, x in zip(longest, shuffled[:place]) if x < line), default=0)
+        )
     assert len(patience_matches(list(range(12)), shuffled)) == max(longest)
 
 
@@ -67,7 +69,9 @@ def test_common_blocks_go_from_the_later_document(session):
 def test_lines_too_frequent_to_pair_documents_still_stay_only_in_the_first(session):
     docs = [(n, text(n, 1_000, "", "Share", -n - 1, "Share")) for n in range(90)]
     docs += [(n, text(2_000, 2_001)) for n in range(100, 150)]
-    cleaned = remove_aligned_lines(with_clashes(documents(session, docs), "n_lines"), rare_holders=8)
+    cleaned = remove_aligned_lines(
+        with_clashes(documents(session, docs), "n_lines"), rare_holders=8
+    )
     assert_clashes_kept(cleaned)
     expected = [(n, [1, 2, 3] * (n > 0) if n < 100 else [0, 1] * (n > 100)) for n, _ in docs]
     assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)

@@ -38,13 +38,19 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def labelled_dir(session, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
-    labels = session.createDataFrame([(n, 1, 0) for n in CLEAN], "doc_id long, quality int, toxic int")
+    labels = session.createDataFrame(
+        [(n, 1, 0) for n in CLEAN], "doc_id long, quality int, toxic int"
+    )
     labels.write.parquet(table_path(folder, "labels"))
     return folder
 
 
-def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(session, labelled_dir, word_tokenizer):
-    given = [*CLEAN.items(), *PLANTED.items(), (None, prose("no id", 90)), *[(109, prose(109, 90))] * 2]
+def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(
+    session, labelled_dir, word_tokenizer
+):
+    given = [
+        *CLEAN.items(), *PLANTED.items(), (None, prose("no id", 90)), *[(109, prose(109, 90))] * 2
+    ]
     docs = with_clashes(documents(session, given), "n_bytes", "removed", "kept", "lang")
     docs, lost = docs.withColumn("n_chars", docs.doc_id * 0), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -56,7 +62,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(session,
         docs = result
 
     assert lost == [{100, 106, 107}, {101}, {103}, set()] and docs.count() == len(texts)
-    assert all(texts[n] == text for n, text in [*CLEAN.items(), (104, PLANTED[104]), (108, PLANTED[108])])
+    assert all(
+        texts[n] == text for n, text in [*CLEAN.items(), (104, PLANTED[104]), (108, PLANTED[108])]
+    )
     assert texts[102] == prose(102, 70) and PASSAGE[:99] not in texts[105] and len(texts[105]) > 900
     assert docs.where("n_chars != length(text)").isEmpty()
     packed = corpus_pipeline.pack_sequences(session, docs, labelled_dir).orderBy("piece")
@@ -74,7 +82,9 @@ def test_the_pipeline_runs_on_an_empty_table(session, labelled_dir):
 
 @pytest.fixture(scope="module")
 def sample(sample_dir):
-    return sorted((row["doc_id"], row["text"] or "") for row in stored_records(sample_dir, "documents"))
+    return sorted(
+        (row["doc_id"], row["text"] or "") for row in stored_records(sample_dir, "documents")
+    )
 
 
 def sha256(data: bytes) -> str:
@@ -89,7 +99,10 @@ def test_the_removal_queries_report_what_brute_force_leaves(session, sample_dir,
     by_bytes = test_suffix_dedup.brute_force(sample, 400, keep_first=False)
     assert_same_rows(
         queries.repeated_byte_removal(session, sample_dir),
-        [(key, size, total(spans), len(spans), sha256(kept)) for key, kept, size, spans in by_bytes],
+        [
+            (key, size, total(spans), len(spans), sha256(kept))
+            for key, kept, size, spans in by_bytes
+        ],
     )
     by_words = test_substring_dedup.brute_force(sample, 50)
     assert_same_rows(
@@ -103,7 +116,9 @@ def test_the_token_queries_report_the_librarys_ids(session, sample_dir, sample,
         return b"".join(id_.to_bytes(4, "little") for id_ in ids)
 
     encoded, stored, start = [], [], 0
-    for (doc_id, text), ids in zip(sample, library_ids(byte_tokenizer, (text for _, text in sample))):
+    for (doc_id, text), ids in zip(
+        sample, library_ids(byte_tokenizer, (text for _, text in sample))
+    ):
         encoded.append((doc_id, len(ids), sha256(packed(ids)), sha256(text.encode())))
         stored.append((doc_id, start, len(ids) + 1, zlib.crc32(packed([*ids, 2]))))
         start += len(ids) + 1

@@ -58,12 +58,15 @@ def test_perplexities_equal_the_textbook_recursion(session, order, hot_grams):
     training = [*(prose(n, 60) for n in range(25)), prose(0, 60), *ODD_TEXTS[2:6]]
     model = KneserNey.fit(documents(session, enumerate([*training, None, ""])), order, hot_grams)
     plain = PlainModel(training, order)
-    assert sum(plain.probability(b"tion"[-order + 1 :] + bytes([b])) for b in range(256)) == pytest.approx(1)
+    assert sum(
+        plain.probability(b"tion"[-order + 1 :] + bytes([b])) for b in range(256)
+    ) == pytest.approx(1)
     texts = [training[0], prose("new", 80), prose("long", 50_000), *ODD_TEXTS]
     scored = model.perplexity(with_clashes(documents(session, enumerate(texts)), "perplexity"))
     assert "text" not in scored.columns and scored.first().rest == "rest"
     assert dict(rows(scored.select("doc_id", "perplexity"))) == {
-        n: pytest.approx(plain.perplexity(text), rel=1e-5) if text else None for n, text in enumerate(texts)
+        n: pytest.approx(plain.perplexity(text), rel=1e-5) if text else None
+        for n, text in enumerate(texts)
     }
 
 
@@ -75,7 +78,9 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_defined_fate(session
         return "".join(chance.choices(letters, k=600))
 
     russian = "абвгдежзиклмнопрстуфхцчшщ "
-    good = [(n, prose(n, 100), "en") for n in range(60)] + [(n, noise(russian), "ru") for n in range(60, 120)]
+    good = [(n, prose(n, 100), "en") for n in range(60)] + [
+        (n, noise(russian), "ru") for n in range(60, 120)
+    ]
     cases = [
         (200, prose(200, 100), "en", True),
         (201, noise(russian), "ru", True),
@@ -91,18 +96,24 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_defined_fate(session
         *[(210, prose(210, 100), "en", True)] * 2,
         (210, noise("#$%&*+@"), "en", False),
     ]
-    docs = session.createDataFrame([*good, *(case[:3] for case in cases)], "doc_id long, text string, lang string")
-    docs = with_clashes(docs.select("doc_id", "text", "lang"), "keep").select("doc_id", "text", *(f"`{c.replace('`', '``')}`" for c in with_clashes(docs).columns[3:]), "lang", "keep")
+    docs = session.createDataFrame(
+        [*good, *(case[:3] for case in cases)], "doc_id long, text string, lang string"
+    )
+    docs = with_clashes(docs, "keep")
     trusted = session.range(120).toDF("doc_id")
     kept = drop_low_quality(docs, trusted, quality.QualityRule(order=3, min_documents=5))
     assert_clashes_kept(kept)
-    assert_same_rows(kept.select("doc_id", "text", "lang"), [*good, *(case[:3] for case in cases if case[3])])
+    assert_same_rows(
+        kept.select("doc_id", "text", "lang"), [*good, *(case[:3] for case in cases if case[3])]
+    )
 
 
 def test_without_trusted_text_nothing_is_rejected_but_empty_texts(session):
     docs = documents(session, [(1, "anything"), (2, None)]).withColumn("lang", F.lit("en"))
     scores = score_quality(docs, docs.limit(0), quality.QualityRule(order=2))
-    assert_same_rows(scores.select("doc_id", F.round("perplexity"), "keep"), [(1, 256.0, True), (2, None, False)])
+    assert_same_rows(
+        scores.select("doc_id", F.round("perplexity"), "keep"), [(1, 256.0, True), (2, None, False)]
+    )
 
 
 def test_an_empty_table_gives_no_rows(session):
@@ -111,13 +122,17 @@ def test_an_empty_table_gives_no_rows(session):
 
 
 def test_only_documents_labelled_good_throughout_are_trusted(session):
-    labels = [(1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (1, 1, 0)]
+    labels = [
+        (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (1, 1, 0)
+    ]
     trusted = trusted_ids(session.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     assert_same_rows(trusted, [(1,), (2,)])
 
 
 def test_held_out_labels_agree_with_the_verdicts(session, sample_dir):
-    docs, labels = (queries.read_input(session, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_input(session, sample_dir, name) for name in ("documents", "labels")
+    )
     is_tested = F.col("doc_id") % 3 == 0
     scores = score_quality(docs, trusted_ids(labels.where(~is_tested)))
     tested = scores.join(labels.where(is_tested), "doc_id").groupBy("quality")

@@ -35,7 +35,9 @@ def brute_force(docs: list[tuple], window: int) -> list[tuple]:
         late = [at for at, each in enumerate(windows(words)) if first[each] < id_order(doc_id)]
         gone = {at + step for at in late for step in range(window)}
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
-        starts, ends = sorted(gone - {at + 1 for at in gone}), sorted({at + 1 for at in gone} - gone)
+        starts, ends = sorted(
+            gone - {at + 1 for at in gone}
+        ), sorted({at + 1 for at in gone} - gone)
         spans = [{"start": start, "end": end} for start, end in zip(starts, ends)]
         expected.append((doc_id, None if text is None else kept, len(words), spans))
     return expected
@@ -45,11 +47,15 @@ def brute_force(docs: list[tuple], window: int) -> list[tuple]:
 def test_only_later_documents_lose_a_window(session, monkeypatch, window):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 50_000)
     passage, long = prose("passage", 70), prose("long", 30_000)
-    texts = [f"{prose(n, n)}\n{passage.replace(' ', ' \t', n)} {prose(-n, 9)}" for n in range(1, 30)]
+    texts = [
+        f"{prose(n, n)}\n{passage.replace(' ', ' \t', n)} {prose(-n, 9)}" for n in range(1, 30)
+    ]
     texts += [prose(f"own {n}", 60) for n in range(50)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, long, long[70_000:], passage.upper(), "so " * 200, "so " * 49]
     ids = random.Random(1).sample(range(-(2**62), 2**62, 2**40), len(texts))
-    docs = [*zip(ids, texts), (None, passage), *[(7, prose("twice", 60))] * 2, (7, prose("twice", 55))]
+    docs = [
+        *zip(ids, texts), (None, passage), *[(7, prose("twice", 60))] * 2, (7, prose("twice", 55))
+    ]
     cleaned = remove_repeated_windows(documents(session, docs), window)
     assert_same_rows(cleaned, brute_force(docs, window))
 
@@ -75,7 +81,11 @@ def test_rolling_hashes_equal_the_polynomial(values):
 
 
 def test_spans_hash_alike_only_if_their_bytes_are():
-    pieces = [b"a", b"a\0", b"\0a", b"12345678", b"123456789", b"abcdefgh12345678", b"12345678abcdefgh"]
+    pieces = [
+        b"a", b"a\0", b"\0a", b"12345678", b"123456789", b"abcdefgh12345678", b"12345678abcdefgh"
+    ]
     offsets = arrays.offsets_of(np.array([len(piece) for piece in pieces * 2]))
-    hashes = arrays.hash_spans(np.frombuffer(b"".join(pieces * 2), np.uint8), offsets[:-1], offsets[1:])
+    hashes = arrays.hash_spans(
+        np.frombuffer(b"".join(pieces * 2), np.uint8), offsets[:-1], offsets[1:]
+    )
     assert hashes[:7].tolist() == hashes[7:].tolist() and len(set(hashes.tolist())) == 7

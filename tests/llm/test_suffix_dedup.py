@@ -17,7 +17,9 @@ from newslens.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import assert_clashes_kept, documents, id_order, prose, with_clashes
 from tests.support import assert_same_rows, rows
 
-FEW_SYMBOLS = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abab" * 9]), max_size=60).map(b"".join)
+FEW_SYMBOLS = st.lists(
+    st.sampled_from([b"\0", b"a", b"\xff", b"abab" * 9]), max_size=60
+).map(b"".join)
 
 
 @given(FEW_SYMBOLS | st.binary(max_size=80), st.none() | st.integers(1, 40))
@@ -45,7 +47,9 @@ def brute_force(docs: list[tuple], length: int, keep_first: bool) -> list[tuple]
     for (doc_id, original), text, mask in zip(docs, texts, gone):
         runs = [list(run) for is_gone, run in groupby(range(len(text)), mask.item) if is_gone]
         kept = None if original is None else np.frombuffer(text, np.uint8)[~mask].tobytes()
-        expected.append((doc_id, kept, len(text), [{"start": r[0], "end": r[-1] + 1} for r in runs]))
+        expected.append(
+            (doc_id, kept, len(text), [{"start": r[0], "end": r[-1] + 1} for r in runs])
+        )
     return expected
 
 
@@ -59,16 +63,26 @@ def corpus(length: int) -> list[tuple]:
         at = chance.randrange(len(text))
         texts += [text, f"{text[:at]}#{text[at:]}"]
     texts += [long, f"{long[9_000:30_000]} {long[200:2_000]}", "ab" * 3_000, "q" * length]
-    texts += ["w" * (length + 1), f"<{exact}>", f"[{exact}]", f"({exact[1:]})", exact[:9], exact[9:]]
+    texts += [
+        "w" * (length + 1), f"<{exact}>", f"[{exact}]", f"({exact[1:]})", exact[:9], exact[9:]
+    ]
     ids = chance.sample(range(-500, 500), len(texts))
     return [*zip(ids, texts), (None, passage), (900, None), (901, ""), *[(902, prose(0, 80))] * 2]
 
 
 @pytest.mark.parametrize(
     ("length", "keep_first", "shard_bytes"),
-    [(400, False, 2**18), (400, True, 1_500), (100, False, 700), (100, True, 2**18), (12, False, 9_000)],
+    [
+        (400, False, 2**18),
+        (400, True, 1_500),
+        (100, False, 700),
+        (100, True, 2**18),
+        (12, False, 9_000),
+    ],
 )
-def test_repeats_are_found_within_and_across_shards(session, monkeypatch, length, keep_first, shard_bytes):
+def test_repeats_are_found_within_and_across_shards(
+    session, monkeypatch, length, keep_first, shard_bytes
+):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(suffix_dedup, "RUN_BYTES", shard_bytes // 4)
     docs = corpus(length)

@@ -50,9 +50,13 @@ def split_ids(ids: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
 @pytest.fixture(scope="module", params=["numpy", "byte_tokenizer", "word_tokenizer"])
 def encoder_and_library(request, byte_tokenizer):
     is_own = request.param == "numpy"
-    definition = Path(byte_tokenizer if is_own else request.getfixturevalue(request.param)).read_text()
+    definition = Path(
+        byte_tokenizer if is_own else request.getfixturevalue(request.param)
+    ).read_text()
     assert tokenization.splits_at_words(json.loads(definition))
-    cache = bpe.BytePairCodec(definition).words if is_own else tokenization._library_cache(definition)
+    cache = bpe.BytePairCodec(
+        definition
+    ).words if is_own else tokenization._library_cache(definition)
     return cache, Tokenizer.from_str(definition)
 
 
@@ -69,8 +73,10 @@ def test_a_full_cache_and_an_unknown_tokenizer_change_no_ids(byte_tokenizer, tmp
     config = json.loads(Path(byte_tokenizer).read_text())
     for prefix_space in False, True:
         config["pre_tokenizer"]["add_prefix_space"] = prefix_space
-        Path(tmp_path, "tokenizer.json").write_text(json.dumps(config))
-        cache, expected = tokenization._library_cache(json.dumps(config)), library_ids(str(tmp_path / "tokenizer.json"), ODD_TEXTS)
+        file = tmp_path / "tokenizer.json"
+        file.write_text(json.dumps(config))
+        cache = tokenization._library_cache(file.read_text())
+        expected = library_ids(str(file), ODD_TEXTS)
         for _ in range(2):
             assert split_ids(*cache.encode(pa.array(ODD_TEXTS))) == expected
 
@@ -79,14 +85,19 @@ def test_bpe_gives_the_librarys_ids_and_the_text_back(session, byte_tokenizer):
     encoded = bpe.encode(with_clashes(documents(session, DOCS), "ids"), byte_tokenizer)
     decoded = bpe.decode(encoded, byte_tokenizer)
     assert_clashes_kept(decoded)
-    found = [(*row[:2], id_list(row[2]), row[3]) for row in rows(decoded.select("doc_id", "text", "ids", "decoded"))]
+    found = [
+        (*row[:2], id_list(row[2]), row[3])
+        for row in rows(decoded.select("doc_id", "text", "ids", "decoded"))
+    ]
     ids = library_ids(byte_tokenizer, (text for _, text in DOCS))
     assert_same_rows(found, [(*doc, own, doc[1] or "") for doc, own in zip(DOCS, ids)])
 
 
 def test_ids_that_cut_a_character_or_are_unknown_decode_as_in_the_library(session, byte_tokenizer):
     lists = [library_ids(byte_tokenizer, ["a 🙂"])[0][:-1], [64, 999_999, 50_256], []]
-    encoded = session.createDataFrame([(np.array(ids, "<u4").tobytes(),) for ids in lists] + [(None,)], "ids binary")
+    encoded = session.createDataFrame(
+        [(np.array(ids, "<u4").tobytes(),) for ids in lists] + [(None,)], "ids binary"
+    )
     library = Tokenizer.from_file(byte_tokenizer)
     expected = [(library.decode(ids, skip_special_tokens=False),) for ids in [*lists, []]]
     assert rows(bpe.decode(encoded, byte_tokenizer).select("decoded")) == expected
@@ -105,13 +116,18 @@ def test_planes_give_their_ids_back(ids, bit_planes):
 
 
 @pytest.mark.parametrize(("chunk_ids", "bit_planes"), [(2**16, False), (333, True)])
-def test_token_files_hold_every_document_in_order(session, tmp_path, byte_tokenizer, chunk_ids, bit_planes):
+def test_token_files_hold_every_document_in_order(
+    session, tmp_path, byte_tokenizer, chunk_ids, bit_planes
+):
     path, docs = str(tmp_path / "tokens"), sorted(DOCS, key=lambda doc: id_order(doc[0]))
     source = with_clashes(documents(session, DOCS), "part", "ids")
     token_files.write_token_files(source, path, byte_tokenizer, 2, chunk_ids, bit_planes)
     ids = [[*own, 2] for own in library_ids(byte_tokenizer, (text for _, text in docs))]
     starts, stream = [0, *accumulate(map(len, ids))], [id_ for own in ids for id_ in own]
-    stored = [(doc_id, start, id_list(own)) for doc_id, start, own in rows(token_files.read_token_files(session, path))]
+    stored = [
+        (doc_id, start, id_list(own))
+        for doc_id, start, own in rows(token_files.read_token_files(session, path))
+    ]
     assert_same_rows(stored, [(doc[0], start, own) for doc, start, own in zip(docs, starts, ids)])
 
     index = token_files.read_chunk_index(session, path).orderBy("start").collect()
@@ -153,7 +169,9 @@ def test_packed_sequences_hold_every_piece_without_gaps(session, word_tokenizer,
 
 
 def test_pieces_that_fit_nowhere_get_nulls_and_other_columns_stay(session):
-    lengths = session.createDataFrame([(1, 5), (2, None), (3, 9_999), (4, -1)], "doc_id long, length long")
+    lengths = session.createDataFrame(
+        [(1, 5), (2, None), (3, 9_999), (4, -1)], "doc_id long, length long"
+    )
     packed = packing.pack_pieces(with_clashes(lengths, "offset").withColumn("piece", F.lit(0)))
     assert_clashes_kept(packed)
     assert_same_rows(packed.select("doc_id", "offset"), [(1, 0), (2, None), (3, None), (4, None)])
