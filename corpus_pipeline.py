@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
-last return the columns of `docs`. `sf_dir` is the data folder, which holds `documents` and `labels`.
+last return the columns of `docs`. The data folder `sf_dir` holds `documents` and `labels`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
-    """`docs` with the texts that `rewrite` leaves, and `n_chars`, if there is one, brought up to date.
+    """`docs` with the texts that `rewrite` leaves, and any `n_chars` brought up to date.
 
     Null and blank texts go, whether they came that way or were left so.
     """
