@@ -224,7 +224,9 @@ def build_parser() -> argparse.ArgumentParser:
         if "responses" in required:
             command.add_argument("--format", choices=["json", "parquet"], default="json")
         if streams:
-            command.add_argument("--max-batch", type=int, help="files, or Kafka messages, per batch")
+            command.add_argument(
+                "--max-batch", type=int, help="files, or Kafka messages, per batch"
+            )
             command.add_argument("--every", default="10 seconds", help="time between batches")
             command.add_argument("--once", action="store_true", help="stop when caught up")
         return command

@@ -56,7 +56,9 @@ def json_object(text: ColumnOrName, shape: StructType | MapType) -> Column:
         quoted = F.regexp_replace(source["text"], _UP_TO_NUMBER, marked)
         body = F.when(source["delicate"], quoted).otherwise(source["text"])
         seal = F.concat(F.lit(f'{{"{_SEAL}":"'), stamp, F.lit('"}'))
-        wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+        wrapped = F.concat(
+            F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}")
+        )
         mark = F.concat(F.lit('"?#'), stamp, F.lit(r'#([-+.\deE]+)"?'))
 
         def only_value(parsed: Column) -> Column:

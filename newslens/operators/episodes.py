@@ -37,7 +37,9 @@ def explain_episodes(
     episodes = materialize(spike_episodes(articles))
     first, last = F.col("first"), F.col("last")
     during = episodes.select("first", F.explode(F.sequence(first, last)).alias("n"))
-    before = episodes.select("first", F.explode(F.sequence(first - WEEK_HOURS, first - 1)).alias("n"))
+    before = episodes.select(
+        "first", F.explode(F.sequence(first - WEEK_HOURS, first - 1)).alias("n")
+    )
     rows = spread(articles).withColumn("n", period_number("event_time", HOUR))
     term = F.explode(distinct_words("title")).alias("term")
 

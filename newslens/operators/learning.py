@@ -112,7 +112,9 @@ class SentimentClassifier:
     def __init__(self, training: DataFrame, features: int = FEATURES) -> None:
         label = F.array_position(F.lit(list(LABELS)), F.col("sentiment")) - 1.0
         distinct = training.select("title", "sentiment").distinct()
-        termed = distinct.select(_title_features(F.col("title")).alias("terms"), label.alias("label"))
+        termed = distinct.select(
+            _title_features(F.col("title")).alias("terms"), label.alias("label")
+        )
         examples = materialize(_hashed(termed, features).drop("terms"))
         self._features, self._model = features, None
         if count := examples.count():

@@ -41,7 +41,9 @@ def tag_themes(articles: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Add `themes`: each theme that has a term whose words stand consecutively in the title."""
 
     def matched(title: Column) -> Column:
-        starting = F.transform(F.array_distinct(title), lambda word: watchlist.lookup(word)["terms"])
+        starting = F.transform(
+            F.array_distinct(title), lambda word: watchlist.lookup(word)["terms"]
+        )
         candidates = F.flatten(F.array_compact(starting))
         found = bind(
             spaced(title),

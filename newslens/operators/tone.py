@@ -82,7 +82,9 @@ def opinion_drivers(articles: DataFrame, lexicon: Lexicon, k: int = TOP_PER_SIDE
     """Each day's `k` most used positive and negative opinion words, ignoring negation."""
     described = F.transform(
         F.array_distinct(tokens("title")),
-        lambda token: F.struct(token.alias("token"), lexicon.lookup(token)["valence"].alias("valence")),
+        lambda token: F.struct(
+            token.alias("token"), lexicon.lookup(token)["valence"].alias("valence")
+        ),
     )
     scored = spread(articles.where(is_scored())).select(event_day(), "title", "sentiment_score")
     found = scored.withColumn("opinions", F.filter(described, lambda use: use["valence"] != 0))

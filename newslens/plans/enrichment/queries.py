@@ -136,5 +136,7 @@ def topic_to_database_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
     work, replay = scratch_path(spark, "database"), inputs.message_replay(spark, data_dir)
     table, models = trial_database(spark, work), inputs.models(spark, data_dir)
     table.append(spread(inputs.articles(spark, data_dir)))
-    play(lambda: start_enriched_writer(replay.stream(), models, table, f"{work}/checkpoint"), replay)
+    play(
+        lambda: start_enriched_writer(replay.stream(), models, table, f"{work}/checkpoint"), replay
+    )
     return jobs.refresh_dashboard(table.read(spark), f"{work}/panels")

@@ -39,7 +39,7 @@ def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redeliver_missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish, in repeated runs, the fetched articles that the topic lacks; read back their offsets."""
+    """Publish, in repeated runs, the fetched articles that the topic lacks, with their offsets."""
     work, responses = scratch_path(spark, "redelivery"), inputs.responses(spark, data_dir)
     topic, report = FolderTopic(f"{work}/topic"), f"{work}/report"
     write_table(inputs.messages(spark, data_dir), topic.path)

@@ -69,7 +69,9 @@ def start_delivery_join(
     def settled(batch: DataFrame) -> DataFrame:
         # All copies of an entry expire in one batch. It is a miss only if each of them is.
         rows = batch.groupBy(*batch.columns).count()
-        return rows.where(F.col("delay_seconds").isNotNull() | (F.col("count") >= lanes)).drop("count")
+        return rows.where(
+            F.col("delay_seconds").isNotNull() | (F.col("count") >= lanes)
+        ).drop("count")
 
     write = AppendWriter(table, prepare=settled)
     return start_query(matches, write, checkpoint, trigger, settings=LARGE_STATE)

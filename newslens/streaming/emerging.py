@@ -76,7 +76,7 @@ def start_emerging_terms(
 
 
 def _uses(messages: DataFrame) -> DataFrame:
-    """(term, source, used_at) for each word of each title from a named source, and for the start."""
+    """(term, source, used_at) for the words of titles from named sources, and for the start."""
     events = parse_events(messages, ("title", "source"))
     terms = F.coalesce(F.when(is_known("source"), distinct_words("title")), F.array())
     return events.select(

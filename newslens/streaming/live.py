@@ -90,7 +90,9 @@ HOURLY_VOLUME = LiveCount("hourly", hourly_volume, _HOURLY, ("window_start",), (
 
 def write_console(title: str, counts: DataFrame) -> None:
     """Print every row of `counts`, in order, fetching one partition at a time."""
-    texts = counts.select(F.concat_ws("\t", *(F.col(name).cast("string") for name in counts.columns)))
+    texts = counts.select(
+        F.concat_ws("\t", *(F.col(name).cast("string") for name in counts.columns))
+    )
     with _console:
         print(title, "\t".join(counts.columns), sep="\n")
         for (line,) in texts.toLocalIterator():

@@ -117,7 +117,9 @@ def start_article_upsert(
     partition where it was inserted, its `home`: one of the `buckets` of its first message's day.
     A batch therefore reads and rewrites only the homes of its own articles.
     """
-    events = parse_events(messages, ("article_id", *_ARTICLE_FIELDS)).where(is_present("article_id"))
+    events = parse_events(
+        messages, ("article_id", *_ARTICLE_FIELDS)
+    ).where(is_present("article_id"))
     home = period_number("event_time", DAY) * buckets + F.pmod(F.hash("article_id"), buckets)
     articles = events.groupBy("article_id").agg(
         F.max_by(F.struct(*_ARTICLE_FIELDS), F.struct("event_time", "msg_offset")).alias("newest"),

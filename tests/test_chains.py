@@ -22,7 +22,9 @@ def test_redelivery_publishes_each_missing_url_once_in_feed_order(spark, request
     on_topic = {message["url"] for message in parsed}
     fields = "url", "title", "source", "source_country", "published_at"
     missing = [tuple(map(event.get, fields)) for event in fetched if event["url"] not in on_topic]
-    delivered = sorted(rows(QUERIES["redeliver_missing_articles"](spark, data_dir)), key=lambda row: row[5:7])
+    delivered = sorted(
+        rows(QUERIES["redeliver_missing_articles"](spark, data_dir)), key=lambda row: row[5:7]
+    )
     assert missing
     assert_same_rows([row[:5] for row in delivered], missing)
     offsets = [max(message["msg_offset"] for message in parsed), *(row[7] for row in delivered)]
@@ -36,5 +38,7 @@ def test_the_database_dashboard_shows_the_history_and_every_message(spark, awkwa
     totals = Counter()
     for panel, *_, count in rows(panels):
         totals[panel] += count
-    stored = sum(len(stored_records(awkward_dir, t)) for t in ("articles_enriched", "topic_messages"))
+    stored = sum(
+        len(stored_records(awkward_dir, t)) for t in ("articles_enriched", "topic_messages")
+    )
     assert totals["volume_per_minute"] == totals["sentiment_by_source"] == stored

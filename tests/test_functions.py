@@ -87,19 +87,26 @@ def test_a_text_cannot_close_or_reopen_what_it_is_parsed_in(spark):
     for shape in strings("a"), MapType(STRING, STRING):
         assert not any(evaluate(spark, payload.json_object("value", shape).isNotNull(), documents))
     body = '{"articles":[{"a":"u"}]}],"closed":true} <html>'
-    assert evaluate(spark, payload.json_objects_under(F.col("value"), "articles", strings("a")), [body]) == [None]
+    listed = payload.json_objects_under(F.col("value"), "articles", strings("a"))
+    assert evaluate(spark, listed, [body]) == [None]
 
 
 def test_numbers_keep_their_text(spark):
     numbers = ["1.50", "12345678.5", "1e999", "-0", "-0.0", "1E+2", "12345678901234567890.5", "7"]
     documents = [f'{{"b": "x: 1.0 \\" 2.0", "c": 3, "a": {number} }}' for number in numbers]
     expected = [json.loads(document, parse_float=str, parse_int=str) for document in documents]
-    assert evaluate(spark, payload.json_object("value", strings("b", "c", "a")), documents) == expected
+    assert evaluate(
+        spark, payload.json_object("value", strings("b", "c", "a")), documents
+    ) == expected
     assert [dict(m) for m in evaluate(spark, payload.json_members("value"), documents)] == expected
-    nested = evaluate(spark, payload.json_object("value", strings("a"))["a"], ['{"a":[1.50,"2.50"]}'])
+    nested = evaluate(
+        spark, payload.json_object("value", strings("a"))["a"], ['{"a":[1.50,"2.50"]}']
+    )
     assert nested == ['[1.50,"2.50"]']
     bodies = ['{"articles":[{"a":1.50}]}', '{"articles":[2.0,{"a":1.50}]}']
-    listed = evaluate(spark, payload.json_objects_under(F.col("value"), "articles", strings("a")), bodies)
+    listed = evaluate(
+        spark, payload.json_objects_under(F.col("value"), "articles", strings("a")), bodies
+    )
     assert listed == [[{"a": "1.50"}], [None, {"a": "1.50"}]]
 
 

@@ -126,7 +126,9 @@ def test_pagerank_is_within_its_tolerance_with_hubs_split(spark, edges, monkeypa
 
 
 def test_pagerank_fails_loudly_if_it_does_not_converge(spark):
-    chain = spark.createDataFrame([(n, n + 1, 1) for n in range(40)], "origin int, target int, weight int")
+    chain = spark.createDataFrame(
+        [(n, n + 1, 1) for n in range(40)], "origin int, target int, weight int"
+    )
     with pytest.raises(RuntimeError, match="after 1 passes"):
         pagerank(chain, tolerance=1e-12, max_passes=1)
 

@@ -372,7 +372,9 @@ def test_live_counts_are_printed_whole_and_never_vanish(spark, tmp_path, capsys)
 
 def day_of_messages(day: int) -> list[tuple]:
     return [
-        message(100 * day + n, 24 * day + 1, article_id=f"{day}-{n}", title=f"word{day}", source=f"s{n}")
+        message(
+            100 * day + n, 24 * day + 1, article_id=f"{day}-{n}", title=f"word{day}", source=f"s{n}"
+        )
         for n in range(20)
     ]
 
@@ -389,7 +391,9 @@ FOLLOW_THEIR_BATCH = {
 
 
 @pytest.mark.parametrize("name", FOLLOW_THEIR_BATCH)
-def test_a_small_batch_costs_the_same_with_ten_times_the_history(spark, tmp_path, monkeypatch, name):
+def test_a_small_batch_costs_the_same_with_ten_times_the_history(
+    spark, tmp_path, monkeypatch, name
+):
     start_job, schema, day_of, repeated_day = FOLLOW_THEIR_BATCH[name]
     read_files, parquet = [], DataFrameReader.parquet
 
@@ -419,7 +423,9 @@ def test_a_small_batch_costs_the_same_with_ten_times_the_history(spark, tmp_path
 def test_a_replay_has_all_its_batches_even_if_rows_share_one_time(spark):
     for order in "event_time", None:
         replay, sizes = Replay(frame(spark, [article()] * 5, ENRICHED_ARTICLE), order), []
-        writer = replay.stream().writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        writer = replay.stream().writeStream.foreachBatch(
+            lambda rows, _: sizes.append(rows.count())
+        )
         play(writer.start, replay)
         assert sorted(sizes) == [0, 0, 5]
 
