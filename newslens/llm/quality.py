@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.kneser_ney import ORDER, KneserNey
@@ -24,7 +24,8 @@ class QualityRule:
     the threshold of all languages together applies if it is higher.
 
     One odd name or number can double a short text's perplexity. Each text is therefore forgiven
-    `allowance` nats of its cost, both in finding the quantile and in meeting it.
+    `allowance` nats of its cost, both in finding the quantile and in meeting it. Where trusted
+    texts are short that would set the line too low for long ones, so the plain median is its floor.
     """
 
     order: int = ORDER
@@ -65,8 +66,15 @@ def score_quality(
 
     held_out = scores.where(is_held_out).join(ids, "doc_id", "left_semi")
     forgiven = rule.allowance / (F.col("n_bytes") + 1)
-    steps = F.ceil(F.greatest(F.log("perplexity") - forgiven, F.lit(0.0)) * _STEPS).alias("step")
-    histogram = materialize(held_out.where("perplexity is not null").groupBy("lang", steps).count())
+    cost = F.log("perplexity")
+
+    def measure(value: Column, quantile: float) -> Column:
+        step = F.ceil(F.greatest(value, F.lit(0.0)) * _STEPS)
+        return F.struct(F.lit(float(quantile)).alias("quantile"), step.alias("step"))
+
+    measures = F.inline(F.array(measure(cost - forgiven, rule.quantile), measure(cost, 0.5)))
+    measured = held_out.where("perplexity is not null").select("lang", measures)
+    histogram = materialize(measured.groupBy("lang", "quantile", "step").count())
     pooled = _thresholds(histogram.withColumn("lang", F.lit("")), rule).first()
     pooled = F.lit(pooled and pooled.threshold).cast("double")
     own = materialize(_thresholds(histogram, rule).withColumnRenamed("lang", "of"))
@@ -101,15 +109,17 @@ def drop_low_quality(
 
 def _thresholds(histogram: DataFrame, rule: QualityRule) -> DataFrame:
     """(lang, documents, threshold). A language has a few thousand steps at most."""
-    steps = histogram.groupBy("lang", "step").agg(F.sum("count").alias("count"))
-    language = Window.partitionBy("lang")
+    steps = histogram.groupBy("lang", "quantile", "step").agg(F.sum("count").alias("count"))
+    measure = Window.partitionBy("lang", "quantile")
     ranked = steps.withColumns(
         {
-            "documents": F.sum("count").over(language),
-            "so_far": F.sum("count").over(language.orderBy("step")),
+            "documents": F.sum("count").over(measure),
+            "so_far": F.sum("count").over(measure.orderBy("step")),
         }
     )
-    reached = ranked.where(F.col("so_far") >= rule.quantile * F.col("documents"))
-    return reached.groupBy("lang", "documents").agg(
-        (F.exp(F.min("step") / _STEPS) * rule.margin).alias("threshold")
+    reached = ranked.where(F.col("so_far") >= F.col("quantile") * F.col("documents"))
+    found = reached.groupBy("lang", "quantile", "documents").agg(F.min("step").alias("step"))
+    return found.groupBy("lang").agg(
+        F.min("documents").alias("documents"),
+        (F.exp(F.max("step") / _STEPS) * rule.margin).alias("threshold"),
     )

@@ -67,7 +67,7 @@ def test_common_blocks_go_from_the_later_document(session):
 
 
 def test_lines_too_frequent_to_pair_documents_still_stay_only_in_the_first(session):
-    docs = [(n, text(n, 1_000, "", "Share", -n - 1, "Share")) for n in range(90)]
+    docs = [(n, text(n, 1_000, "", "Share", 500 + n, "Share")) for n in range(90)]
     docs += [(n, text(2_000, 2_001)) for n in range(100, 150)]
     cleaned = remove_aligned_lines(
         with_clashes(documents(session, docs), "n_lines"), rare_holders=8

@@ -21,14 +21,14 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, rows, stored_records
 
 PASSAGE = prose("passage", 55)
-CLEAN = {n: f"{prose(n, 70)}\n{prose(-n - 1, 70)}" for n in range(60)}
+CLEAN = {n: f"{prose(n, 70)}\n{prose(1_000 + n, 70)}" for n in range(60)}
 PLANTED = {
     100: prose(100, 140).upper().replace(" ", "!!! "),
     101: CLEAN[1],
     102: f"{CLEAN[2].splitlines()[1]}\n{prose(102, 70)}",
     103: CLEAN[3].replace("\n", " ") + " Anon.",
-    104: f"{prose(104, 90)} {PASSAGE} {prose(-104, 90)}",
-    105: f"{prose(105, 90)} {PASSAGE} {prose(-105, 90)}",
+    104: f"{prose(104, 90)} {PASSAGE} {prose(204, 90)}",
+    105: f"{prose(105, 90)} {PASSAGE} {prose(205, 90)}",
     106: None,
     107: "",
     108: prose(108, 20_000),
