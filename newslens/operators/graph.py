@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from newslens.operators.skew import join_skewed
 from newslens.sources.scratch import materialize, release
 
+EDGES_PER_TASK = 500_000
 DAMPING = 0.85
 MAX_PASSES = 30
 # A node with more outgoing edges than this has them dealt over several tasks.
@@ -25,16 +26,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every join here is between stored tables, so adaptive execution splits the tasks of hubs.
     """
     edges = materialize(edges.select("a", "b"))
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_parents(edges, seed=len(merges))))
-        edges, collapsed = materialize(_collapse(edges, merges[-1])), edges
+    cores, size = edges.sparkSession.sparkContext.defaultParallelism, edges.count()
+
+    def stored(frame: DataFrame, rows: int) -> DataFrame:
+        # The graph shrinks fast, and thousands of tasks would soon each write an empty file.
+        return materialize(frame.coalesce(max(cores, rows // EDGES_PER_TASK)))
+
+    merges, first_size = [], size
+    while size or not merges:
+        merges.append(stored(_choose_parents(edges, seed=len(merges)), size))
+        edges, collapsed = stored(_collapse(edges, merges[-1]), size), edges
         release(collapsed)
+        size = edges.count()
     components = merges[-1].toDF("node", "component")
     for parents in reversed(merges[:-1]):
         labelled = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
         components = labelled.select("node", F.coalesce("component", "parent").alias("component"))
-    components = materialize(components)
+    components = stored(components, first_size)
     release(edges, *merges)
     return components
 
@@ -57,7 +65,10 @@ def _collapse(edges: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3, max_passes: int = MAX_PASSES
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 1e-3,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """(node, rank) for weighted `edges` (origin, target, weight), each within `tolerance` of true.
 
