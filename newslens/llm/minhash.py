@@ -6,27 +6,30 @@ hashing", WWW 2010), and confirmed exactly unless the estimate rules it out.
 
 Buckets are never expanded into all their pairs. Each member is first compared with the bucket's
 first, which joins a group of copies of any size in linear work. Only where a bucket then still
-spans several classes are members compared across classes, in tiles.
+spans several classes are members compared across classes. That happens inside tasks, in tiles of
+bounded size, which pass on one link per pair of classes and never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm import arrays
-from newslens.llm.rows import Columns, map_batches, narrow, text_rows, widen
+from newslens.llm.rows import Columns, map_batches, map_groups, narrow, text_rows, widen
 from newslens.operators.graph import connected_components
-from newslens.operators.skew import join_in_tiles
 from newslens.sources.scratch import materialize, release
 
+# A tile compares about this many documents with as many others.
+TILE_DOCUMENTS = 256
 _BATCH_BYTES = 2**20
 _SHINGLES_AT_ONCE = 2**15
 _SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
@@ -115,7 +118,7 @@ class MinHash:
 
         return self._corrected(1 - sum(map(differing, range(words))) / self.minima)
 
-    @property
+    @cached_property
     def least_estimate(self) -> float:
         """The estimate that a pair right on the threshold misses with at most the chance `risk`."""
         agrees = 1 - (1 - self.percent / 100) * (1 - 2.0**-self.bits)
@@ -128,17 +131,51 @@ class MinHash:
         return (agreement - 2.0**-self.bits) / (1 - 2.0**-self.bits)
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for pairs in arrays.bounded(arrays.bounded([batch], "text_a", _BATCH_BYTES), "text_b", _BATCH_BYTES):
-                texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).dictionary_encode()
-                sets = self.shingle_sets(texts.dictionary)
-                sides = texts.indices.to_numpy().reshape(2, -1).T
-                linked = pairs.filter([self._is_link(sets[a], sets[b]) for a, b in sides])
-                yield {"a": linked["a"], "b": linked["b"]}
-
-    def _is_link(self, a: np.ndarray, b: np.ndarray) -> bool:
-        shared = len(arrays.look_up(a, b)[1])
-        return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
+        for pairs in arrays.bounded(
+            arrays.bounded(batches, "text_a", _BATCH_BYTES), "text_b", _BATCH_BYTES
+        ):
+            texts = pa.concat_arrays([pairs["text_a"], pairs["text_b"]]).dictionary_encode()
+            sets = self.shingle_sets(texts.dictionary)
+            sides = texts.indices.to_numpy().reshape(2, -1)
+            shared = np.array([len(arrays.look_up(sets[a], sets[b])[1]) for a, b in sides.T])
+            sizes = np.array([len(each) for each in sets])[sides]
+            linked = pairs.filter(self._is_link(shared, *sizes))
+            yield {"a": linked["a"], "b": linked["b"]}
+
+    def link_classes(self, tile: pa.Table) -> Columns:
+        """(a, b) for the classes that a link from a seeking row to another row of `tile` joins."""
+        classes, seeks = tile["component"].to_numpy(), tile["seeks"].to_numpy()
+        planes = pc.list_flatten(tile["signature"]).to_numpy().view(np.uint64)
+        planes = planes.reshape(len(classes), self.bits, -1)
+        seekers, others = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+        differing = np.bitwise_or.reduce(planes[seekers, None] ^ planes[others], axis=2)
+        agreement = 1 - np.bitwise_count(differing).sum(axis=2) / self.minima
+        likely = self._corrected(agreement) >= self.least_estimate
+        likely &= classes[seekers, None] != classes[others]
+        if not likely.any():
+            return {}
+        asking, asked = likely.any(axis=1), likely.any(axis=0)
+        likely, rows = likely[asking][:, asked], np.append(seekers[asking], others[asked])
+        sets, classes = self.shingle_sets(tile["text"].take(rows)), classes[rows]
+        sizes = np.array([len(each) for each in sets])
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        offsets, is_held, links = arrays.offsets_of(sizes), np.zeros(len(distinct), bool), set()
+        for row, wanted in enumerate(likely):
+            own, partners = numbers[
+                offsets[row] : offsets[row + 1]
+            ], len(likely) + np.flatnonzero(wanted)
+            is_held[own] = True
+            held = arrays.offsets_of(
+                is_held[numbers[arrays.ranges(offsets[partners], sizes[partners])]]
+            )
+            shared = np.diff(held[arrays.offsets_of(sizes[partners])])
+            is_held[own] = False
+            linked = partners[self._is_link(shared, sizes[row], sizes[partners])]
+            links |= {(classes[row], other) for other in np.unique(classes[linked])}
+        return dict(zip("ab", np.array(sorted(links)).T))
+
+    def _is_link(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        return (shared > 0) & (100 * shared >= self.percent * (size_a + size_b - shared))
 
 
 def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> DataFrame:
@@ -166,18 +203,17 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
     texts = materialize(rows.join(members, "doc_id", "left_semi"), compression="zstd")
     signatures = sets.select("doc_id", "n_shingles", "signature")
 
-    spokes = members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    spokes = members.where("doc_id != hub").select(
+        F.col("hub").alias("a"), F.col("doc_id").alias("b")
+    )
     spokes = spokes.distinct().join(_side(signatures, "a"), "a").join(_side(signatures, "b"), "b")
     links = _confirmed(spokes, texts, sketch).union(copies.where("a != b").select("a", "b"))
     classes = connected_components(links)
 
-    crossing = materialize(_confirmed(_crossing_pairs(members, classes, signatures), texts, sketch))
-    if not crossing.isEmpty():
-        classes, partial = connected_components(crossing.union(classes)), classes
-        release(partial)
-    smallest = materialize(classes.groupBy("component").agg(F.min("node").alias("component_id")))
-    release(sets, members, texts, crossing)
-    labels = classes.join(smallest, "component").select(F.col("node").alias("doc_id"), "component_id")
+    tiles = _tiles(members, classes, signatures, texts)
+    merged = connected_components(map_groups(tiles, "tile", sketch.link_classes, "a long, b long"))
+    release(sets, members, texts)
+    labels = _smallest_ids(classes, merged)
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(labels, "doc_id", "left").select(
         "doc_id",
@@ -204,31 +240,64 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 
 def _side(frame: DataFrame, side: str) -> DataFrame:
-    """`frame` with `doc_id` called `side`, and its other columns but `band` marked as that side's."""
-    names = {name: f"{name}_{side}" for name in frame.columns if name != "band"}
+    """`frame` with `doc_id` called `side`, and its other columns marked as that side's."""
+    names = {name: f"{name}_{side}" for name in frame.columns}
     return frame.withColumnsRenamed(names | {"doc_id": side})
 
 
-def _crossing_pairs(members: DataFrame, classes: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs in a bucket that are of different classes, and that leave out the hub.
+def _tiles(
+    members: DataFrame, classes: DataFrame, signatures: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """The members of the buckets that still span several classes, copied into tiles.
 
-    A bucket's largest class is compared only with the others, so its size counts just once.
+    Buckets with the same largest class form a family, so that documents which share many buckets
+    meet once. Only members outside that class seek, so its size counts just once. Hubs are done.
     """
     spokes = members.where("size > 2 and doc_id != hub").select("band", "doc_id")
     labelled = spokes.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = labelled.groupBy("band", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = sizes.groupBy("band").agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    largest = F.max(F.struct("count", "component"))["component"].alias("family")
+    buckets = labelled.groupBy("band", "component").count().groupBy("band")
+    mixed = materialize(buckets.agg(largest, F.count("*").alias("classes")).where("classes > 1"))
     unsettled = materialize(
-        labelled.join(materialize(mixed), "band")
-        .withColumn("is_major", F.col("component") == F.col("largest"))
-        .select("band", "doc_id", "component", "is_major")
-        .join(signatures, "doc_id")
+        labelled.join(mixed, "band").select("family", "doc_id", "component").distinct()
+    )
+    release(mixed)
+
+    is_outside = F.col("component") != F.col("family")
+    grids = unsettled.groupBy("family").agg(
+        F.ceil(F.count_if(is_outside) / TILE_DOCUMENTS).alias("down"),
+        F.ceil(F.count("*") / TILE_DOCUMENTS).alias("across"),
+    )
+
+    def copies(seeks: bool, own: str, other: str) -> Column:
+        place = F.pmod(F.xxhash64("doc_id"), F.col(own))
+
+        def tile(step: Column) -> Column:
+            key = F.xxhash64("family", *((place, step) if seeks else (step, place)))
+            return F.struct(key.alias("tile"), F.lit(seeks).alias("seeks"))
+
+        return F.transform(F.sequence(F.lit(0), F.col(other) - 1), tile)
+
+    found, seeking = copies(False, "across", "down"), copies(True, "down", "across")
+    placed = F.inline(F.when(is_outside, F.concat(found, seeking)).otherwise(found))
+    described = unsettled.join(
+        materialize(grids), "family"
+    ).join(signatures, "doc_id").join(texts, "doc_id")
+    return described.select("component", "signature", "text", placed)
+
+
+def _smallest_ids(classes: DataFrame, merged: DataFrame) -> DataFrame:
+    """(doc_id, component_id), given the documents' `classes` and the classes' `merged` classes."""
+    moves = merged.toDF("component", "whole")
+    # A document without a class stands for a class of its own.
+    members = classes.union(merged.join(classes, "node", "left_anti").select("node", "node"))
+    whole = F.coalesce("whole", "component").alias("whole")
+    placed = materialize(members.join(moves, "component", "left").select("node", whole))
+    smallest = placed.groupBy("whole").agg(F.min("node").alias("component_id"))
+    return placed.join(materialize(smallest), "whole").select(
+        F.col("node").alias("doc_id"), "component_id"
     )
-    release(labelled)
-    pairs = join_in_tiles(_side(unsettled.where("not is_major"), "a"), _side(unsettled, "b"), "band")
-    return pairs.where("is_major_b or component_a < component_b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, sketch: MinHash) -> DataFrame:

@@ -36,7 +36,9 @@ def brute_force(docs: list[tuple], width: int) -> list[tuple]:
         if None not in (a, b) and left and 100 * len(left & right) >= 80 * len(left | right):
             low, high = sorted([component[a], component[b]])
             component = {key: low if value == high else value for key, value in component.items()}
-    return [(doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets]
+    return [
+        (doc_id, len(own), component[doc_id], component[doc_id] == doc_id) for doc_id, own in sets
+    ]
 
 
 def numbered(first: int, end: int) -> str:
@@ -51,7 +53,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 
 
 @pytest.mark.parametrize("width", [4, 5])
-def test_classes_are_those_of_all_pairs(session, large_data_paths, width):
+def test_classes_are_those_of_all_pairs(session, monkeypatch, width):
+    monkeypatch.setattr(minhash, "TILE_DOCUMENTS", 7 if width == 4 else 256)
     chance, base, long = random.Random(width), prose("base", 150), prose("long", 40_000)
     # A family of copies, some edited too much to belong, and those in turn copied.
     texts = [edited(base, n % 8, chance) for n in range(60)]
@@ -93,11 +96,15 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(session, monkeypatch
 @pytest.mark.parametrize("bits", [1, 4])
 def test_the_estimate_is_corrected_for_chance_agreement(session, bits):
     sketch = MinHash(shingle_words=1, minima=2_048, bits=bits)
-    docs = documents(session, [(shift, numbered(shift, shift + 300)) for shift in (0, 30, 100, 300)])
+    docs = documents(
+        session, [(shift, numbered(shift, shift + 300)) for shift in (0, 30, 100, 300)]
+    )
     signed = map_batches(docs, sketch.sketches, minhash._SKETCHES)
     first = signed.where("doc_id = 0").select("signature").scalar()
     signed = signed.withColumn("first", first)
-    for shift, estimate in rows(signed.select("doc_id", sketch.estimate(F.col("signature"), F.col("first")))):
+    for shift, estimate in rows(
+        signed.select("doc_id", sketch.estimate(F.col("signature"), F.col("first")))
+    ):
         assert estimate == pytest.approx((300 - shift) / (300 + shift), abs=0.07)
 
 
