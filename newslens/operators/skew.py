@@ -4,6 +4,7 @@ Aggregates need no such care, because Spark combines them before the shuffle.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,36 @@ def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     return key.isin([row.key for row in hot]) if hot else None
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns: found once, and used for any number of joins."""
+
+    keys: Sequence[str]
+    is_hot: Column | None
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the `keys` of `frame`. Joins are right for any rows, and balanced for its like."""
+        return cls(keys, hot_key_test(frame, keys))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` to a `lookup` with few rows per key, spreading hot keys over all tasks.
+
+        `how` is inner, left, left_semi or left_anti. Adaptive execution alone would not do: it
+        does not split a skewed join whose other side is an aggregate.
+        """
+        if self.is_hot is None:
+            return rows.join(lookup, list(self.keys), how)
+        salts = task_count(rows.sparkSession)
+        # The input partition separates even identical rows, and is the same when a task is retried.
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
+        salted = rows.withColumn("_salt", F.when(self.is_hot, salt).otherwise(0).cast("int"))
+        last_salt = F.when(self.is_hot, salts - 1).otherwise(0)
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,23 +85,12 @@ def join_skewed(
     how: str = "inner",
     keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with few rows per key, spreading hot keys over all tasks.
+    """A single `HotKeys.join`.
 
-    `how` is inner, left, left_semi or left_anti. Finding the hot keys reads `rows` once more,
-    or `keyed_like` if that has the same keys and is cheaper. Adaptive execution alone would
-    not do: it does not split a skewed join whose other side is an aggregate.
+    Finding the hot keys reads `rows` once more, or `keyed_like` if that has the same keys and is
+    cheaper.
     """
-    is_hot = hot_key_test(rows if keyed_like is None else keyed_like, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
-    salts = task_count(rows.sparkSession)
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0).cast("int"))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return HotKeys.of(rows if keyed_like is None else keyed_like, keys).join(rows, lookup, how)
 
 
 def crowded_keys(left: DataFrame, right: DataFrame, key: str, max_pairs: int) -> DataFrame:

@@ -17,7 +17,7 @@ from newslens.operators.feed import (
     triage_responses,
 )
 from newslens.operators.ordering import first_per_key
-from newslens.operators.skew import join_skewed
+from newslens.operators.skew import HotKeys
 from newslens.operators.wire import encode_events
 from newslens.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from newslens.sources.scratch import materialize
@@ -95,11 +95,11 @@ def _due_entries(
     entries: DataFrame, sent: DataFrame, horizon: timedelta, most_sendings: int
 ) -> DataFrame:
     """The entries to emit. A live batch takes one step; one that catches up, one per horizon."""
-    due = entries.limit(0)
+    due, busy_urls = entries.limit(0), HotKeys.of(entries, ["url"])
     for steps_left in reversed(range(most_sendings)):
         last_sent = sent.groupBy("url").agg(F.max("fetched_at").alias("sent_at"))
         has_expired = F.col("fetched_at") > shifted("sent_at", horizon)
-        entries = join_skewed(entries, last_sent, ["url"], "left")
+        entries = busy_urls.join(entries, last_sent, "left")
         entries = entries.where(F.col("sent_at").isNull() | has_expired).drop("sent_at")
         if steps_left:
             entries = materialize(entries)
