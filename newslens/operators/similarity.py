@@ -5,8 +5,9 @@
    Feng, "Can We Beat the Prefix Filtering?", SIGMOD 2012).
 2. A 64-bit summary of each set rules out most sets that meet; the others are compared in full.
 3. A crowded bucket is usually a big family of copies, of which one link per set is enough. Its
-   sets are compared with a few anchors for as long as that merges groups, and afterwards only
-   with the sets that are still in other groups.
+   sets are compared with a few anchors for as long as that merges groups.
+4. What is left are different groups in one bucket. The bucket is split by a further word, taken
+   from those that its groups have least in common, so that unlike families never meet.
 
 Each set is in some buckets as a seeker, looking for sets no larger than itself, and in fewer as a
 holder, waiting to be found.
@@ -23,13 +24,9 @@ from pyspark.sql import functions as F
 from newslens.functions.clock import micros
 from newslens.functions.columns import single_bit
 from newslens.operators.graph import connected_components
-from newslens.operators.lookup import WordTable
-from newslens.operators.skew import crowded_keys, join_in_tiles, join_skewed
-from newslens.sources.scratch import materialize
+from newslens.operators.skew import HotKeys, crowded_keys, join_in_tiles, join_skewed
+from newslens.sources.scratch import materialize, release
 
-# Any order of words gives the same groups. Only this many common ones need to be told apart.
-COMMON_WORDS = 20_000
-_MIN_COMMON_USES = 4
 # Larger sets would have too many pairs of first words, and are found by single words.
 MAX_PAIRED_SIZE = 40
 # A bucket with more pairs than this is crowded.
@@ -75,52 +72,49 @@ def _merge_through_crowded_buckets(
     """Extend `groups` by the links between the `busy` seekers and holders.
 
     A pair is open while its sets share a bucket but not a group. Passes of anchors close most
-    of them at little cost, and a last pass compares all that are left.
+    of them at little cost, and a last pass compares those that their words cannot tell apart.
     """
+    hot_buckets = HotKeys.of(busy[0].select("bucket").union(busy[1].select("bucket")), ["bucket"])
     previously_open, seed = math.inf, 0
     while True:
         sides = [_with_group(side, role, groups) for side, role in zip(busy, _ROLES)]
-        census = _census(*sides)
+        census = _census(_members(*sides), "bucket")
         open_pairs, rows = census.agg(F.sum("open"), F.sum("rows")).first()
         if not open_pairs:
+            release(census, *busy)
             return groups
         has_stalled = previously_open - open_pairs < _WORTHWHILE_PAIRS_PER_ROW * rows
         is_last = has_stalled or open_pairs <= MAX_CROWDED_PAIRS
-        largest = census.select("bucket", "largest")
-        sides = [
-            join_skewed(side, largest, ["bucket"], keyed_like=stored)
-            for side, stored in zip(sides, busy)
-        ]
-        met = _meet_strangers(*sides) if is_last else _meet_anchors(*sides, likeness, seed)
+        sides = [hot_buckets.join(side, census.select("bucket", "largest")) for side in sides]
+        if is_last:
+            met = _meet_strangers(*_split_by_telling_words(*sides, likeness))
+        else:
+            met = _meet_anchors(*sides, likeness, seed)
         is_open = F.col("seeker_group") != F.col("holder_group")
         links = met.where(is_open & _is_plausible(likeness) & _is_alike(likeness))
         merges = links.select("seeker_group", "holder_group").distinct()
-        groups = connected_components(groups.union(merges).toDF("a", "b"))
+        groups, smaller = connected_components(groups.union(merges).toDF("a", "b")), groups
+        release(census, smaller)
         if is_last:
+            release(*busy)
             return groups
         previously_open, seed = open_pairs, seed + 1
 
 
 def _ordered_by_rarity(items: DataFrame) -> DataFrame:
     """Each set as sorted numbers: a word's commonness in the high bits, its hash in the rest."""
-    uses = items.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = uses.where(F.col("count") >= _MIN_COMMON_USES).orderBy(F.desc("count"), "word")
-    level = F.floor(F.log2("count") * 2).alias("level")
-    table = WordTable(common.limit(COMMON_WORDS).select("word", F.struct(level).alias("entry")))
-
-    def number(word: Column) -> Column:
-        commonness = F.shiftleft(F.coalesce(table.lookup(word)["level"], F.lit(0)), 56)
-        return commonness + F.shiftrightunsigned(F.xxhash64(word), 8)
-
-    def with_bit(bits: Column, key: Column) -> Column:
-        return bits.bitwiseXOR(single_bit(key))
-
-    return items.withColumn("keys", F.sort_array(F.transform("words", number))).select(
-        "id",
-        "keys",
-        F.size("keys").alias("size"),
-        F.unix_micros("time").alias("time"),
-        F.aggregate("keys", F.lit(0).cast("long"), with_bit).alias("bits"),
+    held = items.select("id", F.unix_micros("time").alias("time"), F.explode("words").alias("word"))
+    commonness = F.shiftleft(F.floor(F.log2("count") * 2), 56)
+    key = commonness + F.shiftrightunsigned(F.xxhash64("word"), 8)
+    keys = held.groupBy("word").count().select("word", key.alias("key"))
+    return (
+        join_skewed(held, keys, ["word"])
+        .groupBy("id", "time")
+        .agg(
+            F.sort_array(F.collect_list("key")).alias("keys"),
+            F.count("*").cast("int").alias("size"),
+            F.bit_xor(single_bit(F.col("key"))).alias("bits"),
+        )
     )
 
 
@@ -253,10 +247,9 @@ def _split_at_silences(
             "bucket", "cell", F.xxhash64("bucket", breaks).alias("part")
         )
     )
+    hot_cells = HotKeys.of(seekers, ["bucket", "cell"])
     return [
-        join_skewed(side, parts, ["bucket", "cell"])
-        .drop("bucket", "cell")
-        .withColumnRenamed("part", "bucket")
+        hot_cells.join(side, parts).drop("bucket", "cell").withColumnRenamed("part", "bucket")
         for side in (seekers, holders)
     ]
 
@@ -266,18 +259,20 @@ def _with_group(side: DataFrame, role: str, groups: DataFrame) -> DataFrame:
     return known.withColumn(f"{role}_group", F.coalesce(f"{role}_group", f"{role}_id"))
 
 
-def _census(seekers: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per bucket: its `rows`, its `largest` group, and how many pairs are still `open`."""
-    members = seekers.select("bucket", "seeker_group", F.lit(1.0), F.lit(0.0)).union(
-        holders.select("bucket", "holder_group", F.lit(0.0), F.lit(1.0))
-    )
-    sizes = (
-        members.toDF("bucket", "group", "seekers", "holders")
-        .groupBy("bucket", "group")
-        .agg(F.sum("seekers").alias("seekers"), F.sum("holders").alias("holders"))
+def _members(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """(bucket, group, words, seekers, holders) for both sides; the last two are 1 or 0."""
+    seeking = seekers.select("bucket", "seeker_group", "seeker_words", F.lit(1.0), F.lit(0.0))
+    holding = holders.select("bucket", "holder_group", "holder_words", F.lit(0.0), F.lit(1.0))
+    return seeking.union(holding).toDF("bucket", "group", "words", "seekers", "holders")
+
+
+def _census(members: DataFrame, *keys: str) -> DataFrame:
+    """For the `keys` with `open` pairs: how many, their `rows`, and their `largest` group."""
+    sizes = members.groupBy(*keys, "group").agg(
+        F.sum("seekers").alias("seekers"), F.sum("holders").alias("holders")
     )
     settled = F.col("seekers") * F.col("holders")
-    census = sizes.groupBy("bucket").agg(
+    census = sizes.groupBy(*keys).agg(
         F.sum(F.col("seekers") + F.col("holders")).alias("rows"),
         F.max_by("group", settled).alias("largest"),
         (F.sum("seekers") * F.sum("holders") - F.sum(settled)).alias("open"),
@@ -285,6 +280,32 @@ def _census(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     return materialize(census.where(F.col("open") > 0))
 
 
+def _split_by_telling_words(
+    seekers: DataFrame, holders: DataFrame, likeness: Likeness
+) -> list[DataFrame]:
+    """The sets that may still be linked with another group, in buckets named after one more word.
+
+    This is a second prefix filter, with each bucket's words ordered by the open pairs that share
+    them. Words that only one group has come first, and lead to no bucket. A family's own words
+    therefore use up its prefixes, however many it shares with the others.
+    """
+    t, place = likeness.similarity, ["bucket", "word"]
+    uses = _members(seekers, holders).withColumn("word", F.explode("words"))
+    shared, hot_words = _census(uses, *place), HotKeys.of(uses, place)
+
+    def split(side: DataFrame, role: str, least_share: Fraction) -> DataFrame:
+        member = ["bucket", f"{role}_id"]
+        held = side.select(*member, F.explode(f"{role}_words").alias("word"))
+        ranked = F.sort_array(F.collect_list(F.struct("open", "word", "largest"))).alias("ranked")
+        telling = hot_words.join(held, shared).groupBy(*member).agg(ranked)
+        spare = F.size("ranked") - _share(F.col(f"{role}_size"), least_share)
+        prefix = F.inline(F.slice("ranked", 1, F.greatest(spare + 1, F.lit(0))))
+        placed = side.drop("largest").join(telling, member).select("*", prefix)
+        return placed.withColumn("bucket", F.xxhash64(*place)).drop("ranked", "open", "word")
+
+    return [split(seekers, "seeker", t), split(holders, "holder", 2 * t / (1 + t))]
+
+
 def _meet_anchors(
     seekers: DataFrame, holders: DataFrame, likeness: Likeness, seed: int
 ) -> DataFrame:

@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from newslens.operators import similarity
-from newslens.operators import graph
+from newslens.operators import graph, similarity
 from newslens.operators.graph import connected_components, pagerank
 from newslens.operators.ordering import with_previous, with_running_total
 from newslens.operators.similarity import Likeness, similar_groups
@@ -162,13 +161,45 @@ def test_a_huge_family_of_copies_is_linked_without_comparing_all_pairs(spark, mo
     assert labelled_groups(groups) == {frozenset(range(20_000)), frozenset(range(20_000, 25_000))}
 
 
+def test_unlike_families_in_one_bucket_are_compared_in_linear_work(spark, monkeypatch):
+    size, compared, meet = 2_000, [], similarity._meet_strangers
+
+    def counting(*sides):
+        met = meet(*sides)
+        compared.append(met.count())
+        return met
+
+    monkeypatch.setattr(similarity, "_meet_strangers", counting)
+    common = [f"shared{n}" for n in range(6)]
+    own = {family: [f"{family}{n}" for n in range(6)] for family in "ab"}
+    # Longer texts make each family's own words common, so that both meet under the shared ones.
+    items = [
+        *([*common, *own[family], f"{family}-{n}"] for family in "ab" for n in range(size)),
+        *([*own["a"], *own["b"], *(f"{n}-{k}" for k in range(12))] for n in range(3 * size)),
+        # Two members have some words of the other family, and are still unlike it.
+        [*common, *own["a"], *own["b"][:2]],
+        [*common, *own["b"], *own["a"][:2]],
+    ]
+    stored = materialize(
+        spark.createDataFrame(
+            [(n, words, at(hours=0)) for n, words in enumerate(items)],
+            "id long, words array<string>, time timestamp",
+        )
+    )
+    groups = similar_groups(stored, Likeness(Fraction(4, 5), timedelta(hours=48)))
+    assert labelled_groups(groups) == {
+        frozenset([*range(size), 5 * size]),
+        frozenset([*range(size, 2 * size), 5 * size + 1]),
+    }
+    assert len(compared) == 1 and compared[0] <= 20 * size
+
+
 @pytest.mark.parametrize(
     ("share", "crowded"), [("4/5", False), ("4/5", True), ("1/2", False), ("1", False)]
 )
-def test_similar_groups_miss_no_link(spark, request, monkeypatch, share, crowded):
+def test_similar_groups_miss_no_link(spark, request, share, crowded):
     if crowded:
         request.getfixturevalue("large_data_paths")
-        monkeypatch.setattr(similarity, "COMMON_WORDS", 10)
     likeness, items = Likeness(Fraction(share), timedelta(hours=48)), word_sets(seed=3)
     links = [
         (a, b)
