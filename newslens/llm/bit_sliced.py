@@ -90,10 +90,9 @@ def _dealt(vectors: DataFrame, scale: float, size: int, name: str) -> tuple[Data
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     # Null, NaN and infinite components all fail this test. Rounding down adds less than 1 to each.
     squares = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    rows = rows.select(
-        F.col("vec_id").cast("long"), scaled.alias("scaled")
-    ).where(squares < 2.0**62)
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
+    rows = rows.select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
+    usable = rows.where(squares < 2.0**62)
+    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

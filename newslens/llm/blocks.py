@@ -60,9 +60,8 @@ class Blocks:
             order = np.argsort(keys)
             first = arrays.is_first(keys[order])
             totals = np.empty_like(values)
-            totals[order] = combine.reduceat(
-                values[order], np.flatnonzero(first)
-            )[first.cumsum() - 1]
+            combined = combine.reduceat(values[order], np.flatnonzero(first))
+            totals[order] = combined[first.cumsum() - 1]
             news = totals != values
             senders = np.repeat(parcels["sender"].to_numpy(), np.diff(offsets))
             return _parcels(senders[news], 0, keys[news], totals[news])

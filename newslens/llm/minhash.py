@@ -155,24 +155,31 @@ class MinHash:
         if not likely.any():
             return {}
         asking, asked = likely.any(axis=1), likely.any(axis=0)
-        likely, rows = likely[asking][:, asked], np.append(seekers[asking], others[asked])
+        rows = np.append(seekers[asking], others[asked])
         sets, classes = self.shingle_sets(tile["text"].take(rows)), classes[rows]
+        links = {
+            (classes[row], other)
+            for row, partners in self._linked_partners(sets, likely[asking][:, asked])
+            for other in np.unique(classes[partners])
+        }
+        return dict(zip("ab", np.array(sorted(links)).T))
+
+    def _linked_partners(
+        self, sets: list[np.ndarray], likely: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each seeker's confirmed partners. `sets` lists the rows of `likely`, then its columns."""
         sizes = np.array([len(each) for each in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        offsets, is_held, links = arrays.offsets_of(sizes), np.zeros(len(distinct), bool), set()
+        offsets, is_held = arrays.offsets_of(sizes), np.zeros(len(distinct), bool)
         for row, wanted in enumerate(likely):
-            own, partners = numbers[
-                offsets[row] : offsets[row + 1]
-            ], len(likely) + np.flatnonzero(wanted)
+            own = numbers[offsets[row] : offsets[row + 1]]
+            partners = len(likely) + np.flatnonzero(wanted)
+            theirs = numbers[arrays.ranges(offsets[partners], sizes[partners])]
             is_held[own] = True
-            held = arrays.offsets_of(
-                is_held[numbers[arrays.ranges(offsets[partners], sizes[partners])]]
-            )
-            shared = np.diff(held[arrays.offsets_of(sizes[partners])])
+            held_before = arrays.offsets_of(is_held[theirs])
             is_held[own] = False
-            linked = partners[self._is_link(shared, sizes[row], sizes[partners])]
-            links |= {(classes[row], other) for other in np.unique(classes[linked])}
-        return dict(zip("ab", np.array(sorted(links)).T))
+            shared = np.diff(held_before[arrays.offsets_of(sizes[partners])])
+            yield row, partners[self._is_link(shared, sizes[row], sizes[partners])]
 
     def _is_link(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         return (shared > 0) & (100 * shared >= self.percent * (size_a + size_b - shared))
@@ -281,9 +288,8 @@ def _tiles(
 
     found, seeking = copies(False, "across", "down"), copies(True, "down", "across")
     placed = F.inline(F.when(is_outside, F.concat(found, seeking)).otherwise(found))
-    described = unsettled.join(
-        materialize(grids), "family"
-    ).join(signatures, "doc_id").join(texts, "doc_id")
+    gridded = unsettled.join(materialize(grids), "family")
+    described = gridded.join(signatures, "doc_id").join(texts, "doc_id")
     return described.select("component", "signature", "text", placed)
 
 

@@ -116,9 +116,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the packed pieces of each sequence, end to end."""
     placed = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.where(
-        "sequence_id is not null"
-    ).groupBy("sequence_id").agg(placed.alias("p"))
+    pieces = packed.where("sequence_id is not null")
+    sequences = pieces.groupBy("sequence_id").agg(placed.alias("p"))
     return sequences.select(
         "sequence_id",
         F.aggregate("p.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),

@@ -75,9 +75,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether it passes."""
     trusted = quality.trusted_ids(read_input(spark, data_dir, "labels"))
-    return quality.score_quality(
-        read_input(spark, data_dir, "documents"), trusted
-    ).drop("text_hash")
+    scores = quality.score_quality(read_input(spark, data_dir, "documents"), trusted)
+    return scores.drop("text_hash")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
