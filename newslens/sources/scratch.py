@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -50,6 +50,18 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
     return table
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
+    owner = OwnedPaths()
+    path = owner.claim(spark, scratch_path(spark, "table"))
+    with scratch_scope(spark):
+        frame = build()
+        write_table(frame, path)
+    table = read_table(spark, path, frame.schema)
+    _tables[table] = owner
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once their last reader has finished."""
     for table in tables:

@@ -23,13 +23,20 @@ def write_version(
     return owner
 
 
+def latest_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version, if there is one."""
+    for number in sorted(_numbers(spark, path), reverse=True):
+        if folders.exists(spark, f"{path}/version={number}/{_COMPLETE}"):
+            return f"{path}/version={number}"
+    return None
+
+
 def read_latest(
     spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False
 ) -> DataFrame:
     """The newest complete version. With `missing_ok`, a table without one is empty."""
-    for number in sorted(_numbers(spark, path), reverse=True):
-        if folders.exists(spark, f"{path}/version={number}/{_COMPLETE}"):
-            return read_table(spark, f"{path}/version={number}", schema)
+    if folder := latest_folder(spark, path):
+        return read_table(spark, folder, schema)
     if missing_ok:
         return no_rows(spark, schema)
     raise FileNotFoundError(f"{path} holds no complete version of a table")

@@ -93,6 +93,21 @@ def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark
     assert [folders.exists(spark, file) for file in files] == [True, False]
 
 
+def test_a_result_can_outlive_the_scratch_tables_that_led_to_it(spark):
+    files = []
+
+    def build():
+        step = scratch.materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    result = scratch.materialize_only(spark, build)
+    assert result.count() == 2 and files and not any(folders.exists(spark, file) for file in files)
+    file = result.inputFiles()[0]
+    scratch.release(result)
+    assert not folders.exists(spark, file)
+
+
 def test_an_existing_path_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folders.OwnedPaths().claim(spark, str(tmp_path))
