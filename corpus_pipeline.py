@@ -2,8 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of `docs`. The data folder `sf_dir` holds `documents` and `labels`.
+
+As a script, it keeps every stage's result and resumes after a failure: see `--help`.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +17,9 @@ from newslens.llm import line_dedup, minhash, packing, quality, suffix_dedup
 from newslens.llm.queries import WORD_TOKENIZER, read_input
 from newslens.llm.rows import narrow, widen
 from newslens.llm.tokenization import tokenizer_path
-from newslens.sources.scratch import materialize, release
+from newslens.session import build_session
+from newslens.sources.scratch import materialize_only, release, scratch_scope
+from newslens.sources.versions import latest_folder, write_version
 
 # Fifty words of three letters, with their spaces.
 REPEAT_BYTES = 200
@@ -55,14 +63,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
+    """Apply the stages to the folder's documents, storing each result for the next to read.
+
+    A stage's input and intermediate tables are removed as soon as its result is stored.
+    """
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, previous = materialize(stage(spark, docs, sf_dir)), docs
+        docs, previous = materialize_only(spark, partial(stage, spark, docs, sf_dir)), docs
         release(previous)
     return docs
 
 
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tuple[str, DataFrame]]:
+    """Keep each stage's result in `output`, under the stage's name, and yield it when it is there.
+
+    Stages that an earlier run finished in `output` are read, not repeated, so use one folder for
+    one corpus. Once a stage has to run, all after it do too.
+    """
+    docs, resumes = read_input(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        table = f"{output}/{name}"
+        resumes = resumes and latest_folder(spark, table) is not None
+        if not resumes:
+            with scratch_scope(spark):
+                write_version(stage(spark, docs, sf_dir), table)
+        docs = spark.read.parquet(latest_folder(spark, table))
+        yield name, docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the stages of one corpus, and print how many rows each has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="folder for the stages; rerun to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, rows in write_stages(spark, args.data, args.output):
+        print(f"{name}: {rows.count()} rows", flush=True)
+
+
 def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
     """`docs` with the texts that `rewrite` leaves, and any `n_chars` brought up to date.
 
@@ -73,3 +112,7 @@ def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return widen(rows, docs)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from newslens.llm import queries
@@ -80,6 +81,27 @@ def test_the_pipeline_runs_on_an_empty_table(session, labelled_dir):
     assert rows(corpus_pipeline.run(session, labelled_dir)) == []
 
 
+def test_a_failed_run_resumes_at_the_stage_that_failed(session, tmp_path, monkeypatch, capsys):
+    documents(session, CLEAN.items()).write.parquet(table_path(str(tmp_path), "documents"))
+    arguments, ran = ["--data", str(tmp_path), "--output", str(tmp_path / "stages")], []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            ran.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing, second = "doc_id < 40", "assert_true(doc_id < 30) is null", "doc_id >= 30"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping(first)), ("b", keeping(failing))])
+    with pytest.raises(PySparkException, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.STAGES[1] = "b", keeping(second)
+    corpus_pipeline.main(arguments)
+    assert ran == [first, failing, second]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["a: 40 rows", "b: 10 rows"]
+
+
 @pytest.fixture(scope="module")
 def sample(sample_dir):
     return sorted(
