@@ -14,6 +14,7 @@ from newslens.functions.articles import (
 from newslens.functions.columns import ColumnOrName, first_present
 from newslens.operators.dashboard import TOP_SOURCES
 from newslens.operators.ordering import top_per_group
+from newslens.operators.skew import join_skewed
 from newslens.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("day", "source_country", "detected_lang", "sentiment")
@@ -80,7 +81,7 @@ def daily_top_sources(articles: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
         (F.col("rival_articles") == F.col("previous_articles")) & (F.col("rival") < F.col("source"))
     )
     earlier_ranks = (
-        rivals.join(leaders.where(F.col("previous_articles").isNotNull()), "day")
+        join_skewed(rivals, leaders.where(F.col("previous_articles").isNotNull()), ["day"])
         .groupBy("day", "rank")
         .agg((F.count_if(is_ahead) + 1).cast("int").alias("previous_rank"))
     )

@@ -94,8 +94,11 @@ def source_overlap(articles: DataFrame) -> DataFrame:
         .where(F.col("shared") > 1)
     )
     sizes = materialize(runs.groupBy("source").count())
+    # A wire service is in a pair with nearly every other source.
+    pairs = stored = materialize(pairs.select("source_a", "source_b", "shared"))
     for side in "ab":
-        pairs = pairs.join(sizes.toDF(f"source_{side}", f"headlines_{side}"), f"source_{side}")
+        size = sizes.toDF(f"source_{side}", f"headlines_{side}")
+        pairs = join_skewed(pairs, size, [f"source_{side}"], keyed_like=stored)
     union = F.col("headlines_a") + F.col("headlines_b") - F.col("shared")
     jaccard = (F.col("shared") / union).alias("jaccard")
     return pairs.select("source_a", "source_b", "shared", "headlines_a", "headlines_b", jaccard)
