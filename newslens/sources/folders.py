@@ -1,10 +1,17 @@
 """Folder operations on whichever file system a path names, through Hadoop's client."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+# A remote store takes far longer to answer a rename than to be asked for one.
+_RENAMES_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path. PySpark has no call for them, so this asks its JVM."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
@@ -39,18 +46,26 @@ def names(spark: SparkSession, folder: str) -> list[str]:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     system, location = _locate(spark, source)
-    if not system.rename(location, spark._jvm.org.apache.hadoop.fs.Path(target)):
+    if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files of one table folder into another, keeping partition folders."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        moves = [pool.submit(move, spark, *ends) for ends in _data_files(spark, source, target)]
+    for each in moves:
+        each.result()
+
+
+def _data_files(spark: SparkSession, source: str, target: str) -> Iterator[tuple[str, str]]:
+    """Each data file under `source` with its place under `target`, whose folder is made first."""
     create(spark, target)
     for name in names(spark, source):
         if "=" in name:
-            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+            yield from _data_files(spark, f"{source}/{name}", f"{target}/{name}")
         elif not name.startswith(("_", ".")):
-            move(spark, f"{source}/{name}", f"{target}/{name}")
+            yield f"{source}/{name}", f"{target}/{name}"
 
 
 class OwnedPaths:

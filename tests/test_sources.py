@@ -3,6 +3,7 @@
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -93,6 +94,17 @@ def test_scratch_tables_live_in_the_shared_folder_and_end_with_their_scope(spark
     assert [folders.exists(spark, file) for file in files] == [True, False]
 
 
+@pytest.mark.parametrize("master", ["local", "local[4]", "local-cluster[2,1,512]", "yarn"])
+def test_only_a_session_in_one_process_may_lack_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    if master in ("local", "local[4]"):
+        assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.shared_folder(session)
+
+
 def test_a_result_can_outlive_the_scratch_tables_that_led_to_it(spark):
     files = []
 
