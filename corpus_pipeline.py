@@ -50,7 +50,7 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token `ids` and its place in a 2,048-token sequence."""
-    return packing.pack_pieces(packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), END_ID))
+    return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID)
 
 
 STAGES = [

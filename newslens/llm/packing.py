@@ -82,16 +82,33 @@ def cut_pieces(
     return map_batches(text_rows(docs).drop("rest"), cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity()
+) -> DataFrame:
+    """`cut_pieces` and then `pack_pieces`, with the same rules, but without storing ids between."""
+    # A token stands for at least a byte, so the pieces are bounded without encoding anything.
+    whole_pieces = F.floor(F.coalesce(F.length("text"), F.lit(0)) / capacity.longest_piece)
+    at_most = text_rows(docs).agg(F.sum(whole_pieces + 1)).first()[0] or 0
+    return pack_pieces(cut_pieces(docs, tokenizer_file, end_id, capacity), capacity, at_most)
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: Capacity = Capacity(), expected: int | None = None
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows of (doc_id, piece, length), using few sequences.
 
     Pieces are dealt by hash into shards, which therefore all have about the same mix of lengths,
     and each shard is packed longest piece first. Ties go by `doc_id` and `piece`, so a retried
     task packs alike. Repeated rows are all packed. A piece that is null in length, negative or
     too long for any sequence gets nulls. Other columns are kept, unless named like a result.
+
+    The `expected` number of pieces only sizes the shards. Without it they are stored and counted.
     """
-    rows = materialize(narrow(pieces, "doc_id", "piece", "length"))
-    shards = max(math.ceil(rows.count() / SHARD_PIECES), 1)
+    rows = narrow(pieces, "doc_id", "piece", "length")
+    if expected is None:
+        rows = materialize(rows)
+        expected = rows.count()
+    shards = max(math.ceil(expected / SHARD_PIECES), 1)
     schema = StructType(
         [*rows.schema.toNullable(), *StructType.fromDDL("sequence_id long, offset long")]
     )

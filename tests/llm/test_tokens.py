@@ -144,6 +144,7 @@ def test_empty_tables_give_no_tokens(session, tmp_path, byte_tokenizer):
     assert rows(token_files.read_id_range(session, path, 0, 9)) == []
     assert rows(bpe.decode(bpe.encode(nothing, byte_tokenizer), byte_tokenizer)) == []
     assert rows(packing.pack_pieces(packing.cut_pieces(nothing, byte_tokenizer, 0))) == []
+    assert rows(packing.pack_documents(nothing, byte_tokenizer, 0)) == []
 
 
 def test_packed_sequences_hold_every_piece_without_gaps(session, word_tokenizer, monkeypatch):
@@ -168,6 +169,16 @@ def test_packed_sequences_hold_every_piece_without_gaps(session, word_tokenizer,
     assert {sequence_id: id_list(ids) for sequence_id, ids in assembled} == sequences
 
 
+def test_packing_in_one_pass_stores_nothing_and_packs_alike(session, word_tokenizer, monkeypatch):
+    docs, capacity = with_clashes(documents(session, DOCS)), Capacity(tokens=512)
+    stepwise = packing.pack_pieces(packing.cut_pieces(docs, word_tokenizer, 0, capacity), capacity)
+    monkeypatch.setattr(packing, "materialize", None)
+    direct = packing.pack_documents(docs, word_tokenizer, 0, capacity)
+    assert_same_rows(direct.drop("sequence_id", "offset"), [row[:5] for row in rows(stepwise)])
+    places = "length", "sequence_id", "offset"
+    assert_same_rows(direct.select(*places), rows(stepwise.select(*places)))
+
+
 def test_pieces_that_fit_nowhere_get_nulls_and_other_columns_stay(session):
     lengths = session.createDataFrame(
         [(1, 5), (2, None), (3, 9_999), (4, -1)], "doc_id long, length long"
