@@ -24,12 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm import arrays
-from newslens.llm.rows import Columns, map_batches, map_groups, narrow, text_rows, widen
+from newslens.llm.rows import (
+    Columns,
+    broadcast_within,
+    map_batches,
+    map_groups,
+    narrow,
+    text_rows,
+    widen,
+)
 from newslens.operators.graph import connected_components
 from newslens.sources.scratch import materialize, release
 
 # A tile compares about this many documents with as many others.
 TILE_DOCUMENTS = 256
+# Up to this many ids are broadcast to pick out texts.
+MAX_BROADCAST_IDS = 2**21
 _BATCH_BYTES = 2**20
 _SHINGLES_AT_ONCE = 2**15
 _SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
@@ -207,7 +217,9 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
         sets.select("digest", F.col("doc_id").alias("a")), "digest"
     )
     members = _bucket_members(sets)
-    texts = materialize(rows.join(members, "doc_id", "left_semi"), compression="zstd")
+    candidates = materialize(members.select("doc_id").distinct())
+    wanted = rows.join(broadcast_within(candidates, MAX_BROADCAST_IDS), "doc_id", "left_semi")
+    texts = materialize(wanted, compression="zstd")
     signatures = sets.select("doc_id", "n_shingles", "signature")
 
     spokes = members.where("doc_id != hub").select(
@@ -219,7 +231,7 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
 
     tiles = _tiles(members, classes, signatures, texts)
     merged = connected_components(map_groups(tiles, "tile", sketch.link_classes, "a long, b long"))
-    release(sets, members, texts)
+    release(sets, members, candidates, texts)
     labels = _smallest_ids(classes, merged)
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(labels, "doc_id", "left").select(
@@ -233,7 +245,8 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, sketch: MinHash = MinHash()) -> DataFrame:
     """The rows of `docs` that `near_duplicate_classes` keeps, with all their columns."""
     dropped = materialize(near_duplicate_classes(docs, sketch).where("not kept").select("doc_id"))
-    return widen(narrow(docs, "doc_id").join(dropped, "doc_id", "left_anti"), docs)
+    ids = broadcast_within(dropped, MAX_BROADCAST_IDS)
+    return widen(narrow(docs, "doc_id").join(ids, "doc_id", "left_anti"), docs)
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.kneser_ney import ORDER, KneserNey
-from newslens.llm.rows import narrow, widen
+from newslens.llm.rows import broadcast_within, narrow, widen
 from newslens.sources.scratch import materialize, release
 
-# Up to this many trusted ids are broadcast, which spares the texts a shuffle.
+# Up to this many trusted ids are broadcast, and a quarter as many of the wider rejected keys.
 MAX_BROADCAST_IDS = 2**22
 # Quantiles are read from a histogram with this many steps per unit of log perplexity.
 _STEPS = 1000
@@ -59,7 +59,7 @@ def score_quality(
     rows = narrow(docs, "doc_id", "lang", "text").drop("rest")
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     trusted = materialize(narrow(trusted, "doc_id").select("doc_id"))
-    ids = F.broadcast(trusted) if trusted.count() <= MAX_BROADCAST_IDS else trusted
+    ids = broadcast_within(trusted, MAX_BROADCAST_IDS)
     is_held_out = F.pmod("text_hash", F.lit(rule.folds)) == 0
     model = KneserNey.fit(rows.where(~is_held_out).join(ids, "doc_id", "left_semi"), rule.order)
     scores = model.perplexity(rows)
@@ -98,13 +98,15 @@ def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
     """The rows of `docs` that `score_quality` keeps, with all their columns."""
+
+    def key(text_hash: Column) -> Column:
+        return F.struct("doc_id", F.xxhash64("lang", text_hash).alias("content"))
+
     scores = score_quality(docs, trusted, rule)
-    rejected = materialize(
-        scores.where("not keep").select(F.struct("doc_id", "lang", "text_hash").alias("row"))
-    )
-    row = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
-    rows = narrow(docs, "doc_id", "lang", "text").withColumn("row", row)
-    return widen(rows.join(rejected, "row", "left_anti").drop("row"), docs)
+    rejected = materialize(scores.where("not keep").select(key(F.col("text_hash")).alias("row")))
+    rows = narrow(docs, "doc_id", "lang", "text").withColumn("row", key(F.xxhash64("text")))
+    kept = rows.join(broadcast_within(rejected, MAX_BROADCAST_IDS // 4), "row", "left_anti")
+    return widen(kept.drop("row"), docs)
 
 
 def _thresholds(histogram: DataFrame, rule: QualityRule) -> DataFrame:

@@ -58,6 +58,14 @@ def text_rows_schema(rows: DataFrame, added: str) -> StructType:
     return StructType([*kept, *StructType.fromDDL(added)])
 
 
+def broadcast_within(keys: DataFrame, max_rows: int) -> DataFrame:
+    """A stored table of fixed-width `keys`, to be broadcast in a join if it has at most `max_rows`.
+
+    That spares the texts on the other side a shuffle. With more rows, both sides are shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def table_maker(schema: StructType | str) -> Callable[[Columns], pa.Table]:
     """A function that makes an Arrow table of `schema`: an empty one if given no columns."""
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -55,6 +55,7 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 @pytest.mark.parametrize("width", [4, 5])
 def test_classes_are_those_of_all_pairs(session, monkeypatch, width):
     monkeypatch.setattr(minhash, "TILE_DOCUMENTS", 7 if width == 4 else 256)
+    monkeypatch.setattr(minhash, "MAX_BROADCAST_IDS", 0 if width == 4 else 1_000)
     chance, base, long = random.Random(width), prose("base", 150), prose("long", 40_000)
     # A family of copies, some edited too much to belong, and those in turn copied.
     texts = [edited(base, n % 8, chance) for n in range(60)]
