@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from newslens.sources.scratch import materialize, release
 MIN_BLOCK_CHARS = 40
 RARE_HOLDERS = 64
 _DOCUMENT = ["doc_id", "text_hash"]
+_BLOCKS = "doc_id long, text_hash long, block long, low int, high int, stays boolean"
+# The base of a block's polynomial hash. It is odd, so it has an inverse in 64 bits.
+_BASE = 0x9E3779B97F4A7C15
 
 Match = tuple[int, int]
 
@@ -32,6 +36,10 @@ def remove_aligned_lines(
     nothing about where a text came from and need no alignment: runs of them, of the same size,
     go from all but their first holder. Blank lines pair nothing and count no characters.
 
+    Alignment misses a block that is moved, that stands twice, or that only another holder has
+    whole. The lines it leaves are therefore looked up among the blocks of all earlier documents,
+    so every common block of that size goes, however many documents hold it and in whatever order.
+
     Returns every row, with the remaining lines as `text`, the input's `n_lines`, and the numbers,
     from 0, of the `removed_lines`. Lines end at line feeds and are compared unchanged, on the
     input, by 64-bit hash. A null text has no lines and stays null. Rows without id take no part.
@@ -64,12 +72,12 @@ def remove_aligned_lines(
                 yield {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "lines": found}
 
     found = map_batches(compared, align, "doc_id long, text_hash long, lines array<int>")
-    doomed = found.select(*_DOCUMENT, F.explode("lines").alias("line"))
-    removed = materialize(
-        doomed.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
-    )
-    release(lines, shared, pairs)
-    return widen(_without_lines(rows.join(removed, _DOCUMENT, "left")), docs)
+    settled = materialize(_united(found))
+    release(shared, pairs)
+    removed = _with_missed_blocks(settled, lines, max(min_block_chars, 1))
+    release(lines, settled)
+    kept = rows.join(removed.withColumnRenamed("lines", "removed_lines"), _DOCUMENT, "left")
+    return widen(_without_lines(kept), docs)
 
 
 def _hashed_lines(rows: DataFrame) -> DataFrame:
@@ -86,6 +94,77 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     return hashed.withColumn("telling", F.array_distinct(telling))
 
 
+def _united(found: DataFrame) -> DataFrame:
+    """Per document: the distinct `lines` of all its rows, in order."""
+    doomed = found.select(*_DOCUMENT, F.explode("lines").alias("line"))
+    return doomed.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("lines"))
+
+
+def _with_missed_blocks(settled: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
+    """A stored table of the `settled` lines, and all others in a block of an earlier document.
+
+    Only blocks with a line that stays are joined. Runs of frequent lines have gone by then, so
+    few documents ask for the same block.
+    """
+    marked = lines.drop("telling").join(settled, _DOCUMENT, "left")
+    blocks = materialize(
+        map_batches(marked, lambda parts: (_smallest_blocks(p, min_chars) for p in parts), _BLOCKS)
+    )
+    holders = blocks.groupBy("block").agg(
+        F.min("doc_id").alias("first"), F.max(F.when(F.col("stays"), F.col("doc_id"))).alias("last")
+    )
+    repeated = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+    later = blocks.where("stays").join(repeated, "block").where(F.col("doc_id") > F.col("first"))
+    missed = later.select(*_DOCUMENT, F.sequence("low", F.col("high") - 1).alias("lines"))
+    removed = materialize(_united(settled.unionByName(missed)))
+    release(blocks, repeated)
+    return removed
+
+
+def _smallest_blocks(batch: pa.RecordBatch, min_chars: int) -> Columns:
+    """Hash the shortest block of `min_chars` that starts at each line, and the one that ends there.
+
+    A longer block that two documents share is covered by these, and both documents have them. A
+    block answers for its lines from `low` up to `high`: all of them if it is the one that starts
+    at a line with text, else just the line it was made for, which keeps long blank runs linear.
+    It `stays` if one of those is not among the document's removed `lines`.
+    """
+    counts = batch["hashes"].value_lengths().to_numpy()
+    hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
+    sizes = batch["sizes"].flatten().to_numpy()
+    row, tops = np.repeat(np.arange(batch.num_rows), counts), _sums_before(counts)
+    places, chars = np.arange(len(sizes)), _sums_before(sizes)
+
+    ends = np.searchsorted(chars, chars[:-1] + min_chars)
+    starts = np.searchsorted(chars, chars[1:] - min_chars, "right") - 1
+    opening = places[ends <= tops[row + 1]]
+    closing = places[(starts >= tops[row]) & (ends[starts] <= places)]
+    start, end = np.r_[opening, starts[closing]], np.r_[ends[opening], closing + 1]
+    low = np.r_[opening, closing]
+    high = np.r_[np.where(sizes[opening] > 0, ends[opening], opening + 1), closing + 1]
+
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = _sums_before(hashes * powers)
+    gone, standing = batch["lines"], np.ones(len(sizes), np.int64)
+    standing[tops[gone.value_parent_indices().to_numpy()] + gone.flatten().to_numpy()] = 0
+    standing, owner = _sums_before(standing), row[low]
+    return {
+        "doc_id": batch["doc_id"].take(owner),
+        "text_hash": batch["text_hash"].take(owner),
+        "block": ((sums[end] - sums[start]) * inverses[start]).view(np.int64),
+        "low": low - tops[owner],
+        "high": high - tops[owner],
+        "stays": standing[high] > standing[low],
+    }
+
+
+def _sums_before(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each place, and then that of all."""
+    return np.insert(np.cumsum(values), 0, 0)
+
+
 def _without_lines(rows: DataFrame) -> DataFrame:
     def remaining(lines):
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")

@@ -1,5 +1,8 @@
 """Patience diff, and the removal of aligned lines from later documents."""
 
+import random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -45,7 +48,7 @@ def test_common_blocks_go_from_the_later_document(session):
         # Two sources; then a short line, a moved one and one repeated in its own document.
         (4, text(11, 12, 4, 5), [0, 2, 3]),
         (5, text(13, "ok", 14), []),
-        (6, text(5, 15, 1, 2), [2, 3]),
+        (6, text(5, 15, 1, 2), [0, 2, 3]),
         (7, text(16, 17, 16), []),
         (8, None, []),
         (9, "", []),
@@ -77,5 +80,51 @@ def test_lines_too_frequent_to_pair_documents_still_stay_only_in_the_first(sessi
     assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
 
 
+@pytest.mark.parametrize("holders", [64, 65])
+def test_a_block_goes_although_its_first_holder_has_it_twice(session, holders):
+    docs = [(1, text("x", 1_000, "y", 1_000, "z"))]
+    docs += [(n, text(n, 1_000, 500 + n)) for n in range(2, holders + 1)]
+    cleaned = remove_aligned_lines(documents(session, docs))
+    expected = [(n, [1] * (n > 1)) for n, _ in docs]
+    assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
+
+
+def test_blocks_go_in_any_order_but_only_if_one_earlier_document_has_them_whole(session):
+    a, b, c, d = (f"short line {name} of a poem" for name in "abcd")
+    blanks = [""] * 50_000
+    cases = [
+        (1, text(1, 2, 3), []),
+        (2, text(3, 10, 1, 2), [0, 2, 3]),
+        (3, text(11, 2, 12, 2, 13), [1, 3]),
+        # Only the second holder of these short lines has them together.
+        (4, text(a, 20, b, 21, c, 22, d), []),
+        (5, text(23, a, b, 24), []),
+        (6, text(25, a, b, 26), [1, 2]),
+        (7, text(27, d, c, 28), []),
+        (8, text(30, *blanks, 31, 32, 33), []),
+        (9, text(32, 33, 34, *blanks, 31), [0, 1, *range(3, 50_004)]),
+    ]
+    cleaned = remove_aligned_lines(documents(session, [case[:2] for case in cases]))
+    expected = [(doc_id, removed) for doc_id, _, removed in cases]
+    assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
+
+
+def test_rare_lines_go_exactly_where_a_search_of_all_blocks_finds_them(session):
+    chance = random.Random(5)
+    pool = [f"{n:02}".ljust(chance.choice([2, 9, 20, 39, 40]), "x") for n in range(25)]
+    pool += ["", "", " "]
+    docs = [(n, chance.choices(pool, k=chance.randint(1, 16))) for n in range(200)]
+    earlier, expected = set(), []
+    for doc_id, lines in docs:
+        spans = [range(low, high) for high in range(len(lines) + 1) for low in range(high)]
+        blocks = [(span, tuple(lines[at] for at in span)) for span in spans]
+        common = [span for span, block in blocks if block in earlier]
+        expected.append((doc_id, sorted({at for span in common for at in span})))
+        earlier |= {block for _, block in blocks if sum(len(line.strip()) for line in block) >= 40}
+    table = documents(session, [(doc_id, text(*lines)) for doc_id, lines in docs])
+    cleaned = remove_aligned_lines(table, rare_holders=len(docs))
+    assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
+
+
 def test_an_empty_table_gives_no_rows(session):
     assert rows(remove_aligned_lines(documents(session, []))) == []
