@@ -54,14 +54,21 @@ def merge(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.sort_array(F.array_union(a, b))
 
 
-def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of one text's shingles that another has. An empty sketch is contained."""
-    return _share(F.array_intersect(part, whole), as_column(part))
+def containment(part: ColumnOrName, whole: ColumnOrName, if_empty: Column | float = 1.0) -> Column:
+    """The estimated share of one text's shingles that another has.
+
+    An empty sketch of `part` says nothing about its text, and gives `if_empty`.
+    """
+    return _share(F.array_intersect(part, whole), as_column(part), if_empty)
 
 
-def resemblance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity of two texts. Equal sketches, even empty ones, give 1."""
-    return _share(F.array_intersect(a, b), F.array_union(a, b))
+def resemblance(a: ColumnOrName, b: ColumnOrName, if_empty: Column | float = 1.0) -> Column:
+    """The estimated Jaccard similarity of two texts.
+
+    Two empty sketches give `if_empty`. Unrelated short texts often have them, so a caller who has
+    the texts should pass whether they are equal.
+    """
+    return _share(F.array_intersect(a, b), F.array_union(a, b), if_empty)
 
 
 def to_hex(hashes: ColumnOrName) -> Column:
@@ -104,5 +111,5 @@ def containment_in(docs: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(F.size(part), F.size(whole)), F.lit(1.0))
+def _share(part: Column, whole: Column, if_empty: Column | float) -> Column:
+    return F.coalesce(F.try_divide(F.size(part), F.size(whole)), F.lit(if_empty).cast("double"))
