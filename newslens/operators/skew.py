@@ -35,14 +35,15 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else frame
 
 
-def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> Column | None:
     """A condition that holds for the keys that would fill half a task on their own.
 
-    None if there is no such key. This costs one count over hashes of the keys. At most two keys
-    per task can qualify, which bounds what is collected.
+    None if there is no such key. This costs one count over hashes of the keys, or one sum if the
+    column `rows` has counted them already. At most two keys per task can qualify, which bounds
+    what is collected.
     """
     key = F.xxhash64(*keys)
-    counts = frame.groupBy(key.alias("key")).count()
+    counts = frame.groupBy(key.alias("key")).agg(F.sum(rows or F.lit(1)).alias("count"))
     half_a_task = counts.agg(F.sum("count")).scalar() / (2 * task_count(frame.sparkSession))
     hot = counts.where(F.col("count") >= F.greatest(F.lit(MIN_HOT_ROWS), half_a_task)).collect()
     return key.isin([row.key for row in hot]) if hot else None
@@ -56,9 +57,9 @@ class HotKeys:
     is_hot: Column | None
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def of(cls, frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> "HotKeys":
         """Count the `keys` of `frame`. Joins are right for any rows, and balanced for its like."""
-        return cls(keys, hot_key_test(frame, keys))
+        return cls(keys, hot_key_test(frame, keys, rows))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key, spreading hot keys over all tasks.
@@ -93,6 +94,19 @@ def join_skewed(
     return HotKeys.of(rows if keyed_like is None else keyed_like, keys).join(rows, lookup, how)
 
 
+def with_key_totals(
+    rows: DataFrame, key: str, *totals: Column, having: Column | str = "true"
+) -> DataFrame:
+    """Add to each row its key's number of rows, `key_rows`, and the aggregates `totals`.
+
+    This is a window over the key that never gathers the key's rows in one task. Only keys `having`
+    a condition on their totals stay. `rows` is read twice.
+    """
+    counted = rows.groupBy(key).agg(F.count("*").alias("key_rows"), *totals)
+    counted = materialize(counted.where(having))
+    return HotKeys.of(counted, [key], "key_rows").join(rows, counted)
+
+
 def crowded_keys(left: DataFrame, right: DataFrame, key: str, max_pairs: int) -> DataFrame:
     """The values of `key` whose join would give over `max_pairs` `pairs`, with their row counts."""
     sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
