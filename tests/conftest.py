@@ -16,6 +16,11 @@ from tests.support import write_data_folder
 def spark(tmp_path_factory):
     """A local session in a zone with half-hour offsets and clock changes, which must not matter."""
     folder = tmp_path_factory.mktemp("spark")
+    # Queries this short are over before the optimising compiler would pay off.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC "
+        f"-Dderby.stream.error.file={folder}/derby.log"
+    )
     session = build_session(
         "newslens-tests",
         "local[*]",
@@ -25,7 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
         },
     )
