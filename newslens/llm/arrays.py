@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -38,6 +39,17 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray,
     return np.require(data.view(dtype), requirements="A"), offsets // np.dtype(dtype).itemsize
 
 
+def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column whose row i is the list `values[offsets[i]:offsets[i + 1]]`."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def from_lists(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `to_lists`, with the values' bits read as `dtype`."""
+    lengths = pc.list_value_length(column).to_numpy()
+    return pc.list_flatten(column).to_numpy().view(dtype), offsets_of(lengths)
+
+
 def id_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of ids as numbers, with null after all others."""
     return np.asarray(column.fill_null(LAST_ID))

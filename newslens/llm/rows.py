@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newslens.session import task_count
+
 Built = TypeVar("Built")
 Columns = dict[str, object]
 
@@ -101,6 +103,31 @@ def map_groups(
     return frame.groupBy(key).applyInArrow(lambda rows: make(work(rows)), schema)
 
 
+def map_whole_groups(
+    frame: DataFrame,
+    key: str,
+    work: Callable[[pa.Table], Columns],
+    schema: StructType | str,
+    *order: str,
+) -> DataFrame:
+    """Like `map_groups`, but `work` gets many small groups at once, sorted by `key` and `order`."""
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in filter(len, batches):
+            keys = batch[key]
+            if held and held[-1][key][-1] != keys[-1]:
+                last = keys.index(keys[-1]).as_py()
+                yield work(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held, batch = [], batch.slice(last)
+            held.append(batch)
+        if held:
+            yield work(pa.Table.from_batches(held))
+
+    dealt = frame.repartition(task_count(frame.sparkSession), key)
+    return map_batches(dealt.sortWithinPartitions(key, *order), regrouped, schema)
+
+
 def map_paired_groups(
     left: DataFrame,
     right: DataFrame,

@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newslens.schemas import LONG, STRING, record
+from newslens.sources.tables import table_path
 from tests.support import frame
 
 DOCUMENT = record(doc_id=LONG, text=STRING)
@@ -75,3 +77,38 @@ def id_list(ids: bytes) -> list[int]:
 def id_order(doc_id: int | None) -> float:
     """A key that puts null after all ids."""
     return float("inf") if doc_id is None else doc_id
+
+
+def plain_shingles(text: str | None, width: int) -> frozenset:
+    """The distinct runs of `width` words, or all words as one, with A to Z in lower case."""
+    words = split_words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    firsts = range(max(len(words) - width + 1, 1) if words else 0)
+    return frozenset(tuple(words[first : first + width]) for first in firsts)
+
+
+def plain_links(docs: list[tuple], width: int, percent: int) -> set[tuple]:
+    """(a, b, shared, union) for all pairs of ids, a < b, with texts that are `percent` alike."""
+    sets = [(doc_id, plain_shingles(text, width)) for doc_id, text in docs if doc_id is not None]
+    sizes = ((a, b, len(x & y), len(x) + len(y)) for a, x in sets for b, y in sets if a < b)
+    return {
+        (a, b, shared, both - shared)
+        for a, b, shared, both in sizes
+        if shared and 100 * shared >= percent * (both - shared)
+    }
+
+
+def plain_classes(docs: list[tuple], width: int, percent: int) -> list[tuple]:
+    """(doc_id, n_shingles, the smallest id that `plain_links` reach) for every row."""
+    least = {doc_id: doc_id for doc_id, _ in docs}
+    for a, b, _, _ in plain_links(docs, width, percent):
+        low, high = sorted((least[a], least[b]))
+        if low != high:
+            least = {doc_id: low if label == high else label for doc_id, label in least.items()}
+    return [(doc_id, len(plain_shingles(text, width)), least[doc_id]) for doc_id, text in docs]
+
+
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write `tables` where the ready-made queries look for them."""
+    for name, table in tables.items():
+        table.write.parquet(table_path(str(folder), name))
+    return str(folder)
