@@ -1,4 +1,4 @@
-"""Ready-made queries over the `documents`, `labels` and `embeddings` of a data folder.
+"""Ready-made queries over a data folder's `documents`, `labels` and `embeddings`, and over turns.
 
 Each runs one operator over a whole table and reports sizes and digests of what it made.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newslens.llm import (
     bit_sliced,
     bpe,
+    jaccard_join,
     line_dedup,
     minhash,
     packing,
@@ -17,11 +18,16 @@ from newslens.llm import (
     suffix_dedup,
     token_files,
 )
+from newslens.llm.conversation_repair import repair_conversations
+from newslens.llm.prefix_trie import prefix_trie
 from newslens.llm.tokenization import ID, tokenizer_path
+from newslens.llm.turns import EMPTY_SHA256, joined_sha256
 from newslens.sources.scratch import scratch_path
 from newslens.sources.tables import table_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+# Ids are written out for a digest in pieces that share all but this many low bits.
+_PIECE_BITS = 12
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,3 +128,34 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_input(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
     return bit_sliced.search(bit_sliced.build_index(vectors), queries, k=20)
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents that share 90% of their 3-word shingles are linked."""
+    rule = jaccard_join.JaccardRule(shingle_words=3, percent=90)
+    return jaccard_join.jaccard_classes(_texts(spark, data_dir), rule)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the trie of `turns`, with a digest of the ids of the members that end there."""
+    trie = prefix_trie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    block = F.shiftright("conv_id", _PIECE_BITS).alias("block")
+    pieces = trie.ends().groupBy("node", block).agg(ids.alias("piece"))
+    nodes = trie.nodes.join(joined_sha256(pieces, "node", "block", ","), "node", "left")
+    ends = F.coalesce("sha256", F.lit(EMPTY_SHA256))
+    return nodes.withColumn("ends_sha256", ends).drop("node", "digest", "sha256")
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults and edits, with a digest of its repaired lines of role:text."""
+    repair = repair_conversations(turns, conversations)
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    pieces = repair.stretches.withColumn("piece", F.array_join(lines, "\n"))
+    parts = pieces.where("not is_whole and piece != ''")
+    digests = joined_sha256(parts, "conv_id", "stretch", "\n").union(
+        pieces.where("is_whole").select("conv_id", _sha256("piece"))
+    )
+    report = repair.report().join(digests, "conv_id", "left")
+    repaired = F.coalesce("sha256", F.lit(EMPTY_SHA256))
+    return report.withColumn("repaired_sha256", repaired).drop("sha256")
