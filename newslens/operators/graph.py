@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from newslens.operators.skew import join_skewed
 from newslens.sources.scratch import materialize, release
 
-EDGES_PER_TASK = 500_000
 DAMPING = 0.85
 MAX_PASSES = 30
 # A node with more outgoing edges than this has them dealt over several tasks.
@@ -15,7 +14,7 @@ EDGES_PER_LANE = 50_000
 _STEPS_PER_PASS = 6
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows: int | None = None) -> DataFrame:
     """(node, component) for each whole-number node of undirected `edges` (a, b).
 
     Every pass merges each node into its neighbour of least priority, until no edge is left. The
@@ -24,25 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 
     Every join here is between stored tables, so adaptive execution splits the tasks of hubs.
+    `rows` is the size of the step that makes the edges, if that is known; see `materialize`.
     """
-    edges = materialize(edges.select("a", "b"))
-    cores, size = edges.sparkSession.sparkContext.defaultParallelism, edges.count()
-
-    def stored(frame: DataFrame, rows: int) -> DataFrame:
-        # The graph shrinks fast, and thousands of tasks would soon each write an empty file.
-        return materialize(frame.coalesce(max(cores, rows // EDGES_PER_TASK)))
-
+    edges = materialize(edges.select("a", "b"), rows)
+    size = edges.count()
     merges, first_size = [], size
     while size or not merges:
-        merges.append(stored(_choose_parents(edges, seed=len(merges)), size))
-        edges, collapsed = stored(_collapse(edges, merges[-1]), size), edges
+        merges.append(materialize(_choose_parents(edges, seed=len(merges)), size))
+        edges, collapsed = materialize(_collapse(edges, merges[-1]), size), edges
         release(collapsed)
         size = edges.count()
     components = merges[-1].toDF("node", "component")
     for parents in reversed(merges[:-1]):
         labelled = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
         components = labelled.select("node", F.coalesce("component", "parent").alias("component"))
-    components = stored(components, first_size)
+    components = materialize(components, first_size)
     release(edges, *merges)
     return components
 

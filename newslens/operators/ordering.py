@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
-from newslens.operators.skew import hot_key_test
+from newslens.operators.skew import HotKeys
 from newslens.session import task_count
 from newslens.sources.scratch import materialize
 
@@ -31,9 +31,17 @@ def first_per_key(frame: DataFrame, key: str, order: Sequence[str], *extra: Colu
 
 
 def with_running_total(
-    frame: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[ColumnOrName]
+    frame: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the sum of `value` over each key's rows up to and including this one."""
+    """Add the sum of the non-null `value` over each key's rows up to and including this one.
+
+    If the `hot` values of the keys, or of some of them, are known, they are not counted again.
+    """
 
     def total(of: Column, window: WindowSpec, last: int) -> Column:
         return F.sum(of).over(window.rowsBetween(Window.unboundedPreceding, last))
@@ -47,6 +55,7 @@ def with_running_total(
         summary=F.sum(value),
         carried=lambda summary, blocks: total(summary, blocks, -1),
         combine=lambda inside, carried: inside + F.coalesce(carried, F.lit(0)),
+        hot=hot,
     )
 
 
@@ -75,6 +84,7 @@ def _scan(
     summary: Column,
     carried: Callable[[Column, WindowSpec], Column],
     combine: Callable[[Column, Column], Column],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Evaluate a window along each key's rows. `frame` is read more than once.
 
@@ -105,7 +115,7 @@ def _scan(
 
     if not keys:
         return in_blocks(frame)
-    is_hot = hot_key_test(frame, keys)
+    is_hot = (hot or HotKeys.of(frame, keys)).is_hot
     if is_hot is None:
         return whole(frame)
     return whole(frame.where(~is_hot)).unionByName(in_blocks(frame.where(is_hot)))

@@ -38,12 +38,12 @@ def spread(frame: DataFrame) -> DataFrame:
 def hot_key_test(frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> Column | None:
     """A condition that holds for the keys that would fill half a task on their own.
 
-    None if there is no such key. This costs one count over hashes of the keys, or one sum if the
-    column `rows` has counted them already. At most two keys per task can qualify, which bounds
-    what is collected.
+    None if there is no such key. This costs one count over hashes of the keys, unless `frame` is
+    such a count, with one row per key and its number of `rows`. At most two keys per task can
+    qualify, which bounds what is collected.
     """
     key = F.xxhash64(*keys)
-    counts = frame.groupBy(key.alias("key")).agg(F.sum(rows or F.lit(1)).alias("count"))
+    counts = (frame.select(key, rows) if rows else frame.groupBy(key).count()).toDF("key", "count")
     half_a_task = counts.agg(F.sum("count")).scalar() / (2 * task_count(frame.sparkSession))
     hot = counts.where(F.col("count") >= F.greatest(F.lit(MIN_HOT_ROWS), half_a_task)).collect()
     return key.isin([row.key for row in hot]) if hot else None
@@ -95,16 +95,16 @@ def join_skewed(
 
 
 def with_key_totals(
-    rows: DataFrame, key: str, *totals: Column, having: Column | str = "true"
+    frame: DataFrame, key: str, *totals: Column, having: str = "true", rows: int | None = None
 ) -> DataFrame:
     """Add to each row its key's number of rows, `key_rows`, and the aggregates `totals`.
 
     This is a window over the key that never gathers the key's rows in one task. Only keys `having`
-    a condition on their totals stay. `rows` is read twice.
+    a condition on their totals stay. `frame` is read twice; `rows` is its size, if that is known.
     """
-    counted = rows.groupBy(key).agg(F.count("*").alias("key_rows"), *totals)
-    counted = materialize(counted.where(having))
-    return HotKeys.of(counted, [key], "key_rows").join(rows, counted)
+    counted = frame.groupBy(key).agg(F.count("*").alias("key_rows"), *totals)
+    counted = materialize(counted.where(having), rows)
+    return HotKeys.of(counted, [key], "key_rows").join(frame, counted)
 
 
 def crowded_keys(left: DataFrame, right: DataFrame, key: str, max_pairs: int) -> DataFrame:

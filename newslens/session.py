@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# This many narrow rows are worth a task and a file of their own.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(
@@ -33,6 +35,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks `rows` narrow rows call for: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has left unset."""

@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.session import is_local
+from newslens.session import is_local, tasks_for
 from newslens.sources.folders import OwnedPaths
 from newslens.sources.tables import read_table, write_table
 
@@ -40,13 +40,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return owner.claim(spark, path) if owner else path
 
 
-def materialize(frame: DataFrame, **options: str) -> DataFrame:
+def materialize(frame: DataFrame, rows: int | None = None, **options: str) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
     This cuts the lineage, and gives the planner a true size on which to decide about broadcasts.
-    `options` go to the Parquet writer.
+    Told that the last step handles at most about `rows` rows, it spends no more tasks and files on
+    them than they call for. `options` go to the Parquet writer.
     """
     spark, owner = frame.sparkSession, OwnedPaths()
+    if rows is not None:
+        frame = frame.coalesce(tasks_for(spark, rows))
     path = owner.claim(spark, scratch_path(spark, "table"))
     write_table(frame, path, **options)
     table = read_table(spark, path, frame.schema)
