@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from newslens.jvm import estimated_bytes
 from newslens.session import task_count
 from newslens.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     if frame.isStreaming:
         return frame
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(frame)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _TEXT_PER_TASK)
     return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else frame

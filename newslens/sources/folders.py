@@ -1,19 +1,22 @@
 """Folder operations on whichever file system a path names, through Hadoop's client."""
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from newslens.jvm import hadoop_settings, java_class
+
 # A remote store takes far longer to answer a rename than to be asked for one.
 _RENAMES_AT_ONCE = 16
 
 
 def _locate(spark: SparkSession, path: str):
-    """Hadoop's file system and path. PySpark has no call for them, so this asks its JVM."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
+    """Hadoop's file system and path."""
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,6 +38,28 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears only once it is complete."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder of small files to the new place `target`."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, hadoop_settings(spark))
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`, sorted; none if it does not exist."""
     system, location = _locate(spark, folder)

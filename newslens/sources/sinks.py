@@ -25,25 +25,38 @@ def _unchanged(batch: DataFrame) -> DataFrame:
     return batch
 
 
+def stream_id(spark: SparkSession) -> str:
+    """What tells the running query's batches from those of others, whose numbers are the same."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
+def drain(batch: DataFrame) -> None:
+    """Read a batch that needs no writing to its end. Only then does a query save its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 class _StagedWriter(ABC):
+    """Batches are told apart by their number and by `name`, by default the running query's id."""
+
     def __init__(
-        self, table: str, partition_by: str | None = None, prepare: Transform = _unchanged
+        self,
+        table: str,
+        partition_by: str | None = None,
+        prepare: Transform = _unchanged,
+        name: str | None = None,
     ) -> None:
         self.table, self.partition_by, self._prepare = table, partition_by, prepare
-        self._last_mark = folders.OwnedPaths()
+        self._name, self._last_mark = name, folders.OwnedPaths()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Batch numbers start again with every new checkpoint, and so does the query's id.
-        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-        journal = f"{self.table}/_batches/{query}"
+        journal = f"{self.table}/_batches/{self._name or stream_id(spark)}"
         # The journal holds "BATCH.ATTEMPT" folders, "BATCH.ATTEMPT.ready" and "BATCH.done".
         marks = [name.split(".") for name in folders.names(spark, journal)]
         is_done = any(mark[-1] == _DONE and int(mark[0]) >= batch_id for mark in marks)
         ready = [mark[1] for mark in marks if mark[-1] == _READY and int(mark[0]) == batch_id]
         if is_done or ready:
-            # A stateful query saves its state only when the batch is read to the end.
-            batch.write.format("noop").mode("append").save()
+            drain(batch)
         if is_done:
             return
 

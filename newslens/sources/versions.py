@@ -3,6 +3,8 @@
 A reader never sees a half-written or missing table, and nothing of an older state shows through.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,6 +44,28 @@ def read_latest(
     raise FileNotFoundError(f"{path} holds no complete version of a table")
 
 
+class Note:
+    """A small JSON value in a folder of its own. Each write adds a version and retires its last."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder, self._written = folder, folders.OwnedPaths()
+
+    def read(self, spark: SparkSession) -> object:
+        """The newest value, or None before the first."""
+        number = max(_numbers(spark, self._folder), default=0)
+        return json.loads(folders.read_text(spark, self._file(number))) if number else None
+
+    def write(self, spark: SparkSession, value: object) -> None:
+        """Replace the value, all at once."""
+        number, owner = max(_numbers(spark, self._folder), default=0) + 1, folders.OwnedPaths()
+        folders.write_text(spark, owner.claim(spark, self._file(number)), json.dumps(value))
+        self._written.remove_all(spark)
+        self._written = owner
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/version={number}"
+
+
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     names = folders.names(spark, path)
     return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]

@@ -7,7 +7,7 @@ import pytest
 
 from newslens.operators import similarity, skew
 from newslens.plans.catalog import all_queries
-from newslens.session import build_session
+from newslens.session import SHUFFLE_PARTITIONS, build_session, session_settings
 from tests import awkward
 from tests.support import write_data_folder
 
@@ -39,6 +39,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def few_tasks(spark):
+    """Two shuffle partitions, for tests of many tiny batches."""
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, with 10,000 stored articles."""
