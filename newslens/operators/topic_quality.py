@@ -12,7 +12,7 @@ from newslens.operators.feed import require_url
 from newslens.operators.ordering import with_running_total
 from newslens.operators.skew import join_skewed
 from newslens.operators.wire import decode_envelope, parse_events
-from newslens.schemas import PAYLOAD_FIELDS
+from newslens.schemas import MESSAGE_ID, PAYLOAD_FIELDS
 from newslens.sources.scratch import materialize
 
 # The fields that can identify an event, best first.
@@ -35,10 +35,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Which top-level keys payloads carry each day, with which JSON types, and since when."""
     members = decode_envelope(messages).select(
-        "msg_offset", event_day(), F.inline(json_member_types("payload"))
+        *MESSAGE_ID, event_day(), F.inline(json_member_types("payload"))
     )
     seen = members.groupBy("day", "field", "json_type").agg(
-        count_rows("messages"), F.min("msg_offset").alias("first_offset")
+        count_rows("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.min_by("msg_partition", F.struct("msg_offset", "msg_partition")).alias("first_partition"),
     )
     return seen.withColumn("declared", F.col("field").isin(*PAYLOAD_FIELDS))
 
@@ -52,7 +54,7 @@ def unify_versions(messages: DataFrame) -> DataFrame:
 
     extras = F.map_filter("members", lambda key, _: ~key.isin(*PAYLOAD_FIELDS))
     fields = parsed.select(
-        "msg_offset",
+        *MESSAGE_ID,
         field(*ID_FIELDS).alias("event_id"),
         F.when(field("article_id", "url").isNull(), "post").otherwise("article").alias("kind"),
         field("theme", "keyword").alias("subject"),

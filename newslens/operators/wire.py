@@ -12,22 +12,30 @@ from newslens.schemas import EVENT_FIELDS, PAYLOAD, PAYLOAD_FIELDS
 
 
 def encode_events(
-    events: DataFrame, time: str = "fetched_at", place: str | None = None
+    events: DataFrame, time: str = "fetched_at", place: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One message per event: a UTF-8 JSON object with non-ASCII characters left as they are.
 
     The offset is the topic's to give. Here it is null, or the column `place` if order matters.
+    The columns `keep` follow the message's own.
     """
     return events.select(
         (F.col(place) if place else F.lit(None)).cast("long").alias("msg_offset"),
         F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("msg_value"),
         F.col(time).alias("msg_timestamp"),
+        *keep,
     )
 
 
+def with_partition(messages: DataFrame) -> DataFrame:
+    """Give every message a `msg_partition`. A log that names no partitions has only number 0."""
+    named = [F.col("msg_partition")] if "msg_partition" in messages.columns else []
+    return messages.withColumn("msg_partition", F.coalesce(*named, F.lit(0)))
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Add the message's text as `payload`. Its record time becomes `event_time`."""
-    decoded = messages.withColumn("payload", utf8_text("msg_value"))
+    decoded = with_partition(messages).withColumn("payload", utf8_text("msg_value"))
     return decoded.withColumnRenamed("msg_timestamp", "event_time")
 
 

@@ -32,7 +32,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that payloads carry each day, declared or not."""
-    return topic_quality.schema_drift(inputs.messages(spark, data_dir))
+    return topic_quality.schema_drift(inputs.messages(spark, data_dir)).drop("first_partition")
 
 
 def unify_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,4 @@ def stream_delivery_join(spark: SparkSession, data_dir: str) -> DataFrame:
         sent,
     )
     delivery.close_delivery_join(ended, entries, table)
-    return delivery.read_deliveries(spark, table)
+    return delivery.read_deliveries(spark, table).drop("msg_partition")

@@ -76,6 +76,9 @@ FEED_RESPONSE = record(poll_id=LONG, fetched_at=TIMESTAMP, status=INT, body=STRI
 FEED_ENTRY = record(entry_id=LONG, fetched_at=TIMESTAMP, **dict.fromkeys(FEED_ITEM_KEYS, STRING))
 PAYLOAD = strings(*PAYLOAD_FIELDS)
 MESSAGE = record(msg_offset=LONG, msg_value=BINARY, msg_timestamp=TIMESTAMP)
+# As a topic gives it. Offsets repeat across partitions, so only the two together identify it.
+PLACED_MESSAGE = extended(MESSAGE, msg_partition=INT)
+MESSAGE_ID = ("msg_partition", "msg_offset")
 ENRICHED_ARTICLE = record(
     title=STRING,
     source=STRING,

@@ -1,21 +1,28 @@
 """The topic of article events: in Kafka, or in a folder that stands in for it.
 
-Both kinds give and take messages as (msg_offset, msg_value, msg_timestamp).
+Both kinds take messages as (msg_offset, msg_value, msg_timestamp), and give them back with the
+offset that they got and their `msg_partition`.
 """
 
-from collections.abc import Mapping
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.schemas import MESSAGE
+from newslens.operators.wire import with_partition
+from newslens.schemas import PLACED_MESSAGE
 from newslens.session import task_count
 from newslens.sources import folders
 from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter, BatchWriter
-from newslens.sources.tables import stream_table, write_table
+from newslens.sources.tables import read_table, stream_table, write_table
+from newslens.sources.versions import Note
 
+# How far, in seconds, the clock that stamps a message may be behind the application's.
+CLOCK_ALLOWANCE = 300
 DEFAULT_TOPIC = "articles"
 _KAFKA_SCHEME = "kafka://"
 
@@ -45,6 +52,20 @@ class KafkaTopic:
         reader = spark.readStream if streaming else spark.read
         return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
 
+    def bookmark(self, spark: SparkSession) -> int:
+        """A time, in milliseconds, before that of any message sent from now on."""
+        return int(1_000 * (time.time() - CLOCK_ALLOWANCE))
+
+    def options_since(self, bookmark: int) -> dict[str, str]:
+        """The connector's options for reading from a bookmark on, in partitions that go that far."""
+        since = {"startingTimestamp": str(bookmark), "startingOffsetsByTimestampStrategy": "latest"}
+        return {**self._options(subscribe=self.name), **since}
+
+    def read_since(self, spark: SparkSession, bookmark: int) -> DataFrame:
+        """The messages sent since `bookmark` was taken, and those of the few minutes before."""
+        reader = spark.read.format("kafka").options(**self.options_since(bookmark))
+        return from_kafka_records(reader.load())
+
     def publish(self, messages: DataFrame) -> None:
         """Send messages without a key. They are stamped with the time of sending.
 
@@ -53,8 +74,8 @@ class KafkaTopic:
         """
         self._send(materialize(messages))
 
-    def writer(self) -> BatchWriter:
-        """A `foreachBatch` function that publishes each batch."""
+    def writer(self, name: str | None = None) -> BatchWriter:
+        """A `foreachBatch` function that publishes each batch, also one that is repeated."""
         return lambda messages, batch_id: self._send(messages)
 
     def _send(self, messages: DataFrame) -> None:
@@ -68,51 +89,87 @@ class KafkaTopic:
 class FolderTopic:
     """Messages as Parquet files, with one publisher at a time. A stream publishes exactly once.
 
-    Each published message gets an offset above all earlier ones; there may be gaps. Read as a
-    stream, the topic gives at most `max_files` to a batch.
+    Published messages are dealt over `partitions`. Each gets an offset above all earlier ones of
+    its partition; there may be gaps. The next free offsets are stored with the topic, so messages
+    are only ever searched for them by the first publisher. From then on, add no files by hand.
+    Read as a stream, the topic gives at most `max_files` to a batch.
     """
 
     path: str
     max_files: int | None = None
+    partitions: int = 1
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The retained messages, or a stream that starts with them."""
         if streaming:
-            return stream_table(spark, self.path, MESSAGE, self.max_files)
-        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+            return with_partition(stream_table(spark, self.path, PLACED_MESSAGE, self.max_files))
+        reader = spark.read.schema(PLACED_MESSAGE).option("recursiveFileLookup", True)
+        return with_partition(reader.parquet(self.path))
+
+    def bookmark(self, spark: SparkSession) -> list[int]:
+        """The next free offset of each partition that has been used."""
+        stored = _next_offsets(self).read(spark)
+        if stored is not None:
+            return stored
+        return _offsets_after(self.read(spark), []) if folders.exists(spark, self.path) else []
+
+    def read_since(self, spark: SparkSession, bookmark: Sequence[int]) -> DataFrame:
+        """The messages published since `bookmark` was taken. Older files are skipped unread."""
+        firsts = _padded(bookmark, max(len(self.bookmark(spark)), 1))
+        offset, own_first = F.col("msg_offset"), F.get(_longs(firsts), "msg_partition")
+        return self.read(spark).where((offset >= min(firsts)) & (offset >= own_first))
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages, keeping their timestamps, and their order if they are numbered from 0."""
-        first = self._next_offset(messages.sparkSession)
-        write_table(_with_offsets(messages, first), self.path, mode="append")
+        self.writer(uuid.uuid4().hex)(messages, 0)
+
+    def writer(self, name: str | None = None) -> BatchWriter:
+        """A `foreachBatch` function that publishes each batch of a query, or of `name`, once."""
+        return _Publisher(self, name)
+
+
+class _Publisher(AppendWriter):
+    """Takes a batch's offsets before any reader sees them. A crash leaves a gap, not a repeat."""
+
+    def __init__(self, topic: FolderTopic, name: str | None) -> None:
+        super().__init__(topic.path, name=name)
+        self._topic, self._next = topic, _next_offsets(topic)
+
+    def _stage(self, rows: DataFrame, staged: str) -> None:
+        spark, partitions = rows.sparkSession, self._topic.partitions
+        firsts = _padded(self._topic.bookmark(spark), partitions)
+        write_table(_placed(rows, firsts[:partitions]), staged)
+        self._next.write(spark, _offsets_after(read_table(spark, staged, PLACED_MESSAGE), firsts))
+
+
+def _next_offsets(topic: FolderTopic) -> Note:
+    return Note(f"{topic.path}/_offsets")
 
-    def writer(self) -> BatchWriter:
-        """A `foreachBatch` function that publishes each batch. It looks at old messages once."""
-        first = None
 
-        def numbered(messages: DataFrame) -> DataFrame:
-            nonlocal first
-            first = first or self._next_offset(messages.sparkSession)
-            batch = materialize(_with_offsets(messages, first))
-            first = max(first, _offset_after(batch))
-            return batch
+def _padded(offsets: Sequence[int], partitions: int) -> list[int]:
+    return [*offsets, *[0] * (partitions - len(offsets))]
 
-        return AppendWriter(self.path, prepare=numbered)
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        return _offset_after(self.read(spark)) if folders.exists(spark, self.path) else 0
+def _longs(numbers: list[int]) -> Column:
+    return F.array(*(F.lit(number).cast("long") for number in numbers))
 
 
-def _offset_after(messages: DataFrame) -> int:
-    return messages.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+def _offsets_after(messages: DataFrame, known: list[int]) -> list[int]:
+    """The `known` next offsets, moved past those of `messages`."""
+    highest = dict(messages.groupBy("msg_partition").max("msg_offset").dropna().collect())
+    firsts = _padded(known, max(highest, default=-1) + 1)
+    return [max(first, highest.get(number, -1) + 1) for number, first in enumerate(firsts)]
 
 
-def _with_offsets(messages: DataFrame, first: int) -> DataFrame:
-    """Offsets from `first` on. Tasks take turns at the numbers, so none has to wait for another."""
+def _placed(messages: DataFrame, firsts: list[int]) -> DataFrame:
+    """Offsets from `firsts` on. Tasks take turns at the numbers, so none has to wait for another."""
     tasks = task_count(messages.sparkSession)
     row_in_task = F.monotonically_increasing_id() % 2**33
     place = F.coalesce("msg_offset", row_in_task * tasks + F.spark_partition_id())
-    return messages.coalesce(tasks).withColumn("msg_offset", place + first)
+    numbered = messages.coalesce(tasks).withColumn("msg_offset", place)
+    dealt = numbered.withColumn("msg_partition", F.pmod(F.hash("msg_offset"), len(firsts)))
+    offset = F.col("msg_offset") + F.get(_longs(firsts), "msg_partition")
+    return dealt.withColumn("msg_offset", offset).select(*PLACED_MESSAGE.names)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -134,7 +191,7 @@ def open_topic(
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's records as messages."""
-    return records.select("offset", "value", "timestamp").toDF(*MESSAGE.fieldNames())
+    return records.select("offset", "value", "timestamp", "partition").toDF(*PLACED_MESSAGE.names)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from newslens.functions.clock import HOUR, interval, micros, period_number, seconds_between
 from newslens.operators.feed import require_url
 from newslens.operators.wire import parse_events
-from newslens.schemas import DOUBLE, LONG, STRING, record
+from newslens.schemas import DOUBLE, INT, LONG, MESSAGE_ID, STRING, record
 from newslens.sources.sinks import AppendWriter
 from newslens.sources.tables import read_table, write_table
 from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
 
 DEADLINE = HOUR
 LANES = 2
-_DELIVERY = record(entry_id=LONG, msg_offset=LONG, url=STRING, delay_seconds=DOUBLE)
+_DELIVERY = record(
+    entry_id=LONG, msg_partition=INT, msg_offset=LONG, url=STRING, delay_seconds=DOUBLE
+)
 
 
 def start_delivery_join(
@@ -51,7 +53,7 @@ def start_delivery_join(
     sent = (
         require_url(parse_events(messages, ["url"]))
         .withWatermark("event_time", interval(lateness))
-        .select("msg_offset", "url", "event_time", every_lane.alias("down"))
+        .select(*MESSAGE_ID, "url", "event_time", every_lane.alias("down"))
         .withColumn("across", F.pmod(F.hash("msg_offset"), lanes))
         .withColumn("period", F.explode(F.array(period - 1, period)))
     )
@@ -61,7 +63,7 @@ def start_delivery_join(
     same_key = [fetched[name] == sent[name] for name in ("url", "period", "down", "across")]
     matches = fetched.join(sent, [*same_key, in_time], "left").select(
         "entry_id",
-        "msg_offset",
+        *MESSAGE_ID,
         fetched["url"],
         seconds_between("fetched_at", "event_time").alias("delay_seconds"),
     )

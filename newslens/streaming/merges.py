@@ -113,16 +113,17 @@ def start_article_upsert(
 ) -> StreamingQuery:
     """Keep each article's newest version in `table`. A late, older message never overwrites it.
 
+    Of messages with one time, that with the higher offset wins, and then the higher partition.
     Articles are looked up by id in the stream's state, not in the table. A row stays in the
     partition where it was inserted, its `home`: one of the `buckets` of its first message's day.
     A batch therefore reads and rewrites only the homes of its own articles.
     """
-    events = parse_events(
-        messages, ("article_id", *_ARTICLE_FIELDS)
-    ).where(is_present("article_id"))
+    parsed = parse_events(messages, ("article_id", *_ARTICLE_FIELDS))
+    events = parsed.where(is_present("article_id"))
     home = period_number("event_time", DAY) * buckets + F.pmod(F.hash("article_id"), buckets)
+    arrival = F.struct("event_time", "msg_offset", "msg_partition")
     articles = events.groupBy("article_id").agg(
-        F.max_by(F.struct(*_ARTICLE_FIELDS), F.struct("event_time", "msg_offset")).alias("newest"),
+        F.max_by(F.struct(*_ARTICLE_FIELDS), arrival).alias("newest"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         count_rows("deliveries"),
