@@ -23,13 +23,14 @@ from newslens.operators.sketches import url_filter
 from newslens.operators.wire import encode_events, parse_events
 from newslens.schemas import INT, LONG, STRING, record
 from newslens.sources.feed import read_feed
+from newslens.sources.outbox import Outbox
 from newslens.sources.scratch import materialize, release
 from newslens.sources.tables import read_table, write_table
 from newslens.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
-_DELIVERED = record(url=STRING, poll_id=LONG, item_index=INT, msg_offset=LONG)
+_DELIVERED = record(url=STRING, poll_id=LONG, item_index=INT, msg_partition=INT, msg_offset=LONG)
 _URL_FILTER = record(block=LONG, bits=LONG, blocks=LONG)
 # Sorted block numbers then take a few bits each, which keeps a filter near two bytes per URL.
 _DELTA_ENCODING = {"parquet.writer.version": "v2"}
@@ -54,21 +55,18 @@ def ingest_feed(
 def redeliver_missing(responses: DataFrame, topic: Topic, report: str) -> dict[str, int]:
     """Publish, in feed order, an event for each URL of `responses` that the topic lacks.
 
-    The table `report` gains (url, poll_id, item_index, msg_offset) for each, with the offset read
-    back from the topic. Failed responses are skipped and counted, as by `ingest_feed`.
+    The table `report` gains (url, poll_id, item_index, msg_partition, msg_offset) for each, with
+    its place read back from the topic. Events go through an outbox, so after a failure at any step
+    the next run completes both topic and report. Failed responses are skipped and counted, as by
+    `ingest_feed`.
     """
-    spark = responses.sparkSession
-
-    def on_topic() -> DataFrame:
-        return parse_events(topic.read(spark), ["url"]).select("url", "msg_offset")
-
-    events, skipped = _new_events(responses, seen=on_topic())
+    spark, outbox = responses.sparkSession, Outbox(topic, report)
+    outbox.flush(spark)
+    events, skipped = _new_events(responses, seen=parse_events(topic.read(spark), ["url"]))
     missing = materialize(events)
     if not missing.isEmpty():
         numbered = with_running_total(missing, "place", F.lit(1), [], FEED_ORDER)
-        topic.publish(encode_events(numbered.sortWithinPartitions("place"), place="place"))
-        delivered = missing.select("url", *FEED_ORDER).join(on_topic(), "url")
-        write_table(delivered, report, mode="append")
+        outbox.send(encode_events(numbered, place="place", keep=["url", *FEED_ORDER]))
     release(missing)
     return _reported(skipped)
 

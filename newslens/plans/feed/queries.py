@@ -10,7 +10,7 @@ from newslens.operators.sketches import probe_filter
 from newslens.operators.timeline import latest
 from newslens.operators.wire import parse_events
 from newslens.plans import inputs
-from newslens.schemas import EVENT_FIELDS
+from newslens.schemas import EVENT_FIELDS, MESSAGE_ID
 from newslens.sources.feed import land_responses
 from newslens.sources.scratch import scratch_path
 from newslens.sources.tables import load_table, table_path, write_table
@@ -48,7 +48,7 @@ def redeliver_missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.redeliver_missing(landed, topic, report)
     fields = "url", "title", "source", "source_country", "published_at"
     delivered = jobs.read_delivery_report(spark, report).drop("url")
-    published = parse_events(topic.read(spark).join(delivered, "msg_offset"), fields)
+    published = parse_events(topic.read(spark).join(delivered, list(MESSAGE_ID)), fields)
     return published.select(*fields, *feed.FEED_ORDER, "msg_offset")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from newslens.functions.columns import ColumnOrName, as_column
+from newslens.operators.ordering import with_running_total
 from newslens.operators.skew import spread
 from newslens.session import session_defaults
 from newslens.sources import folders
@@ -30,28 +31,43 @@ class Replay:
 
     Batches follow `order_by`, a non-null time or whole number; equal values stay together. Without
     an order, rows are dealt by a hash, so that many come late. There are always `batches`, of which
-    some may be empty.
+    some may be empty. A `numbered` table says itself, in a last column `batch` that counts from 0
+    and is not delivered, where each row goes.
     """
 
     def __init__(
-        self, table: DataFrame, order_by: ColumnOrName | None = None, batches: int = DEFAULT_BATCHES
+        self,
+        table: DataFrame,
+        order_by: ColumnOrName | None = None,
+        batches: int = DEFAULT_BATCHES,
+        numbered: bool = False,
     ) -> None:
-        self._spark, self._schema = table.sparkSession, table.schema
+        self._spark, self._schema = table.sparkSession, table.drop("batch").schema
         root = scratch_path(self._spark, "replay")
         self._held, self.inbox = f"{root}/held", f"{root}/inbox"
-        if order_by is None:
+        if numbered:
+            batch = F.col("batch")
+        elif order_by is None:
             batch = F.pmod(F.xxhash64(*table.columns), batches)
         else:
             batch = _batch_number(table, as_column(order_by), batches)
-        numbered = spread(table).withColumn("batch", batch)
+        dealt = spread(table).withColumn("batch", batch)
         with session_defaults(self._spark, PARQUET_SETTINGS):
-            numbered.write.partitionBy("batch").parquet(self._held)
+            dealt.write.partitionBy("batch").parquet(self._held)
         folders.create(self._spark, self.inbox)
         self._waiting = list(range(batches))
         for number in self._waiting:
             if not folders.exists(self._spark, f"{self._held}/batch={number}"):
                 write_table(table.limit(0), f"{self._held}/batch={number}")
 
+    @classmethod
+    def in_equal_batches(cls, table: DataFrame, order_by: str, batches: int) -> "Replay":
+        """Batches of exactly ceil(rows / `batches`) rows in order, and then of what is left."""
+        size = max(-(-table.count() // batches), 1)
+        placed = with_running_total(table, "batch", F.lit(1), [], [order_by])
+        numbers = F.expr(f"(batch - 1) div {size}")
+        return cls(placed.withColumn("batch", numbers), batches=batches, numbered=True)
+
     @property
     def remaining(self) -> int:
         """How many batches have not been delivered."""
