@@ -1,17 +1,24 @@
 """The dashboard's panels and the live counts. All cover the whole of their input."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.articles import LABELS, count_label, count_rows, event_hour
-from newslens.functions.clock import HOUR, MINUTE, interval, period_start
+from newslens.functions.clock import DAY, HOUR, MINUTE, interval, period_start
 from newslens.sources.scratch import materialize
 
 TOP_LANGUAGES = 15
 TOP_SOURCES = 20
 
+# Ways to group articles. A key is a text column, or the start of a UTC period of `event_time`.
+Cuts = Sequence[Sequence[str]]
+PERIODS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
+# The counts from which all panels follow.
+PANEL_CUTS = (("minute", "sentiment"), ("source", "sentiment"), ("detected_lang",))
+
 
 def largest_first(key: str, count: str = "count") -> list[Column]:
     """Order by `count`, with ties going to the smaller `key` and null last."""
@@ -92,19 +99,33 @@ def top_sources(articles: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     return ranked.limit(k).toDF("label", "value")
 
 
+def keys_of(cuts: Cuts) -> list[str]:
+    """The keys that any of `cuts` has, in order of appearance."""
+    return list(dict.fromkeys(key for cut in cuts for key in cut))
+
+
+def count_cuts(articles: DataFrame, cuts: Cuts) -> DataFrame:
+    """(cut, its keys, count) for the groups of all `cuts`, numbered from 0, from one scan.
+
+    The keys of the other cuts are null.
+    """
+    keys = keys_of(cuts)
+    periods = {key: period_start("event_time", PERIODS[key]) for key in keys if key in PERIODS}
+    unused = [int("".join("01"[key not in cut] for key in keys), 2) for cut in cuts]
+    number = F.array_position(F.lit(unused).cast("array<long>"), F.grouping_id()) - 1
+    groups = articles.withColumns(periods).groupingSets(list(map(list, cuts)), *keys)
+    counted = groups.agg(number.cast("int").alias("cut"), count_rows("count"))
+    return counted.select("cut", *keys, "count")
+
+
 def all_panels(articles: DataFrame) -> DataFrame:
-    """The six panels as (panel, time, label, sentiment, count), from one scan of `articles`."""
-    minutes = articles.withColumn("minute", period_start("event_time", MINUTE))
-    groups = [["minute", "sentiment"], ["source", "sentiment"], ["detected_lang"]]
-    cells = materialize(
-        minutes.groupingSets(groups, "minute", "source", "sentiment", "detected_lang").agg(
-            count_rows("count"),
-            (F.grouping("minute") == 0).alias("per_minute"),
-            (F.grouping("source") == 0).alias("per_source"),
-        )
-    )
-    per_minute, per_source = cells.where("per_minute"), cells.where("per_source")
-    per_language = cells.where(~F.col("per_minute") & ~F.col("per_source"))
+    """The six panels, from one scan of `articles`."""
+    return panels_of(materialize(count_cuts(articles, PANEL_CUTS)))
+
+
+def panels_of(cells: DataFrame) -> DataFrame:
+    """The six panels as (panel, time, label, sentiment, count), from the counts of `PANEL_CUTS`."""
+    per_minute, per_source, per_language = (cells.where(F.col("cut") == n) for n in range(3))
 
     def summed(rows: DataFrame, **keys: Column) -> DataFrame:
         named = [key.alias(name) for name, key in keys.items()]

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from newslens.schemas import BINARY, INT, LONG, MESSAGE, STRING, TIMESTAMP, record
+from newslens.schemas import BINARY, INT, LONG, MESSAGE, PLACED_MESSAGE, TIMESTAMP, record
 from newslens.sources import folders, scratch, sinks, versions
-from newslens.sources.enriched import DatabaseTable, ParquetTable, trial_database
+from newslens.sources.database import DatabaseTable, trial_database
+from newslens.sources.enriched import ParquetTable
 from newslens.sources.lexicon import read_lexicon
 from newslens.sources.sinks import AppendWriter, MergeWriter
 from newslens.sources.topic import (
@@ -189,7 +190,7 @@ def test_a_folder_topic_gives_every_message_a_new_offset(spark, tmp_path):
     for batch_id in 1, 2, 2:
         write(batch(b"%d" % batch_id), batch_id)
     topic.publish(batch(b"3"))
-    stored = sorted(rows(topic.read(spark)))
+    stored = sorted(rows(topic.read(spark).drop("msg_partition")))
     assert len({offset for offset, _, _ in stored}) == 80
     assert [value for _, value, _ in stored] == [b"%d" % (n // 20) for n in range(80)]
 
@@ -230,7 +231,7 @@ def test_topics_are_opened_by_location():
 
 
 def test_kafka_records_become_messages_and_back_without_a_key(spark):
-    shape = record(key=BINARY, value=BINARY, topic=STRING, offset=LONG, timestamp=TIMESTAMP)
-    messages = from_kafka_records(frame(spark, [(None, b"{}", "articles", 7, START)], shape))
-    assert messages.schema == MESSAGE and rows(messages) == [(7, b"{}", START)]
+    shape = record(key=BINARY, value=BINARY, partition=INT, offset=LONG, timestamp=TIMESTAMP)
+    messages = from_kafka_records(frame(spark, [(None, b"{}", 3, 7, START)], shape))
+    assert messages.schema == PLACED_MESSAGE and rows(messages) == [(7, b"{}", START, 3)]
     assert to_kafka_records(messages).columns == ["value"]
