@@ -1,63 +1,51 @@
 """Streaming the feed: publishing each article once."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newslens.functions.clock import DAY, micros, shifted, utc_date
+from newslens.functions.clock import utc_date
 from newslens.operators.feed import (
-    FEED_ORDER,
     event_inputs,
     explode_articles,
     has_failed,
-    require_url,
     to_article_events,
     triage_responses,
 )
-from newslens.operators.ordering import first_per_key
-from newslens.operators.skew import HotKeys
 from newslens.operators.wire import encode_events
 from newslens.schemas import DATE, LONG, STRING, TIMESTAMP, record
-from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter
-from newslens.sources.tables import no_rows, read_partitions, read_table
+from newslens.sources.tables import read_table
 from newslens.sources.topic import Topic
-from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
+from newslens.streaming.queries import Trigger, start_query
+from newslens.streaming.sent_urls import SETTINGS, first_sightings
 
 # An hour longer than the feed looks back, so a URL is forgotten only once the feed drops it.
 DEDUPE_HORIZON = timedelta(hours=25)
 _SENT = record(entry_id=LONG, url=STRING, title=STRING, fetched_at=TIMESTAMP, day=DATE)
-_EPOCH_DATE = date(1970, 1, 1)
-
-
-def first_sightings(items: DataFrame) -> DataFrame:
-    """Each URL's first item in feed order, in the batch where it first appears (update mode).
-
-    `dropDuplicates` would keep an arbitrary item of a batch, and send all copies of a busy URL
-    to one task. An aggregate does neither; a URL is new while only one batch has touched it.
-    """
-    stamped = require_url(items).withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    first = first_per_key(stamped, "url", FEED_ORDER, is_new)
-    return first.where("_is_new").drop("_batch", "_is_new")
 
 
 def start_feed_ingest(
-    responses: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = None
+    responses: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    trigger: Trigger = None,
+    horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Publish one event for each URL that a stream of responses has never listed before.
 
-    The checkpoint holds the read position and the URLs sent. Failed responses are skipped, and
-    counted in the query's progress as the observed metric `responses`.
+    The checkpoint holds the read position, and each URL sent with its time: for ever, or until
+    `horizon` has passed. Failed responses are skipped, and counted in the query's progress as the
+    observed metric `responses`.
     """
     triaged = triage_responses(responses).observe(
         "responses", F.count(F.lit(1)).alias("read"), F.count_if(has_failed()).alias("skipped")
     )
-    new_items = first_sightings(event_inputs(explode_articles(triaged)))
+    new_items = first_sightings(event_inputs(explode_articles(triaged)), horizon=horizon)
     messages = encode_events(to_article_events(new_items))
-    return start_query(messages, topic.writer(), checkpoint, trigger, "update", LARGE_STATE)
+    return start_query(messages, topic.writer(), checkpoint, trigger, settings=SETTINGS)
 
 
 def start_dedupe_with_horizon(
@@ -66,48 +54,17 @@ def start_dedupe_with_horizon(
     checkpoint: str,
     horizon: timedelta = DEDUPE_HORIZON,
     trigger: Trigger = None,
+    lateness: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Append to `table` each entry whose URL was not emitted in the `horizon` before it.
 
-    Entries must arrive in order of `fetched_at`. The job's whole memory is the last `horizon`
-    of its own output, of which a batch reads only those days.
+    A URL leaves the state `lateness` after its horizon. If entries arrive in order of
+    `fetched_at`, the result is the same wherever batches are cut.
     """
-
-    def unsent(batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        times = F.unix_micros("fetched_at")
-        earliest, latest = batch.agg(F.min(times), F.max(times)).first()
-        if earliest is None:
-            return no_rows(spark, _SENT)
-        since = earliest - micros(horizon)
-        days = range(since // micros(DAY), latest // micros(DAY) + 1)
-        recent = read_partitions(spark, table, _SENT, "day", (_EPOCH_DATE + n * DAY for n in days))
-        remembered = recent.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since)))
-        most_sendings = (latest - earliest) // micros(horizon) + 1
-        due = _due_entries(batch, remembered, horizon, most_sendings)
-        return due.withColumn("day", utc_date("fetched_at")).select(*_SENT.fieldNames())
-
-    wanted = require_url(entries).select("entry_id", "url", "title", "fetched_at")
-    return start_query(wanted, AppendWriter(table, "day", unsent), checkpoint, trigger)
-
-
-def _due_entries(
-    entries: DataFrame, sent: DataFrame, horizon: timedelta, most_sendings: int
-) -> DataFrame:
-    """The entries to emit. A live batch takes one step; one that catches up, one per horizon."""
-    due, busy_urls = entries.limit(0), HotKeys.of(entries, ["url"])
-    for steps_left in reversed(range(most_sendings)):
-        last_sent = sent.groupBy("url").agg(F.max("fetched_at").alias("sent_at"))
-        has_expired = F.col("fetched_at") > shifted("sent_at", horizon)
-        entries = busy_urls.join(entries, last_sent, "left")
-        entries = entries.where(F.col("sent_at").isNull() | has_expired).drop("sent_at")
-        if steps_left:
-            entries = materialize(entries)
-            if entries.isEmpty():
-                break
-        sent = first_per_key(entries, "url", ("fetched_at", "entry_id"))
-        due = due.unionByName(sent)
-    return due
+    wanted = entries.select("entry_id", "url", "title", "fetched_at")
+    due = first_sightings(wanted, ["entry_id"], horizon, lateness)
+    dated = due.withColumn("day", utc_date("fetched_at"))
+    return start_query(dated, AppendWriter(table, "day"), checkpoint, trigger, settings=SETTINGS)
 
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import threading
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from newslens.functions.articles import NEGATIVE, count_label, count_rows, valid_score
 from newslens.functions.clock import HOUR, interval, utc_date
-from newslens.operators.dashboard import count_by, hourly_volume, window_bounds
+from newslens.operators.dashboard import hourly_volume, window_bounds
 from newslens.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from newslens.sources.sinks import MergeWriter, replace_by_key
 from newslens.sources.tables import read_table
 from newslens.sources.versions import read_latest, write_version
 from newslens.streaming.queries import Trigger, start_query, start_writer
+from newslens.streaming.rescale import seed_checkpoint
 
 SLIDE = timedelta(minutes=15)
 # Versions of a count that stay readable, for readers that began before the newest.
@@ -26,6 +27,8 @@ _VERSIONS_KEPT = 3
 # Counts run side by side, and take turns to print.
 _console = threading.Lock()
 
+# The key of a count by UTC hour: the column that Spark's windows make.
+_HOUR = "window"
 _HOURLY = record(window_start=TIMESTAMP, window_end=TIMESTAMP, count=LONG)
 _SLIDING_TONE = record(
     window_start=TIMESTAMP,
@@ -46,7 +49,7 @@ class LiveCount:
     """
 
     name: str
-    count: Callable[[DataFrame], DataFrame]
+    key: str
     schema: StructType
     order: Sequence[str]
     ascending: Sequence[bool]
@@ -60,6 +63,19 @@ class LiveCount:
         show: bool = False,
     ) -> StreamingQuery:
         """Keep the count of `stream` in its own table under `folder`, a new version per batch."""
+        tallies = stream.withColumn("count", F.lit(1).cast("long"))
+        return self.keep(self.totals(tallies), folder, checkpoint, trigger, show)
+
+    def totals(self, tallies: DataFrame) -> DataFrame:
+        """Sum tallies, which stand for `count` rows up to `event_time`, into one for each label."""
+        label = F.window("event_time", interval(HOUR)) if self.key == _HOUR else F.col(self.key)
+        newest = F.max("event_time").alias("event_time")
+        return tallies.groupBy(label).agg(F.sum("count").alias("count"), newest)
+
+    def keep(
+        self, totals: DataFrame, folder: str, checkpoint: str, trigger: Trigger, show: bool
+    ) -> StreamingQuery:
+        """Like `start`, for a stream of `totals`."""
         versions = deque()
 
         def write(counts: DataFrame, batch_id: int) -> None:
@@ -70,7 +86,23 @@ class LiveCount:
             if show:
                 write_console(f"{self.name}, batch {batch_id}", self.read(spark, folder))
 
-        return start_query(self.count(stream), write, checkpoint, trigger, "complete")
+        labels = window_bounds() if self.key == _HOUR else [self.key]
+        return start_query(totals.select(*labels, "count"), write, checkpoint, trigger, "complete")
+
+    def rescale(self, spark: SparkSession, old: str, new: str, partitions: int) -> None:
+        """Continue the checkpoint `old` of a stopped count in `new`, with other `partitions`."""
+        state = spark.read.format("statestore").load(old).select("key.*", "value.*")
+        # Spark keeps the newest time only for a query that uses it, as the monitor's do.
+        kept = [self.key, "count", "event_time"][: len(state.columns)]
+        tallies = state.toDF(*kept)
+        if "event_time" not in kept:
+            time = F.col("window.start") if self.key == _HOUR else F.lit(None).cast("timestamp")
+            tallies = tallies.withColumn("event_time", time)
+
+        def restore(stream: DataFrame) -> DataFrame:
+            return self.totals(stream).select(*kept)
+
+        seed_checkpoint(old, new, partitions, tallies.drop(_HOUR), restore, "complete")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The latest result, in reading order."""
@@ -80,12 +112,12 @@ class LiveCount:
 
 def _count_of(name: str, key: str) -> LiveCount:
     schema = record(**{key: STRING}, count=LONG)
-    return LiveCount(name, lambda rows: count_by(rows, key), schema, ("count", key), (False, True))
+    return LiveCount(name, key, schema, ("count", key), (False, True))
 
 
 SENTIMENT_COUNTS = _count_of("sentiment", "sentiment")
 LANGUAGE_COUNTS = _count_of("language", "detected_lang")
-HOURLY_VOLUME = LiveCount("hourly", hourly_volume, _HOURLY, ("window_start",), (True,))
+HOURLY_VOLUME = LiveCount("hourly", _HOUR, _HOURLY, ("window_start",), (True,))
 
 
 def write_console(title: str, counts: DataFrame) -> None:

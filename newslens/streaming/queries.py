@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newslens.session import SHUFFLE_PARTITIONS, session_defaults, task_count
+from newslens.sources import folders
 from newslens.sources.scratch import scratch_scope
 from newslens.sources.sinks import BatchWriter
 from newslens.sources.tables import PARQUET_SETTINGS
@@ -21,6 +22,10 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# The file that marks a checkpoint while it is being seeded from another.
+UNFINISHED_SEED = "_seeding"
 
 
 def start_query(
@@ -53,6 +58,8 @@ def start_writer(
     `settings` apply to this query alone, and only where the session has made no choice.
     """
     spark = stream.sparkSession
+    if folders.exists(spark, f"{checkpoint}/{UNFINISHED_SEED}"):
+        raise RuntimeError(f"seeding {checkpoint} was interrupted; seed another folder")
     if trigger:
         writer = writer.trigger(**trigger)
     defaults = {SHUFFLE_PARTITIONS: str(task_count(spark)), **PARQUET_SETTINGS, **(settings or {})}
