@@ -1,13 +1,21 @@
 """Training, saving and loading what enrichment needs."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newslens.operators.confidence import Calibration, CautiousDetector, calibrate
 from newslens.operators.enrich import Models
 from newslens.operators.language import LanguageDetector, fit_language_profiles
 from newslens.operators.sentiment import Lexicon
 from newslens.schemas import LANGUAGE_PROFILE
 from newslens.sources.lexicon import read_lexicon
+from newslens.sources.shipped import shipped_lexicon, shipped_samples
 from newslens.sources.tables import read_table, write_table
+from newslens.sources.versions import Note
+
+_CALIBRATE_ON_ONE_IN = 5
 
 
 def train_language_model(samples: DataFrame, path: str) -> DataFrame:
@@ -16,11 +24,45 @@ def train_language_model(samples: DataFrame, path: str) -> DataFrame:
     return read_table(samples.sparkSession, path, LANGUAGE_PROFILE)
 
 
-def load_detector(spark: SparkSession, path: str) -> LanguageDetector:
-    """A detector for the profiles that `train_language_model` saved."""
-    return LanguageDetector(read_table(spark, path, LANGUAGE_PROFILE))
+def train_calibrated_model(samples: DataFrame, path: str) -> Calibration:
+    """Save the profiles of four texts in five, and a calibration on the rest, in a new folder."""
+    spark, is_held_out = samples.sparkSession, F.xxhash64("text") % _CALIBRATE_ON_ONE_IN == 0
+    profiles = train_language_model(samples.where(~is_held_out), path)
+    calibration = calibrate(LanguageDetector(profiles), samples.where(is_held_out))
+    _calibration(path).write(spark, asdict(calibration))
+    return calibration
+
+
+def load_detector(
+    spark: SparkSession, path: str | None = None, min_confidence: float | None = None
+) -> LanguageDetector | CautiousDetector:
+    """A detector for the profiles saved at `path`, or else for the shipped word lists.
+
+    With `min_confidence`, which needs a calibrated model, doubtful texts are "unknown".
+    """
+    saved = _calibration(path).read(spark) if path and min_confidence is not None else None
+    if min_confidence is not None and not saved:
+        raise ValueError("a confidence threshold needs a model that was trained with calibration")
+    if path is None:
+        return LanguageDetector(fit_language_profiles(shipped_samples(spark)))
+    detector = LanguageDetector(read_table(spark, path, LANGUAGE_PROFILE))
+    return CautiousDetector(detector, Calibration(**saved), min_confidence) if saved else detector
+
+
+def load_lexicon(spark: SparkSession, path: str | None = None) -> Lexicon:
+    """The lexicon at `path`, or else the shipped one."""
+    return Lexicon(shipped_lexicon(spark) if path is None else read_lexicon(spark, path))
+
+
+def load_models(
+    spark: SparkSession,
+    profiles: str | None = None,
+    lexicon: str | None = None,
+    min_confidence: float | None = None,
+) -> Models:
+    """What enrichment needs. A model that is not given is the one that comes with the library."""
+    return Models(load_detector(spark, profiles, min_confidence), load_lexicon(spark, lexicon))
 
 
-def load_models(spark: SparkSession, profiles: str, lexicon: str) -> Models:
-    """The saved language profiles and the lexicon table, ready for enrichment."""
-    return Models(load_detector(spark, profiles), Lexicon(read_lexicon(spark, lexicon)))
+def _calibration(profiles: str) -> Note:
+    return Note(f"{profiles}/_calibration")

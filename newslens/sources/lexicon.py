@@ -18,6 +18,9 @@ _MODIFIERS = (
     (DAMPENERS, "booster", -0.293),
     (NEGATORS, "negator", -0.74),
 )
+MODIFIER_ENTRIES = [
+    (word, kind, weight) for words, kind, weight in _MODIFIERS for word in words.split()
+]
 _TEXT_SUFFIXES = (".txt", ".tsv")
 
 
@@ -33,11 +36,10 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.lower(fields[0]).alias("token"), F.get(fields, 1).try_cast("double").alias("weight")
     )
-    listed = [(word, kind, weight) for words, kind, weight in _MODIFIERS for word in words.split()]
     valences = (
         lines.dropna()
-        .where(~F.col("token").isin([word for word, _, _ in listed]))
+        .where(~F.col("token").isin([word for word, _, _ in MODIFIER_ENTRIES]))
         .groupBy("token")
         .agg(F.lit("valence").alias("kind"), F.avg("weight").alias("weight"))
     )
-    return valences.union(local_table(spark, listed, LEXICON_ENTRY))
+    return valences.union(local_table(spark, MODIFIER_ENTRIES, LEXICON_ENTRY))
