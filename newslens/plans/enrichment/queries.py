@@ -7,20 +7,23 @@ from newslens.functions.articles import count_rows, event_hour, is_english
 from newslens.functions.clock import format_hour
 from newslens.functions.text import analysis_text
 from newslens.jobs import tables as jobs
+from newslens.jobs.database import refresh_from_database
 from newslens.jobs.feed import ingest_feed
-from newslens.jobs.models import load_detector, train_language_model
+from newslens.jobs.models import load_detector, load_models, train_language_model
 from newslens.operators import dashboard, enrich, language, sentiment
 from newslens.operators.skew import spread
 from newslens.plans import inputs
-from newslens.sources.enriched import ParquetTable, trial_database
+from newslens.sources.database import trial_database
+from newslens.sources.enriched import ParquetTable
 from newslens.sources.scratch import scratch_path
 from newslens.sources.tables import load_table, table_path
 from newslens.sources.topic import FolderTopic
 from newslens.streaming import live
 from newslens.streaming.enrich import start_enriched_writer, start_table_copy
 from newslens.streaming.monitor import live_counts, start_monitor
+from newslens.streaming.progress import Extent, message_tallies, read_progress
 from newslens.streaming.queries import UNTIL_CAUGHT_UP
-from newslens.streaming.replay import play, play_with_restart
+from newslens.streaming.replay import Replay, play, play_with_restart
 
 _HOLD_OUT_ONE_IN = 5
 
@@ -96,6 +99,28 @@ def run_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.toDF("metric", "label", "count").where(F.col("count") > 0)
 
 
+def log_monitor_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the application catch up in four batches; return what each part logged about itself."""
+    work, messages = scratch_path(spark, "monitor"), inputs.messages(spark, data_dir)
+    replay = Replay.in_equal_batches(messages, "msg_offset", 4)
+    table, models = ParquetTable(f"{work}/articles"), inputs.models(spark, data_dir)
+    topic, log = FolderTopic(replay.inbox), f"{work}/progress"
+    everything = Extent.of(message_tallies(messages))
+    options = {"show": False, "progress_log": log, "head": lambda: everything}
+    play(lambda: start_monitor(spark, topic, models, table, f"{work}/checkpoint", **options), replay)
+    return read_progress(spark, log).select(
+        "metric", "batch", "input_rows", "backlog", "newest_time", "lag_seconds", "state_rows"
+    )
+
+
+def enrich_with_shipped_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each distinct stored title with the models that come with the library."""
+    titles = inputs.articles(spark, data_dir).dropna(subset="title").groupBy("title")
+    events = titles.agg(count_rows(), F.lit(None).cast("string").alias("text"))
+    tagged = enrich.enrich(spread(events), load_models(spark))
+    return tagged.select("title", "articles", "detected_lang", "sentiment_score", "sentiment")
+
+
 def feed_to_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: raw responses, topic, enriched table, and from it the hourly tone."""
     work = scratch_path(spark, "chain")
@@ -139,4 +164,4 @@ def topic_to_database_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
     play(
         lambda: start_enriched_writer(replay.stream(), models, table, f"{work}/checkpoint"), replay
     )
-    return jobs.refresh_dashboard(table.read(spark), f"{work}/panels")
+    return refresh_from_database(spark, table, f"{work}/panels")

@@ -1,30 +1,64 @@
 """The streaming application: one table writer and three live counts, side by side."""
 
-import time
+import threading
+from collections.abc import Callable
+from queue import Empty
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from newslens.operators.enrich import Models
-from newslens.operators.wire import decode_envelope
-from newslens.sources.enriched import DatabaseTable, ParquetTable
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from newslens.operators.enrich import Models, enrich_messages, storage_columns
+from newslens.schemas import LONG, STRING, TIMESTAMP, record
+from newslens.sources.database import DatabaseTable
+from newslens.sources.enriched import ParquetTable
+from newslens.sources.scratch import materialize
+from newslens.sources.sinks import AppendWriter
+from newslens.sources.tables import read_table, stream_table
 from newslens.sources.topic import Topic
-from newslens.streaming.enrich import start_enriched_writer, start_table_copy
+from newslens.streaming.enrich import start_table_copy
 from newslens.streaming.live import HOURLY_VOLUME, LANGUAGE_COUNTS, SENTIMENT_COUNTS
-from newslens.streaming.queries import Trigger
-
-_POLL_SECONDS = 0.2
+from newslens.streaming.progress import (
+    BATCH,
+    SO_FAR,
+    Extent,
+    ProgressLog,
+    QueryEvents,
+    Step,
+    TopicHead,
+    measured,
+    message_tallies,
+)
+from newslens.streaming.queries import Trigger, start_query
+
+STORED = "stored"
+# Spark drops events when its listeners fall far behind. After this long without one, ask instead.
+_SILENCE_SECONDS = 30
+_TALLY = record(detected_lang=STRING, sentiment=STRING, count=LONG, event_time=TIMESTAMP, batch=LONG)
 
 
 class MonitorFailure(RuntimeError):
-    """One of the monitor's queries failed. Its own error is the cause."""
+    """One of the monitor's queries, or its progress log, failed. Its own error is the cause."""
 
 
 class Monitor:
-    """Running queries that live and end together. The table writer comes first."""
+    """Running queries that live and end together. The table writer comes first.
 
-    def __init__(self) -> None:
+    A listener tells of each batch and each end. `on_batches` gets the (name, progress) of batches.
+    """
+
+    def __init__(self, spark: SparkSession, on_batches: Callable[[list], None]) -> None:
         self.queries: dict[str, StreamingQuery] = {}
+        self._spark, self._on_batches = spark, on_batches
+        self._events, self._any_ended = QueryEvents(), threading.Event()
+        self._watcher = threading.Thread(target=self._watch, name="monitor-events", daemon=True)
+        self._log_error: Exception | None = None
+        spark.streams.addListener(self._events)
+
+    def watch(self) -> None:
+        """Begin to act on events, once all `queries` are there. Earlier ones have been kept."""
+        self._watcher.start()
 
     def processAllAvailable(self) -> None:
         """Wait until the table, and then everything that reads it, has caught up."""
@@ -37,16 +71,19 @@ class Monitor:
     def awaitTermination(self) -> None:
         """Wait until any query ends, stop the others, and raise if it failed."""
         try:
-            while all(query.isActive for query in self.queries.values()):
-                time.sleep(_POLL_SECONDS)
+            self._any_ended.wait()
             self._raise_any_failure()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all queries. Each resumes from its checkpoint at the next start."""
+        """Stop all queries and finish the log. Each resumes from its checkpoint at the next start."""
         for query in self.queries.values():
             query.stop()
+        self._watcher.join()
+        error, self._log_error = self._log_error, None
+        if error:
+            raise MonitorFailure(f"the progress log failed: {error}") from error
 
     def _raise_any_failure(self) -> None:
         for name, query in self.queries.items():
@@ -54,6 +91,67 @@ class Monitor:
                 self.stop()
                 raise MonitorFailure(f"the {name} query failed: {error}") from error
 
+    def _watch(self) -> None:
+        running = {query.runId: name for name, query in self.queries.items()}
+        try:
+            while running:
+                batches = []
+                for run, progress in self._next_events():
+                    if run in running and progress is not None:
+                        batches.append((running[run], progress))
+                    elif running.pop(run, None):
+                        self._any_ended.set()
+                self._on_batches(batches)
+        except Exception as error:
+            self._log_error = error
+        finally:
+            self._any_ended.set()
+            self._spark.streams.removeListener(self._events)
+
+    def _next_events(self) -> list[tuple]:
+        queue = self._events.queue
+        try:
+            first = queue.get(timeout=_SILENCE_SECONDS)
+        except Empty:
+            return [(query.runId, None) for query in self.queries.values() if not query.isActive]
+        return [first, *(queue.get() for _ in range(queue.qsize()))]
+
+
+class _TableWriter:
+    """Enriches each batch once, stores it, and hands the live counts one small file of tallies."""
+
+    def __init__(self, spark: SparkSession, models: Models, table: ParquetTable, tallies: str) -> None:
+        self._spark, self._models, self._tallies = spark, models, tallies
+        self._store, self._hand_over = table.writer(), AppendWriter(tallies)
+        self._last_batch, self._so_far = None, Extent()
+
+    def start(self, messages: DataFrame, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+        tallied = messages.withColumns({"count": F.lit(1), "event_time": F.col("msg_timestamp")})
+        watched = measured(tallied, BATCH).select(*messages.columns)
+        return start_query(watched, self._write, checkpoint, trigger)
+
+    def tallies(self) -> DataFrame:
+        """The stream of (detected_lang, sentiment, count, event_time) of what has been stored."""
+        return stream_table(self._spark, self._tallies, _TALLY)
+
+    def so_far(self, progress: StreamingQueryProgress) -> Extent:
+        """What had been stored by the end of a batch. Tallies are read only after a restart."""
+        if self._last_batch == progress.batchId - 1:
+            self._so_far = self._so_far.plus(Extent.reported(progress, BATCH) or Extent())
+        elif self._last_batch != progress.batchId:
+            tallies = read_table(self._spark, self._tallies, _TALLY)
+            self._so_far = Extent.of(tallies.where(F.col("batch") <= progress.batchId))
+        self._last_batch = progress.batchId
+        return self._so_far
+
+    def _write(self, messages: DataFrame, batch_id: int) -> None:
+        articles = materialize(storage_columns(enrich_messages(messages, self._models)))
+        self._store(articles, batch_id)
+        tallies = articles.groupBy("detected_lang", "sentiment").agg(
+            F.count("*"), F.max("event_time"), F.lit(batch_id).cast("long")
+        )
+        self._hand_over(tallies.toDF(*_TALLY.fieldNames()).coalesce(1), batch_id)
+
 
 def start_monitor(
     spark: SparkSession,
@@ -64,35 +162,56 @@ def start_monitor(
     database: DatabaseTable | None = None,
     trigger: Trigger = None,
     show: bool = True,
+    progress_log: str | None = None,
+    head: Callable[[], Extent] | None = None,
 ) -> Monitor:
-    """Store enriched messages, and keep live sentiment, language and hourly counts.
+    """Store enriched messages, and keep live sentiment, language and hourly counts of them.
 
-    Each message is enriched once: the sentiment and language counts, and the optional copy in
-    `database`, stream from the stored table. The latest counts are in `live_counts(checkpoint)`.
-    `trigger` should keep the queries running; to catch up once, call `processAllAvailable`.
+    Each message is enriched once: the sentiment and language counts follow the writer's tallies,
+    and the optional copy in `database` follows the table. The latest counts are in
+    `live_counts(checkpoint)`. `trigger` should keep the queries running; to catch up once, call
+    `processAllAvailable`.
+
+    The table `progress_log`, if given, gains a row after every batch of every query; see
+    `progress.read_progress`. Backlog and lag are measured against `head`, by default the topic's
+    own. A crash can cost the log its last row, but the figures of later rows stay right.
     """
-    messages, stored = topic.read(spark, streaming=True), table.read(spark, streaming=True)
+    messages = topic.read(spark, streaming=True)
+    writer = _TableWriter(spark, models, table, f"{checkpoint}/tallies")
     counts = [
-        (SENTIMENT_COUNTS, stored),
-        (LANGUAGE_COUNTS, stored),
-        (HOURLY_VOLUME, decode_envelope(messages)),
+        (SENTIMENT_COUNTS, writer.tallies()),
+        (LANGUAGE_COUNTS, writer.tallies()),
+        (HOURLY_VOLUME, message_tallies(messages)),
     ]
-    monitor = Monitor()
+    head = head or TopicHead(messages, f"{checkpoint}/head")
+    log = ProgressLog(spark, progress_log, head) if progress_log else None
+
+    def record_batches(batches: list[tuple[str, StreamingQueryProgress]]) -> None:
+        if log:
+            log.append(step(*batch) for batch in batches if batch[1].numInputRows)
+
+    def step(name: str, progress: StreamingQueryProgress) -> Step:
+        so_far = writer.so_far(progress) if name == STORED else Extent.reported(progress, SO_FAR)
+        return Step(name, progress, so_far)
+
+    monitor = Monitor(spark, record_batches)
     try:
-        monitor.queries["table"] = start_enriched_writer(
-            messages, models, table, f"{checkpoint}/table", trigger
-        )
-        for count, stream in counts:
-            monitor.queries[count.name] = count.start(
-                stream, live_counts(checkpoint), f"{checkpoint}/{count.name}", trigger, show
+        monitor.queries[STORED] = writer.start(messages, f"{checkpoint}/table", trigger)
+        for count, tallies in counts:
+            totals = measured(count.totals(measured(tallies, BATCH)), SO_FAR)
+            monitor.queries[count.name] = count.keep(
+                totals, live_counts(checkpoint), f"{checkpoint}/{count.name}", trigger, show
             )
         if database:
             monitor.queries["database"] = start_table_copy(
-                stored, database, f"{checkpoint}/database", trigger
+                table.read(spark, streaming=True), database, f"{checkpoint}/database", trigger
             )
     except BaseException:
-        monitor.stop()
+        for query in monitor.queries.values():
+            query.stop()
         raise
+    finally:
+        monitor.watch()
     return monitor
 
 

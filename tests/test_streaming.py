@@ -21,13 +21,14 @@ from newslens.schemas import (
     MESSAGE,
     WATCH_TERM,
 )
-from newslens.sources.enriched import DatabaseTable, ParquetTable
-from newslens.sources.tables import stream_table, write_table
+from newslens.sources.database import DatabaseTable
+from newslens.sources.enriched import ParquetTable
 from newslens.sources.topic import FolderTopic
 from newslens.streaming import bursts, delivery, emerging, ingest, live, merges
 from newslens.streaming.enrich import read_validated, start_enriched_writer, start_validation
 from newslens.streaming.monitor import MonitorFailure, start_monitor
 from newslens.streaming.replay import Replay, play, play_with_restart
+from tests.streams import Inbox, message, state_rows
 from tests.support import (
     article,
     assert_same_rows,
@@ -41,48 +42,6 @@ from tests.support import (
 
 QUERIES = all_queries()
 
-
-class Inbox:
-    """A stream whose batches the test writes by hand, and places for a job's output."""
-
-    def __init__(self, spark, folder: Path, schema) -> None:
-        self.spark, self.schema, self.path = spark, schema, str(folder / "inbox")
-        self.output, self.checkpoint = str(folder / "output"), str(folder / "checkpoint")
-        self.stream = stream_table(spark, self.path, schema)
-
-    def add(self, batch) -> None:
-        write_table(frame(self.spark, batch, self.schema).coalesce(1), self.path, mode="append")
-
-    def run(self, start, *batches):
-        """Start the job anew for each batch, so that everything must survive a restart."""
-        for batch in batches:
-            self.add(batch)
-            query = start()
-            query.processAllAvailable()
-            query.stop()
-        return query
-
-    def repeat_last_batch(self, start) -> None:
-        """Do what Spark does after a crash between writing a batch and recording that it did."""
-        commits = Path(self.checkpoint, "commits")
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for file in commits.iterdir():
-            if file.name.lstrip(".").split(".")[0] == str(last):
-                file.unlink()
-        query = start()
-        query.processAllAvailable()
-        query.stop()
-        assert Path(commits, str(last)).exists()
-
-
-def message(offset: int, hours: float, **payload) -> tuple:
-    return offset, json.dumps(payload).encode(), at(hours=hours)
-
-
-def state_rows(query) -> int:
-    return query.lastProgress["stateOperators"][0]["numRowsTotal"]
-
-
 ANY_ORDER = {
     "update_hourly_rollup": (merges.start_hourly_rollup, merges.read_hourly_rollup),
     "upsert_articles_by_id": (merges.start_article_upsert, merges.read_current_articles),
@@ -174,7 +133,7 @@ def test_each_message_lands_in_one_table_with_its_bytes(spark, tmp_path):
     inbox.run(start, [message(1, 0, url="a", text="b"), (2, b'{"url":"\xff"}', at())])
     inbox.repeat_last_batch(start)
     assert rows(read_validated(spark, clean).select("msg_offset", "verdict")) == [(1, "ok")]
-    assert rows(read_validated(spark, quarantine)) == [(2, b'{"url":"\xff"}', at(), "bad_utf8")]
+    assert rows(read_validated(spark, quarantine)) == [(0, 2, b'{"url":"\xff"}', at(), "bad_utf8")]
 
 
 def test_upsert_keeps_one_stored_row_and_ignores_older_versions(spark, tmp_path):
@@ -326,13 +285,13 @@ def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spa
         )
 
     ended = fetched.run(start, listed)
-    reported = [(1, 10, "a", 3600.0), (2, None, "b", None)]
+    reported = [(1, 0, 10, "a", 3600.0), (2, None, None, "b", None)]
     assert_same_rows(delivery.read_deliveries(spark, sent.output), reported)
     # Only the copies of the last entry and of the last message can still find a partner.
     assert state_rows(ended) == delivery.LANES + 2 * delivery.LANES
     delivery.close_delivery_join(ended, frame(spark, listed, FEED_ENTRY), sent.output)
     assert_same_rows(
-        delivery.read_deliveries(spark, sent.output), [*reported, (3, None, "c", None)]
+        delivery.read_deliveries(spark, sent.output), [*reported, (3, None, None, "c", None)]
     )
 
 
