@@ -4,27 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from newslens import schemas
-from newslens.jobs import feed, tables
-from newslens.jobs.models import load_models, train_language_model
-from newslens.operators.sentiment import Lexicon
+from newslens.jobs import database, feed, models, tables
+from newslens.operators.enrich import Models
 from newslens.operators.themes import Watchlist
 from newslens.plans.catalog import all_queries
 from newslens.session import build_session
-from newslens.sources.enriched import EnrichedTable, ParquetTable, configured_database
+from newslens.sources.database import DEFAULT_TABLE, DatabaseTable, configured_database
+from newslens.sources.enriched import EnrichedTable, ParquetTable
 from newslens.sources.feed import read_feed
-from newslens.sources.lexicon import read_lexicon
 from newslens.sources.scratch import scratch_scope
 from newslens.sources.tables import read_table, stream_table, write_table
 from newslens.sources.topic import Topic, open_topic
+from newslens.sources.versions import latest_folder
 from newslens.streaming import bursts, delivery, emerging, live, merges
+from newslens.streaming.archive import start_archive
 from newslens.streaming.enrich import start_validation
 from newslens.streaming.ingest import start_feed_ingest
 from newslens.streaming.monitor import start_monitor
 from newslens.streaming.queries import UNTIL_CAUGHT_UP, Trigger
+from newslens.streaming.sent_urls import rescale_sent_urls
 
 Arguments = argparse.Namespace
 
@@ -42,6 +45,15 @@ _OPTIONS = {
     "data": "folder that holds the monitor's tables, each as NAME.parquet",
     "terms": "Parquet table of (theme, term)",
     "quarantine": "folder for rejected messages",
+    "progress": "table that gains each query's rows, lag and state size after every batch",
+    "horizon-hours": "forget a URL this long after sending it; by default never",
+    "min-confidence": "call a language unknown below this chance; needs train --calibrate",
+}
+_NUMBERS = {"horizon-hours", "min-confidence"}
+# Without the first two, the models that come with the library are used.
+_MODEL_OPTIONS = ("profiles", "lexicon", "min-confidence")
+_COUNTS = {
+    count.name: count for count in (live.SENTIMENT_COUNTS, live.LANGUAGE_COUNTS, live.HOURLY_VOLUME)
 }
 _TABLE_FOLLOWERS = {
     "hourly-rollup": merges.start_hourly_rollup,
@@ -51,6 +63,7 @@ _TABLE_FOLLOWERS = {
     "final-bursts": bursts.start_final_bursts,
 }
 _TOPIC_FOLLOWERS = {
+    "archive": start_archive,
     "current-articles": merges.start_article_upsert,
     "emerging-terms": emerging.start_emerging_terms,
 }
@@ -68,9 +81,21 @@ def _topic(args: Arguments) -> Topic:
 def _table(spark: SparkSession, args: Arguments) -> EnrichedTable:
     if not args.table.startswith(_DATABASE):
         return ParquetTable(args.table)
-    if table := configured_database(spark, args.table.removeprefix(_DATABASE)):
+    return _database(spark, args.table.removeprefix(_DATABASE))
+
+
+def _database(spark: SparkSession, name: str) -> DatabaseTable:
+    if table := configured_database(spark, name):
         return table
-    raise SystemExit("set spark.newslens.jdbc.url to read a database table")
+    raise SystemExit("set spark.newslens.jdbc.url to use a database table")
+
+
+def _models(spark: SparkSession, args: Arguments) -> Models:
+    return models.load_models(spark, args.profiles, args.lexicon, args.min_confidence)
+
+
+def _horizon(args: Arguments) -> timedelta | None:
+    return None if args.horizon_hours is None else timedelta(hours=args.horizon_hours)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -80,7 +105,17 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
         feed.ingest_feed(spark, args.responses, topic, args.format)
         return
     responses = read_feed(spark, args.responses, args.format, True, args.max_batch)
-    start_feed_ingest(responses, topic, args.checkpoint, _trigger(args)).awaitTermination()
+    running = start_feed_ingest(responses, topic, args.checkpoint, _trigger(args), _horizon(args))
+    running.awaitTermination()
+
+
+def rescale(spark: SparkSession, args: Arguments) -> None:
+    """Continue a stopped job's checkpoint in --output, with another number of state partitions."""
+    move = spark, args.checkpoint, args.output, args.partitions
+    if args.job in _COUNTS:
+        _COUNTS[args.job].rescale(*move)
+    else:
+        rescale_sent_urls(*move, _horizon(args))
 
 
 def backfill_topic(spark: SparkSession, args: Arguments) -> None:
@@ -104,7 +139,8 @@ def deliveries(spark: SparkSession, args: Arguments) -> None:
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Learn language profiles from labelled text."""
-    train_language_model(read_table(spark, args.samples, schemas.LANGUAGE_SAMPLE), args.profiles)
+    learn = models.train_calibrated_model if args.calibrate else models.train_language_model
+    learn(read_table(spark, args.samples, schemas.LANGUAGE_SAMPLE), args.profiles)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -112,11 +148,12 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     running = start_monitor(
         spark,
         _topic(args),
-        load_models(spark, args.profiles, args.lexicon),
+        _models(spark, args),
         ParquetTable(args.table, not args.unpartitioned),
         args.checkpoint,
         configured_database(spark),
         None if args.once else _trigger(args),
+        progress_log=args.progress,
     )
     if args.once:
         running.processAllAvailable()
@@ -157,13 +194,25 @@ def validate(spark: SparkSession, args: Arguments) -> None:
 
 def backfill_table(spark: SparkSession, args: Arguments) -> None:
     """Enrich the topic's retained messages in one batch, replacing their days in --output."""
-    models = load_models(spark, args.profiles, args.lexicon)
-    tables.backfill_days(_topic(args).read(spark), models, args.output)
+    tables.backfill_days(_topic(args).read(spark), _models(spark, args), args.output)
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Compute the six dashboard panels, as the next version of --output."""
-    tables.refresh_dashboard(_table(spark, args).read(spark), args.output)
+    """Compute the six dashboard panels as the next version of --output, and print its folder."""
+    table = _table(spark, args)
+    if isinstance(table, DatabaseTable):
+        database.refresh_from_database(spark, table, args.output)
+    else:
+        tables.refresh_dashboard(table.read(spark), args.output)
+    print(latest_folder(spark, args.output))
+
+
+def resync(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the days on which the database differs from --table; refresh the panels in --output."""
+    master, copy = _table(spark, args).read(spark), _database(spark, args.database_table)
+    replaced = database.resync(master, copy, args.output).where("replaced").drop("replaced")
+    live.write_console("replaced days", replaced.orderBy("day", "sentiment"))
+    print(latest_folder(spark, args.output))
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
@@ -178,13 +227,13 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with bad scores, labels and repeats mended."""
-    lexicon = Lexicon(read_lexicon(spark, args.lexicon))
+    lexicon = models.load_lexicon(spark, args.lexicon)
     tables.repair_table(_table(spark, args).read(spark), lexicon, args.output)
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
     """Write the table to --output with new sentiment scores, and show how labels moved."""
-    lexicon = Lexicon(read_lexicon(spark, args.lexicon))
+    lexicon = models.load_lexicon(spark, args.lexicon)
     moves = tables.rescore_history(_table(spark, args).read(spark), lexicon, args.output)
     moves.groupBy("old_sentiment", "new_sentiment").sum("articles").show(truncate=False)
 
@@ -209,14 +258,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newslens", description="News monitoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable, *required: str, optional: str | None = None, streams: bool = False):
+    def add(run: Callable, *required: str, optional: Sequence[str] = (), streams: bool = False):
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in required:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
-        if optional:
-            command.add_argument(f"--{optional}", help=_OPTIONS[optional])
+        for option in optional:
+            kind = float if option in _NUMBERS else str
+            command.add_argument(f"--{option}", type=kind, help=_OPTIONS[option])
         if "topic" in required:
             command.add_argument(
                 "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for Kafka"
@@ -231,12 +281,18 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--once", action="store_true", help="stop when caught up")
         return command
 
-    add(ingest, "responses", "topic", optional="checkpoint", streams=True)
+    add(ingest, "responses", "topic", optional=["checkpoint", "horizon-hours"], streams=True)
+    moving = add(rescale, "checkpoint", "output", optional=["horizon-hours"])
+    moving.add_argument("job", choices=["ingest", *_COUNTS])
+    moving.add_argument("--partitions", type=int, required=True, help="of the new checkpoint")
     add(redeliver, "responses", "topic", "output")
     add(deliveries, "entries", "topic", "output", "checkpoint", streams=True)
     add(backfill_topic, "entries", "topic")
-    add(train, "samples", "profiles")
-    add(monitor, "topic", "profiles", "lexicon", "table", "checkpoint", streams=True).add_argument(
+    add(train, "samples", "profiles").add_argument(
+        "--calibrate", action="store_true", help="hold out a fifth to learn when to trust the model"
+    )
+    watching = [*_MODEL_OPTIONS, "progress"]
+    add(monitor, "topic", "table", "checkpoint", optional=watching, streams=True).add_argument(
         "--unpartitioned", action="store_true", help="do not partition the table by event_date"
     )
     for run, source, jobs in (
@@ -246,25 +302,28 @@ def build_parser() -> argparse.ArgumentParser:
         add(run, source, "output", "checkpoint", streams=True).add_argument("job", choices=jobs)
     add(alerts, "table", "terms", "output", "checkpoint", streams=True)
     add(validate, "topic", "output", "quarantine", "checkpoint", streams=True)
-    add(backfill_table, "topic", "profiles", "lexicon", "output")
+    add(backfill_table, "topic", "output", optional=_MODEL_OPTIONS)
+    add(resync, "table", "output").add_argument(
+        "--database-table", default=DEFAULT_TABLE, help="name of the table to mend"
+    )
     for job in (dashboard, audit, compact):
         add(job, "table", "output")
     for job in (repair, rescore):
-        add(job, "table", "lexicon", "output")
-    named = add(query, "data", optional="output")
+        add(job, "table", "output", optional=["lexicon"])
+    named = add(query, "data", optional=["output"])
     named.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     named.add_argument("--rows", type=int, default=20, help="how many rows to show")
     add(list_queries)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session or a new one, and remove its scratch tables."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the session `spark` or a new one, and remove its scratch tables."""
     args = build_parser().parse_args(argv)
     if args.run is list_queries:
         list_queries()
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = spark or build_session()
     with scratch_scope(spark):
         args.run(spark, args)

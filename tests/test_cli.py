@@ -1,5 +1,6 @@
 """The command line, from landed responses to the dashboard."""
 
+import json
 import re
 from pathlib import Path
 
@@ -9,10 +10,10 @@ from newslens.cli import main
 from newslens.plans import inputs
 from newslens.plans.catalog import all_queries
 from newslens.session import session_defaults
-from newslens.sources.enriched import trial_database
+from newslens.sources.database import trial_database
 from newslens.sources.feed import land_responses
 from newslens.sources.tables import table_path
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, messages_frame, rows
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def run(spark, awkward_dir, tmp_path):
             return table_path(awkward_dir, word[1:])
         return str(tmp_path / word[1:]) if word.startswith("@") else word
 
-    return lambda command: main([located(word) for word in command.split()])
+    return lambda command: main([located(word) for word in command.split()], spark)
 
 
 def test_from_responses_to_the_dashboard(spark, awkward_dir, tmp_path, run, capsys):
@@ -70,14 +71,29 @@ def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, run, command
     assert spark.read.parquet(str(tmp_path / "output")).count() > 0
 
 
-def test_the_dashboard_can_read_a_database_table(spark, awkward_dir, tmp_path, run):
-    articles, table = inputs.articles(spark, awkward_dir), trial_database(spark, str(tmp_path))
-    table.append(articles)
+def test_the_dashboard_can_read_a_database_table(spark, awkward_dir, tmp_path, run, capsys):
+    def printed_panels(command: str) -> list[tuple]:
+        run(f"{command} --output @panels")
+        return rows(spark.read.parquet(capsys.readouterr().out.splitlines()[-1]))
+
+    table = trial_database(spark, str(tmp_path))
+    expected = printed_panels("dashboard --table +articles_enriched")
     with session_defaults(spark, {"spark.newslens.jdbc.url": table.url}):
-        run(f"dashboard --table database:{table.name} --output @from-database")
-    run("dashboard --table +articles_enriched --output @from-files")
-    panels = [spark.read.parquet(str(tmp_path / name)) for name in ("from-database", "from-files")]
-    assert_same_rows(panels[0], rows(panels[1]))
+        filling = f"resync --table +articles_enriched --database-table {table.name}"
+        assert_same_rows(printed_panels(filling), expected)
+        assert_same_rows(printed_panels(f"dashboard --table database:{table.name}"), expected)
+
+
+def test_the_monitor_needs_no_models_and_can_move_a_count(spark, tmp_path, run):
+    titles = ["The new plan is a great success for the city", "Die Regierung will mehr Sicherheit"]
+    messages = messages_frame(spark, [json.dumps({"title": title}) for title in titles])
+    messages.write.parquet(str(tmp_path / "topic"))
+    run("monitor --topic @topic --table @table --checkpoint @monitor --progress @log --once")
+    run("rescale language --checkpoint @monitor/language --output @moved --partitions 3")
+    stored = spark.read.parquet(str(tmp_path / "table")).select("detected_lang", "sentiment")
+    assert_same_rows(stored, [("en", "positive"), ("de", "neutral")])
+    assert spark.read.parquet(str(tmp_path / "log")).where("input_rows = 2").count() == 4
+    assert spark.read.format("statestore").load(str(tmp_path / "moved")).count() == 2
 
 
 def test_backfilling_the_topic(spark, tmp_path, run):
