@@ -91,13 +91,13 @@ def write_stages(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tupl
         yield name, docs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Write the stages of one corpus, and print how many rows each has left."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the documents and their labels")
     parser.add_argument("--output", required=True, help="folder for the stages; rerun to resume")
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    spark = spark or build_session("corpus-pipeline")
     for name, rows in write_stages(spark, args.data, args.output):
         print(f"{name}: {rows.count()} rows", flush=True)
 
