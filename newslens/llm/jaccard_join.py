@@ -142,8 +142,8 @@ def jaccard_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Jaccard
     Texts, nulls and ids are treated as by `jaccard_classes`. Copies are not expanded, but a group
     of near copies has as many pairs as it has: use `jaccard_classes` where groups are enough.
     """
-    members, seated = _seated_sets(docs, rule)
-    tiles = _cross_tiles(seated.withColumn("seeks", F.lit(True)))
+    members, seated, size = _seated_sets(docs, rule)
+    tiles = _cross_tiles(seated.withColumn("seeks", F.lit(True)), size)
     return JaccardJoin(members, _links(tiles, rule, spanning=False).distinct())
 
 
@@ -160,32 +160,33 @@ def jaccard_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataF
     Each chunk is first compared with itself and its family's most central set, which joins a group
     of near copies of any size in linear work. Chunks meet only for what is then still open.
     """
-    members, seated = _seated_sets(docs, rule)
-    chunked = _chunked(seated)
+    members, seated, size = _seated_sets(docs, rule)
+    chunked = _chunked(seated, size)
     inside = _links(_own_tiles(chunked.withColumn("component", F.col("doc_id"))), rule)
     copies = members.where("doc_id != representative").select("representative", "doc_id")
-    classes = connected_components(inside.select("a", "b").union(copies))
+    classes = connected_components(inside.select("a", "b").union(copies), size + members.count())
 
     crowded = chunked.where("chunks > 1").select("family", "doc_id", "at_home", "shingles")
-    if not crowded.isEmpty():
-        labelled = crowded.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-        mixed = with_key_totals(labelled, "family", is_mixed, having="is_mixed")
-        tiles = _cross_tiles(open_members(mixed.select(*labelled.columns), rule.percent))
-        across = materialize(_links(tiles, rule).select("a", "b"))
+    labelled = crowded.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed = with_key_totals(labelled, "family", is_mixed, having="is_mixed", rows=size)
+    if not mixed.isEmpty():
+        still_open = open_members(mixed.select(*labelled.columns), rule.percent, size)
+        across = materialize(_links(_cross_tiles(still_open, size), rule).select("a", "b"), size)
         if not across.isEmpty():
             classes = connected_components(across.union(classes))
     release(seated)
 
-    labels = with_key_totals(classes, "component", F.min("node").alias("least"))
+    least = F.min("node").alias("least")
+    labels = with_key_totals(classes, "component", least, rows=classes.count())
     labelled = members.join(labels.select(F.col("node").alias("doc_id"), "least"), "doc_id", "left")
     component = F.coalesce("least", "doc_id").alias("component_id")
     return labelled.select("doc_id", "n_shingles", component)
 
 
-def _seated_sets(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
-    """Every row with its representative, and the stored seats of those that have a family."""
+def _seated_sets(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame, int]:
+    """Every row with its representative, the seats with a family, and a bound on their shingles."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
@@ -211,32 +212,36 @@ def _seated_sets(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFra
 
     rows = text_rows(docs).drop("rest")
     screened = materialize(map_batches(rows, screen, _SCREENED))
+    n_keys = screened.agg(F.sum(F.size("keys") + 1)).first()[0] or 0
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    sets = materialize(
-        screened.where(takes_part)
-        .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("representative"),
-            F.count("*").alias("copies"),
-            F.first("keys").alias("keys"),
-        )
+    usable = screened.where(takes_part)
+    sets = usable.groupBy("digest").agg(
+        F.min("doc_id").alias("representative"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "keys")),
     )
+    sets = materialize(sets, n_keys)
     represented = HotKeys.of(sets, ["digest"], "copies").join(
-        screened.where(takes_part).drop("keys"), sets.select("digest", "representative")
+        usable.drop("keys"), sets.select("digest", "representative")
     )
     members = represented.select("doc_id", "n_shingles", "representative").union(
         screened.where(~takes_part).select("doc_id", "n_shingles", "doc_id")
     )
-
-    held = sets.select(F.col("representative").alias("doc_id"), F.explode("keys").alias("key"))
-    sharing = with_key_totals(held, "key", having="key_rows > 1")
-    candidates = materialize(sharing.select("doc_id").distinct())
+    members = materialize(members, n_keys)
+    release(screened)
+
+    described = sets.select(F.col("representative").alias("doc_id"), "n_shingles", "keys")
+    held = described.select("doc_id", F.explode("keys").alias("key"))
+    sharing = with_key_totals(held, "key", having="key_rows > 1", rows=n_keys)
+    candidates = described.drop("keys").join(sharing.select("doc_id").distinct(), "doc_id")
+    candidates = materialize(candidates, n_keys)
+    size = 2 * (candidates.agg(F.sum("n_shingles")).first()[0] or 0)
     wanted = rows.join(broadcast_within(candidates, MAX_BROADCAST_IDS), "doc_id", "left_semi")
     seats = map_batches(wanted, seat, _SEATED).withColumn("seat", F.monotonically_increasing_id())
     seats = materialize(seats)
-    seated = materialize(seats.drop("needed", "keys").join(families(seats), "seat"))
-    release(candidates, seats)
-    return members, seated
+    seated = materialize(seats.drop("needed", "keys").join(families(seats, size), "seat"), size)
+    release(sets, candidates, seats)
+    return members, seated, size
 
 
 def _chunks_for(counts: Column) -> Column:
@@ -248,26 +253,25 @@ def _dealt_into(chunks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), chunks)
 
 
-def _chunked(seated: DataFrame) -> DataFrame:
+def _chunked(seated: DataFrame, size: int) -> DataFrame:
     """Add each family's number of `chunks`, and the seat that is its `centre`."""
     centre = F.max_by("seat", F.struct("centrality", "seat")).alias("centre")
     chunks = _chunks_for(F.lit(True)).alias("chunks")
-    return with_key_totals(seated, "family", chunks, centre, having="key_rows > 1")
+    return with_key_totals(seated, "family", chunks, centre, having="key_rows > 1", rows=size)
 
 
 def _own_tiles(chunked: DataFrame) -> DataFrame:
     """Each chunk against itself, with a copy of its family's centre."""
-    places = F.when(F.col("seat") == F.col("centre"), F.sequence(F.lit(0), F.col("chunks") - 1))
-    placed = chunked.withColumn("chunk", F.explode(places.otherwise(F.array(_dealt_into("chunks")))))
-    return placed.withColumn("other", F.col("chunk"))
+    every, own = F.sequence(F.lit(0), F.col("chunks") - 1), F.array(_dealt_into("chunks"))
+    chunk = F.explode(F.when(F.col("seat") == F.col("centre"), every).otherwise(own))
+    return chunked.withColumn("chunk", chunk).withColumn("other", F.col("chunk"))
 
 
-def _cross_tiles(members: DataFrame) -> DataFrame:
+def _cross_tiles(members: DataFrame, size: int) -> DataFrame:
     """Each chunk of the members that seek against every chunk of its family."""
     seeks = F.col("seeks")
-    counted = with_key_totals(
-        members, "family", _chunks_for(seeks).alias("seeking"), _chunks_for(~seeks).alias("waiting")
-    )
+    chunks = _chunks_for(seeks).alias("seeking"), _chunks_for(~seeks).alias("waiting")
+    counted = with_key_totals(members, "family", *chunks, rows=size)
     seeking, waiting = F.col("seeking"), F.col("waiting")
     chunk = F.when(seeks, _dealt_into(seeking)).otherwise(seeking + _dealt_into(waiting))
     others = F.sequence(F.lit(0), seeking + F.when(seeks, waiting).otherwise(0) - 1)

@@ -13,7 +13,7 @@ from newslens.sources.scratch import materialize, release
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of `width` words.
 
-    A to Z count as lower case. A text of fewer words is one shingle, and one without words has none.
+    A to Z count as lower case. A shorter text is one shingle, and one without words has none.
     """
     data, offsets = arrays.flatten(texts)
     data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
@@ -33,7 +33,7 @@ def is_link(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent:
     return (shared > 0) & (100 * shared >= percent * (size_a + size_b - shared))
 
 
-def open_members(members: DataFrame, percent: int) -> DataFrame:
+def open_members(members: DataFrame, percent: int, n_shingles: int) -> DataFrame:
     """The `members` that could still be linked with another `component` of their `family`.
 
     Every such link has an end that `seeks`, so rows that do not seek need not meet each other.
@@ -42,21 +42,22 @@ def open_members(members: DataFrame, percent: int) -> DataFrame:
     they exceed what `percent` allows, it is dropped. Of two linked members, one has used at most
     half of that allowance, and one lies outside the family's largest class. Whichever of these two
     kinds is rarer seeks: nobody among pages of one template, and few beside a group of copies.
+    `n_shingles` is about how many shingles there are in all.
     """
-    members = materialize(members.withColumn("member", F.monotonically_increasing_id()))
+    members = materialize(members.withColumn("member", F.monotonically_increasing_id()), n_shingles)
     held = members.select("member", "component", "family", F.explode("shingles").alias("shingle"))
     private = with_key_totals(
         held.select("member", "component", F.xxhash64("family", "shingle").alias("key")),
         "key",
         (F.min("component") == F.max("component")).alias("is_private"),
         having="is_private",
+        rows=n_shingles,
     )
     counted = members.join(private.groupBy("member").count(), "member", "left")
     used = percent * F.coalesce("count", F.lit(0))
     allowed = (100 - percent) * (F.size("shingles") - F.coalesce("count", F.lit(0)))
-    possible = materialize(
-        counted.where(used <= allowed).withColumn("is_close", 2 * used <= allowed).drop("count")
-    )
+    possible = counted.where(used <= allowed).withColumn("is_close", 2 * used <= allowed)
+    possible = materialize(possible.drop("count"), n_shingles)
     release(members)
 
     classes = possible.groupBy("family", "component").agg(
@@ -68,7 +69,7 @@ def open_members(members: DataFrame, percent: int) -> DataFrame:
         (F.sum("rows") - F.max("rows")).alias("outside"),
         F.max_by("component", F.struct("rows", "component")).alias("largest"),
     )
-    families = materialize(families.where("close > 0 and outside > 0"))
+    families = materialize(families.where("close > 0 and outside > 0"), n_shingles)
     seeks = F.when(F.col("close") <= F.col("outside"), F.col("is_close")).otherwise(
         F.col("component") != F.col("largest")
     )

@@ -70,7 +70,8 @@ class SizeBands:
 
         members = np.concatenate([np.empty(0, np.uint64), *(sets[row] for row in rows)])
         spans = np.repeat(parts.astype(np.uint64), sizes[rows])
-        slots = np.repeat(offsets[:-1], sizes[rows]) + ((members >> 32) * spans >> 32).view(np.int64)
+        own_parts = ((members >> 32) * spans >> 32).view(np.int64)
+        slots = np.repeat(offsets[:-1], sizes[rows]) + own_parts
         numbers = arrays.ranges(bands << 40, parts).view(np.uint64)
         sums = arrays.mix(numbers + np.uint64(arrays.GOLDEN))
         np.add.at(sums, slots, members)
@@ -90,15 +91,17 @@ class SizeBands:
         return seats.keys[chosen], arrays.offsets_of(counts)
 
 
-def families(seats: DataFrame) -> DataFrame:
+def families(seats: DataFrame, n_keys: int) -> DataFrame:
     """(seat, family, centrality) for those of the stored `seats` that can be like another.
 
     Keys are ordered by how many seats hold them, and a seat joins the holders of its `needed`
     rarest `keys`. A template or a quoted passage therefore ties no sets together that have enough
     of their own. `centrality` is highest for the seat that has most in common with the others.
+    `n_keys` is about how many keys there are in all.
     """
     held = seats.select("seat", F.explode("keys").alias("key"))
-    shared = with_key_totals(held, "key", F.min("seat").alias("hub"), having="key_rows > 1")
+    hub = F.min("seat").alias("hub")
+    shared = with_key_totals(held, "key", hub, having="key_rows > 1", rows=n_keys)
     ranked = shared.groupBy("seat").agg(
         F.sort_array(F.collect_list(F.struct("key_rows", "key", "hub")))["hub"].alias("hubs"),
         F.sum("key_rows").alias("centrality"),
@@ -109,7 +112,8 @@ def families(seats: DataFrame) -> DataFrame:
     joining = materialize(
         ranked.join(seats.select("seat", spare), "seat")
         .where(places_left > 0)
-        .withColumn("hubs", F.array_distinct(F.slice("hubs", 1, places_left)))
+        .withColumn("hubs", F.array_distinct(F.slice("hubs", 1, places_left))),
+        n_keys,
     )
     ties = joining.select(F.col("seat").alias("a"), F.explode("hubs").alias("b"))
     found = connected_components(ties).toDF("seat", "family")

@@ -130,9 +130,12 @@ def test_chunks_of_near_copies_or_of_one_template_never_meet(session, small_chun
     docs = [(n, f"{original} {n}") for n in range(150)]
     docs += [(n, f"{template} {prose(n, 12)}") for n in range(150, 300)]
     met, cross_tiles = [], jaccard_join._cross_tiles
-    monkeypatch.setattr(
-        jaccard_join, "_cross_tiles", lambda rows: met.append(rows.count()) or cross_tiles(rows)
-    )
+
+    def counted(members, size):
+        met.append(members.count())
+        return cross_tiles(members, size)
+
+    monkeypatch.setattr(jaccard_join, "_cross_tiles", counted)
     assert_same_rows(jaccard_classes(documents(session, docs), RULE), plain_classes(docs, 3, 90))
     assert met == [0]
 
