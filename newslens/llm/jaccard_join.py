@@ -8,14 +8,16 @@ Teodoro and Melo, "Bitmap filter", Information Systems 2020). Only pairs that th
 have their sorted arrays intersected.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,7 +146,7 @@ def jaccard_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Jaccard
     """
     members, seated, size = _seated_sets(docs, rule)
     tiles = _cross_tiles(seated.withColumn("seeks", F.lit(True)), size)
-    return JaccardJoin(members, _links(tiles, rule, spanning=False).distinct())
+    return JaccardJoin(members, _every_link(tiles, rule).distinct())
 
 
 def jaccard_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
@@ -162,9 +164,9 @@ def jaccard_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataF
     """
     members, seated, size = _seated_sets(docs, rule)
     chunked = _chunked(seated, size)
-    inside = _links(_own_tiles(chunked.withColumn("component", F.col("doc_id"))), rule)
+    inside = _joined_classes(_own_tiles(chunked.withColumn("component", F.col("doc_id"))), rule)
     copies = members.where("doc_id != representative").select("representative", "doc_id")
-    classes = connected_components(inside.select("a", "b").union(copies), size + members.count())
+    classes = connected_components(inside.union(copies), size + members.count())
 
     crowded = chunked.where("chunks > 1").select("family", "doc_id", "at_home", "shingles")
     labelled = crowded.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -173,9 +175,9 @@ def jaccard_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataF
     mixed = with_key_totals(labelled, "family", is_mixed, having="is_mixed", rows=size)
     if not mixed.isEmpty():
         still_open = open_members(mixed.select(*labelled.columns), rule.percent, size)
-        across = materialize(_links(_cross_tiles(still_open, size), rule).select("a", "b"), size)
-        if not across.isEmpty():
-            classes = connected_components(across.union(classes))
+        if not still_open.isEmpty():
+            across = _joined_classes(_cross_tiles(still_open, size), rule).distinct()
+            classes = connected_components(across.union(classes), size + classes.count())
     release(seated)
 
     least = F.min("node").alias("least")
@@ -278,28 +280,53 @@ def _cross_tiles(members: DataFrame, size: int) -> DataFrame:
     return counted.withColumn("chunk", chunk).withColumn("other", F.explode(others))
 
 
-def _links(placed: DataFrame, rule: JaccardRule, spanning: bool = True) -> DataFrame:
-    """The links between each `chunk` and its `other`: all, or enough to join their components."""
+def _tile_rows(placed: DataFrame, *more: str) -> DataFrame:
+    """Each set in the `tile` of its `chunk` and `other`: on side -1 or 1, or 0 if they are one."""
     chunk, other = F.col("chunk"), F.col("other")
-    tiles = placed.select(
-        F.xxhash64("family", F.least(chunk, other), F.greatest(chunk, other)).alias("tile"),
-        F.signum(chunk - other).cast("int").alias("side"),
-        "doc_id",
-        "at_home",
-        "shingles",
-        *(["component"] if spanning else []),
-    )
-    return map_whole_groups(tiles, "tile", partial(_link_tiles, rule=rule), _LINKS, "side")
+    tile = F.xxhash64("family", F.least(chunk, other), F.greatest(chunk, other)).alias("tile")
+    side = F.signum(chunk - other).cast("int").alias("side")
+    return placed.select(tile, side, "doc_id", "at_home", "shingles", *more)
+
+
+def _every_link(placed: DataFrame, rule: JaccardRule) -> DataFrame:
+    """(a, b, n_shared, n_union) for the links in all tiles."""
+
+    def pairs(rows: pa.Table) -> Columns:
+        found = [np.empty((3, 0), np.int64), *_compare_tiles(rows, rule)]
+        left, right, shared = np.concatenate(found, axis=1)
+        ids, sizes = rows["doc_id"].to_numpy(), pc.list_value_length(rows["shingles"]).to_numpy()
+        return {
+            "a": np.minimum(ids[left], ids[right]),
+            "b": np.maximum(ids[left], ids[right]),
+            "n_shared": shared,
+            "n_union": sizes[left] - shared + sizes[right],
+        }
+
+    return map_whole_groups(_tile_rows(placed), "tile", pairs, _LINKS, "side").where("a < b")
+
+
+def _joined_classes(placed: DataFrame, rule: JaccardRule) -> DataFrame:
+    """(a, b): ties from documents to the smallest that their tile's links and `component`s reach."""
+
+    def ties(rows: pa.Table) -> Columns:
+        ids, classes = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()
+        deque(_compare_tiles(rows, rule, classes), maxlen=0)
+        order = np.lexsort((ids, classes))
+        ids, leads = ids[order], arrays.is_first(classes[order])
+        return {"a": ids[leads][np.cumsum(leads) - 1][~leads], "b": ids[~leads]}
+
+    tiles = _tile_rows(placed, "component")
+    return map_whole_groups(tiles, "tile", ties, "a long, b long", "side")
 
 
-def _link_tiles(rows: pa.Table, rule: JaccardRule) -> Columns:
-    """Compare side -1 of each tile with side 1, or side 0 with itself."""
+def _compare_tiles(
+    rows: pa.Table, rule: JaccardRule, classes: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows at both ends of each tile's links, and their overlaps; see `Tile.links`."""
     values, offsets = arrays.from_lists(rows["shingles"], np.uint64)
-    ids, sides, at_home = (rows[name].to_numpy() for name in ("doc_id", "side", "at_home"))
-    classes = rows["component"].to_numpy().copy() if "component" in rows.column_names else None
+    sides, at_home = rows["side"].to_numpy(), rows["at_home"].to_numpy()
     starts = np.flatnonzero(arrays.is_first(rows["tile"].to_numpy()))
-    found = [np.empty((3, 0), np.int64)]
-    for start, end in pairwise([*starts, len(ids)]):
+    for start, end in pairwise([*starts, len(sides)]):
         borders = offsets[start : end + 1]
         tile = Tile(values[borders[0] : borders[-1]], borders - borders[0], rule)
         sought, homes = np.flatnonzero(sides[start:end] >= 0), at_home[start:end]
@@ -309,13 +336,4 @@ def _link_tiles(rows: pa.Table, rule: JaccardRule) -> Columns:
             # Two visitors to a band meet again in their own.
             others = others if homes[row] else others[homes[others]]
             for linked, shared in tile.links(row, others, known):
-                found.append([np.full(len(linked), start + row), start + linked, shared])
-    left, right, shared = np.concatenate(found, axis=1)
-    differ = ids[left] != ids[right]
-    left, right, shared, sizes = left[differ], right[differ], shared[differ], np.diff(offsets)
-    return {
-        "a": np.minimum(ids[left], ids[right]),
-        "b": np.maximum(ids[left], ids[right]),
-        "n_shared": shared,
-        "n_union": sizes[left] + sizes[right] - shared,
-    }
+                yield np.full(len(linked), start + row), start + linked, shared

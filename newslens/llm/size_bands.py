@@ -21,6 +21,8 @@ from newslens.sources.scratch import materialize
 
 # Parts per member of slack: few to screen a whole corpus, more to tell the remaining sets apart.
 _COARSE, _FINE = 1.25, 3
+# A key's lowest bits say how many members its part is short of two.
+_THINNESS = 0b11
 
 
 class Seats(NamedTuple):
@@ -77,7 +79,8 @@ class SizeBands:
         np.add.at(sums, slots, members)
         needed = self.slack(np.minimum(sizes[rows], largest)) + 1
         fills = np.bincount(slots, minlength=len(sums))
-        return Seats(rows, at_home, needed, arrays.mix(sums).view(np.int64), fills, offsets)
+        keys = arrays.mix(sums).view(np.int64) & ~_THINNESS | np.maximum(2 - fills, 0)
+        return Seats(rows, at_home, needed, keys, fills, offsets)
 
     def screening_keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Keys of which any two similar sets share one, and the offsets of each set among them.
@@ -96,14 +99,16 @@ def families(seats: DataFrame, n_keys: int) -> DataFrame:
 
     Keys are ordered by how many seats hold them, and a seat joins the holders of its `needed`
     rarest `keys`. A template or a quoted passage therefore ties no sets together that have enough
-    of their own. `centrality` is highest for the seat that has most in common with the others.
-    `n_keys` is about how many keys there are in all.
+    of their own. Shared keys of thin parts come last, since unlike sets have those by chance.
+    `centrality` is highest for the seat that has most in common with the others. `n_keys` is about
+    how many keys there are in all.
     """
     held = seats.select("seat", F.explode("keys").alias("key"))
     hub = F.min("seat").alias("hub")
     shared = with_key_totals(held, "key", hub, having="key_rows > 1", rows=n_keys)
+    rank = F.struct(F.col("key").bitwiseAND(_THINNESS), "key_rows", "key", "hub")
     ranked = shared.groupBy("seat").agg(
-        F.sort_array(F.collect_list(F.struct("key_rows", "key", "hub")))["hub"].alias("hubs"),
+        F.sort_array(F.collect_list(rank))["hub"].alias("hubs"),
         F.sum("key_rows").alias("centrality"),
     )
     spare = (F.size("keys") - F.col("needed")).alias("spare")

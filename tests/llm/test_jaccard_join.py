@@ -137,7 +137,7 @@ def test_chunks_of_near_copies_or_of_one_template_never_meet(session, small_chun
 
     monkeypatch.setattr(jaccard_join, "_cross_tiles", counted)
     assert_same_rows(jaccard_classes(documents(session, docs), RULE), plain_classes(docs, 3, 90))
-    assert met == [0]
+    assert not met
 
 
 def test_an_empty_table_has_no_classes_and_a_rule_must_make_sense(session):
