@@ -7,17 +7,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import bind
 from newslens.llm.rows import Columns, map_batches, narrow, widen
+from newslens.operators.skew import join_skewed, with_key_totals
 from newslens.sources.scratch import materialize, release
 
 MIN_BLOCK_CHARS = 40
 RARE_HOLDERS = 64
 _DOCUMENT = ["doc_id", "text_hash"]
-_BLOCKS = "doc_id long, text_hash long, block long, low int, high int, stays boolean"
+_BLOCKS = (
+    "doc_id long, text_hash long, block long, start int, end int, low int, high int, stays boolean"
+)
+_PAIRS_AT_ONCE = 256
 # The base of a block's polynomial hash. It is odd, so it has an inverse in 64 bits.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -29,52 +33,30 @@ def remove_aligned_lines(
 ) -> DataFrame:
     """Delete the blocks of lines that a document has in common with one of smaller `doc_id`.
 
-    A line is rare if at most `rare_holders` documents have it. Each rare line pairs its holders
-    with the first of them, never with one another, so pairs grow with the lines and not with
-    their square. A pair is aligned by patience diff, and each block that is consecutive in both
-    goes from the later document if it has `min_block_chars` characters. More frequent lines say
-    nothing about where a text came from and need no alignment: runs of them, of the same size,
-    go from all but their first holder. Blank lines pair nothing and count no characters.
+    A block is a run of consecutive lines with `min_block_chars` characters, of which blank lines
+    have none. Every such block that an earlier document has goes, however many documents hold it
+    and in whatever order, and nothing else does. All deleting is done by patience diff.
 
-    Alignment misses a block that is moved, that stands twice, or that only another holder has
-    whole. The lines it leaves are therefore looked up among the blocks of all earlier documents,
-    so every common block of that size goes, however many documents hold it and in whatever order.
+    Rare lines, which at most `rare_holders` documents have, pair their holders with the first of
+    them, so pairs grow with the lines and not with their square. Blocks that still stand after
+    those alignments find a further partner by their hash: the first document to hold them. What
+    that alignment skips, being moved or doubled, is aligned once more on its own. So
+    `rare_holders` only divides the work between the two steps, and never changes the result.
 
     Returns every row, with the remaining lines as `text`, the input's `n_lines`, and the numbers,
     from 0, of the `removed_lines`. Lines end at line feeds and are compared unchanged, on the
-    input, by 64-bit hash. A null text has no lines and stays null. Rows without id take no part.
-    Rows that share an id remove nothing from each other, and repeated rows count once. Other
-    columns are kept, unless named like a result.
+    input, by 64-bit hash. A text of any length is read whole; a null one has no lines and stays
+    null. Rows without id take no part. Rows that share an id remove nothing from each other, and
+    repeated rows count once. Other columns are kept, unless named like a result. An empty table
+    gives an empty result.
     """
     rows = narrow(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     lines = materialize(_hashed_lines(rows))
-    held = lines.select(*_DOCUMENT, F.explode("telling").alias("line"))
-    holders = held.groupBy("line").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("holders")
-    )
-    shared = materialize(holders.where("holders > 1"))
-
-    later = held.join(shared, "line").where(F.col("doc_id") > F.col("first"))
-    is_rare = F.col("holders") <= rare_holders
-    sources = later.groupBy(*_DOCUMENT, F.when(is_rare, F.col("first")).alias("partner")).agg(
-        F.collect_list(F.when(~is_rare, F.col("line"))).alias("frequent")
-    )
-    pairs = materialize(sources.join(lines.drop("telling"), _DOCUMENT))
-    partners = lines.select(F.col("doc_id").alias("partner"), F.col("hashes").alias("earlier"))
-    aligned = pairs.where("partner is not null").join(partners, "partner")
-    compared = aligned.unionByName(pairs.where("partner is null"), allowMissingColumns=True)
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                found = [_common_lines(pair, min_block_chars) for pair in part.to_pylist()]
-                yield {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "lines": found}
-
-    found = map_batches(compared, align, "doc_id long, text_hash long, lines array<int>")
-    settled = materialize(_united(found))
-    release(shared, pairs)
-    removed = _with_missed_blocks(settled, lines, max(min_block_chars, 1))
+    n_lines, min_chars = lines.agg(F.sum(F.size("hashes"))).first()[0] or 0, max(min_block_chars, 1)
+    pairs = _pairs_by_rare_lines(lines, rare_holders, n_lines)
+    settled = materialize(_united(_aligned(pairs, min_chars)), n_lines)
+    further = _aligned(_pairs_by_blocks(lines, settled, min_chars, n_lines), min_chars)
+    removed = materialize(_united(settled.unionByName(further)), n_lines)
     release(lines, settled)
     kept = rows.join(removed.withColumnRenamed("lines", "removed_lines"), _DOCUMENT, "left")
     return widen(_without_lines(kept), docs)
@@ -100,25 +82,71 @@ def _united(found: DataFrame) -> DataFrame:
     return doomed.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def _with_missed_blocks(settled: DataFrame, lines: DataFrame, min_chars: int) -> DataFrame:
-    """A stored table of the `settled` lines, and all others in a block of an earlier document.
+def _pairs_by_rare_lines(lines: DataFrame, rare_holders: int, n_lines: int) -> DataFrame:
+    """Each document with the `earlier` lines of the first holder of each of its rare lines."""
+    held = lines.select(*_DOCUMENT, F.explode("telling").alias("line"))
+    holders = held.groupBy("line").agg(F.min("doc_id").alias("partner"), F.count("*").alias("n"))
+    rare = materialize(holders.where(F.col("n").between(2, rare_holders)), n_lines)
+    pairs = held.join(rare, "line").where("doc_id > partner").select(*_DOCUMENT, "partner")
+    partners = lines.select(F.col("doc_id").alias("partner"), F.col("hashes").alias("earlier"))
+    return pairs.distinct().join(lines.drop("telling"), _DOCUMENT).join(partners, "partner")
+
+
+def _pairs_by_blocks(
+    lines: DataFrame, settled: DataFrame, min_chars: int, n_lines: int
+) -> DataFrame:
+    """Each document with the first holder of each block that is not `settled`, and these `leads`.
 
-    Only blocks with a line that stays are joined. Runs of frequent lines have gone by then, so
-    few documents ask for the same block.
+    Both sides are cut to the span of the leads, which starts at their lines `skipped`. So a long
+    document that many others quote is not copied whole to each.
     """
     marked = lines.drop("telling").join(settled, _DOCUMENT, "left")
     blocks = materialize(
-        map_batches(marked, lambda parts: (_smallest_blocks(p, min_chars) for p in parts), _BLOCKS)
+        map_batches(marked, lambda parts: (_smallest_blocks(p, min_chars) for p in parts), _BLOCKS),
+        n_lines,
     )
-    holders = blocks.groupBy("block").agg(
-        F.min("doc_id").alias("first"), F.max(F.when(F.col("stays"), F.col("doc_id"))).alias("last")
+    known = with_key_totals(
+        blocks,
+        "block",
+        F.min(F.struct(*_DOCUMENT, "start")).alias("origin"),
+        F.max(F.when(F.col("stays"), F.col("doc_id"))).alias("last"),
+        having="origin.doc_id < last",
+        rows=n_lines,
+    )
+    lead = F.struct("start", "end", "low", "high", F.col("origin.start").alias("at"))
+    pairs = (
+        known.where("stays and doc_id > origin.doc_id")
+        .groupBy(*_DOCUMENT, F.col("origin").dropFields("start").alias("partner"))
+        .agg(
+            F.collect_list(lead).alias("leads"),
+            F.array(F.min("start"), F.min("origin.start")).alias("skipped"),
+            F.array(F.max("end"), F.expr("max(origin.start + end - start)")).alias("ends"),
+        )
     )
-    repeated = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
-    later = blocks.where("stays").join(repeated, "block").where(F.col("doc_id") > F.col("first"))
-    missed = later.select(*_DOCUMENT, F.sequence("low", F.col("high") - 1).alias("lines"))
-    removed = materialize(_united(settled.unionByName(missed)))
-    release(blocks, repeated)
-    return removed
+    pairs = materialize(pairs, n_lines)
+    release(blocks)
+
+    def span(name: str, side: int) -> Column:
+        skipped = F.col("skipped")[side]
+        return F.slice(name, skipped + 1, F.col("ends")[side] - skipped)
+
+    partners = lines.select(F.struct(*_DOCUMENT).alias("partner"), F.col("hashes").alias("earlier"))
+    quoted = join_skewed(pairs, partners, ["partner"]).withColumn("earlier", span("earlier", 1))
+    both = quoted.join(lines.drop("telling"), _DOCUMENT)
+    return both.withColumns({name: span(name, 0) for name in ("hashes", "sizes")})
+
+
+def _aligned(pairs: DataFrame, min_chars: int) -> DataFrame:
+    """For each pair, the later document's `lines` that lie in aligned blocks of sufficient size."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _PAIRS_AT_ONCE):
+                part = batch.slice(first, _PAIRS_AT_ONCE)
+                found = [_common_lines(pair, min_chars) for pair in part.to_pylist()]
+                yield {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "lines": found}
+
+    return map_batches(pairs.drop("partner"), align, "doc_id long, text_hash long, lines array<int>")
 
 
 def _smallest_blocks(batch: pa.RecordBatch, min_chars: int) -> Columns:
@@ -154,6 +182,8 @@ def _smallest_blocks(batch: pa.RecordBatch, min_chars: int) -> Columns:
         "doc_id": batch["doc_id"].take(owner),
         "text_hash": batch["text_hash"].take(owner),
         "block": ((sums[end] - sums[start]) * inverses[start]).view(np.int64),
+        "start": start - tops[owner],
+        "end": end - tops[owner],
         "low": low - tops[owner],
         "high": high - tops[owner],
         "stays": standing[high] > standing[low],
@@ -181,20 +211,26 @@ def _without_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _common_lines(pair: dict, min_block_chars: int) -> list[int]:
-    """The later document's lines that lie in common blocks of sufficient size."""
-    hashes, sizes = pair["hashes"], pair["sizes"]
-    if pair["partner"] is None:
-        frequent = set(pair["frequent"])
-        matches = [(at, at) for at, line in enumerate(hashes) if line in frequent or not sizes[at]]
-    else:
-        matches = patience_matches(hashes, pair["earlier"])
-    found = []
-    for _, block in groupby(enumerate(matches), lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
-        places = [place for _, (place, _) in block]
-        if sum(sizes[place] for place in places) >= max(min_block_chars, 1):
-            found += places
-    return found
+def _common_lines(pair: dict, min_chars: int) -> list[int]:
+    """Align a pair, and then once more each of its leads that is left."""
+    hashes, sizes, earlier = pair["hashes"], pair["sizes"], pair["earlier"]
+    skipped, skipped_earlier = pair.get("skipped", (0, 0))
+    found = set()
+
+    def align(start: int, end: int, other: list[int]) -> None:
+        matches = enumerate(patience_matches(hashes[start:end], other))
+        for _, block in groupby(matches, lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
+            places = [start + place for _, (place, _) in block]
+            if sum(sizes[place] for place in places) >= min_chars:
+                found.update(skipped + place for place in places)
+
+    align(0, len(hashes), earlier)
+    for lead in pair.get("leads", ()):
+        if not all(line in found for line in range(lead["low"], lead["high"])):
+            start, end = lead["start"] - skipped, lead["end"] - skipped
+            at = lead["at"] - skipped_earlier
+            align(start, end, earlier[at : at + end - start])
+    return list(found)
 
 
 def patience_matches(a: Sequence, b: Sequence) -> list[Match]:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from newslens.llm import line_dedup, queries
 from newslens.llm.line_dedup import patience_matches, remove_aligned_lines
-from tests.llm.support import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.support import assert_clashes_kept, data_folder, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows
 
 LINES = st.lists(st.integers(0, 12), max_size=25)
@@ -109,7 +110,22 @@ def test_blocks_go_in_any_order_but_only_if_one_earlier_document_has_them_whole(
     assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
 
 
-def test_rare_lines_go_exactly_where_a_search_of_all_blocks_finds_them(session):
+def test_lines_that_never_stood_together_stay_however_many_hold_them(session):
+    docs = []
+    for holders in 64, 65:
+        a, b = (f"line {name} of {holders} documents" for name in "ab")
+        docs += [(1_000 * holders + n, text(a, 100 * holders + n, b)) for n in range(1, holders)]
+        docs.append((1_000 * holders + 999, text(a, b)))
+    assert_same_rows(remove_aligned_lines(documents(session, docs)).select("doc_id", "text"), docs)
+
+
+def test_nothing_goes_that_patience_diff_has_not_aligned(session, monkeypatch):
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda a, b: [])
+    docs = [(n, text(1_000, n // 2)) for n in range(70)]
+    assert_same_rows(remove_aligned_lines(documents(session, docs)).select("doc_id", "text"), docs)
+
+
+def test_the_query_removes_exactly_what_a_search_of_all_blocks_finds(session, tmp_path):
     chance = random.Random(5)
     pool = [f"{n:02}".ljust(chance.choice([2, 9, 20, 39, 40]), "x") for n in range(25)]
     pool += ["", "", " "]
@@ -122,7 +138,7 @@ def test_rare_lines_go_exactly_where_a_search_of_all_blocks_finds_them(session):
         expected.append((doc_id, sorted({at for span in common for at in span})))
         earlier |= {block for _, block in blocks if sum(len(line.strip()) for line in block) >= 40}
     table = documents(session, [(doc_id, text(*lines)) for doc_id, lines in docs])
-    cleaned = remove_aligned_lines(table, rare_holders=len(docs))
+    cleaned = queries.aligned_line_removal(session, data_folder(tmp_path, documents=table))
     assert_same_rows(cleaned.select("doc_id", "removed_lines"), expected)
 
 
