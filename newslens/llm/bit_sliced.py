@@ -32,9 +32,10 @@ _ALL = np.uint64(2**64 - 1)
 def build_index(vectors: DataFrame, scale: float = SCALE) -> DataFrame:
     """Index rows of (vec_id, embedding), each component x as floor(`scale` * x). One row per shard.
 
-    These take no part: rows without id or vector, vectors with a null or non-finite component,
-    and vectors so long that an inner product could overflow 64 bits. Vectors of unequal length are
-    padded with zeros. Of rows that share an id, the least vector counts. Other columns are ignored.
+    Rows without id or vector take no part, nor do vectors with a null or non-finite component. A
+    component whose quantised value needs more than 64 bits raises. Vectors of any length are read
+    whole, and padded with zeros if unequal. Of rows that share an id, the least vector counts.
+    Other columns are ignored. An empty table gives an empty index.
     """
     rows, _ = _dealt(vectors, scale, SHARD_ROWS, "shard")
 
@@ -59,6 +60,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, scale: float = SCALE) -
 
     `queries` has (vec_id, embedding) and is read as `build_index` reads its rows. A query never
     finds its own id. Ties go to the smaller `vec_id`; with fewer than `k` rows, all are returned.
+    Sums are exact at any size; if one of a shard's best needs more than 64 bits, the search raises.
     Each task takes one block of queries and one shard, and passes on `k` rows per query.
     """
     if k < 1:
@@ -88,10 +90,8 @@ def _dealt(vectors: DataFrame, scale: float, size: int, name: str) -> tuple[Data
     rows = narrow(vectors, "vec_id", "embedding").where("vec_id is not null")
     count = max(math.ceil(rows.count() / size), 1)
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null, NaN and infinite components all fail this test. Rounding down adds less than 1 to each.
-    squares = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    rows = rows.select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
-    usable = rows.where(squares < 2.0**62)
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = rows.where(is_finite).select(F.col("vec_id").cast("long"), scaled.alias("scaled"))
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
 
 
@@ -100,7 +100,10 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["scaled"]).to_numpy()
     values = np.zeros((len(ids), max(lengths.max(), 1)), np.int64)
     present = np.arange(values.shape[1]) < lengths[:, None]
-    values[present] = np.floor(pc.list_flatten(rows["scaled"]).to_numpy())
+    quantised = np.floor(pc.list_flatten(rows["scaled"]).to_numpy())
+    if np.abs(quantised).max(initial=0) >= 2.0**63:
+        raise OverflowError("a quantised component does not fit 64 bits")
+    values[present] = quantised
     order = np.argsort(ids)
     if not arrays.is_first(ids[order]).all():
         order = np.lexsort([*values.T[::-1], ids])
@@ -120,8 +123,8 @@ def _search_shard(shard: dict, block: pa.Table, k: int) -> Columns:
     slices = np.frombuffer(shard["slices"], "<u8").reshape(shard["dimensions"], shard["bits"], -1)
     query_ids, weights = _matrix(block)
     weights = weights[:, : len(slices)]
-    largest = np.abs(weights).sum(axis=1).max().item() << shard["bits"] - 1
-    scores = weighted_sums(slices, weights, min(largest.bit_length() + 1, 64))
+    largest = np.abs(weights).sum(axis=1, dtype=object).max() << shard["bits"] - 1
+    scores = weighted_sums(slices, weights, largest.bit_length() + 1)
 
     words = slices.shape[-1]
     eligible = np.tile(_bitmaps(np.arange(64 * words) < len(vec_ids)), (len(query_ids), 1))
@@ -130,7 +133,10 @@ def _search_shard(shard: dict, block: pa.Table, k: int) -> Columns:
     queries, rows = top_rows(scores, eligible, k)
 
     bits = scores[:, queries, rows // 64] >> (rows % 64).astype(np.uint64) & 1
-    unused = 64 - len(scores)
+    if (bits[63:] != bits[-1]).any():
+        raise OverflowError("an inner product does not fit 64 bits")
+    bits = bits[:64]
+    unused = 64 - len(bits)
     values = (bits << np.arange(unused, 64, dtype=np.uint64)[:, None]).sum(axis=0)
     return {
         "query_id": query_ids[queries],

@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
-from newslens.llm import bit_sliced
+from newslens.llm import bit_sliced, queries
 from newslens.llm.bit_sliced import build_index, search
-from tests.llm.support import with_clashes
+from tests.llm.support import data_folder, with_clashes
 from tests.support import assert_same_rows, rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -38,7 +39,7 @@ def test_the_top_is_exact_with_ties_and_odd_vectors(session, monkeypatch, spread
     good |= {1_000 + n: good[0] for n in range(100)} | {
         2_000: [], 2_010: [0.0] * 7, 2_020: [spread] * 9
     }
-    bad = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e300]]
+    bad = [None, [1.0, None], [math.nan], [math.inf, 0.0]]
     odd = [
         *zip(range(3_000, 4_000, 10), bad),
         (None, good[0]),
@@ -52,6 +53,24 @@ def test_the_top_is_exact_with_ties_and_odd_vectors(session, monkeypatch, spread
     assert_same_rows(found, brute_force(good, [key for key in good if key % 10 == 0], k))
 
 
+def test_large_vectors_take_part_until_a_score_overflows(session):
+    vectors = session.createDataFrame([(0, [1.0, 0.0]), (1, [4e7, 0.0]), (2, [0.5, 0.5])], SCHEMA)
+    asked = session.createDataFrame([(0, [1.0, 0.0]), (8, [1.0, 1e15]), (9, [1e8, 0.0])], SCHEMA)
+    index = build_index(vectors)
+    best = [(0, 1, 1, 163_840_000_000), (8, 1, 2, 2_048 * (10**15 + 1))]
+    assert_same_rows(search(index, asked.where("vec_id < 9"), 1), best)
+    with pytest.raises(PythonException, match="does not fit 64 bits"):
+        search(index, asked, 1).collect()
+
+
+def test_the_query_asks_every_twentieth_vector_for_twenty(session, tmp_path):
+    chance = random.Random(0)
+    vectors = {n: [chance.gauss(0, 1) for _ in range(5)] for n in range(-20, 50)}
+    folder = data_folder(tmp_path, embeddings=session.createDataFrame([*vectors.items()], SCHEMA))
+    expected = brute_force(vectors, [-20, 0, 20, 40], 20)
+    assert_same_rows(queries.nearest_vectors(session, folder), expected)
+
+
 def test_slices_add_up_to_the_products():
     chance = np.random.default_rng(0)
     values, weights = chance.integers(-128, 128, (5, 64)), chance.integers(-300, 300, (9, 5))
