@@ -7,7 +7,9 @@ hashing", WWW 2010), and confirmed exactly unless the estimate rules it out.
 Buckets are never expanded into all their pairs. Each member is first compared with the bucket's
 first, which joins a group of copies of any size in linear work. Only where a bucket then still
 spans several classes are members compared across classes. That happens inside tasks, in tiles of
-bounded size, which pass on one link per pair of classes and never the pairs themselves.
+bounded size, which pass on one link per pair of classes and never the pairs themselves. Before
+several tiles are filled, members with too many shingles of their own are ruled out exactly, so
+pages that merely share a template never meet.
 """
 
 import math
@@ -33,6 +35,7 @@ from newslens.llm.rows import (
     text_rows,
     widen,
 )
+from newslens.llm.shingles import is_link, open_members, shingle_sets
 from newslens.operators.graph import connected_components
 from newslens.sources.scratch import materialize, release
 
@@ -70,17 +73,7 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct shingle hashes of each text, with A to Z in lower case."""
-        data, offsets = arrays.flatten(texts)
-        data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) << 5
-        starts, ends, word_offsets = arrays.word_spans(data, offsets)
-        n_words = np.diff(word_offsets)
-        widths = np.minimum(n_words, self.shingle_words)
-        counts = np.where(n_words > 0, n_words - widths + 1, 0)
-        firsts = arrays.ranges(word_offsets[:-1], counts)
-        words = arrays.hash_spans(data, starts, ends)
-        hashes = arrays.mix(arrays.rabin_karp(words, firsts, firsts + np.repeat(widths, counts)))
-        ordered = map(np.sort, np.split(hashes, np.cumsum(counts)[:-1]))
-        return [each[arrays.is_first(each)] for each in ordered]
+        return shingle_sets(texts, self.shingle_words)
 
     def minima_of(self, sets: list[np.ndarray]) -> np.ndarray:
         """The least value of each set (rows) under each of the random permutations (columns)."""
@@ -149,7 +142,7 @@ class MinHash:
             sides = texts.indices.to_numpy().reshape(2, -1)
             shared = np.array([len(arrays.look_up(sets[a], sets[b])[1]) for a, b in sides.T])
             sizes = np.array([len(each) for each in sets])[sides]
-            linked = pairs.filter(self._is_link(shared, *sizes))
+            linked = pairs.filter(is_link(shared, *sizes, self.percent))
             yield {"a": linked["a"], "b": linked["b"]}
 
     def link_classes(self, tile: pa.Table) -> Columns:
@@ -189,10 +182,7 @@ class MinHash:
             held_before = arrays.offsets_of(is_held[theirs])
             is_held[own] = False
             shared = np.diff(held_before[arrays.offsets_of(sizes[partners])])
-            yield row, partners[self._is_link(shared, sizes[row], sizes[partners])]
-
-    def _is_link(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        return (shared > 0) & (100 * shared >= self.percent * (size_a + size_b - shared))
+            yield row, partners[is_link(shared, sizes[row], sizes[partners], self.percent)]
 
 
 def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> DataFrame:
@@ -202,7 +192,8 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
     are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle is one
     shingle. A null text or one without words has none, and is linked with nothing. Rows that share
     an id are one document, linked through any of its texts. Rows without id take no part and are
-    kept. Other columns are ignored.
+    kept. Texts of any length are read whole. Other columns are ignored. An empty table gives an
+    empty result.
     """
     rows = text_rows(docs).drop("rest")
     sketches = materialize(map_batches(rows, sketch.sketches, _SKETCHES))
@@ -229,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame, sketch: MinHash = MinHash()) -> Data
     links = _confirmed(spokes, texts, sketch).union(copies.where("a != b").select("a", "b"))
     classes = connected_components(links)
 
-    tiles = _tiles(members, classes, signatures, texts)
+    tiles = _tiles(_unsettled(members, classes), signatures, texts, sketch)
     merged = connected_components(map_groups(tiles, "tile", sketch.link_classes, "a long, b long"))
     release(sets, members, candidates, texts)
     labels = _smallest_ids(classes, merged)
@@ -265,13 +256,11 @@ def _side(frame: DataFrame, side: str) -> DataFrame:
     return frame.withColumnsRenamed(names | {"doc_id": side})
 
 
-def _tiles(
-    members: DataFrame, classes: DataFrame, signatures: DataFrame, texts: DataFrame
-) -> DataFrame:
-    """The members of the buckets that still span several classes, copied into tiles.
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(family, doc_id, component) for the members of the buckets that still span several classes.
 
     Buckets with the same largest class form a family, so that documents which share many buckets
-    meet once. Only members outside that class seek, so its size counts just once. Hubs are done.
+    meet once. Hubs are done.
     """
     spokes = members.where("size > 2 and doc_id != hub").select("band", "doc_id")
     labelled = spokes.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -283,24 +272,49 @@ def _tiles(
         labelled.join(mixed, "band").select("family", "doc_id", "component").distinct()
     )
     release(mixed)
+    return unsettled
+
+
+def _with_seekers(
+    unsettled: DataFrame, signatures: DataFrame, texts: DataFrame, sketch: MinHash
+) -> DataFrame:
+    """Add `seeks`, which holds for one end of every missing link; members without one may go."""
+    if unsettled.groupBy("family").count().where(F.col("count") > TILE_DOCUMENTS).isEmpty():
+        return unsettled.withColumn("seeks", F.col("component") != F.col("family"))
 
-    is_outside = F.col("component") != F.col("family")
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+            sets = [each.view(np.int64) for each in sketch.shingle_sets(batch["text"])]
+            yield {name: batch[name] for name in batch.column_names} | {"shingles": sets}
+
+    size = unsettled.join(signatures, "doc_id").agg(F.sum("n_shingles")).first()[0]
+    schema = "family long, doc_id long, component long, shingles array<long>"
+    members = map_batches(unsettled.join(texts, "doc_id"), shingled, schema)
+    still_open = open_members(members, sketch.percent, size).groupBy(*unsettled.columns)
+    return materialize(still_open.agg(F.bool_or("seeks").alias("seeks")), size)
+
+
+def _tiles(
+    unsettled: DataFrame, signatures: DataFrame, texts: DataFrame, sketch: MinHash
+) -> DataFrame:
+    """Each family's members, copied into tiles in which those that seek meet all the others."""
+    unsettled, seeks = _with_seekers(unsettled, signatures, texts, sketch), F.col("seeks")
     grids = unsettled.groupBy("family").agg(
-        F.ceil(F.count_if(is_outside) / TILE_DOCUMENTS).alias("down"),
+        F.ceil(F.count_if(seeks) / TILE_DOCUMENTS).alias("down"),
         F.ceil(F.count("*") / TILE_DOCUMENTS).alias("across"),
     )
 
-    def copies(seeks: bool, own: str, other: str) -> Column:
+    def copies(as_seeker: bool, own: str, other: str) -> Column:
         place = F.pmod(F.xxhash64("doc_id"), F.col(own))
 
         def tile(step: Column) -> Column:
-            key = F.xxhash64("family", *((place, step) if seeks else (step, place)))
-            return F.struct(key.alias("tile"), F.lit(seeks).alias("seeks"))
+            key = F.xxhash64("family", *((place, step) if as_seeker else (step, place)))
+            return F.struct(key.alias("tile"), F.lit(as_seeker).alias("seeks"))
 
         return F.transform(F.sequence(F.lit(0), F.col(other) - 1), tile)
 
     found, seeking = copies(False, "across", "down"), copies(True, "down", "across")
-    placed = F.inline(F.when(is_outside, F.concat(found, seeking)).otherwise(found))
+    placed = F.inline(F.when(seeks, F.concat(found, seeking)).otherwise(found))
     gridded = unsettled.join(materialize(grids), "family")
     described = gridded.join(signatures, "doc_id").join(texts, "doc_id")
     return described.select("component", "signature", "text", placed)

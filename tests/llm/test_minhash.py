@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newslens.llm import minhash
+from newslens.llm import minhash, queries
 from newslens.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
 from newslens.llm.rows import map_batches
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_kept,
+    data_folder,
     documents,
     prose,
     split_words,
@@ -118,3 +119,20 @@ def test_minima_do_not_depend_on_the_batch():
 
 def test_an_empty_table_gives_no_rows(session):
     assert rows(near_duplicate_classes(documents(session, []))) == []
+
+
+def test_the_query_links_pages_of_one_template_without_tiling_them(session, monkeypatch, tmp_path):
+    monkeypatch.setattr(minhash, "TILE_DOCUMENTS", 16)
+    tiled, tiles = [], minhash._tiles
+
+    def counted(*arguments):
+        tiled.append((made := tiles(*arguments)).count())
+        return made
+
+    monkeypatch.setattr(minhash, "_tiles", counted)
+    template = prose("template", 150)
+    docs = [(n, f"{template} {prose(n, 50)}") for n in range(300)]
+    docs += [(300 + n, f"{docs[7 * n][1]} again") for n in range(10)]
+    folder = data_folder(tmp_path, documents=documents(session, docs))
+    assert_same_rows(queries.near_duplicate_classes(session, folder), brute_force(docs, 4))
+    assert tiled[0] < len(docs) / 10
