@@ -1,22 +1,21 @@
 """Byte-level BPE in NumPy: all words of a batch go through their merge rounds together."""
 
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
+from tokenizers.pre_tokenizers import ByteLevel
 
 from newslens.llm import arrays
 from newslens.llm.rows import Columns, map_batches, narrow, once_per_worker, widen
 from newslens.llm.tokenization import BATCH_BYTES, ID, WordCache, splits_at_words
 
-# How byte-level tokenizers split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that vocabulary files write as themselves. The others take code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _NO_MERGE = np.iinfo(np.int32).max
@@ -28,7 +27,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     `tokenizer_file` is a byte-level BPE file of the `tokenizers` library, and the ids are the ones
     that the library gives without adding special tokens. A special token's string in a text
     becomes its id. A null text is empty, and invalid UTF-8 reads as U+FFFD. Rows are independent,
-    so ties and repeats do not matter. Other columns are kept, unless named `ids`.
+    so ties and repeats do not matter. Texts of any length are encoded whole. Other columns are
+    kept, unless named `ids`. An empty table gives an empty result.
     """
     return widen(_recode(docs, tokenizer_file, "text", "ids", decodes=False), docs)
 
@@ -91,10 +91,9 @@ class BytePairCodec:
 
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
-        self._find_special = regex.compile(
-            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
-        )
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._find_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # What counts as a letter depends on the version of Unicode, so the library must decide it.
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
         spelled = {id_: bytes(map(byte_of.get, token)) for token, id_ in vocabulary.items()}
         spelled |= {id_: token.encode() for token, id_ in self._special.items()}
@@ -117,7 +116,7 @@ class BytePairCodec:
                     special[len(pieces)] = self._special[part]
                     pieces.append(" ")
                 else:
-                    pieces += self._split(part)
+                    pieces += [part[start:end] for _, (start, end) in self._split(part)]
             offsets.append(len(pieces))
         data, piece_offsets = arrays.flatten(pa.array(pieces, pa.string()))
         symbols = self._byte_ids[data]

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -16,11 +17,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newslens.llm import bpe, packing, token_files, tokenization
+from newslens.llm import bpe, packing, queries, token_files, tokenization
 from newslens.llm.packing import Capacity
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashes_kept,
+    data_folder,
     documents,
     id_list,
     id_order,
@@ -38,7 +40,7 @@ DOCS = [
 ]
 TRICKY = st.lists(
     st.sampled_from([*" \n\t.,'!sta1éΣ́ \u0085 　風", "<|endoftext|>", "'ll"])
-    | st.characters(exclude_categories=["Cs", "Cn"]),
+    | st.characters(exclude_categories=["Cs"]),
     max_size=25,
 ).map("".join)
 
@@ -209,3 +211,37 @@ def test_the_weights_decide_between_sequences_that_both_fit():
 
     assert (chosen(1, 0, 0), chosen(0, 1, 0), chosen(0, 0, 1)) == (0, 1, 0)
     assert Capacity(attention=10_000).longest_piece == math.isqrt(10_000)
+
+
+def test_every_code_point_is_split_as_the_library_splits_it(byte_tokenizer):
+    # The planes after the fourth hold no letters or digits, so a sample of them will do.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 97)]
+    words = [f"{chr(point)}'s" for point in points]
+    texts = [" ".join(words[first : first + 1_000]) for first in range(0, len(words), 1_000)]
+    codec = bpe.BytePairCodec(Path(byte_tokenizer).read_text("utf-8"))
+    assert split_ids(*codec.words.encode(pa.array(texts))) == library_ids(byte_tokenizer, texts)
+
+
+def test_the_packing_query_needs_no_more_sequences_than_plain_best_fit(
+    session, word_tokenizer, tmp_path
+):
+    folder = data_folder(tmp_path, documents=documents(session, enumerate(TEXTS)))
+    packed = queries.best_fit_packing(session, folder)
+    pieces = []
+    for doc_id, ids in enumerate(library_ids(word_tokenizer, TEXTS)):
+        for start in range(0, len(ids) + 1, 2_048):
+            piece = np.array([*ids, 0][start : start + 2_048], "<u4")
+            pieces.append((doc_id, start // 2_048, start, len(piece), zlib.crc32(piece)))
+    found = rows(packed)
+    assert_same_rows([row[:5] for row in found], pieces)
+
+    rooms, filled = [], defaultdict(int)
+    for length in sorted((piece[3] for piece in pieces), reverse=True):
+        tightest = min((room for room in rooms if room >= length), default=None)
+        if tightest is not None:
+            rooms.remove(tightest)
+        rooms.append((tightest or 2_048) - length)
+    for _, _, _, length, _, sequence_id, offset in sorted(found, key=lambda row: row[5:]):
+        assert offset == filled[sequence_id] <= 2_048 - length
+        filled[sequence_id] += length
+    assert len(filled) <= len(rooms)
