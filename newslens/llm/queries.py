@@ -55,7 +55,10 @@ def _total_length(spans: str) -> Column:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    The digest is of the bytes as they are. In `text`, a character that was cut reads as U+FFFD.
+    """
     cleaned = suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), whole_characters=False)
     return cleaned.select(
         "doc_id",
@@ -63,6 +66,7 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         _total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         _sha256("text").alias("kept_sha256"),
+        F.make_valid_utf8("text").alias("text"),
     )
 
 
