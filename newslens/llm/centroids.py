@@ -9,7 +9,7 @@ lopsided the tree, a node is in at most log2(n) + 1 components, one after the ot
 Large components are split by joins and aggregates. Those that fit a task are finished there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.rows import Columns, broadcast_within, map_whole_groups
+from newslens.llm.rows import Columns, map_whole_groups
 from newslens.operators.ordering import with_running_total
-from newslens.operators.skew import join_skewed
+from newslens.operators.skew import HotKeys
 from newslens.session import task_count
-from newslens.sources.scratch import materialize, release
+from newslens.sources.scratch import materialize
 
 # A task takes a component of at most its fair share of all nodes, within these bounds.
 MIN_TASK_NODES, MAX_TASK_NODES = 2**10, 2**18
@@ -37,72 +37,77 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: Sequence[str]) ->
     (path, depth, node, parent, component), where `component` names the tree. `nodes` has one of
     these rows for each node, with its `values`; that path owns the node. Both are read repeatedly.
     """
-    fair_share = nodes.count() // task_count(nodes.sparkSession)
+    fair_share, n_steps = nodes.count() // task_count(nodes.sparkSession), paths.count()
     limit = min(max(fair_share, MIN_TASK_NODES), MAX_TASK_NODES)
-
-    def sorted_out(owned: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The nodes of small components, and the `size` of each large one, if there is any."""
+    owned, steps, small, shares = nodes, None, [], []
+    while True:
         sizes = owned.groupBy("component").agg(F.count("*").alias("size"))
-        sizes = materialize(sizes.where(F.col("size") > limit))
+        large = materialize(sizes.where(F.col("size") > limit), n_steps)
+        n_large = large.count()
+        per_component = F.broadcast if n_large <= MAX_BROADCAST_COMPONENTS else lambda table: table
+        large = per_component(large)
         rest = owned.select("component", "node", "parent", *values)
-        if sizes.isEmpty():
-            return rest, None
-        sizes = broadcast_within(sizes, MAX_BROADCAST_COMPONENTS)
-        return rest.join(sizes, "component", "left_anti"), sizes
-
-    small, large = sorted_out(nodes)
-    shares = []
-    if large is not None:
-        owned = nodes.join(large, "component").select("path", "depth", *values)
-        steps = (
-            paths.join(large, "component", "left_semi")
-            .join(owned.withColumn("owns", F.lit(1)), ["path", "depth"], "left")
-            .fillna(0, "owns")
-        )
-    while large is not None:
-        steps, added = _split(steps.join(large, "component"), values)
+        small.append(rest.join(large, "component", "left_anti") if n_large else rest)
+        if not n_large:
+            break
+        if steps is None:
+            long_paths = HotKeys.of(paths, ["path"])
+            owners = nodes.join(large, "component").select("path", "depth", *values)
+            steps = (
+                paths.join(large, "component", "left_semi")
+                .join(owners.withColumn("owns", F.lit(1)), ["path", "depth"], "left")
+                .fillna(0, "owns")
+            )
+            steps = materialize(steps, n_steps)
+        sized = steps.join(large, "component")
+        steps, added = _split(sized, values, long_paths, per_component, steps.count())
+        owned = steps.where("owns = 1")
         shares.append(added)
-        finished, large = sorted_out(steps.where("owns = 1"))
-        small = small.unionByName(finished)
 
     def finish(rows: pa.Table) -> Columns:
         parents = pc.index_in(rows["parent"], rows["node"].combine_chunks()).fill_null(-1)
         own = np.column_stack([rows[name].to_numpy() for name in values])
-        return {"node": rows["node"], **dict(zip(values, centroid_totals(parents.to_numpy(), own).T))}
+        totals = centroid_totals(parents.to_numpy(), own)
+        return {"node": rows["node"], **dict(zip(values, totals.T))}
 
-    schema = small.select("node", *values).schema.toNullable()
-    shares.append(map_whole_groups(small, "component", finish, schema))
-    return reduce(DataFrame.unionByName, shares).groupBy("node").agg(*_sums(values))
+    schema = nodes.select("node", *values).schema.toNullable()
+    shares.append(map_whole_groups(reduce(DataFrame.union, small), "component", finish, schema))
+    return reduce(DataFrame.union, shares).groupBy("node").agg(*_sums(values))
 
 
 def _sums(values: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in values]
 
 
-def _split(steps: DataFrame, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Take out each component's centroid. Returns the remaining steps, and what nodes gain."""
-    stretch = ["component", "path"]
+def _split(
+    steps: DataFrame,
+    values: Sequence[str],
+    long_paths: HotKeys,
+    per_component: Callable[[DataFrame], DataFrame],
+    n_steps: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Take out each component's centroid. Returns the remaining steps, and what nodes gain.
+
+    `per_component` prepares a table with one row for each component for a join.
+    """
+    stretch, upwards = ["component", "path"], [F.desc("depth")]
     # Every node under a node is owned by a path through it, so these counts add up to its subtree.
-    counted = with_running_total(steps, "under", F.col("owns"), stretch, [F.desc("depth")])
-    counted = materialize(counted.where("under > 0"))
+    counted = with_running_total(steps, "under", F.col("owns"), stretch, upwards, long_paths)
     sizes = counted.groupBy("component", "size", "node", "depth").agg(F.sum("under").alias("under"))
-    spines = materialize(sizes.where("2 * under > size").select("component", "node", "depth"))
-    centroids = materialize(
-        spines.groupBy("component").agg(
-            F.max_by("node", "depth").alias("centroid"), F.max("depth").alias("centroid_depth")
-        )
+    spines = materialize(sizes.where("2 * under > size"), n_steps)
+    centroids = spines.groupBy("component").agg(
+        F.max_by("node", "depth").alias("centroid"), F.max("depth").alias("centroid_depth")
     )
 
-    placed = counted.join(broadcast_within(centroids, MAX_BROADCAST_COMPONENTS), "component")
+    placed = steps.join(per_component(centroids), "component")
     branches = placed.where("parent = centroid").select(*stretch, F.col("node").alias("branch"))
     branch = F.when(F.col("depth") > F.col("centroid_depth"), F.col("branch"))
-    cut = join_skewed(placed, branches, stretch, "left", keyed_like=counted)
-    cut = materialize(cut.withColumn("branch", branch))
-    release(counted, centroids)
+    cut = HotKeys(stretch, long_paths.is_hot).join(placed, branches, "left")
+    cut = materialize(cut.withColumn("branch", branch), n_steps)
 
     under = cut.where("owns = 1 and (node = centroid or branch is not null)")
-    totals = materialize(under.groupBy("component").agg(*_sums(values)))
-    added = spines.join(broadcast_within(totals, MAX_BROADCAST_COMPONENTS), "component")
+    totals = under.groupBy("component").agg(*_sums(values))
+    added = spines.join(per_component(totals), "component")
     remaining = cut.where("node != centroid").withColumn(
         "component", F.coalesce("branch", "component")
     )

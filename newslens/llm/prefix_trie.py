@@ -61,13 +61,15 @@ def prefix_trie(
     """
     rows = turn_rows(turns).withColumn("digest", turn_digest())
     size = F.coalesce(F.length("text") if tokens is None else tokens, F.lit(0))
-    hashed = materialize(rows.select("conv_id", "turn", "digest", size.cast("long").alias("tokens")))
+    hashed = rows.select("conv_id", "turn", "digest", size.cast("long").alias("tokens"))
+    hashed = materialize(hashed)
     zero = F.lit(0).cast("long")
     starts = conversation_ids(hashed, conversations).withColumns(
         {"depth": zero, "tokens": zero, "node": zero.cast(_NODE)}
     )
-    paths = materialize(_prefixes(hashed).unionByName(starts, allowMissingColumns=True))
-    nodes = materialize(_distinct_nodes(paths))
+    n_turns = hashed.count()
+    paths = materialize(_prefixes(hashed).unionByName(starts, allowMissingColumns=True), n_turns)
+    nodes = materialize(_distinct_nodes(paths), n_turns)
 
     chain = [F.col("conv_id").alias("path"), "depth", "node", "parent", "component"]
     forest, chains = nodes.where("depth > 0"), paths.where("depth > 0")
@@ -88,9 +90,10 @@ def prefix_trie(
 
 def _prefixes(hashed: DataFrame) -> DataFrame:
     """Add each turn's `depth`, `node` and `parent`, and as `component` its node of depth 1."""
+    long_conversations = HotKeys.of(hashed, ["conv_id"])
 
     def running(frame: DataFrame, name: str, value: Column, *order: str) -> DataFrame:
-        return with_running_total(frame, name, value, ["conv_id"], order)
+        return with_running_total(frame, name, value, ["conv_id"], order, long_conversations)
 
     high, low = (F.pmod(F.xxhash64(F.lit(half), "digest", "depth"), _HALF_HASH) for half in (0, 1))
     term = (high.cast("decimal(14, 0)") * _HALF_HASH + low).cast("decimal(28, 0)")
