@@ -208,7 +208,7 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
 
 
 def resync(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the days on which the database differs from --table; refresh the panels in --output."""
+    """Rewrite the database's days that differ from --table, and refresh the panels in --output."""
     master, copy = _table(spark, args).read(spark), _database(spark, args.database_table)
     replaced = database.resync(master, copy, args.output).where("replaced").drop("replaced")
     live.write_console("replaced days", replaced.orderBy("day", "sentiment"))

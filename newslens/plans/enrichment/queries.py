@@ -104,10 +104,10 @@ def log_monitor_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     work, messages = scratch_path(spark, "monitor"), inputs.messages(spark, data_dir)
     replay = Replay.in_equal_batches(messages, "msg_offset", 4)
     table, models = ParquetTable(f"{work}/articles"), inputs.models(spark, data_dir)
-    topic, log = FolderTopic(replay.inbox), f"{work}/progress"
+    topic, checkpoint, log = FolderTopic(replay.inbox), f"{work}/checkpoint", f"{work}/progress"
     everything = Extent.of(message_tallies(messages))
     options = {"show": False, "progress_log": log, "head": lambda: everything}
-    play(lambda: start_monitor(spark, topic, models, table, f"{work}/checkpoint", **options), replay)
+    play(lambda: start_monitor(spark, topic, models, table, checkpoint, **options), replay)
     return read_progress(spark, log).select(
         "metric", "batch", "input_rows", "backlog", "newest_time", "lag_seconds", "state_rows"
     )

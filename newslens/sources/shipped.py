@@ -13,24 +13,25 @@ from newslens.schemas import LEXICON_ENTRY, strings
 from newslens.sources.lexicon import MODIFIER_ENTRIES
 from newslens.sources.tables import local_table
 
-# Each language's words make a text of about this many, the nth in proportion to 1 / (n + _FLATNESS).
+# A language's text has about this many words, the nth in proportion to 1 / (n + _FLATNESS).
 _TEXT_WORDS, _FLATNESS = 400, 30
 
 
 def shipped_samples(spark: SparkSession) -> DataFrame:
-    """(lang, text) for 28 languages: their common words, each about as often as it is used."""
+    """(lang, text) for 30 languages: their common words, each about as often as it is used."""
 
     def text_of(words: list[str]) -> str:
         shares = [1 / (rank + _FLATNESS) for rank in range(len(words))]
         scale = _TEXT_WORDS / sum(shares)
-        return "".join(f"{word} " * max(round(share * scale), 1) for word, share in zip(words, shares))
+        uses = (max(round(share * scale), 1) for share in shares)
+        return "".join(f"{word} " * count for word, count in zip(words, uses))
 
     samples = [(code, text_of(words)) for code, words in _sections("common_words.txt")]
     return local_table(spark, samples, strings("lang", "text"))
 
 
 def shipped_lexicon(spark: SparkSession) -> DataFrame:
-    """(token, kind, weight): English opinion words with their inflections, boosters and negators."""
+    """(token, kind, weight): English opinion words, inflected, and boosters and negators."""
     listed = {
         word: float(valence) for valence, words in _sections("opinion_words.txt") for word in words
     }

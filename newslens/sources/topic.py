@@ -57,7 +57,7 @@ class KafkaTopic:
         return int(1_000 * (time.time() - CLOCK_ALLOWANCE))
 
     def options_since(self, bookmark: int) -> dict[str, str]:
-        """The connector's options for reading from a bookmark on, in partitions that go that far."""
+        """The connector's options for reading whatever partitions have from a bookmark on."""
         since = {"startingTimestamp": str(bookmark), "startingOffsetsByTimestampStrategy": "latest"}
         return {**self._options(subscribe=self.name), **since}
 
@@ -162,7 +162,7 @@ def _offsets_after(messages: DataFrame, known: list[int]) -> list[int]:
 
 
 def _placed(messages: DataFrame, firsts: list[int]) -> DataFrame:
-    """Offsets from `firsts` on. Tasks take turns at the numbers, so none has to wait for another."""
+    """Offsets from `firsts` on. Tasks take turns at the numbers, so none waits for another."""
     tasks = task_count(messages.sparkSession)
     row_in_task = F.monotonically_increasing_id() % 2**33
     place = F.coalesce("msg_offset", row_in_task * tasks + F.spark_partition_id())

@@ -35,7 +35,9 @@ from newslens.streaming.queries import Trigger, start_query
 STORED = "stored"
 # Spark drops events when its listeners fall far behind. After this long without one, ask instead.
 _SILENCE_SECONDS = 30
-_TALLY = record(detected_lang=STRING, sentiment=STRING, count=LONG, event_time=TIMESTAMP, batch=LONG)
+_TALLY = record(
+    detected_lang=STRING, sentiment=STRING, count=LONG, event_time=TIMESTAMP, batch=LONG
+)
 
 
 class MonitorFailure(RuntimeError):
@@ -77,7 +79,7 @@ class Monitor:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all queries and finish the log. Each resumes from its checkpoint at the next start."""
+        """Stop all queries and finish the log. The next start resumes from their checkpoints."""
         for query in self.queries.values():
             query.stop()
         self._watcher.join()
@@ -120,7 +122,9 @@ class Monitor:
 class _TableWriter:
     """Enriches each batch once, stores it, and hands the live counts one small file of tallies."""
 
-    def __init__(self, spark: SparkSession, models: Models, table: ParquetTable, tallies: str) -> None:
+    def __init__(
+        self, spark: SparkSession, models: Models, table: ParquetTable, tallies: str
+    ) -> None:
         self._spark, self._models, self._tallies = spark, models, tallies
         self._store, self._hand_over = table.writer(), AppendWriter(tallies)
         self._last_batch, self._so_far = None, Extent()
@@ -188,7 +192,7 @@ def start_monitor(
 
     def record_batches(batches: list[tuple[str, StreamingQueryProgress]]) -> None:
         if log:
-            log.append(step(*batch) for batch in batches if batch[1].numInputRows)
+            log.append([step(name, done) for name, done in batches if done.numInputRows])
 
     def step(name: str, progress: StreamingQueryProgress) -> Step:
         so_far = writer.so_far(progress) if name == STORED else Extent.reported(progress, SO_FAR)

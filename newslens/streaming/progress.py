@@ -1,6 +1,6 @@
 """A table of what each streaming query read, how far it lags and what it keeps, batch by batch."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from queue import SimpleQueue
 from typing import NamedTuple
 
@@ -98,7 +98,7 @@ class Step(NamedTuple):
 
 
 class ProgressLog:
-    """Appends a row for each non-empty batch to `table`; see `read_progress`.
+    """Appends a row for each batch to `table`; see `read_progress`.
 
     `head` tells the topic's extent at the time of writing.
     """
@@ -107,14 +107,12 @@ class ProgressLog:
         self._spark, self._table, self._head = spark, table, head
         self._batches = dict(read_progress(spark, table).groupBy("metric").max("batch").collect())
 
-    def append(self, steps: Iterable[Step]) -> None:
+    def append(self, steps: Sequence[Step]) -> None:
         """Write the rows of some batches, given in the order in which they ended."""
-        sized = [(step, Extent.reported(step.progress, BATCH)) for step in steps]
-        sized = [(step, batch.rows if batch else step.progress.numInputRows) for step, batch in sized]
-        if not any(rows for _, rows in sized):
+        if not steps:
             return
         head = self._head()
-        reported = [self._row(step, rows, head) for step, rows in sized if rows]
+        reported = [self._row(step, head) for step in steps]
         logged = local_table(self._spark, reported, _REPORTED).withColumns(
             {
                 "newest_time": F.timestamp_micros("newest_time"),
@@ -123,14 +121,14 @@ class ProgressLog:
         )
         write_table(logged.coalesce(1), self._table, mode="append")
 
-    def _row(self, step: Step, input_rows: int, head: Extent) -> tuple:
+    def _row(self, step: Step, head: Extent) -> tuple:
         metric, progress, so_far = step
         self._batches[metric] = self._batches.get(metric, 0) + 1
-        newest = so_far.newest if so_far else None
+        batch, newest = Extent.reported(progress, BATCH), so_far.newest if so_far else None
         return (
             metric,
             self._batches[metric],
-            input_rows,
+            batch.rows if batch else progress.numInputRows,
             max(head.rows - so_far.rows, 0) if so_far else None,
             newest,
             None if None in (head.newest, newest) else (head.newest - newest) / 1e6,
@@ -147,7 +145,7 @@ def read_progress(spark: SparkSession, table: str) -> DataFrame:
 
     - input_rows: the messages of the batch.
     - backlog: the topic's messages that the query has not taken yet.
-    - newest_time, lag_seconds: the newest message that it has taken, and how much newer the topic's is.
+    - newest_time, lag_seconds: its newest message so far, and how much newer the topic's is.
     - state_rows, state_bytes: what it keeps in Spark's state store after the batch.
     - spark_batch, started_at, seconds: Spark's own number for the batch, and its timing.
     """

@@ -60,10 +60,8 @@ def seed_checkpoint(
 
 def _read_position(spark: SparkSession, checkpoint: str) -> str:
     """How far the query has read its source, as Spark wrote it down."""
-    begun, finished = (
-        max(map(int, filter(str.isdigit, folders.names(spark, f"{checkpoint}/{log}"))), default=None)
-        for log in ("offsets", "commits")
-    )
+    logs = (folders.names(spark, f"{checkpoint}/{log}") for log in ("offsets", "commits"))
+    begun, finished = (max(map(int, filter(str.isdigit, names)), default=None) for names in logs)
     if finished is None or begun != finished:
         # That batch may be written already, and only its own checkpoint can recognise it.
         raise RuntimeError(f"{checkpoint} has not finished its last batch; run it until it has")

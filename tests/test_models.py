@@ -23,15 +23,17 @@ def share(flags) -> float:
 
 def test_the_shipped_models_agree_with_stored_tags_that_they_never_saw(spark, sample_dir):
     tags = {row["title"]: row for row in records(enrich_with_shipped_models(spark, sample_dir))}
-    titled = [row for row in stored_records(sample_dir, "articles_enriched") if row["title"] is not None]
-    assert {title: row["articles"] for title, row in tags.items()} == Counter(
-        row["title"] for row in titled
-    )
-    assert all((row["sentiment_score"] is None) == (row["detected_lang"] != "en") for row in tags.values())
-
-    pairs = [(row, tags[row["title"]]) for row in titled if sum(map(str.isalpha, row["title"])) >= 20]
-    english = [pair for pair in pairs if pair[0]["detected_lang"] == "en"]
-    others = [(old["detected_lang"], new["detected_lang"]) for old, new in pairs if old["detected_lang"] != "en"]
+    stored = stored_records(sample_dir, "articles_enriched")
+    titled = [row for row in stored if row["title"] is not None]
+    counts = {title: row["articles"] for title, row in tags.items()}
+    assert counts == Counter(row["title"] for row in titled)
+    for row in tags.values():
+        assert (row["sentiment_score"] is None) == (row["detected_lang"] != "en")
+
+    long = [row for row in titled if sum(map(str.isalpha, row["title"])) >= 20]
+    english = [(row, tags[row["title"]]) for row in long if row["detected_lang"] == "en"]
+    languages = [(row["detected_lang"], tags[row["title"]]["detected_lang"]) for row in long]
+    others = [(old, new) for old, new in languages if old != "en"]
     assert share(new["detected_lang"] == "en" for _, new in english) >= 0.85
     assert share(new == "en" for _, new in others) <= 0.15
     assert share(old == new for old, new in others) >= 0.5
@@ -53,19 +55,21 @@ def test_the_shipped_detector_reads_real_sentences(spark):
         "zh-cn": "大雨导致该岛北部的学校和道路关闭",
         "unknown": "2026 - 12:30 🙂",
     }
-    tagged = detect_language(frame(spark, headlines.items(), strings("lang", "text")), load_detector(spark))
+    texts = frame(spark, headlines.items(), strings("lang", "text"))
+    tagged = detect_language(texts, load_detector(spark))
     assert [row[2] for row in rows(tagged)] == list(headlines)
 
 
 def test_the_shipped_lexicon_inflects_its_words_and_lists_each_once(spark):
     assert {"worries", "worried", "worrying"} <= inflections("worry")
-    assert {"slammed", "crashes", "praising"} <= set().union(*map(inflections, ["slam", "crash", "praise"]))
+    for word, form in ("slam", "slammed"), ("crash", "crashes"), ("praise", "praising"):
+        assert form in inflections(word)
     tokens = [token for token, _, _ in rows(shipped_lexicon(spark))]
     assert len(tokens) == len(set(tokens))
 
 
-def test_untrained_languages_are_mostly_unknown_and_confidence_is_honest(spark, sample_dir, tmp_path):
-    samples, model = load_table(spark, sample_dir, "language_samples").dropna(), str(tmp_path / "model")
+def test_untrained_languages_are_mostly_unknown_at_honest_confidence(spark, sample_dir, tmp_path):
+    samples, model = load_table(spark, sample_dir, "language_samples").dropna(), f"{tmp_path}/model"
     is_untrained, is_test = F.col("lang").isin("it", "uk"), F.col("sample_id") % 3 == 0
     train_calibrated_model(samples.where(~is_untrained & ~is_test), model)
     detector = load_detector(spark, model, min_confidence=0.5)
@@ -82,7 +86,7 @@ def test_untrained_languages_are_mostly_unknown_and_confidence_is_honest(spark,
     assert share(row["detected_lang"] == "unknown" for row in untrained) > 0.7
     assert share(row["detected_lang"] == row["lang"] for row in known) > 0.95
     claimed = share(row["best"]["confidence"] for row in mixed)
-    assert claimed == pytest.approx(share(row["best"]["lang"] == row["lang"] for row in mixed), abs=0.05)
+    assert abs(claimed - share(row["best"]["lang"] == row["lang"] for row in mixed)) < 0.05
 
 
 def test_a_threshold_needs_a_calibrated_model(spark):
