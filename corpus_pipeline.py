@@ -27,29 +27,54 @@ END_ID = 0
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents far more perplexing than trusted ones of their language, and empty ones."""
+    """Drop documents far more perplexing than trusted ones of their language, and empty ones.
+
+    Null texts go too, and a null `lang` is a language of its own. Long texts are scored whole, and
+    one right on the threshold stays. Repeated rows share their fate. Rows without id are judged,
+    but never trusted. Other columns pass, whatever their names. An empty table stays empty.
+    """
     return quality.drop_low_quality(docs, quality.trusted_ids(read_input(spark, sf_dir, "labels")))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document has. A document left blank goes."""
+    """Delete blocks of lines that an earlier document has. A document left blank goes.
+
+    So do null and empty texts. Long texts are read whole. Rows with the same id, repeated ones
+    included, take nothing from each other, and rows without id stay as they are. Other columns
+    pass, whatever their names, with `n_chars` brought up to date. An empty table stays empty.
+    """
     return _rewritten(docs, line_dedup.remove_aligned_lines)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its 5-word shingles."""
+    """Keep the first document of each group that shares 80% of its 5-word shingles.
+
+    Exactly 80% is enough. Long texts are read whole. Null and empty texts, and rows without id,
+    stay. Rows with the same id, repeated ones included, stay or go together. Other columns pass,
+    whatever their names. An empty table stays empty.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages wherever they occur again. A document left blank goes."""
+    """Cut out long passages wherever they occur again. A document left blank goes.
+
+    So do null and empty texts. Long texts are searched whole. A passage stays where it is first, by
+    id, null last, and then by offset; of repeated rows, one keeps it. Other columns pass, whatever
+    their names, with `n_chars` brought up to date. An empty table stays empty.
+    """
     return _rewritten(
         docs, lambda rows: suffix_dedup.remove_repeated_bytes(rows, REPEAT_BYTES, keep_first=True)
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token `ids` and its place in a 2,048-token sequence."""
+    """Each piece of each document, with its token `ids` and its place in a 2,048-token sequence.
+
+    A null or empty text is just its end id, and a long one is cut into pieces. Pieces of equal
+    length go in order of id. Repeated rows and rows without id are all packed. Other columns are
+    ignored, whatever their names. An empty table gives no pieces.
+    """
     return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID)
 
 
