@@ -20,8 +20,9 @@ class QualityRule:
     """How the model is trained and where the line is drawn.
 
     One in `folds` of the trusted texts is held out of training. A language's threshold is `margin`
-    times the `quantile` of its held-out perplexities. With fewer than `min_documents` of those,
-    the threshold of all languages together applies if it is higher.
+    times the `quantile` of its held-out perplexities. Few documents understate a high quantile.
+    So if the threshold of all languages together is higher, it is averaged in, on a log scale and
+    with the weight of `prior_documents`. That is one rule at every size, and fades as data grows.
 
     One odd name or number can double a short text's perplexity. Each text is therefore forgiven
     `allowance` nats of its cost, both in finding the quantile and in meeting it. Where trusted
@@ -32,7 +33,7 @@ class QualityRule:
     folds: int = 5
     quantile: float = 0.99
     margin: float = 1.1
-    min_documents: int = 100
+    prior_documents: int = 100
     allowance: float = 200.0
 
 
@@ -54,7 +55,8 @@ def score_quality(
 
     A null or empty text has no perplexity and is rejected. Without held-out documents there is no
     threshold, and all other texts are kept. Rows without id are scored but never trusted. Repeated
-    rows are each scored, and each count in training. Other columns are ignored.
+    rows are each scored, and each count in training. Texts of any length are scored whole. Other
+    columns are ignored. An empty table gives an empty result.
     """
     rows = narrow(docs, "doc_id", "lang", "text").drop("rest")
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
@@ -80,8 +82,9 @@ def score_quality(
     own = materialize(_thresholds(histogram, rule).withColumnRenamed("lang", "of"))
     release(trusted, histogram, model.contexts, model.hot_grams)
 
-    is_settled = F.col("documents") >= rule.min_documents
-    threshold = F.when(is_settled, F.col("threshold")).otherwise(F.greatest("threshold", pooled))
+    own_weight = F.col("documents") / (F.col("documents") + rule.prior_documents)
+    higher = F.greatest("threshold", pooled)
+    threshold = higher * F.coalesce(F.pow(F.col("threshold") / higher, own_weight), F.lit(1.0))
     threshold *= F.exp(forgiven)
     passes = F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull())
     return scores.join(own, F.col("lang").eqNullSafe(F.col("of")), "left").select(

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from newslens.llm import quality, queries
 from newslens.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, KneserNey
 from newslens.llm.quality import drop_low_quality, score_quality, trusted_ids
-from tests.llm.support import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashes_kept,
+    data_folder,
+    documents,
+    prose,
+    with_clashes,
+)
 from tests.support import assert_same_rows, rows
 
 
@@ -101,7 +108,7 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_defined_fate(session
     )
     docs = with_clashes(docs, "keep")
     trusted = session.range(120).toDF("doc_id")
-    kept = drop_low_quality(docs, trusted, quality.QualityRule(order=3, min_documents=5))
+    kept = drop_low_quality(docs, trusted, quality.QualityRule(order=3, prior_documents=5))
     assert_clashes_kept(kept)
     assert_same_rows(
         kept.select("doc_id", "text", "lang"), [*good, *(case[:3] for case in cases if case[3])]
@@ -129,12 +136,13 @@ def test_only_documents_labelled_good_throughout_are_trusted(session):
     assert_same_rows(trusted, [(1,), (2,)])
 
 
-def test_held_out_labels_agree_with_the_verdicts(session, sample_dir):
+def test_held_out_labels_agree_with_the_query(session, sample_dir, tmp_path):
     docs, labels = (
         queries.read_input(session, sample_dir, name) for name in ("documents", "labels")
     )
     is_tested = F.col("doc_id") % 3 == 0
-    scores = score_quality(docs, trusted_ids(labels.where(~is_tested)))
+    folder = data_folder(tmp_path, documents=docs, labels=labels.where(~is_tested))
+    scores = queries.perplexity_quality(session, folder)
     tested = scores.join(labels.where(is_tested), "doc_id").groupBy("quality")
     kept = dict(rows(tested.agg(F.avg(F.col("keep").cast("int")))))
     assert kept[1] >= 0.98 and kept[0] <= 0.15
