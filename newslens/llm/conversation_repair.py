@@ -34,7 +34,7 @@ from newslens.sources.scratch import materialize
 STRETCH_ROWS = 1_024
 _WHITE_SPACE, _SENTENCE_ENDS = " \t\n\v\f\r", (".", "!", "?")
 _CROSSINGS = "array<struct<source: int, target: int, cost: long, letters: binary>>"
-_PLAN = "struct<cost: long, audit: string, rows: array<struct<edit: string, at: int, role: string>>>"
+_PLAN = "cost long, audit string, rows array<struct<edit: string, at: int, role: string>>"
 
 
 @dataclass(frozen=True)
@@ -131,8 +131,8 @@ def repair_conversations(
 
     whole = stretches.where("is_whole").withColumns({"source": F.lit(START), "target": F.lit(END)})
     bounded = whole.unionByName(_with_borders(stretches.where("not is_whole"), costs))
-    planned = bounded.withColumn("plan", _per_row(plan, _PLAN)("roles", "faults", "source", "target"))
-    mended = planned.select(
+    planned = _per_row(plan, _PLAN)("roles", "faults", "source", "target")
+    mended = bounded.withColumn("plan", planned).select(
         "conv_id",
         "stretch",
         "is_whole",

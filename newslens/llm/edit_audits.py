@@ -80,7 +80,7 @@ class Audit:
 
 
 class Way(NamedTuple):
-    """Edits that lead to a state. The least way is the cheapest, and of those the first by audit."""
+    """Edits that lead to a state. The least way is the cheapest, then the first by audit."""
 
     cost: int
     audit: Audit

@@ -306,7 +306,7 @@ def _every_link(placed: DataFrame, rule: JaccardRule) -> DataFrame:
 
 
 def _joined_classes(placed: DataFrame, rule: JaccardRule) -> DataFrame:
-    """(a, b): ties from documents to the smallest that their tile's links and `component`s reach."""
+    """(a, b): ties from each id to the smallest that its tile's links and `component`s reach."""
 
     def ties(rows: pa.Table) -> Columns:
         ids, classes = rows["doc_id"].to_numpy(), rows["component"].to_numpy().copy()

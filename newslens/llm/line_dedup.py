@@ -146,7 +146,8 @@ def _aligned(pairs: DataFrame, min_chars: int) -> DataFrame:
                 found = [_common_lines(pair, min_chars) for pair in part.to_pylist()]
                 yield {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "lines": found}
 
-    return map_batches(pairs.drop("partner"), align, "doc_id long, text_hash long, lines array<int>")
+    schema = "doc_id long, text_hash long, lines array<int>"
+    return map_batches(pairs.drop("partner"), align, schema)
 
 
 def _smallest_blocks(batch: pa.RecordBatch, min_chars: int) -> Columns:

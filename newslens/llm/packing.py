@@ -60,7 +60,7 @@ def cut_pieces(
     """(doc_id, piece, start, length, ids): each text's ids and `end_id`, cut only if too long.
 
     A null text is empty, so its one piece is the end id. Null and repeated ids pass through, each
-    row with pieces of its own. Other columns are ignored.
+    row with pieces of its own. Other columns are ignored. An empty table has no pieces.
     """
     encoder, longest = library_encoder(docs.sparkSession, tokenizer_file), capacity.longest_piece
 

@@ -27,7 +27,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     the chance of a false match stays near 1e-13 per window at any size.
 
     A null text has no words and stays null. A null id is later than all others. Rows that share
-    an id remove nothing from each other. Other columns are kept, unless named like a result.
+    an id remove nothing from each other. Other columns are kept, unless named like a result. Texts
+    of any length are read whole. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

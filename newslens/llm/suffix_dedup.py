@@ -65,7 +65,8 @@ def remove_repeated_bytes(
     a false match below 1e-13 per string at any size of corpus.
 
     A null text has no bytes and stays null. A null id is later than all others. Repeated rows are
-    separate occurrences. Other columns are kept, unless named like a result.
+    separate occurrences. A very long text is searched whole, in overlapping runs. Other columns are
+    kept, unless named like a result. An empty table gives an empty result.
     """
     if not 1 <= min_length <= 2**20:
         raise ValueError("min_length must be from 1 to 2**20")

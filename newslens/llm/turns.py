@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -25,15 +26,10 @@ def turn_rows(turns: DataFrame) -> DataFrame:
 
 
 def conversation_ids(*tables: DataFrame | None) -> DataFrame:
-    """The distinct values of `conv_id`, other than null, in those of the `tables` that are given."""
-    first, *others = (
-        narrow(table, "conv_id").select(F.col("conv_id").cast("long"))
-        for table in tables
-        if table is not None
-    )
-    for other in others:
-        first = first.union(other)
-    return first.dropna().distinct()
+    """The distinct values of `conv_id`, other than null, in the `tables` that are given."""
+    given = (narrow(table, "conv_id") for table in tables if table is not None)
+    ids = reduce(DataFrame.union, (rows.select(F.col("conv_id").cast("long")) for rows in given))
+    return ids.dropna().distinct()
 
 
 def turn_digest() -> Column:

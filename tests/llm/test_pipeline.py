@@ -95,9 +95,9 @@ def test_a_failed_run_resumes_at_the_stage_that_failed(session, tmp_path, monkey
     first, failing, second = "doc_id < 40", "assert_true(doc_id < 30) is null", "doc_id >= 30"
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping(first)), ("b", keeping(failing))])
     with pytest.raises(PySparkException, match="USER_RAISED_EXCEPTION"):
-        corpus_pipeline.main(arguments)
+        corpus_pipeline.main(arguments, session)
     corpus_pipeline.STAGES[1] = "b", keeping(second)
-    corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments, session)
     assert ran == [first, failing, second]
     assert capsys.readouterr().out.splitlines()[-2:] == ["a: 40 rows", "b: 10 rows"]
 
