@@ -122,7 +122,7 @@ def test_the_removal_queries_report_what_brute_force_leaves(session, sample_dir,
     assert_same_rows(
         queries.repeated_byte_removal(session, sample_dir),
         [
-            (key, size, total(spans), len(spans), sha256(kept))
+            (key, size, total(spans), len(spans), sha256(kept), kept.decode(errors="replace"))
             for key, kept, size, spans in by_bytes
         ],
     )
