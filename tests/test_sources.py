@@ -54,12 +54,12 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 
 def test_an_append_that_died_half_way_is_finished_not_repeated(spark, tmp_path, monkeypatch):
-    batch, move, moved = frame(spark, [(1, 0), (2, 1)], COUNTS), folders.move, []
+    batch, move = frame(spark, [(1, 0), (2, 1)], COUNTS), folders.move
 
-    def move_one(*arguments):
-        if moved:
+    def move_one(session, source, target):
+        if "part=1" in source:
             raise OSError("lost")
-        moved.append(move(*arguments))
+        move(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(folders, "move", move_one)
