@@ -1,8 +1,8 @@
 """Corpus-wide totals for hashes too many to shuffle as one row each, such as one per word.
 
 Documents are dealt into blocks of a few megabytes. Each block combines its own hashes and sends
-them, packed into one row per bucket, to be totalled. However common a hash is, its bucket gets it
-once per block, and the answer goes back to a block rather than to every place that has the hash.
+them, packed into parcels, to the buckets that total them. However common a hash is, its bucket gets
+it once per block, and the answer goes back to a block rather than to every place that has the hash.
 """
 
 import math
@@ -11,18 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm import arrays
+from newslens.llm.routing import PARCELS, Network, open_parcels
 from newslens.llm.rows import Columns, map_groups, text_rows
 from newslens.session import task_count
 
 BLOCK_BYTES = 2**22
 # What a row weighs besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
-_PARCELS = "address int, sender int, keys binary, values binary"
 
 # A block's distinct keys, its value for each, and a second hash of each that picks the bucket.
 Keyed = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -49,66 +48,31 @@ class Blocks:
 
         Only totals that differ from the block's own value are sent; `apply_totals` reads them.
         """
-        count = self.count
+        count, network = self.count, Network.between(self.count, width=1)
 
         def send(rows: pa.Table) -> Columns:
             keys, values, routes = keyed(rows)
-            return _parcels((routes >> 16) % count, rows["block"][0].as_py(), keys, values)
+            return network.send(rows["block"][0].as_py(), (routes >> 16) % count, keys, values)
 
         def answer(parcels: pa.Table) -> Columns:
-            keys, values, offsets = _contents(parcels)
+            keys, senders, (values,), _ = open_parcels(parcels, width=1)
             order = np.argsort(keys)
             first = arrays.is_first(keys[order])
             totals = np.empty_like(values)
             combined = combine.reduceat(values[order], np.flatnonzero(first))
             totals[order] = combined[first.cumsum() - 1]
-            news = totals != values
-            senders = np.repeat(parcels["sender"].to_numpy(), np.diff(offsets))
-            return _parcels(senders[news], 0, keys[news], totals[news])
+            news, bucket = totals != values, parcels["address"][0].as_py()
+            return network.send(bucket, senders[news], keys[news], totals[news])
 
-        sent = map_groups(self.rows, "block", send, _PARCELS)
-        answers = map_groups(sent, "address", answer, _PARCELS)
-        return answers.select(F.col("address").alias("block"), "keys", "values")
+        sent = network.deliver(map_groups(self.rows, "block", send, PARCELS))
+        answers = network.deliver(map_groups(sent, "address", answer, PARCELS))
+        return answers.withColumnRenamed("address", "block")
 
 
 def apply_totals(parcels: pa.Table, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The corpus-wide value of each of a block's sorted `keys`, given the block's `own` values."""
-    answered, values, _ = _contents(parcels)
+    answered, _, (values,), _ = open_parcels(parcels, width=1)
     found, places = arrays.look_up(keys, answered)
     totals = own.copy()
     totals[places] = values[found]
     return totals
-
-
-def by_address(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order that sorts `addresses`, the distinct ones, and the offsets of each."""
-    narrow = addresses.astype(np.min_scalar_type(int(addresses.max(initial=0))))
-    order = np.argsort(narrow, kind="stable")
-    firsts = np.flatnonzero(arrays.is_first(narrow[order]))
-    return order, narrow[order[firsts]].astype(np.int32), np.append(firsts, len(order))
-
-
-def _parcels(addresses: np.ndarray, sender: int, keys: np.ndarray, values: np.ndarray) -> Columns:
-    order, distinct, offsets = by_address(addresses)
-    values, packer = values[order].astype(np.int64), zstandard.ZstdCompressor(level=1)
-    # Neighbouring values are often equal or close, so their differences take little room.
-    steps = np.diff(values, prepend=0)
-    steps[offsets[:-1]] = values[offsets[:-1]]
-    planes = steps.view(np.uint8).reshape(-1, 8)
-    packed = [packer.compress(planes[a:b].T.tobytes()) for a, b in zip(offsets, offsets[1:])]
-    return {
-        "address": distinct,
-        "sender": np.full(len(distinct), sender),
-        "keys": arrays.to_binary(keys[order], offsets),
-        "values": pa.array(packed, pa.binary()),
-    }
-
-
-def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, offsets = arrays.from_binary(parcels["keys"], np.uint64)
-    values, unpacker = np.empty(len(keys), np.int64), zstandard.ZstdDecompressor()
-    planes = values.view(np.uint8).reshape(-1, 8)
-    for packed, a, b in zip(parcels["values"].to_pylist(), offsets, offsets[1:]):
-        planes[a:b] = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(8, -1).T
-        np.cumsum(values[a:b], out=values[a:b])
-    return keys, values, offsets

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm import arrays
-from newslens.llm.blocks import Blocks, Keyed, apply_totals, by_address
+from newslens.llm.blocks import Blocks, Keyed, apply_totals
+from newslens.llm.routing import PARCELS, Network, by_address, open_parcels
 from newslens.llm.rows import (
     SPANS,
     Columns,
@@ -41,10 +42,10 @@ RUN_BYTES = 2**16
 
 _OFFSET_BITS = 36
 _RUNS = "route long, doc_id long, place long, text binary, counts binary"
-# A row either reports `spans` to a block, or lists `strings` for a bucket of the merge.
-_FINDINGS = "address int, spans binary, strings binary"
+# A finding is a digest, a document, a place, and how many bytes from there are known to repeat.
+# That is none for a string that is left to the merge.
+_FINDING_VALUES = 3
 _SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
-_STRING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i8")])
 
 
 def remove_repeated_bytes(
@@ -71,12 +72,14 @@ def remove_repeated_bytes(
     if not 1 <= min_length <= 2**20:
         raise ValueError("min_length must be from 1 to 2**20")
     blocks = Blocks.of(docs)
-    job = _Job(min_length, keep_first, whole_characters, blocks.count)
+    network = Network.between(blocks.count, _FINDING_VALUES)
+    job = _Job(min_length, keep_first, whole_characters, blocks.count, network)
     counts = blocks.totals(job.count_chunks, np.add)
     runs = map_paired_groups(blocks.rows, counts, "block", job.candidate_runs, _RUNS)
     findings = map_batches(
-        runs.repartition("route").sortWithinPartitions("route"), job.search_shards, _FINDINGS
+        runs.repartition("route").sortWithinPartitions("route"), job.search_shards, PARCELS
     )
+    findings = network.deliver(findings, arrange=_merged_order)
     spans = map_groups(findings, "address", job.merge_shards, "block int, spans binary")
     schema = text_rows_schema(blocks.rows, f"n_bytes long, removed {SPANS}")
     cleaned = map_paired_groups(blocks.rows, spans, "block", job.cut_out, schema)
@@ -91,6 +94,7 @@ class _Job:
     keep_first: bool
     whole_characters: bool
     buckets: int
+    network: Network
 
     def chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The starts, ends and hashes of the chunks. Equal bytes always hold equal chunks.
@@ -155,9 +159,9 @@ class _Job:
             opens = arrays.is_first(route_starts // SHARD_BYTES) | arrays.is_first(within)
             firsts = np.flatnonzero(opens)
             for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-                yield from self._search_shard(batch.slice(first, end - first))
+                yield self._search_shard(batch.slice(first, end - first))
 
-    def _search_shard(self, runs: pa.RecordBatch) -> Iterator[Columns]:
+    def _search_shard(self, runs: pa.RecordBatch) -> Columns:
         runs = runs.sort_by([("doc_id", "ascending"), ("place", "ascending")])
         doc_ids, places = runs["doc_id"].to_numpy(), runs["place"].to_numpy()
         sizes = np.diff(arrays.flatten(runs["text"])[1])
@@ -183,19 +187,22 @@ class _Job:
         shifts = places[firsts] - offsets[:-1]
         repeats = np.flatnonzero(is_repeat)
         lows, highs = arrays.merge_spans(repeats, repeats + self.length, offsets)
-        found = _spans(
-            np.append(lows + shifts[run_of[lows]], places[is_copy]),
-            np.append(highs + shifts[run_of[lows]], (places + sizes)[is_copy]),
-        )
-        yield {
-            "address": found["block"], "spans": found["spans"], "strings": _nulls(found["block"])
-        }
+        span_places = np.append(lows + shifts[run_of[lows]], places[is_copy])
+        span_sizes = np.append(highs - lows, sizes[is_copy])
 
         shared = earliest[self._may_occur_elsewhere(runs, firsts, data, offsets)[earliest]]
-        strings = np.empty(len(shared), _STRING)
-        strings["doc_id"] = doc_ids[firsts][run_of[shared]]
-        strings["place"] = shared + shifts[run_of[shared]]
-        yield self._sorted_lists(strings, data.tobytes(), shared)
+        buckets, keys = self._digests(data.tobytes(), shared)
+        by_key = np.argsort(keys)
+        shared, unkeyed = shared[by_key], (len(span_places), 0)
+        # Spans go first, with the least key, so that every parcel is a sorted list.
+        return self.network.send(
+            xxhash.xxh3_64_intdigest(places[:1].tobytes()) % self.buckets,
+            np.append(span_places >> _OFFSET_BITS, buckets[by_key]),
+            np.pad(keys[by_key], unkeyed),
+            np.pad(doc_ids[firsts][run_of[shared]], unkeyed),
+            np.append(span_places, shared + shifts[run_of[shared]]),
+            np.pad(span_sizes, (0, len(shared))),
+        )
 
     def _may_occur_elsewhere(
         self, runs: pa.RecordBatch, firsts: np.ndarray, data: np.ndarray, offsets: np.ndarray
@@ -209,37 +216,25 @@ class _Job:
         lows, highs = np.maximum(ends[is_local] - self.length, 0), starts[is_local] + 1
         return ~arrays.covered(*arrays.merge_spans(lows, highs, offsets[:1]), len(data))
 
-    def _sorted_lists(self, strings: np.ndarray, data: bytes, starts: np.ndarray) -> Columns:
-        """The shard's strings in order of digest, cut by binary search into one list per bucket."""
+    def _digests(self, data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and the key of the string at each of `starts`."""
         length, digest = self.length, xxhash.xxh3_128_digest
         digests = b"".join([digest(data[at : at + length]) for at in starts.tolist()])
-        buckets, strings["key"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-        buckets = buckets % self.buckets
-        order = np.lexsort([strings["key"], buckets])
-        used = np.unique(buckets)
-        cuts = np.append(np.searchsorted(buckets[order], used), len(order))
-        lists = arrays.to_binary(strings[order], cuts)
-        return {"address": used, "spans": _nulls(used), "strings": lists}
+        routes, keys = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        return (routes % self.buckets).astype(np.int64), keys
 
     def merge_shards(self, findings: pa.Table) -> Columns:
-        """Merge a bucket's lists pair by pair. Equal neighbours then come from different shards."""
-        strings, offsets = arrays.from_binary(findings["strings"].drop_null(), _STRING)
-        keys = np.ascontiguousarray(strings["key"])
-        lists = [np.arange(first, end) for first, end in zip(offsets, offsets[1:])]
-        while len(lists) > 1:
-            merged = [_merge(keys, a, b) for a, b in zip(lists[::2], lists[1::2])]
-            lists = merged + lists[2 * len(merged) :]
-        strings = strings[lists[0]] if lists else strings
-        opens = arrays.is_first(strings["key"])
+        """Merge a bucket's lists. Equal neighbours then come from different shards."""
+        keys, _, (doc_ids, places, sizes), offsets = open_parcels(findings, _FINDING_VALUES)
+        order = _merged_order(keys, offsets)
+        strings = order[sizes[order] == 0]
+        opens = arrays.is_first(keys[strings])
         strings = strings[~(opens & np.roll(opens, -1))]
         if self.keep_first:
-            strings = np.sort(strings, order=["key", "doc_id", "place"])
-            strings = strings[~arrays.is_first(strings["key"])]
-        local = arrays.from_binary(findings["spans"], _SPAN)[0]
-        starts = strings["place"]
-        return _spans(
-            np.append(starts, local["start"]), np.append(starts + self.length, local["end"])
-        )
+            strings = strings[np.lexsort([places[strings], doc_ids[strings], keys[strings]])]
+            strings = strings[~arrays.is_first(keys[strings])]
+        sizes[strings] = self.length
+        return _spans(places[sizes > 0], (places + sizes)[sizes > 0])
 
     def cut_out(self, rows: pa.Table, found: pa.Table) -> Columns:
         rows = rows.sort_by("row_hash")
@@ -285,6 +280,15 @@ def _routes(
     return routes.view(np.int64)
 
 
+def _merged_order(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The order that merges sorted lists of `keys`, pair by pair."""
+    lists = [np.arange(first, end) for first, end in zip(offsets, offsets[1:])]
+    while len(lists) > 1:
+        merged = [_merge(keys, a, b) for a, b in zip(lists[::2], lists[1::2])]
+        lists = merged + lists[2 * len(merged) :]
+    return lists[0]
+
+
 def _merge(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Two lists of positions, each in order of `keys`, as one."""
     slots = np.searchsorted(keys[a], keys[b]) + np.arange(len(b))
@@ -300,7 +304,3 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> Columns:
     spans["start"], spans["end"] = starts, ends
     order, blocks, offsets = by_address(starts >> _OFFSET_BITS)
     return {"block": blocks, "spans": arrays.to_binary(spans[order], offsets)}
-
-
-def _nulls(like: np.ndarray) -> pa.Array:
-    return pa.nulls(len(like), pa.binary())
