@@ -94,7 +94,7 @@ class MergeWriter(_StagedWriter):
     """Merges the rows `prepare(batch)` into a table, rewriting only the partitions they touch.
 
     `merge(stored, changes)` gives the new contents of those partitions. `partition_by` must be
-    a date or a bucket number, and the same for all versions of a row.
+    a date, a number or a plain name, and the same for all versions of a row.
     """
 
     def __init__(

@@ -4,8 +4,6 @@ A batch is aggregated first, which keeps a busy key from filling one task, and i
 once even if Spark repeats it.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,15 +24,17 @@ from newslens.functions.columns import is_present
 from newslens.operators.ordering import with_running_total
 from newslens.operators.themes import Watchlist, theme_rows
 from newslens.operators.wire import parse_events
-from newslens.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from newslens.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from newslens.sources import folders
 from newslens.sources.sinks import AppendWriter, MergeWriter, replace_by_key
-from newslens.sources.tables import read_table
+from newslens.sources.tables import read_partitions, read_table
 from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
 
 MIN_ALERT_ARTICLES = 3
 TONE_MEMORY = 0.9
 SOURCE_BUCKETS = 8
-ARTICLE_BUCKETS = 4
+COMPACT_EVERY = 32
+SEGMENT_MESSAGES = 100_000
 
 _ROLLUP_KEYS = ("day", "hour", "source_country", "sentiment")
 _ROLLUP = record(
@@ -53,7 +53,7 @@ _CURRENT_ARTICLE = record(
     first_seen=TIMESTAMP,
     last_seen=TIMESTAMP,
     deliveries=LONG,
-    home=LONG,
+    home=STRING,
 )
 _THEME_HOUR = record(
     theme=STRING, hour=TIMESTAMP, articles=LONG, negative=LONG, alert=STRING, day=DATE
@@ -64,8 +64,6 @@ _SOURCE_TONE = record(
     smoothed_tone=DOUBLE,
     negative_run=LONG,
     last_time=TIMESTAMP,
-    batch_id=LONG,
-    bucket=INT,
 )
 
 
@@ -108,19 +106,21 @@ def start_article_upsert(
     messages: DataFrame,
     table: str,
     checkpoint: str,
-    buckets: int = ARTICLE_BUCKETS,
+    segment: int = SEGMENT_MESSAGES,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep each article's newest version in `table`. A late, older message never overwrites it.
 
     Of messages with one time, that with the higher offset wins, and then the higher partition.
     Articles are looked up by id in the stream's state, not in the table. A row stays in the
-    partition where it was inserted, its `home`: one of the `buckets` of its first message's day.
-    A batch therefore reads and rewrites only the homes of its own articles.
+    partition where it was inserted, its `home`: its first message's day, topic partition and run
+    of `segment` offsets. A batch reads and rewrites only the homes of its own articles, and no home
+    has more than `segment` rows, however busy its day is.
     """
     parsed = parse_events(messages, ("article_id", *_ARTICLE_FIELDS))
     events = parsed.where(is_present("article_id"))
-    home = period_number("event_time", DAY) * buckets + F.pmod(F.hash("article_id"), buckets)
+    run = F.call_function("div", F.col("msg_offset"), F.lit(segment))
+    home = F.concat_ws("_", period_number("event_time", DAY), "msg_partition", run)
     arrival = F.struct("event_time", "msg_offset", "msg_partition")
     articles = events.groupBy("article_id").agg(
         F.max_by(F.struct(*_ARTICLE_FIELDS), arrival).alias("newest"),
@@ -184,30 +184,52 @@ def start_source_tone(
     checkpoint: str,
     memory: float = TONE_MEMORY,
     buckets: int = SOURCE_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep each source's exponentially smoothed score and its current run of negative scores.
 
-    Articles must arrive in order of time. `folder/current` holds every source's state, in
-    `buckets` partitions, and `folder/changes` gains the changed sources after each batch.
+    Articles must arrive in order of time. A batch writes only the sources that it changes, to the
+    newest generation of `folder/changes`. Every `compact_every` batches, that generation is merged
+    into `folder/current`, which has `buckets` partitions, and another one begins.
     """
-    current = f"{folder}/current"
-    emit = AppendWriter(f"{folder}/changes")
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return _tone_of_batch(batch, memory).withColumn("bucket", F.pmod(F.hash("source"), buckets))
+    def continued(batch: DataFrame) -> DataFrame:
+        stored = read_source_tone(batch.sparkSession, folder)
+        return _continue_tone(stored, _tone_of_batch(batch, memory), memory)
 
-    update = MergeWriter(current, "bucket", partial(_continue_tone, memory=memory), summarize)
+    def bucketed(changes: DataFrame) -> DataFrame:
+        return _newest_tones(changes).withColumn("bucket", F.pmod(F.hash("source"), buckets))
+
+    emit = AppendWriter(f"{folder}/changes", "generation", continued)
+    compact = MergeWriter(f"{folder}/current", "bucket", replace_by_key("source"), bucketed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        update(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        tones = read_table(batch.sparkSession, current, _SOURCE_TONE, missing_ok=True)
-        emit(tones.where(F.col("batch_id") == batch_id).drop("bucket"), batch_id)
+        generation, changes = _newest_generation(batch.sparkSession, folder)
+        if generation and batch_id % compact_every == 0:
+            compact(changes, batch_id)
+            generation += 1
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "generation": F.lit(generation or 1)}
+        emit(batch.withColumns(stamps), batch_id)
 
     scored = articles.where(is_scored() & F.col("source").isNotNull())
     return start_query(scored, write, checkpoint, trigger)
 
 
+def _newest_generation(spark: SparkSession, folder: str) -> tuple[int, DataFrame]:
+    """The number and rows of the only generation that may not be merged yet; 0 if there is none."""
+    log, prefix = f"{folder}/changes", "generation="
+    names = (name for name in folders.names(spark, log) if name.startswith(prefix))
+    number = max((int(name.removeprefix(prefix)) for name in names), default=0)
+    return number, read_partitions(spark, log, _SOURCE_TONE, "generation", [number])
+
+
+def _newest_tones(versions: DataFrame) -> DataFrame:
+    """Each source's last version, which is the one that has counted the most scores."""
+    newest = F.max_by(F.struct(*_SOURCE_TONE.fieldNames()), "scored").alias("newest")
+    return versions.groupBy("source").agg(newest).select("newest.*")
+
+
 def _tone_of_batch(scored: DataFrame, memory: float) -> DataFrame:
     """Each source's tone as if the batch were all there is, and the score that it starts from.
 
@@ -215,14 +237,15 @@ def _tone_of_batch(scored: DataFrame, memory: float) -> DataFrame:
     `negative_run` is null if all scores are negative, since the run then began before the batch.
     """
     score, copies = F.col("sentiment_score"), F.col("count")
-    distinct = scored.groupBy("batch_id", "source", "event_time", "sentiment_score").count()
+    keys = "generation", "batch_id", "source"
+    distinct = scored.groupBy(*keys, "event_time", "sentiment_score").count()
     newest_first = [F.desc("event_time"), F.desc("sentiment_score")]
     placed = with_running_total(distinct, "through", copies, ["source"], newest_first)
     later = F.col("through") - copies
     weight = F.pow(F.lit(memory), later) - F.pow(F.lit(memory), "through")
     first_score = F.max_by(score, "through")
     tone = F.sum(weight * score) + F.pow(F.lit(memory), F.sum(copies)) * first_score
-    return placed.groupBy("batch_id", "source").agg(
+    return placed.groupBy(*keys).agg(
         F.sum(copies).alias("scored"),
         tone.alias("smoothed_tone"),
         F.min(F.when(score > -NEUTRAL_BAND, later)).alias("negative_run"),
@@ -237,20 +260,19 @@ def _continue_tone(stored: DataFrame, changes: DataFrame, memory: float) -> Data
     start_weight = F.pow(F.lit(memory), "new.scored")
     correction = start_weight * (F.col("old.smoothed_tone") - F.col("new.first_score"))
     unbroken_run = F.coalesce("old.negative_run", F.lit(0)) + F.col("new.scored")
-    continued = new.join(old, "source", "left").select(
+    return new.join(old, "source", "left").select(
         "source",
         (F.coalesce("old.scored", F.lit(0)) + F.col("new.scored")).alias("scored"),
         (F.col("new.smoothed_tone") + F.coalesce(correction, F.lit(0.0))).alias("smoothed_tone"),
         F.coalesce("new.negative_run", unbroken_run).alias("negative_run"),
         F.greatest("old.last_time", "new.last_time").alias("last_time"),
         "new.batch_id",
-        "new.bucket",
+        "new.generation",
     )
-    unchanged = stored.join(changes, "source", "left_anti").select(*_SOURCE_TONE.fieldNames())
-    return continued.unionByName(unchanged)
 
 
 def read_source_tone(spark: SparkSession, folder: str) -> DataFrame:
     """Every source's current state."""
-    tones = read_table(spark, f"{folder}/current", _SOURCE_TONE, missing_ok=True)
-    return tones.drop("batch_id", "bucket")
+    _, changes = _newest_generation(spark, folder)
+    merged = read_table(spark, f"{folder}/current", _SOURCE_TONE, missing_ok=True)
+    return _newest_tones(merged.unionByName(changes))
