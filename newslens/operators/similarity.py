@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from newslens.functions.clock import micros
 from newslens.functions.columns import single_bit
 from newslens.operators.graph import connected_components
-from newslens.operators.skew import HotKeys, crowded_keys, join_in_tiles, join_skewed
+from newslens.operators.skew import (
+    HotKeys,
+    crowded_keys,
+    join_in_tiles,
+    join_skewed,
+    with_key_totals,
+)
 from newslens.sources.scratch import materialize, release
 
 # Larger sets would have too many pairs of first words, and are found by single words.
@@ -104,11 +110,11 @@ def _merge_through_crowded_buckets(
 def _ordered_by_rarity(items: DataFrame) -> DataFrame:
     """Each set as sorted numbers: a word's commonness in the high bits, its hash in the rest."""
     held = items.select("id", F.unix_micros("time").alias("time"), F.explode("words").alias("word"))
-    commonness = F.shiftleft(F.floor(F.log2("count") * 2), 56)
+    commonness = F.shiftleft(F.floor(F.log2("key_rows") * 2), 56)
     key = commonness + F.shiftrightunsigned(F.xxhash64("word"), 8)
-    keys = held.groupBy("word").count().select("word", key.alias("key"))
     return (
-        join_skewed(held, keys, ["word"])
+        with_key_totals(held, "word")
+        .withColumn("key", key)
         .groupBy("id", "time")
         .agg(
             F.sort_array(F.collect_list("key")).alias("keys"),
