@@ -3,8 +3,8 @@
 Sent directly, a block's records would make one parcel for every other block, and in a large corpus
 each parcel would hold a single record. So addresses are written in digits, and every shuffle
 settles one digit, as in a butterfly network. A task then packs at most `FAN_OUT` parcels, and each
-stop on the way handles about one block's worth. Two shuffles reach a million blocks, and three a
-billion. The number of shuffles never changes what arrives.
+stop on the way handles about one block's worth. Two shuffles reach 67 million blocks. The number
+of shuffles never changes what arrives.
 """
 
 import math
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from newslens.llm import arrays
 from newslens.llm.rows import Columns, map_groups
 
-FAN_OUT = 1_024
+# Parcels of some seventy records still cost less than another shuffle would.
+FAN_OUT = 8_192
 PARCELS = "address int, keys binary, numbers binary"
 
 # Given the keys of some parcels and where each parcel starts, the order in which to send them on.

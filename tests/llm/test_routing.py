@@ -15,7 +15,7 @@ from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    ("count", "hops"), [(1, 1), (208, 1), (1_024, 1), (1_025, 2), (262_144, 2), (25_000_000, 3)]
+    ("count", "hops"), [(1, 1), (208, 1), (8_192, 1), (8_193, 2), (25 * 10**6, 2), (10**8, 3)]
 )
 def test_a_block_packs_few_parcels_at_any_size_of_corpus(count, hops):
     network, keys = Network.between(count, 1), np.arange(50_000, dtype=np.uint64)
