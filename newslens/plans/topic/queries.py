@@ -86,16 +86,14 @@ def stream_closed_hourly_windows(spark: SparkSession, data_dir: str) -> DataFram
 def stream_delivery_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the feed and the topic as two streams, to see which entries arrive within an hour."""
     work = scratch_path(spark, "deliveries")
-    table = f"{work}/matches"
+    table, checkpoint = f"{work}/matches", f"{work}/checkpoint"
     entries = inputs.entries(spark, data_dir).select("entry_id", "url", "fetched_at")
     fetched = Replay(entries, "fetched_at")
     sent = Replay(inputs.messages(spark, data_dir), "msg_timestamp")
-    ended = play(
-        lambda: delivery.start_delivery_join(
-            fetched.stream(), sent.stream(), table, f"{work}/checkpoint"
-        ),
+    play(
+        lambda: delivery.start_delivery_join(fetched.stream(), sent.stream(), table, checkpoint),
         fetched,
         sent,
     )
-    delivery.close_delivery_join(ended, entries, table)
+    delivery.close_delivery_join(spark, table, checkpoint)
     return delivery.read_deliveries(spark, table).drop("msg_partition")

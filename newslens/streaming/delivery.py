@@ -1,21 +1,32 @@
-"""Matching the live feed with the live topic, to see what is delivered in time."""
+"""Matching the live feed with the live topic, to see what is delivered in time.
 
+Entries and messages form one stream of sightings of URLs. Each batch is joined with itself and with
+the tail of sightings whose deadline is still open, in which every row is held once.
+"""
+
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newslens.functions.clock import HOUR, interval, micros, period_number, seconds_between
+from newslens.functions.clock import HOUR, micros, period_number
 from newslens.operators.feed import require_url
+from newslens.operators.skew import join_in_tiles, join_skewed
 from newslens.operators.wire import parse_events
 from newslens.schemas import DOUBLE, INT, LONG, MESSAGE_ID, STRING, record
+from newslens.sources.scratch import materialize
 from newslens.sources.sinks import AppendWriter
-from newslens.sources.tables import read_table, write_table
-from newslens.streaming.queries import LARGE_STATE, Trigger, start_query
+from newslens.sources.tables import read_table
+from newslens.streaming.queries import Trigger, start_query
+from newslens.streaming.tail import Tail, is_held
 
 DEADLINE = HOUR
-LANES = 2
+_FEED, _TOPIC = "feed", "topic"
+_SIGHTING = record(
+    side=STRING, url=STRING, time=LONG, entry_id=LONG, msg_partition=INT, msg_offset=LONG
+)
 _DELIVERY = record(
     entry_id=LONG, msg_partition=INT, msg_offset=LONG, url=STRING, delay_seconds=DOUBLE
 )
@@ -28,73 +39,122 @@ def start_delivery_join(
     checkpoint: str,
     deadline: timedelta = DEADLINE,
     lateness: timedelta = HOUR,
-    lanes: int = LANES,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append a row for each entry and message with its URL that followed within `deadline`.
 
-    An entry without one is reported, with nulls, once both streams are `lateness` past its
-    deadline; then it leaves the state.
+    A row is forgotten once both streams are `lateness` past its deadline. An entry that has found
+    no message by then is reported with nulls. One that arrives later still is not dropped: it is
+    matched with the messages that are left, or reported as missed at once.
 
-    No URL needs to be known as busy beforehand. Every URL is spread by period and over a grid of
-    `lanes` by `lanes` keys, in which an entry fills a row and a message a column. So each key gets
-    a share of either side. `lanes` must stay the same for the life of the checkpoint.
+    No URL needs to be known as busy beforehand. Each batch counts its own keys, and cuts a crowded
+    one into as many tiles as its size calls for. The number of tasks may change between runs.
     """
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    fetched = (
-        require_url(entries)
-        .withWatermark("fetched_at", interval(lateness))
-        .select("entry_id", "url", "fetched_at", every_lane.alias("across"))
-        .withColumn("down", F.pmod(F.hash("entry_id"), lanes))
-        .withColumn("period", period_number("fetched_at", deadline))
-    )
-    # A message can answer entries of its own period and of the one before.
-    period = period_number("event_time", deadline)
-    sent = (
-        require_url(parse_events(messages, ["url"]))
-        .withWatermark("event_time", interval(lateness))
-        .select(*MESSAGE_ID, "url", "event_time", every_lane.alias("down"))
-        .withColumn("across", F.pmod(F.hash("msg_offset"), lanes))
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-    )
-    in_time = F.col("event_time").between(
-        F.col("fetched_at"), F.col("fetched_at") + F.expr(f"INTERVAL {interval(deadline)}")
-    )
-    same_key = [fetched[name] == sent[name] for name in ("url", "period", "down", "across")]
-    matches = fetched.join(sent, [*same_key, in_time], "left").select(
-        "entry_id",
-        *MESSAGE_ID,
-        fetched["url"],
-        seconds_between("fetched_at", "event_time").alias("delay_seconds"),
-    )
+    if deadline <= timedelta(0) or lateness < timedelta(0):
+        raise ValueError("deadline must be positive, and lateness must not be negative")
+    tail, append = _tail(checkpoint), AppendWriter(table)
 
-    def settled(batch: DataFrame) -> DataFrame:
-        # All copies of an entry expire in one batch. It is a miss only if each of them is.
-        rows = batch.groupBy(*batch.columns).count()
-        return rows.where(
-            F.col("delay_seconds").isNotNull() | (F.col("count") >= lanes)
-        ).drop("count")
+    def match(batch: DataFrame, batch_id: int) -> None:
+        before = tail.state(batch.sparkSession)
+        if before.batch >= batch_id:
+            return
+        new, held = materialize(batch), tail.read(batch.sparkSession, before)
+        clocks, cutoff = _advanced(before.clocks, new), before.cutoff
+        if clocks.keys() == {_FEED, _TOPIC}:
+            cutoff = max(cutoff, min(clocks.values()) - micros(deadline + lateness))
+        known = new.unionByName(held)
+        missed = _misses(known.where(~is_held(cutoff)), known, deadline)
+        append(_new_matches(new, held, deadline).unionByName(missed), batch_id)
+        tail.advance(before, batch_id, new, clocks, cutoff)
 
-    write = AppendWriter(table, prepare=settled)
-    return start_query(matches, write, checkpoint, trigger, settings=LARGE_STATE)
+    return start_query(_sightings(entries, messages), match, checkpoint, trigger)
 
 
 def close_delivery_join(
-    ended: StreamingQuery, entries: DataFrame, table: str, deadline: timedelta = DEADLINE
+    spark: SparkSession, table: str, checkpoint: str, deadline: timedelta = DEADLINE
 ) -> None:
-    """Once both streams are over for good, report the `entries` that were still waiting."""
-    progress = ended.lastProgress
-    watermark = progress["eventTime"].get("watermark") if progress else None
-    waiting = require_url(entries)
-    if watermark:
-        # Spark keeps watermarks in milliseconds, hence the second of slack.
-        oldest = F.unix_micros(F.lit(watermark).cast("timestamp")) - micros(deadline) - 1_000_000
-        waiting = waiting.where(F.col("fetched_at") >= F.timestamp_micros(oldest))
-    reported = read_deliveries(entries.sparkSession, table).select("entry_id").distinct()
-    undelivered = waiting.join(reported, "entry_id", "left_anti").select("entry_id", "url")
-    write_table(undelivered.to(_DELIVERY), table, mode="append")
+    """Once both streams are over for good, report the entries that were still waiting.
+
+    Only the tail is read. Closing again, also after a crash, adds nothing twice.
+    """
+    tail = _tail(checkpoint)
+    state = tail.state(spark)
+    if state.parts:
+        held = tail.read(spark, state)
+        # Folder names are unique, so they tell this ending from that of any other checkpoint.
+        ending = uuid.uuid5(uuid.NAMESPACE_URL, max(state.parts)).hex
+        AppendWriter(table, name=ending)(_misses(held, held, deadline), state.batch)
+
+
+def held_sightings(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The entries and messages that the join still holds, with `side` "feed" or "topic"."""
+    tail = _tail(checkpoint)
+    return tail.read(spark, tail.state(spark)).withColumn("time", F.timestamp_micros("time"))
 
 
 def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """The matches and misses reported so far."""
     return read_table(spark, table, _DELIVERY, missing_ok=True)
+
+
+def _tail(checkpoint: str) -> Tail:
+    return Tail(f"{checkpoint}/tail", _SIGHTING)
+
+
+def _sightings(entries: DataFrame, messages: DataFrame) -> DataFrame:
+    def seen(rows: DataFrame, side: str, time: str, *identity: str) -> DataFrame:
+        placed = F.lit(side).alias("side"), F.unix_micros(time).alias("time")
+        return require_url(rows).select(*placed, "url", *identity).to(_SIGHTING)
+
+    sent = seen(parse_events(messages, ["url"]), _TOPIC, "event_time", *MESSAGE_ID)
+    return seen(entries, _FEED, "fetched_at", "entry_id").union(sent)
+
+
+def _advanced(clocks: dict[str, int], new: DataFrame) -> dict[str, int]:
+    """The newest time of each side, with the `new` sightings counted in."""
+    newest = new.dropna(subset="time").groupBy("side").agg(F.max("time")).collect()
+    return clocks | {side: max(time, clocks.get(side, time)) for side, time in newest}
+
+
+def _side(sightings: DataFrame, side: str, deadline: timedelta) -> DataFrame:
+    """One side's rows with their `period`. A message answers its own period and the one before."""
+    period = period_number(F.timestamp_micros("time"), deadline)
+    return sightings.where(F.col("side") == side).withColumn("period", period)
+
+
+def _new_matches(new: DataFrame, held: DataFrame, deadline: timedelta) -> DataFrame:
+    """The matches with at least one `new` row. Two held rows get no key in common."""
+    known = new.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
+    key = F.struct("url", "period", "is_new").alias("key")
+    fetched = _side(known, _FEED, deadline).select(key, "entry_id", F.col("time").alias("fetched"))
+    answered = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    sent = (
+        _side(known, _TOPIC, deadline)
+        .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+        .withColumn("is_new", F.explode(answered))
+        .select(key, *MESSAGE_ID, "time")
+    )
+    delay = F.col("time") - F.col("fetched")
+    matches = join_in_tiles(fetched, sent, "key").where(delay.between(0, micros(deadline)))
+    return matches.select("entry_id", *MESSAGE_ID, "key.url", (delay / 1e6).alias("delay_seconds"))
+
+
+def _misses(ending: DataFrame, known: DataFrame, deadline: timedelta) -> DataFrame:
+    """The entries of `ending` that no `known` message answers, found without forming pairs.
+
+    A message is held as long as any entry that it answers. If there is one, then the last message
+    of the entry's period or the first of the next is one too.
+    """
+    time, period = F.col("time"), F.col("period")
+    nearest = (
+        _side(known, _TOPIC, deadline)
+        .withColumn("back", F.explode(F.lit([0, 1])))
+        .groupBy("url", (period - F.col("back")).alias("period"))
+        .agg(
+            F.max(F.when(F.col("back") == 0, time)).alias("last"),
+            F.min(F.when(F.col("back") == 1, time)).alias("next"),
+        )
+    )
+    is_answered = (F.col("last") >= time) | (F.col("next") <= time + micros(deadline))
+    judged = join_skewed(_side(ending, _FEED, deadline), nearest, ["url", "period"], "left")
+    return judged.where(~is_answered.eqNullSafe(True)).select("entry_id", "url").to(_DELIVERY)

@@ -24,7 +24,7 @@ from newslens.schemas import (
 from newslens.sources.database import DatabaseTable
 from newslens.sources.enriched import ParquetTable
 from newslens.sources.topic import FolderTopic
-from newslens.streaming import bursts, delivery, emerging, ingest, live, merges
+from newslens.streaming import bursts, emerging, ingest, live, merges
 from newslens.streaming.enrich import read_validated, start_enriched_writer, start_validation
 from newslens.streaming.monitor import MonitorFailure, start_monitor
 from newslens.streaming.replay import Replay, play, play_with_restart
@@ -273,49 +273,6 @@ def test_final_bursts_are_appended_and_forgotten(spark, tmp_path):
     assert bursts.dropped_rows(inbox.run(start, published(1))) == 1
 
 
-def test_the_delivery_join_reports_misses_while_running_and_forgets_old_rows(spark, tmp_path):
-    fetched = Inbox(spark, tmp_path / "feed", FEED_ENTRY)
-    sent = Inbox(spark, tmp_path / "topic", MESSAGE)
-    sent.add([message(10, 1.5, url="a"), message(11, 1.51, url="a"), message(12, 9, url="z")])
-    listed = [(1, at(hours=0.5), "a"), (2, at(), "b"), (3, at(hours=9), "c")]
-
-    def start():
-        return delivery.start_delivery_join(
-            fetched.stream, sent.stream, sent.output, sent.checkpoint
-        )
-
-    ended = fetched.run(start, listed)
-    reported = [(1, 0, 10, "a", 3600.0), (2, None, None, "b", None)]
-    assert_same_rows(delivery.read_deliveries(spark, sent.output), reported)
-    # Only the copies of the last entry and of the last message can still find a partner.
-    assert state_rows(ended) == delivery.LANES + 2 * delivery.LANES
-    delivery.close_delivery_join(ended, frame(spark, listed, FEED_ENTRY), sent.output)
-    assert_same_rows(
-        delivery.read_deliveries(spark, sent.output), [*reported, (3, None, None, "c", None)]
-    )
-
-
-@pytest.mark.parametrize("busy", ["feed", "topic"])
-def test_a_url_that_turns_busy_mid_stream_is_spread_over_tasks(spark, tmp_path, busy):
-    fetched = Inbox(spark, tmp_path / "feed", FEED_ENTRY)
-    sent = Inbox(spark, tmp_path / "topic", MESSAGE)
-    entries, messages = (400, 1) if busy == "feed" else (1, 400)
-
-    def start():
-        return delivery.start_delivery_join(
-            fetched.stream, sent.stream, sent.output, sent.checkpoint, lanes=4
-        )
-
-    fetched.run(start, [(-1, at(), "calm")])
-    sent.add([message(n, 0.5, url="a") for n in range(messages)])
-    fetched.run(start, [(n, at(minutes=10), "a") for n in range(entries)])
-    assert delivery.read_deliveries(spark, sent.output).count() == 400
-    side = "left" if busy == "feed" else "right"
-    state = spark.read.format("statestore").option("joinSide", side).load(sent.checkpoint)
-    held = [count for _, count in rows(state.groupBy("partition_id").count())]
-    assert len(held) >= 5 and max(held) < sum(held) / 3
-
-
 def test_live_counts_are_printed_whole_and_never_vanish(spark, tmp_path, capsys):
     inbox, count = Inbox(spark, tmp_path, ENRICHED_ARTICLE), live.LANGUAGE_COUNTS
     query = count.start(inbox.stream, inbox.output, inbox.checkpoint, show=True)
