@@ -1,13 +1,12 @@
 """Grouping word sets that are alike and close in time: exactly, and without comparing all pairs.
 
-1. Words are ordered from rare to common. Two similar sets must share two words among their first
-   few, so sets meet only in buckets named after such a pair of words and a period (Wang, Li and
-   Feng, "Can We Beat the Prefix Filtering?", SIGMOD 2012).
+1. Sets meet only in buckets named after a period and one of their `signatures`. Nothing but ids is
+   shuffled until it is known which buckets have more than one set.
 2. A 64-bit summary of each set rules out most sets that meet; the others are compared in full.
 3. A crowded bucket is usually a big family of copies, of which one link per set is enough. Its
    sets are compared with a few anchors for as long as that merges groups.
-4. What is left are different groups in one bucket. The bucket is split by a further word, taken
-   from those that its groups have least in common, so that unlike families never meet.
+4. What is left are different groups in one bucket. If they make many pairs, it is split by a
+   further word, taken from those that its groups have least in common, so that they never meet.
 
 Each set is in some buckets as a seeker, looking for sets no larger than itself, and in fewer as a
 holder, waiting to be found.
@@ -24,23 +23,18 @@ from pyspark.sql import functions as F
 from newslens.functions.clock import micros
 from newslens.functions.columns import single_bit
 from newslens.operators.graph import connected_components
-from newslens.operators.skew import (
-    HotKeys,
-    crowded_keys,
-    join_in_tiles,
-    join_skewed,
-    with_key_totals,
-)
+from newslens.operators.signatures import signatures
+from newslens.operators.skew import HotKeys, join_in_tiles, join_skewed
 from newslens.sources.scratch import materialize, release
 
-# Larger sets would have too many pairs of first words, and are found by single words.
-MAX_PAIRED_SIZE = 40
 # A bucket with more pairs than this is crowded.
 MAX_BUCKET_PAIRS = 400
 # While all crowded buckets together have no more pairs than this, they are simply compared.
 MAX_CROWDED_PAIRS = 2_000_000
 # Another pass of anchors is made if the last one settled this many pairs per row.
 _WORTHWHILE_PAIRS_PER_ROW = 20
+# Splitting buckets shuffles every word of every row. Fewer pairs per row are cheaper to compare.
+_SPLIT_PAIRS_PER_ROW = 100
 _ROLES = ("seeker", "holder")
 
 
@@ -57,14 +51,23 @@ def similar_groups(items: DataFrame, likeness: Likeness) -> DataFrame:
 
     `id` is a unique whole number, and `words` a non-empty array without repeats.
     """
-    seekers, holders = _buckets(_ordered_by_rarity(items), likeness)
-    crowded = crowded_keys(seekers, holders, "bucket", MAX_BUCKET_PAIRS)
-    if (crowded.agg(F.sum("pairs")).first()[0] or 0) <= MAX_CROWDED_PAIRS:
-        return connected_components(_all_links(seekers, holders, items, likeness))
-
-    calm = [side.join(crowded, "bucket", "left_anti") for side in (seekers, holders)]
-    groups = connected_components(_all_links(*calm, items, likeness))
-    busy = [materialize(side.join(crowded, "bucket", "left_semi")) for side in (seekers, holders)]
+    shared = _shared_buckets(items, likeness)
+    members = materialize(shared.join(_summaries(items), "id"))
+    release(shared)
+    crowded_pairs = members.where("is_seeker").agg(F.sum("holders")).first()[0] or 0
+    is_busy = (F.col("holders") > 0) & F.lit(crowded_pairs > MAX_CROWDED_PAIRS)
+    pairs = _plausible_pairs(*_sides(members.where(~is_busy)), likeness)
+
+    # All words are shuffled only here, as one text per set, which is half the size of an array.
+    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("id"))
+    wanted = paired.union(members.where(is_busy).select("id")).distinct()
+    packed = items.select("id", F.to_json("words").alias("words")).join(wanted, "id")
+    items = materialize(packed.withColumn("words", F.from_json("words", "array<string>")))
+    groups = connected_components(_links(pairs, items, likeness))
+    if crowded_pairs <= MAX_CROWDED_PAIRS:
+        return groups
+
+    busy = _sides(members.where(is_busy))
     worded = [
         materialize(side.join(_words(items, role), f"{role}_id"))
         for side, role in zip(_split_at_silences(*busy, likeness), _ROLES)
@@ -92,8 +95,10 @@ def _merge_through_crowded_buckets(
         has_stalled = previously_open - open_pairs < _WORTHWHILE_PAIRS_PER_ROW * rows
         is_last = has_stalled or open_pairs <= MAX_CROWDED_PAIRS
         sides = [hot_buckets.join(side, census.select("bucket", "largest")) for side in sides]
+        if is_last and open_pairs > _SPLIT_PAIRS_PER_ROW * rows:
+            sides = _split_by_telling_words(*sides, likeness)
         if is_last:
-            met = _meet_strangers(*_split_by_telling_words(*sides, likeness))
+            met = _meet_strangers(*sides)
         else:
             met = _meet_anchors(*sides, likeness, seed)
         is_open = F.col("seeker_group") != F.col("holder_group")
@@ -107,83 +112,63 @@ def _merge_through_crowded_buckets(
         previously_open, seed = open_pairs, seed + 1
 
 
-def _ordered_by_rarity(items: DataFrame) -> DataFrame:
-    """Each set as sorted numbers: a word's commonness in the high bits, its hash in the rest."""
-    held = items.select("id", F.unix_micros("time").alias("time"), F.explode("words").alias("word"))
-    commonness = F.shiftleft(F.floor(F.log2("key_rows") * 2), 56)
-    key = commonness + F.shiftrightunsigned(F.xxhash64("word"), 8)
-    return (
-        with_key_totals(held, "word")
-        .withColumn("key", key)
-        .groupBy("id", "time")
-        .agg(
-            F.sort_array(F.collect_list("key")).alias("keys"),
-            F.count("*").cast("int").alias("size"),
-            F.bit_xor(single_bit(F.col("key"))).alias("bits"),
-        )
-    )
+def _shared_buckets(items: DataFrame, likeness: Likeness) -> DataFrame:
+    """(bucket, id, is_seeker, holders) for the buckets in which a seeker meets another set.
 
+    `holders` is the number of those in a crowded bucket, and 0 in any other.
+    """
+    reach, time, is_seeker = micros(likeness.within), F.col("time"), F.col("is_seeker")
 
-def _share(size: Column, fraction: Fraction) -> Column:
-    """`size * fraction`, rounded up."""
-    scaled = size.cast("long") * fraction.numerator + fraction.denominator - 1
-    return F.call_function("div", scaled, F.lit(fraction.denominator)).cast("int")
-
+    def period(time: Column) -> Column:
+        width = F.lit(max(4 * reach, 1))
+        return time - F.pmod(time, width)
 
-def _signatures(overlap: Column, by_pairs: Column, by_words: Column) -> Column:
-    """Numbers of which a set shares one with every set that has `overlap` of its words."""
-    spare = F.col("size") - overlap
-    singles = F.slice("keys", 1, spare + 1)
-    pairs = F.flatten(
-        F.transform(
-            singles,
-            lambda first, place: F.transform(
-                F.slice("keys", place + 2, spare + 1 - place),
-                lambda second: F.xxhash64(first, second),
-            ),
-        )
+    reached = F.array_distinct(F.array(period(time - reach), period(time + reach)))
+    periods = F.when(is_seeker, F.array(period(time))).otherwise(reached)
+    signed = signatures(items, likeness.similarity, rare_uses=math.isqrt(MAX_BUCKET_PAIRS))
+    placed = signed.withColumn("period", F.explode(periods)).select(
+        F.xxhash64("signature", "period").alias("bucket"), "id", "is_seeker"
     )
-    nothing = F.array().cast("array<long>")
-    both = F.concat(
-        F.when(by_pairs, pairs).otherwise(nothing), F.when(by_words, singles).otherwise(nothing)
+    sizes = placed.groupBy("bucket").agg(
+        F.count_if(is_seeker).alias("seekers"),
+        F.count_if(~is_seeker).alias("holders"),
+        F.bit_xor("id").alias("ids"),
     )
-    return F.array_distinct(both)
-
-
-def _buckets(sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """Each set in the buckets where it seeks smaller sets, and where it awaits larger ones."""
-    t, size = likeness.similarity, F.col("size")
-    # Pairs need an overlap of two. The smaller set of a link decides which kind finds it.
-    smallest_partner, least_paired = _share(size, t), int(1 / t) + 1
-    held_by_pairs = size.between(least_paired, MAX_PAIRED_SIZE)
-    sought = _signatures(
-        smallest_partner,
-        by_pairs=(size >= least_paired) & (smallest_partner <= MAX_PAIRED_SIZE),
-        by_words=(smallest_partner < least_paired) | (size > MAX_PAIRED_SIZE),
+    pairs = F.col("seekers").cast("double") * F.col("holders")
+    # A set that meets only itself cancels its own id.
+    is_shared = (pairs > 1) | ((pairs == 1) & (F.col("ids") != 0))
+    holders = F.when(pairs > MAX_BUCKET_PAIRS, F.col("holders")).otherwise(0).alias("holders")
+    buckets = materialize(sizes.where(is_shared).select("bucket", holders))
+    shared = materialize(placed.join(buckets, "bucket"))
+    release(buckets)
+    return shared
+
+
+def _summaries(items: DataFrame) -> DataFrame:
+    """(id, size, time, bits): the time in microseconds, and a bit flipped for each word."""
+    bits = F.aggregate(
+        "words",
+        F.lit(0).cast("long"),
+        lambda bits, word: bits.bitwiseXOR(single_bit(F.xxhash64(word))),
     )
-    held = _signatures(_share(size, 2 * t / (1 + t)), held_by_pairs, ~held_by_pairs)
-
-    reach = micros(likeness.within)
+    size, time = F.size("words").alias("size"), F.unix_micros("time").alias("time")
+    return items.select("id", size, time, bits.alias("bits"))
 
-    def period(time: Column) -> Column:
-        width = F.lit(max(4 * reach, 1))
-        return time - F.pmod(time, width)
-
-    time = F.col("time")
-    periods = {
-        "seeker": F.array(period(time)),
-        "holder": F.array_distinct(F.array(period(time - reach), period(time + reach))),
-    }
 
-    signed = materialize(sets.withColumns({"seeker": sought, "holder": held}).drop("keys"))
+def _sides(members: DataFrame) -> list[DataFrame]:
+    """The sets in the buckets where they seek smaller sets, and where they await larger ones."""
 
     def side(role: str) -> DataFrame:
-        placed = signed.withColumn("signature", F.explode(role))
-        placed = placed.withColumn("period", F.explode(periods[role]))
         described = (F.col(name).alias(f"{role}_{name}") for name in ("id", "size", "time", "bits"))
-        return placed.select(F.xxhash64("signature", "period").alias("bucket"), *described)
+        return members.where(F.col("is_seeker") == (role == "seeker")).select("bucket", *described)
 
-    return side("seeker"), side("holder")
+    return [side(role) for role in _ROLES]
+
+
+def _share(size: Column, fraction: Fraction) -> Column:
+    """`size * fraction`, rounded up."""
+    scaled = size.cast("long") * fraction.numerator + fraction.denominator - 1
+    return F.call_function("div", scaled, F.lit(fraction.denominator)).cast("int")
 
 
 def _seeker_is_larger() -> Column:
@@ -214,12 +199,15 @@ def _is_alike(likeness: Likeness) -> Column:
     return common * (bottom + top) >= (F.size("seeker_words") + F.size("holder_words")) * top
 
 
-def _all_links(
-    seekers: DataFrame, holders: DataFrame, items: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """Every link (a, b) within the buckets. Words are fetched only for plausible pairs."""
+def _plausible_pairs(seekers: DataFrame, holders: DataFrame, likeness: Likeness) -> DataFrame:
+    """(seeker_id, holder_id) for the sets that share a bucket and may be linked."""
     met = seekers.join(holders, "bucket").where(_seeker_is_larger() & _is_plausible(likeness))
-    worded = pairs = materialize(met.select("seeker_id", "holder_id").distinct())
+    return materialize(met.select("seeker_id", "holder_id").distinct())
+
+
+def _links(pairs: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `pairs`, as (a, b), whose words are alike."""
+    worded = pairs
     for role in _ROLES:
         worded = join_skewed(worded, _words(items, role), [f"{role}_id"], keyed_like=pairs)
     return worded.where(_is_alike(likeness)).select("seeker_id", "holder_id").toDF("a", "b")

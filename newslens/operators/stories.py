@@ -37,6 +37,8 @@ def story_clusters(articles: DataFrame, likeness: Likeness = REWORDING) -> DataF
         F.col("first_time").alias("time"),
     )
     groups = similar_groups(word_sets, likeness).withColumnRenamed("node", "id")
+    # An inner join adds this filter and an anti join does not. With it, both read one shuffle.
+    headlines = headlines.where(F.col("id").isNotNull())
     linked = headlines.join(groups, "id")
     stories = linked.groupBy("component").agg(
         F.min_by("headline", F.struct("first_time", "headline")).alias("story"),
