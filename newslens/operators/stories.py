@@ -13,7 +13,7 @@ from newslens.operators.ordering import first_per_key, top_per_group
 from newslens.operators.similarity import Likeness, similar_groups
 from newslens.operators.skew import join_skewed
 from newslens.operators.syndication import with_headline
-from newslens.sources.scratch import materialize
+from newslens.sources.scratch import materialize, release
 
 REWORDING = Likeness(similarity=Fraction(4, 5), within=timedelta(hours=48))
 
@@ -57,20 +57,23 @@ def daily_top_stories(
     articles: DataFrame, k: int = 10, likeness: Likeness = REWORDING
 ) -> DataFrame:
     """Each day's `k` stories with the most articles that day, in whatever wording."""
+    # Most headlines are their own story. The others are stored, so that a hot one's task is split.
+    linked = story_clusters(articles, likeness).where(F.col("story_headlines") > 1)
+    retold = materialize(linked.select("headline", "story"))
     source = if_known("source").alias("source")
-    runs = materialize(with_headline(articles).groupBy("headline", event_day(), source).count())
-    stories = story_clusters(articles, likeness).select("headline", "story")
-    days = (
-        join_skewed(runs, stories, ["headline"])
-        .groupBy("day", "story")
-        .agg(
-            F.sum("count").alias("articles"),
-            F.count_distinct("headline").alias("headlines"),
-            F.count_distinct("source").alias("sources"),
-        )
-    )
-    top = top_per_group(days, ["day"], [F.desc("articles"), "story"], k)
-    return top.select("day", "rank", "story", "articles", "headlines", "sources")
+    runs = with_headline(articles).select("headline", event_day(), source)
+    told = materialize(runs.join(retold, "headline", "left"))
+    release(retold)
+    told = told.withColumn("story", F.coalesce("story", "headline"))
+    days = told.groupBy("day", "story").agg(count_rows())
+    top = materialize(top_per_group(days, ["day"], [F.desc("articles"), "story"], k))
+
+    # Distinct counts shuffle every row several times, so only the winners get them.
+    is_same_day = F.col("day").eqNullSafe(F.col("told_on"))
+    winners = told.withColumnRenamed("day", "told_on").join(top, "story").where(is_same_day)
+    return winners.groupBy("day", "rank", "story", "articles").agg(
+        F.count_distinct("headline").alias("headlines"), F.count_distinct("source").alias("sources")
+    )
 
 
 def cross_language_stories(
