@@ -1,4 +1,8 @@
-"""The stream's memory of which URLs it has let through: one time per URL, in keyed state."""
+"""The stream's memory of which URLs it has let through: one time per URL, in keyed state.
+
+Every read or write of state, and every timer, is a round trip between Python and Spark. So the key
+is not the URL but a shard of URLs, and a batch of any size makes a few trips for each shard.
+"""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -10,10 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType
 
 from newslens.functions.clock import interval, micros
 from newslens.operators.feed import FEED_ORDER, require_url
-from newslens.schemas import LONG, record
+from newslens.schemas import LONG, STRING, record
 from newslens.session import session_defaults
 from newslens.streaming.queries import LARGE_STATE, NO_EMPTY_BATCHES
 from newslens.streaming.rescale import seed_checkpoint
@@ -22,7 +27,9 @@ from newslens.streaming.rescale import seed_checkpoint
 SETTINGS = LARGE_STATE | NO_EMPTY_BATCHES
 # A task compares this many bytes of items at a time before it passes any on.
 REDUCED_BYTES = 2**26
-_STATE, _SENT = "sent", record(at=LONG)
+# Checkpoints depend on this number: with another, a URL would be looked for in the wrong shard.
+SHARDS = 4_096
+_STATE, _SENT = "sent", record(url=ArrayType(STRING), at=ArrayType(LONG))
 
 # Executors need not have this package installed: what they run here is sent along with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,13 +57,15 @@ def first_sightings(
     # As a number, the time crosses Python without regard to zones, and no row counts as late.
     timed = items.withColumn("fetched_at", F.unix_micros("fetched_at"))
     distinct = ["url"] if horizon is None else ["url", "fetched_at"]
-    passed = _first_in_task(timed, distinct, order).groupBy("url").transformWithState(
+    shard = F.pmod(F.xxhash64("url"), F.lit(SHARDS))
+    sharded = _first_in_task(timed, distinct, order).withColumn("_shard", shard)
+    passed = sharded.groupBy("_shard").transformWithState(
         _SentUrls(order, None if horizon is None else micros(horizon)),
-        timed.schema.toNullable(),
+        sharded.schema.toNullable(),
         outputMode="Append",
         timeMode="None" if horizon is None else "EventTime",
     )
-    return passed.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
+    return passed.drop("_shard").withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def _first_in_task(items: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
@@ -81,7 +90,10 @@ def _first_in_task(items: DataFrame, keys: list[str], order: Sequence[str]) -> D
 
 
 class _SentUrls(StatefulProcessor):
-    """Keeps when a URL last passed, in microseconds. An item without a time dates from 1970."""
+    """Keeps when each URL of a shard last passed, in microseconds, and a timer for the oldest.
+
+    An item without a time dates from 1970.
+    """
 
     def __init__(self, order: Sequence[str], horizon: int | None) -> None:
         self._order, self._horizon = order, horizon
@@ -90,25 +102,42 @@ class _SentUrls(StatefulProcessor):
         self._timers, self._sent = handle, handle.getValueState(_STATE, _SENT)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self._sent.get()
-        sent_at = known[0] if known else None
-        due = [row for row in rows if self._is_due(row, sent_at)]
+        sent = self._load()
+        timer = self._next_expiry(sent)
+        due = [row for row in rows if self._is_due(row, sent.get(row.url))]
         for row in sorted(due, key=self._rank):
-            if self._is_due(row, sent_at):
-                sent_at = row.fetched_at or 0
+            if self._is_due(row, sent.get(row.url)):
+                sent[row.url] = row.fetched_at or 0
                 yield row
         if not due:
             return
-        self._sent.update((sent_at,))
-        if self._horizon is not None:
-            if known:
-                self._timers.deleteTimer(self._expiry(known[0]))
-            self._timers.registerTimer(self._expiry(sent_at))
+        self._store(sent)
+        if (expiry := self._next_expiry(sent)) != timer:
+            if timer is not None:
+                self._timers.deleteTimer(timer)
+            self._timers.registerTimer(expiry)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self._sent.clear()
+        now = timerValues.getCurrentWatermarkInMs()
+        sent = {url: at for url, at in self._load().items() if self._expiry(at) > now}
+        self._store(sent)
+        if sent:
+            self._timers.registerTimer(self._next_expiry(sent))
         return iter(())
 
+    def _load(self) -> dict[str, int]:
+        known = self._sent.get()
+        return dict(zip(*known)) if known else {}
+
+    def _store(self, sent: dict[str, int]) -> None:
+        if sent:
+            self._sent.update((list(sent), list(sent.values())))
+        else:
+            self._sent.clear()
+
+    def _next_expiry(self, sent: dict[str, int]) -> int | None:
+        return self._expiry(min(sent.values())) if sent and self._horizon is not None else None
+
     def _is_due(self, row: Row, sent_at: int | None) -> bool:
         if sent_at is None or self._horizon is None:
             return sent_at is None
@@ -130,7 +159,12 @@ def remembered_urls(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     with session_defaults(spark, LARGE_STATE):
         state = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
-    return state.select("key.url", F.timestamp_micros("value.at").alias("sent_at"))
+    if "url" in state.schema["key"].dataType.names:
+        # A checkpoint from before shards has a key for each URL. Rescaling it converts it.
+        sent = state.select("key.url", "value.at")
+    else:
+        sent = state.select("value.*").select(F.inline(F.arrays_zip("url", "at")))
+    return sent.select("url", F.timestamp_micros("at").alias("sent_at"))
 
 
 def rescale_sent_urls(
