@@ -23,7 +23,7 @@ def test_stories_are_ranked_before_their_headlines_and_sources_are_counted(
         article(title="p q r s", source="x", event_time=None),
     ]
     top = stories.daily_top_stories(articles_frame(spark, stored), k=1)
-    assert "distinct" not in capsys.readouterr().out
+    assert "Expand" not in capsys.readouterr().out
     expected = [
         (at().date(), 1, "a b c d e", 3, 2, 2),
         (at(hours=24).date(), 1, "a b c d e", 1, 1, 0),
