@@ -157,6 +157,8 @@ def remembered_urls(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     Batch jobs can take this as the URLs that are `seen`.
     """
+    # Reading state needs Spark's state coordinator, which starts only once streams are asked for.
+    _ = spark.streams.active
     with session_defaults(spark, LARGE_STATE):
         state = spark.read.format("statestore").option("stateVarName", _STATE).load(checkpoint)
     if "url" in state.schema["key"].dataType.names:
