@@ -1,0 +1,220 @@
+"""A symmetric matrix, stored so that multiplying by it moves only the vectors of its hubs.
+
+The hubs are the nodes with the most weight, and there are at most `HUBS` of them. A cell is near if
+it touches a hub, and far otherwise. Near cells are multiplied where they are stored: the values at
+the hubs are broadcast, and any other node's follow from those and its own row. Far cells need a
+shuffle. The number of hubs bounds what is fetched and broadcast, whatever the size of the matrix.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from newslens.schemas import DOUBLE, LONG, record
+from newslens.session import tasks_for
+from newslens.sources.scratch import materialize
+
+HUBS = 65_536
+VECTOR = ArrayType(DoubleType())
+# Each task hands in sums for all hubs, which is only worth it for this many cells.
+_CELLS_PER_TASK = 2_000_000
+_SUMS_PER_PIECE = 32_768
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def noise(size: int) -> Column:
+    """`size` numbers between -1 and 1 that depend only on the `node`."""
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda n: F.xxhash64("node", n) / 2.0**63)
+
+
+def node_totals(matrix: DataFrame) -> DataFrame:
+    """Store the `degree`, absolute `mass` and number of `cells` of each `node` of `matrix`."""
+    totals = matrix.groupBy(F.col("a").alias("node")).agg(
+        F.sum("weight").alias("degree"),
+        F.sum(F.abs("weight")).alias("mass"),
+        F.count("*").alias("cells"),
+    )
+    return materialize(totals, compression="zstd")
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Column vectors over all nodes, of which only the values `at_hubs` are held.
+
+    Another node's values are its near cells times `source`, or its `noise` times `source`.
+    """
+
+    at_hubs: np.ndarray
+    source: np.ndarray
+    from_noise: bool = False
+
+    def __matmul__(self, mix: np.ndarray) -> "Vectors":
+        return Vectors(self.at_hubs @ mix, self.source @ mix, self.from_noise)
+
+
+@dataclass(frozen=True)
+class HubMatrix:
+    """A table of `rows`, one per node, and `far_norm`, a bound on the norm of the far cells."""
+
+    rows: DataFrame
+    hub_scales: np.ndarray
+    start: Vectors
+    tasks: int
+    far_norm: float
+
+    @classmethod
+    def of(cls, matrix: DataFrame, nodes: DataFrame, size: int) -> "HubMatrix":
+        """Store the cells (a, b, weight), each of which counts times the `scale` of both its ends.
+
+        `nodes` are the `node_totals` with that scale. The `start` is `size` vectors of noise.
+        """
+        spark, nodes = matrix.sparkSession, nodes.dropna()
+        cells = (nodes.agg(F.sum("cells")).first()[0] or 0) // 2
+        heaviest = nodes.orderBy(F.desc("mass"), "node").limit(HUBS)
+        hubs = heaviest.select("node", "scale", noise(size).alias("noise")).toArrow()
+        numbered = pa.table({"node": hubs["node"], "place": np.arange(len(hubs), dtype=np.int32)})
+        places = F.broadcast(spark.createDataFrame(numbered))
+
+        # A near cell is kept only in the row of its lighter end, and stands for its mirror too.
+        placed = matrix.dropna().join(places.toDF("a", "place"), "a", "left")
+        placed = placed.join(places.toDF("b", "hub"), "b", "left")
+        kept = placed.where("place IS NULL OR hub <= place").selectExpr(
+            "a AS node",
+            "hub",
+            "IF(hub IS NULL, b, NULL) AS other",
+            "IF(a = b AND hub IS NOT NULL, weight / 2, weight) AS weight",
+        )
+        lists = kept.repartition(tasks_for(spark, cells // 4), "node").groupBy("node")
+        lists = lists.agg(
+            F.expr("collect_list(IF(hub IS NULL, NULL, struct(hub, weight))) AS near"),
+            F.expr("collect_list(IF(hub IS NULL, struct(other, weight), NULL)) AS far"),
+            F.expr("sum(IF(hub IS NULL, abs(weight), 0)) AS far_mass"),
+        )
+        rows = nodes.select("node", "scale").join(lists.hint("merge"), "node", "left")
+        rows = rows.join(places, "node", "left").fillna(-1, "place")
+        rows = materialize(rows, compression="zstd")
+
+        at_hubs = hubs["noise"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        return cls(
+            rows,
+            hubs["scale"].to_numpy(),
+            Vectors(at_hubs, np.eye(size), from_noise=True),
+            min(spark.sparkContext.defaultParallelism, cells // _CELLS_PER_TASK + 1),
+            rows.agg(F.expr("max(scale * scale * far_mass)")).first()[0] or 0.0,
+        )
+
+    def near_times(self, x: Vectors) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
+        """The near cells times `x`, as v, and the products x'x, x'v and v'v over all nodes."""
+        hubs, size = x.at_hubs.shape
+        shared = self._share(x)
+        unpack = _unpacker(x.from_noise)
+
+        def multiply(batches: Batches) -> Batches:
+            sums, products = np.zeros((size, hubs)), np.zeros((2 * size, 2 * size))
+            for batch in batches:
+                own, near_times, (row, hub, weight) = unpack(batch, *shared.value)
+                place, moved = batch["place"].to_numpy(), near_times(shared.value[1])
+                for total, column in zip(sums, own):
+                    total += np.bincount(hub, weight * column[row], hubs)
+                sums[:, place[place >= 0]] += moved[:, place >= 0]
+                both = np.vstack([own, moved])[:, place < 0]
+                products += both @ both.T
+            flat = np.concatenate([sums.ravel(), products.ravel()])
+            for start in range(0, len(flat), _SUMS_PER_PIECE):
+                yield pa.record_batch(
+                    {"start": [start], "sums": [flat[start : start + _SUMS_PER_PIECE]]}
+                )
+
+        def add(shares: pa.Table) -> pa.Table:
+            total = reduce(np.add, (share.values.to_numpy() for share in shares["sums"]))
+            return pa.table({"start": shares["start"][:1], "sums": [total]})
+
+        piece = record(start=LONG, sums=VECTOR)
+        shares = self._read(x).coalesce(self.tasks).mapInArrow(multiply, piece)
+        pieces = shares.groupBy("start").applyInArrow(add, piece).toArrow().sort_by("start")
+        shared.destroy()
+        flat = pieces["sums"].combine_chunks().flatten().to_numpy()
+        moved = flat[: size * hubs].reshape(size, hubs).T
+        both = np.hstack([x.at_hubs, moved])
+        products = both.T @ both + flat[size * hubs :].reshape(2 * size, 2 * size)
+        xx, xv, vv = products[:size, :size], products[:size, size:], products[size:, size:]
+        return Vectors(moved, x.at_hubs), xx, xv, vv
+
+    def with_far_cells(self, x: Vectors, values: np.ndarray) -> tuple[DataFrame, float]:
+        """Store `x` plus the far cells times `x`, over `values`, as rows (node, x).
+
+        Also gives the greatest length that was added to one of the vectors.
+        """
+        size = len(values)
+        shared = self._share(x)
+        unpack = _unpacker(x.from_noise)
+
+        def spell_out(batches: Batches) -> Batches:
+            for batch in batches:
+                offsets = np.arange(len(batch) + 1, dtype=np.int32) * size
+                own = pa.ListArray.from_arrays(offsets, unpack(batch, *shared.value)[0].T.ravel())
+                yield batch.select(["node", "scale", "far"]).append_column("x", own)
+
+        types = {field.name: field.dataType for field in self.rows.schema}
+        schema = record(node=types["node"], scale=DOUBLE, far=types["far"], x=VECTOR)
+        rows = self._read(x, "node", "far").mapInArrow(spell_out, schema)
+        if self.far_norm and size:
+            sums = ", ".join(f"sum(weight * scale * x[{place}])" for place in range(size))
+            sent = rows.select(F.inline("far"), "scale", "x")
+            pulled = sent.groupBy("other").agg(F.expr(f"array({sums})")).toDF("node", "pull")
+            added = [
+                F.coalesce(F.col("scale") * F.col("pull")[place] / value, F.lit(0.0))
+                for place, value in enumerate(values.tolist())
+            ]
+            seen = Observation()
+            joined = rows.join(pulled.hint("merge"), "node", "left")
+            longest = F.array_max(F.array(*(F.sum(each * each) for each in added)))
+            joined = joined.observe(seen, longest.alias("max"))
+            whole = F.array(*(F.col("x")[place] + each for place, each in enumerate(added)))
+            table, squares = materialize(joined.select("node", whole.alias("x"))), seen.get["max"]
+        else:
+            table, squares = materialize(rows.select("node", "x")), 0.0
+        shared.destroy()
+        return table, squares**0.5
+
+    def _share(self, x: Vectors) -> Broadcast:
+        at_hubs, source = (np.ascontiguousarray(each.T) for each in (x.at_hubs, x.source))
+        return self.rows.sparkSession.sparkContext.broadcast((self.hub_scales, at_hubs, source))
+
+    def _read(self, x: Vectors, *more: str) -> DataFrame:
+        start = [noise(len(x.source)).alias("noise")] if x.from_noise else []
+        return self.rows.select("place", "scale", "near", *start, *more)
+
+
+def _unpacker(from_noise: bool) -> Callable:
+    """What tasks make of a batch of rows: its values, its product with vectors, its near cells.
+
+    Here each vector is a row of its array, so that its values lie together in memory.
+    """
+
+    def unpack(batch: pa.RecordBatch, scales: np.ndarray, at_hubs: np.ndarray, source: np.ndarray):
+        row = batch["near"].value_parent_indices().to_numpy()
+        hub, weight = (each.to_numpy() for each in batch["near"].flatten().flatten())
+        hub, weight = hub.astype(np.intp), weight * batch["scale"].to_numpy()[row] * scales[hub]
+
+        def near_times(vectors: np.ndarray) -> np.ndarray:
+            sums = [np.bincount(row, weight * vector[hub], len(batch)) for vector in vectors]
+            return np.array(sums, dtype=float).reshape(len(vectors), len(batch))
+
+        if from_noise:
+            own = source @ batch["noise"].flatten().to_numpy().reshape(-1, source.shape[1]).T
+        else:
+            own = near_times(source)
+        place = batch["place"].to_numpy()
+        own[:, place >= 0] = at_hubs[:, place[place >= 0]]
+        return own, near_times, (row, hub, weight)
+
+    return unpack
