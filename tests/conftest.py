@@ -8,6 +8,7 @@ import pytest
 from newslens.operators import similarity, skew
 from newslens.plans.catalog import all_queries
 from newslens.session import SHUFFLE_PARTITIONS, build_session, session_settings
+from newslens.sources import scratch
 from tests import awkward
 from tests.support import write_data_folder
 
@@ -46,6 +47,12 @@ def few_tasks(spark):
         yield
 
 
+@pytest.fixture
+def scratch_by_uri(monkeypatch, tmp_path):
+    """A shared folder that is named as file:///..., not by a plain path."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, with 10,000 stored articles."""
