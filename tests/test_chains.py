@@ -42,3 +42,11 @@ def test_the_database_dashboard_shows_the_history_and_every_message(spark, awkwa
         len(stored_records(awkward_dir, t)) for t in ("articles_enriched", "topic_messages")
     )
     assert totals["volume_per_minute"] == totals["sentiment_by_source"] == stored
+
+
+def test_the_database_dashboard_runs_when_scratch_space_has_a_uri(
+    spark, few_tasks, awkward_dir, scratch_by_uri
+):
+    panels = QUERIES["topic_to_database_dashboard"](spark, awkward_dir)
+    enriched = QUERIES["enrich_topic_to_table"](spark, awkward_dir)
+    assert_same_rows(panels, rows(all_panels(inputs.articles(spark, awkward_dir).union(enriched))))
