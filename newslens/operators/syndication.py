syndicated_headlines: shuffle each headline once

Symptom: The query shuffled 298 MB to summarise 45 MB of articles.
Evidence: Grouping sets doubled every row, and both copies carried the headline's text through two exchanges, of 154 and 144 MB.
Fix: One aggregate by headline, which counts sets of outlets and countries that are combined before the shuffle. Nothing is broadcast.
Effect: at 1 GB of input CPU 502 -> 314 s, shuffle 3.14 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 369 -> 0 MB; at 6 GB of input CPU 1761 -> 1264 s, shuffle 19.12 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 738 -> 0 MB; with hot keys, at 1 GB of input CPU 450 -> 415 s, shuffle 3.14 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 369 -> 0 MB.

@@ -17,30 +17,23 @@ def with_headline(articles: DataFrame) -> DataFrame:
     return worded.where(F.col("headline").isNotNull())
 
 
-def _first_source() -> Column:
-    return F.min(F.when(F.col("source").isNotNull(), F.struct("first_time", "source")))["source"]
+def _first_source(time: str = "first_time") -> Column:
+    return F.min(F.when(F.col("source").isNotNull(), F.struct(time, "source")))["source"]
 
 
 def syndicated_headlines(articles: DataFrame, min_sources: int = 2) -> DataFrame:
     """The headlines that several sources ran: who was first, and how far each spread."""
     runs = with_headline(articles.where(is_known("source")))
-    runs = runs.withColumn("country", if_known("source_country"))
-    # One row per headline and source, and one, whose source is null, per headline and country.
-    groups = [["headline", "source"], ["headline", "country"]]
-    parts = runs.groupingSets(groups, "headline", "source", "country").agg(
+    # Distinct counts would shuffle each headline's text four times, where sets take it once. They
+    # are combined before the shuffle, and hold a name per outlet or country, not one per article.
+    summary = runs.groupBy("headline").agg(
         count_rows(),
+        F.size(F.collect_set("source")).cast("long").alias("sources"),
+        F.size(F.collect_set(if_known("source_country"))).cast("long").alias("countries"),
+        _first_source("event_time").alias("first_source"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
-    of_source = F.col("source").isNotNull()
-    summary = parts.groupBy("headline").agg(
-        F.sum(F.when(of_source, F.col("articles"))).alias("articles"),
-        F.count("source").alias("sources"),
-        F.count("country").alias("countries"),
-        _first_source().alias("first_source"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
     return summary.where(F.col("sources") >= min_sources)
 
 

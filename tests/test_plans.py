@@ -64,3 +64,9 @@ def test_the_english_filter_reaches_the_scan(plan):
 @pytest.mark.parametrize("name", ["source_overlap", "term_associations", "daily_top_sources"])
 def test_pairs_come_from_keyed_joins(plan, name):
     assert "CartesianProduct" not in plan(name) and "NestedLoop" not in plan(name)
+
+
+def test_syndicated_headlines_are_shuffled_once(plan):
+    text = plan("syndicated_headlines")
+    assert text.count("Exchange") == text.count("FileScan") == 1 and "Expand" not in text
+    assert "partial_count" in text.partition("Exchange")[2]
