@@ -136,3 +136,30 @@ def test_the_query_links_pages_of_one_template_without_tiling_them(session, monk
     folder = data_folder(tmp_path, documents=documents(session, docs))
     assert_same_rows(queries.near_duplicate_classes(session, folder), brute_force(docs, 4))
     assert tiled[0] < len(docs) / 10
+
+
+def test_only_families_with_many_seekers_have_their_shingles_shuffled(session, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_DOCUMENTS", 8)
+    shingled, open_members = set(), minhash.open_members
+
+    def watched(members, *rest):
+        shingled.update(doc_id for (doc_id,) in rows(members.select("doc_id")))
+        return open_members(members, *rest)
+
+    def family(first: int, unlike: int, alike: int) -> list[tuple]:
+        """Made-up pages of one template. The first is like no other, so only tiles find links."""
+        template = numbered(10 * first, 10 * first + 300)
+        return [
+            (doc_id, " ".join([template, *(f"own{doc_id}-{n}" for n in range(words))]))
+            for doc_id, words in enumerate([100] * unlike + [1] * alike, first)
+        ]
+
+    monkeypatch.setattr(minhash, "open_members", watched)
+    crowd, few = family(0, 30, 2), family(100, 2, 2)
+    # More near copies than a tile holds come first here, and leave only three pages to seek.
+    copies = [(-doc_id, text) for doc_id, text in family(200, 3, 20)]
+    odd = [crowd[-1], few[-1], (30, None), (102, ""), (None, few[-1][1]), (900, None)]
+    docs = [*crowd, *few, *copies, *odd]
+    sketch = MinHash(shingle_words=1, minima=64, band_size=1)
+    assert_same_rows(near_duplicate_classes(documents(session, docs), sketch), brute_force(docs, 1))
+    assert {30, 31} <= shingled <= {doc_id for doc_id, _ in crowd}
